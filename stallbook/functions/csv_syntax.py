@@ -1,17 +1,14 @@
-"""Column expressions for the feeds' CSV dialect: commas, optional quotes, doubled inner quotes.
+"""SQL expressions for the feeds' CSV dialect: commas, optional quotes, doubled inner quotes.
 
-Spark's CSV reader would take '12,50' for 1250 and '3.5' or a bare date for a time, and it can't
-tell a missing last field from an empty one. Here a value either fits its type or is refused.
+Spark's CSV reader would take '12,50' for 1250 and a bare date for a time. Here a value either is
+written as its type demands or is refused.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from stallbook.schema import DEGREES, INT, MONEY, TEXT, TIME
+from stallbook.schema import DEGREES, INT, MONEY, TIME
 
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _FIELD = f'(?:"{_QUOTED_TEXT}"|[^,"][^,]*+|)'
@@ -28,49 +25,68 @@ _FORMATS = {
 OPENS, CLOSES, EITHER = "o", "c", "e"
 
 
-def quote_mark(line: Column) -> Column:
+def quote_mark(line: str) -> str:
     """Whether a line ``OPENS`` a field that spans lines, ``CLOSES`` one, or could do ``EITHER``.
 
     It is null for all other lines, such as one with a stray quote inside an unquoted field.
     """
-    odd = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
-    can_open = _is(line, f'(?:{_FIELD},)*+"{_QUOTED_TEXT}')
-    can_close = _is(line, rf'{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?')
-    opening = F.when(can_close, EITHER).otherwise(OPENS)
-    return F.when(odd, F.when(can_open, opening).when(can_close, CLOSES))
+    can_open = _matches(line, f'(?:{_FIELD},)*+"{_QUOTED_TEXT}')
+    can_close = _matches(line, rf'{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?')
+    return f"""
+        CASE
+            WHEN (octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 0 THEN NULL
+            WHEN {can_open} THEN if({can_close}, '{EITHER}', '{OPENS}')
+            WHEN {can_close} THEN '{CLOSES}'
+        END
+    """
 
 
-def marks_alternate(marks: Column, starts_inside: Column) -> Column:
+def marks_alternate(marks: str, starts_inside: str) -> str:
     """Whether a string of quote marks can be read as opening and closing in turn."""
     opens, closes = f"[{OPENS}{EITHER}]", f"[{CLOSES}{EITHER}]"
-    from_outside = F.concat(F.when(starts_inside, OPENS).otherwise(""), marks)
-    return _is(from_outside, f"(?:{opens}{closes})*+{opens}?")
+    from_outside = f"concat(if({starts_inside}, '{OPENS}', ''), {marks})"
+    return _matches(from_outside, f"(?:{opens}{closes})*+{opens}?")
+
 
+def is_header(line: str, columns: Sequence[str]) -> str:
+    """Whether a line names exactly these columns in order, a byte-order mark aside."""
+    names = ",".join(f'(?:{name}|"{name}")' for name in columns)
+    return _matches(line, rf"\x{{FEFF}}?{names}\r?")
 
-def is_header(record: Column, columns: Sequence[str]) -> Column:
-    """Whether a record names exactly these columns in order, a byte-order mark aside."""
-    return _is(record, "\ufeff?" + ",".join(f'(?:{name}|"{name}")' for name in columns))
+
+def split_fields(record: str) -> str:
+    """The record's fields as written, quotes included, or null if its quoting is broken."""
+    return f"""
+        CASE
+            WHEN NOT contains({record}, '"') THEN split({record}, ',')
+            WHEN {_matches(record, f"{_FIELD}(?:,{_FIELD})*+")}
+                THEN regexp_extract_all(',' || {record}, r',({_FIELD})')
+        END
+    """
 
 
-def split_fields(record: Column) -> Column:
-    """The record's fields as an array of text, or null if its quoting is broken."""
-    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(~record.contains('"'), F.split(record, ",")).when(
-        _is(record, f"{_FIELD}(?:,{_FIELD})*+"), F.transform(written, _unquote)
-    )
+def field_text(field: str) -> str:
+    """The text of a written field, or null if it is empty."""
+    return f"""
+        CASE
+            WHEN {field} IN ('', '""') THEN NULL
+            WHEN NOT startswith({field}, '"') THEN {field}
+            ELSE replace(substring({field}, 2, length({field}) - 2), '""', '"')
+        END
+    """
 
 
-def parse_field(text: Column, sql_type: str) -> Column:
-    """The field's value, or null if it is empty or doesn't fit. Amounts round away from zero."""
-    if sql_type == TEXT:
-        return F.when(text != "", text)
-    return F.when(_is(text, _FORMATS[sql_type]), text.try_cast(sql_type))
+def field_value(field: str, sql_type: str) -> str:
+    """The number or time in a written field. Amounts are rounded half away from zero."""
+    return f"""try_cast(replace({field}, '"') AS {sql_type})"""
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+def fits(field: str, sql_type: str) -> str:
+    """Whether a written field is empty, or has the type's format and a value within its range."""
+    well_formed = _matches(field, f'"?(?:{_FORMATS[sql_type]})"?')
+    in_range = f"{field_value(field, sql_type)} IS NOT NULL"
+    return f"""({field} IN ('', '""') OR {well_formed} AND {in_range})"""
 
 
-def _is(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A(?:{pattern})\z")
+def _matches(text: str, pattern: str) -> str:
+    return rf"regexp_like({text}, r'\A(?:{pattern})\z')"

@@ -14,25 +14,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.arithmetic import named
-from stallbook.operators.dedup import first_per_key
 from stallbook.operators.joins import lookup
 from stallbook.operators.ranking import with_rank_from_top
 from stallbook.plans.sales import Sales
-from stallbook.session import materialize
+from stallbook.session import concurrently, materialize
 
 REASONS = ("bought_next", "same_category", "best_seller")
-"""The kinds of list, most trusted first. ``tier`` is a position in this tuple."""
+"""The kinds of list, most trusted first. A list is named by its ``tier`` here and its ``topic``."""
+
+FOLLOWERS, CATEGORY, OVERALL = range(len(REASONS))
 
 MIN_FOLLOWERS = 2
 """One product follows another only if at least this many persons bought them in that order."""
 
-_POSITIONS_PER_ROW = 1024
+_PERSON = "customer_unique_id"
+_PURCHASE = "struct(order_purchase_ts, order_id, order_item_id, product_id, category)"
+_POSITIONS_PER_RUN = 1024
 
 
 def recommend(sales: Sales, per_buyer: int = 5) -> DataFrame:
-    """Each person's best suggestions, with the ``reason`` and the number of ``buyers`` behind each."""
+    """Each person's best suggestions, with the ``reason`` and the ``buyers`` behind each one."""
     history = sales.items(
-        "customer_unique_id",
+        _PERSON,
         "purchase_date",
         "order_purchase_ts",
         "order_id",
@@ -40,80 +43,114 @@ def recommend(sales: Sales, per_buyer: int = 5) -> DataFrame:
         "product_id",
         "category",
     )
-    history = materialize(history.where("customer_unique_id IS NOT NULL"), "history")
-    owned = history.select("customer_unique_id", "product_id", "category").distinct()
-
-    candidates = (
-        _wanted_positions(history, owned, per_buyer)
-        .join(_ranked_lists(history, owned), ["tier", "topic", "position"])
-        .join(owned, ["customer_unique_id", "product_id"], "left_anti")
-        .select("customer_unique_id", "product_id", "tier", "position", "buyers")
+    history = materialize(history.where(f"{_PERSON} IS NOT NULL"), "history")
+    owned, visits = concurrently(
+        history.sparkSession,
+        lambda rows: materialize(rows, "history"),
+        [history.select(_PERSON, "product_id", "category").distinct(), _visits(history)],
+    )
+    lists = materialize(_ranked_lists(_successions(history, visits), owned), "lists")
+    offers = _wanted_positions(visits, owned, lists, per_buyer).join(
+        lists, ["tier", "topic", "position"]
+    )
+
+    # A product that is owned outranks every offer of it, and is then dropped.
+    best_offers = (
+        offers.unionByName(owned.withColumn("tier", F.lit(-1)), allowMissingColumns=True)
+        .groupBy(_PERSON, "product_id")
+        .agg(
+            *named(
+                tier="min(tier)", position="min_by(position, tier)", buyers="min_by(buyers, tier)"
+            )
+        )
+        .where("tier >= 0")
     )
-    best_first = Window.partitionBy("customer_unique_id").orderBy("tier", "position", "product_id")
+    best_first = Window.partitionBy(_PERSON).orderBy("tier", "position", "product_id")
     return (
-        first_per_key(candidates, ["customer_unique_id", "product_id"])
-        .withColumn("suggestion_rank", F.row_number().over(best_first))
+        best_offers.withColumn("suggestion_rank", F.row_number().over(best_first))
         .where(F.col("suggestion_rank") <= per_buyer)
         .withColumn("reason", F.lit(list(REASONS))[F.col("tier")])
-        .select("customer_unique_id", "suggestion_rank", "product_id", "reason", "buyers")
+        .select(_PERSON, "suggestion_rank", "product_id", "reason", "buyers")
     )
 
 
-_IN_TIME_ORDER = "struct(order_purchase_ts, order_id, order_item_id, product_id, category)"
+def _visits(history: DataFrame) -> DataFrame:
+    """The first and last thing that each person bought on each day."""
+    return history.groupBy(_PERSON, "purchase_date").agg(
+        *named(
+            first_product=f"min({_PURCHASE}).product_id",
+            last_product=f"max({_PURCHASE}).product_id",
+            last_category=f"max({_PURCHASE}).category",
+        )
+    )
 
 
-def _successions(history: DataFrame) -> DataFrame:
+def _successions(history: DataFrame, visits: DataFrame) -> DataFrame:
     """Who bought which product right after ``topic``: within an order, or on their next visit."""
-    previous = history.selectExpr(
+    previous_item = history.selectExpr(
         "order_id", "BIGINT(order_item_id) + 1 AS order_item_id", "product_id AS topic"
     )
-    in_order = history.join(previous, ["order_id", "order_item_id"])
-
-    visits = history.groupBy("customer_unique_id", "purchase_date").agg(
-        *named(
-            product_id=f"min({_IN_TIME_ORDER}).product_id",
-            last_product=f"max({_IN_TIME_ORDER}).product_id",
-        )
+    in_order = history.join(previous_item, ["order_id", "order_item_id"])
+    previous_visit = f"lag(last_product) OVER (PARTITION BY {_PERSON} ORDER BY purchase_date)"
+    return (
+        in_order.select(_PERSON, "topic", "product_id")
+        .union(visits.selectExpr(_PERSON, previous_visit, "first_product"))
+        .where("topic <> product_id")
     )
-    by_day = Window.partitionBy("customer_unique_id").orderBy("purchase_date")
-    next_visit = visits.withColumn("topic", F.lag("last_product").over(by_day))
-
-    columns = ["customer_unique_id", "topic", "product_id"]
-    return in_order.select(*columns).union(next_visit.select(*columns)).where("topic <> product_id")
 
 
-def _ranked_lists(history: DataFrame, owned: DataFrame) -> DataFrame:
+def _ranked_lists(successions: DataFrame, owned: DataFrame) -> DataFrame:
     """Every list's products by ``position``. A hash of the product breaks ties between counts."""
     followers = (
-        _successions(history)
-        .groupBy("topic", "product_id")
-        .agg(*named(tier="0", buyers="count(DISTINCT customer_unique_id)"))
+        successions.groupBy("topic", "product_id")
+        .agg(*named(tier=str(FOLLOWERS), buyers=f"count(DISTINCT {_PERSON})"))
         .where(f"buyers >= {MIN_FOLLOWERS}")
     )
+    both_lists = f"stack(2, {CATEGORY}, category, {OVERALL}, '') AS (tier, topic)"
     best_sellers = (
         owned.groupBy("product_id", "category")
         .agg(*named(buyers="count(*)"))
-        .selectExpr("stack(2, 1, category, 2, '') AS (tier, topic)", "product_id", "buyers")
+        .selectExpr(both_lists, "product_id", "buyers")
     )
     strength = F.expr("buyers + pmod(xxhash64(product_id), 1000000000) / 1e9")
     entries = followers.unionByName(best_sellers).withColumn("strength", strength)
-    return with_rank_from_top(materialize(entries, "lists"), "strength", "position", ["tier", "topic"])
+    entries = materialize(entries, "list-entries")
+    return with_rank_from_top(entries, "strength", "position", ["tier", "topic"]).drop("strength")
 
 
-def _wanted_positions(history: DataFrame, owned: DataFrame, per_buyer: int) -> DataFrame:
-    """The list entries that each buyer needs. A long run is cut up and spread before it is listed."""
-    latest = history.groupBy("customer_unique_id").agg(*named(latest=f"max({_IN_TIME_ORDER})"))
-    depth = owned.groupBy("customer_unique_id").agg(*named(depth=f"count(*) + {per_buyer}"))
-    run = f"sequence(run_start, least(run_start + {_POSITIONS_PER_ROW - 1}, depth))"
-    return (
-        latest.select("customer_unique_id", "latest.product_id", "latest.category")
-        .join(depth, "customer_unique_id")
-        .withColumn("run_start", F.expr(f"explode(sequence(1, depth, {_POSITIONS_PER_ROW}))"))
-        .repartition("customer_unique_id", "run_start")
-        .withColumn("position", F.expr(f"explode({run})"))
-        .selectExpr(
-            "customer_unique_id",
-            "position",
-            "stack(3, 0, product_id, 1, category, 2, '') AS (tier, topic)",
+def _wanted_positions(
+    visits: DataFrame, owned: DataFrame, lists: DataFrame, per_buyer: int
+) -> DataFrame:
+    """The list entries that each buyer needs.
+
+    The overall list is needed only if the category's is too short to be sure of enough. A long run
+    of positions is cut up and spread over tasks before it is listed.
+    """
+    latest = visits.groupBy(_PERSON).agg(
+        *named(
+            last_product="max_by(last_product, purchase_date)",
+            last_category="max_by(last_category, purchase_date)",
         )
     )
+    depths = owned.groupBy(_PERSON).agg(*named(depth=f"count(*) + {per_buyer}"))
+    own_lists = latest.join(depths, _PERSON).selectExpr(
+        _PERSON,
+        "depth",
+        f"stack(2, {FOLLOWERS}, last_product, {CATEGORY}, last_category) AS (tier, topic)",
+    )
+    lengths = lists.groupBy("tier", "topic").agg(*named(length="count(*)"))
+    with_overall = f"""
+        stack(
+            2,
+            tier, topic, least(depth, length),
+            {OVERALL}, '', if(tier = {CATEGORY} AND length < depth, depth, NULL)
+        ) AS (tier, topic, depth)
+    """
+    run = f"sequence(run_start, least(run_start + {_POSITIONS_PER_RUN - 1}, depth))"
+    return (
+        lookup(own_lists, lengths, "tier", "topic")
+        .selectExpr(_PERSON, with_overall)
+        .withColumn("run_start", F.expr(f"explode(sequence(1, depth, {_POSITIONS_PER_RUN}))"))
+        .repartition(_PERSON, "run_start")
+        .selectExpr(_PERSON, "tier", "topic", f"explode({run}) AS position")
+    )

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stallbook.functions.arithmetic import named
 
@@ -15,6 +16,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def row_counts(frames: Mapping[str, DataFrame], name_as: str) -> DataFrame:
+    """The name and ``row_cnt`` of each frame, all counted in one stage."""
+    rows = union_all(
+        frame.select(F.lit(name).alias(name_as), F.lit(1).alias("one"))
+        for name, frame in frames.items()
+    )
+    names = rows.sparkSession.tvf.explode(F.lit(list(frames))).selectExpr("col", "NULL")
+    return rows.union(names).groupBy(name_as).agg(F.count("one").alias("row_cnt"))
+
+
 def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key that differs between two states of a table, nulls comparing equal.
 

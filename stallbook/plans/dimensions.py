@@ -6,7 +6,7 @@ reaches only products that are new. ``drift`` shows where that has happened.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from stallbook.schema import (
     Table,
 )
 from stallbook.session import concurrently
-from stallbook.sources.warehouse import Warehouse
+from stallbook.sources.warehouse import Version, Warehouse
 
 
 def days_spanned(rows: DataFrame, time: str) -> DataFrame:
@@ -82,41 +82,49 @@ def members(dimension: Table, staged: Frames) -> DataFrame:
     return rows.selectExpr(*(name for name in dimension.columns if name in rows.columns))
 
 
-def add_unseen(warehouse: Warehouse, dimension: Table, candidates: DataFrame) -> None:
-    """Append the candidates whose natural key isn't stored, under keys above all stored ones.
+def add_unseen(warehouse: Warehouse, candidates: Mapping[Table, DataFrame]) -> None:
+    """Append to each dimension its candidates whose natural key isn't stored yet.
 
     New rows can't clash with stored ones, so only the new rows are checked. Repeating the call
     adds nothing, which also makes it safe to retry.
     """
-    (key,) = dimension.key
-    unseen, highest = candidates, 0
-    if warehouse.load_ids(dimension):
-        stored = warehouse.read(dimension)
-        unseen = candidates.join(stored, dimension.natural_key, "left_anti")
-        highest = stored.agg(F.max(key)).first()[0] or 0
-    if key not in unseen.columns:
-        unseen = with_surrogate_keys(unseen, dimension.natural_key, key, above=highest)
 
-    written = warehouse.write(dimension, unseen.selectExpr(*dimension.columns))
-    added = warehouse.read(dimension, written)
-    if not added.isEmpty():
-        enforce(dimension, {dimension.name: added})
-        warehouse.append(dimension, written)
+    def write_unseen(dimension: Table) -> Version | None:
+        is_first_load = not warehouse.load_ids(dimension)
+        stored = None if is_first_load else warehouse.read(dimension)
+        written = warehouse.write(dimension, _new_rows(dimension, candidates[dimension], stored))
+        return written if is_first_load or warehouse.read(dimension, written).head() else None
+
+    written = zip(candidates, concurrently(warehouse.spark, write_unseen, candidates))
+    additions = {dimension: version for dimension, version in written if version}
+    if additions:
+        enforce(additions, {table.name: warehouse.read(table, additions[table]) for table in additions})
+    for dimension, version in additions.items():
+        warehouse.append(dimension, version)
+
+
+def _new_rows(dimension: Table, candidates: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The unseen candidates, under surrogate keys above all stored ones."""
+    (key,), natural_key, highest = dimension.key, dimension.natural_key, 0
+    if stored is not None:
+        # Narrowing the stored side first spares shuffling it when there are few candidates.
+        seen = stored.join(candidates, natural_key, "left_semi")
+        candidates = candidates.join(seen, natural_key, "left_anti")
+        highest = stored.agg(F.max(key)).first()[0] or 0
+    if key not in candidates.columns:
+        candidates = with_surrogate_keys(candidates, natural_key, key, above=highest)
+    return candidates.selectExpr(*dimension.columns)
 
 
 def load_dimension(warehouse: Warehouse, dimension: Table, staged: Frames) -> DataFrame:
     """Add the unseen members of the staged tables to one dimension, and return its stored rows."""
-    add_unseen(warehouse, dimension, members(dimension, staged))
+    add_unseen(warehouse, {dimension: members(dimension, staged)})
     return warehouse.read(dimension)
 
 
 def load_dimensions(warehouse: Warehouse, staged: Frames) -> None:
     """Add the unseen members of the staged tables to all six dimensions."""
-    concurrently(
-        warehouse.spark,
-        lambda dimension: add_unseen(warehouse, dimension, members(dimension, staged)),
-        DIMENSIONS,
-    )
+    add_unseen(warehouse, {dimension: members(dimension, staged) for dimension in DIMENSIONS})
 
 
 def drift(dimension: Table, stored: DataFrame, latest: DataFrame) -> DataFrame:

@@ -105,7 +105,7 @@ def write_fact(warehouse: Warehouse, rows: DataFrame) -> Version:
     )
     written = warehouse.write(FACT_SALES, arranged, ["order_month"], **_LOOKUP_FILTERS)
     frames = {dimension.name: warehouse.read(dimension) for dimension in DIMENSIONS}
-    enforce(FACT_SALES, {**frames, FACT_SALES.name: warehouse.read(FACT_SALES, written)})
+    enforce([FACT_SALES], {**frames, FACT_SALES.name: warehouse.read(FACT_SALES, written)})
     return written
 
 

@@ -126,7 +126,7 @@ def _extend_dimensions(warehouse: Warehouse, staged: Frames) -> Frames:
     days = days.union(staged[ORDERS.name].selectExpr(day_of("order_purchase_timestamp")))
     wanted = {dimension: members(dimension, staged) for dimension in SURROGATE_DIMENSIONS}
     wanted[DIM_DATE] = calendar(days_spanned(days, "full_date"))
-    concurrently(warehouse.spark, lambda table: add_unseen(warehouse, table, wanted[table]), wanted)
+    add_unseen(warehouse, wanted)
     return {
         table.name: matching(warehouse.read(table), wanted[table], table.natural_key)
         for table in SURROGATE_DIMENSIONS

@@ -1,119 +1,192 @@
-"""Keys, required columns and foreign keys as Spark jobs, since Parquet tables enforce none.
+"""Keys, required columns and foreign keys as a Spark job, since Parquet tables enforce none.
 
-The same three checks profile the raw feeds and guard staging and the mart before publishing. Each
-groups by the checked columns first, so a hot value reaches a shuffle once per task.
+One check profiles the raw feeds and guards staging and the mart before publishing. It takes any
+number of rules in one scan per table and one shuffle, without joins: every use of a key value, by
+its own table or by a child, is counted in the same group. Tasks count before the shuffle, so a hot
+value sends one row per task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stallbook.functions.arithmetic import named
-from stallbook.operators.sets import union_all
-from stallbook.schema import ForeignKey, Frames, Table
+from stallbook.operators.sets import row_counts, union_all
+from stallbook.schema import Frames, Table
+from stallbook.session import small_frame
+
+UNIQUE, NOT_NULL, FOREIGN_KEY = "unique", "not_null", "foreign_key"
 
 
 class IntegrityError(Exception):
     """Rows break a declared rule and must not be published."""
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The non-null keys on several rows, with their ``copies`` and whether those ``conflict``."""
-    row = f"struct({', '.join(rows.columns)})"
-    return (
-        rows.where(" AND ".join(f"{column} IS NOT NULL" for column in key))
-        .groupBy(*key)
-        .agg(*named(copies="count(*)", conflict=f"min({row}) IS DISTINCT FROM max({row})"))
-        .where("copies > 1")
+class Rule(NamedTuple):
+    """Something that must hold for columns of a table. Nulls break only ``NOT_NULL``."""
+
+    kind: str
+    table: Table
+    columns: tuple[str, ...]
+    parent: Table | None = None
+
+    @property
+    def anchor(self) -> Rule:
+        """The rule that this one's values are counted with: for a foreign key, its parent's key."""
+        return Rule(UNIQUE, self.parent, self.parent.key) if self.parent else self
+
+
+def declared_rules(tables: Iterable[Table], kind: str | None = None) -> list[Rule]:
+    """The rules in the tables' declarations, or those of one kind."""
+    rules = []
+    for table in tables:
+        rules.append(Rule(UNIQUE, table, table.key))
+        if table.natural_key:
+            rules.append(Rule(UNIQUE, table, (table.natural_key,)))
+        rules += [Rule(NOT_NULL, table, (column,)) for column in table.required]
+        for column, parent in table.foreign_keys:
+            rules.append(Rule(FOREIGN_KEY, table, (column,), parent))
+    return [rule for rule in rules if kind in (None, rule.kind)]
+
+
+def check(rules: Sequence[Rule], frames: Frames) -> DataFrame:
+    """One row per rule, with zeros where it holds.
+
+    ``violations`` counts the offending rows, which for a key are those beyond its first.
+    ``bad_values`` counts their distinct values, and ``conflicts`` the repeated keys whose rows
+    differ. ``frames`` holds the rules' tables and their parents.
+    """
+    offences = _offences(rules, frames)
+    described = small_frame(
+        offences.sparkSession,
+        [
+            (number, kind, table.name, ", ".join(columns), parent and parent.name)
+            for number, (kind, table, columns, parent) in enumerate(rules)
+        ],
+        "rule int, kind string, table_name string, column_name string, parent_table string",
     )
+    return described.join(offences, "rule", "left").drop("rule").fillna(0)
 
 
-def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per ``column_name``, with the table's ``row_cnt`` and the null ``violations``."""
-    nulls = {column: f"count_if({column} IS NULL)" for column in columns}
-    return rows.agg(*named(row_cnt="count(*)", **nulls)).unpivot(
-        "row_cnt", list(columns), "column_name", "violations"
-    )
-
-
-def missing_parents(rows: DataFrame, link: ForeignKey, frames: Frames) -> DataFrame:
-    """The non-null values of a foreign key that its parent lacks, with their ``copies``."""
-    parent_ids = frames[link.parent.name].selectExpr(f"{link.parent_column} AS {link.column}")
-    return (
-        rows.where(f"{link.column} IS NOT NULL")
-        .groupBy(link.column)
-        .agg(*named(copies="count(*)"))
-        .join(parent_ids.distinct(), link.column, "left_anti")
-    )
+def enforce(tables: Iterable[Table], frames: Frames) -> None:
+    """Raise unless the tables obey all their rules. ``frames`` holds them and their parents."""
+    rules = declared_rules(tables)
+    broken = _offences(rules, frames).select("rule", "violations").collect()
+    if broken:
+        raise IntegrityError(
+            "; ".join(_complaint(rules[number], rows) for number, rows in sorted(broken))
+        )
 
 
 def key_report(tables: Iterable[Table], frames: Frames) -> DataFrame:
-    """Per table: keys on several rows, rows beyond the first, and keys whose rows disagree."""
-    return union_all(
-        repeated_keys(frames[table.name], table.key).selectExpr(
-            f"'{table.name}' AS table_name",
-            "count(*) AS repeated_keys",
-            "coalesce(sum(copies - 1), 0) AS surplus_rows",
-            "count_if(conflict) AS conflicting_keys",
-        )
-        for table in tables
+    """Per key: the values on several rows, the rows beyond the first, and values that conflict."""
+    return check(declared_rules(tables, UNIQUE), frames).selectExpr(
+        "table_name",
+        "bad_values AS repeated_keys",
+        "violations AS surplus_rows",
+        "conflicts AS conflicting_keys",
     )
 
 
-def required_column_report(tables: Iterable[Table], frames: Frames) -> DataFrame:
+def required_column_report(tables: Sequence[Table], frames: Frames) -> DataFrame:
     """Per required column: the table's rows, and those where the column is null."""
-    return union_all(
-        null_counts(frames[table.name], table.required).selectExpr(
-            f"'{table.name}' AS table_name", "column_name", "row_cnt", "violations"
-        )
-        for table in tables
+    sizes = row_counts({table.name: frames[table.name] for table in tables}, "table_name")
+    return (
+        check(declared_rules(tables, NOT_NULL), frames)
+        .join(sizes, "table_name")
+        .select("table_name", "column_name", "row_cnt", "violations")
     )
 
 
 def foreign_key_report(tables: Iterable[Table], frames: Frames) -> DataFrame:
     """Per foreign key: the rows that name a missing parent, and how many parents are missing."""
-    return union_all(
-        missing_parents(frames[table.name], link, frames).selectExpr(
-            f"'{table.name}' AS table_name",
-            f"'{link.column}' AS column_name",
-            f"'{link.parent.name}' AS parent_table",
-            "coalesce(sum(copies), 0) AS violations",
-            "count(*) AS missing_keys",
-        )
-        for table in tables
-        for link in table.foreign_keys
+    return check(declared_rules(tables, FOREIGN_KEY), frames).selectExpr(
+        "table_name", "column_name", "parent_table", "violations", "bad_values AS missing_keys"
     )
 
 
-def broken_rules(tables: Iterable[Table], frames: Frames) -> DataFrame:
-    """One row per declared ``rule`` that doesn't hold, with its number of ``violations``."""
-    offences = union_all(found for table in tables for found in _offences(table, frames))
-    return offences.groupBy("rule").agg(F.sum("violations").alias("violations"))
+def _offences(rules: Sequence[Rule], frames: Frames) -> DataFrame:
+    """The counts for each broken ``rule``, which is given by its position."""
+    # A rule is known in the data by its anchor's number and its role, where 0 is the anchor itself.
+    families: dict[Rule, list[Rule]] = {}
+    for rule in rules:
+        family = families.setdefault(rule.anchor, [rule.anchor])
+        if rule.parent:
+            family.append(rule)
+    places = {
+        rule: (anchor, role)
+        for anchor, family in enumerate(families.values())
+        for role, rule in enumerate(family)
+    }
+    roles = range(max(map(len, families.values())))
+
+    uses = _uses(places, frames)
+    values = uses.groupBy(*uses.drop("role", "fingerprint").columns).agg(
+        *named(
+            **{f"uses_{role}": f"count_if(role = {role})" for role in roles},
+            conflict="min(fingerprint) < max(fingerprint)",
+        )
+    )
+    null_anchors = [anchor for rule, (anchor, _) in places.items() if rule.kind == NOT_NULL]
+    allowed = f"INT(anchor NOT IN ({', '.join(map(str, null_anchors))}))" if null_anchors else "1"
+    surplus = [f"uses_0 - {allowed}", *(f"if(uses_0 = 0, uses_{role}, 0)" for role in roles[1:])]
+    numbers = " ".join(
+        f"WHEN (anchor, role) = {places[rule]} THEN {number}" for number, rule in enumerate(rules)
+    )
+    return (
+        values.where(f"uses_0 <> {allowed}")
+        .selectExpr("*", f"posexplode(array({', '.join(surplus)})) AS (role, surplus)")
+        .selectExpr(f"CASE {numbers} END AS rule", "surplus", "conflict")
+        .where("rule IS NOT NULL AND surplus > 0")
+        .groupBy("rule")
+        .agg(*named(violations="sum(surplus)", bad_values="count(*)", conflicts="count_if(conflict)"))
+    )
+
 
+def _uses(places: Mapping[Rule, tuple[int, int]], frames: Frames) -> DataFrame:
+    """A row for each table row and rule that applies to it, with the value in columns by type.
 
-def enforce(table: Table, frames: Frames) -> None:
-    """Raise unless the table obeys all its rules. ``frames`` holds it and its parents."""
-    broken = sorted(broken_rules([table], frames).collect())
-    if broken:
-        raise IntegrityError("; ".join(f"{rule}: {rows} rows" for rule, rows in broken))
+    A key's use carries a 64-bit ``fingerprint`` of its row, so whole rows are never shuffled.
+    """
+    slots = sorted({slot for rule in places for slot in _slots(rule)})
 
+    def use(rule: Rule) -> str:
+        anchor, role = places[rule]
+        has_null = " OR ".join(f"{column} IS NULL" for column in rule.columns)
+        applies = has_null if rule.kind == NOT_NULL else f"NOT ({has_null})"
+        own = _slots(rule)
+        value = ", ".join(
+            f"CAST({own.get(slot, 'NULL')} AS {slot[0]}) AS value_{index}"
+            for index, slot in enumerate(slots)
+        )
+        return f"if({applies}, struct({anchor} AS anchor, {role} AS role, {value}), NULL)"
 
-def _offences(table: Table, frames: Frames) -> Iterator[DataFrame]:
-    rows = frames[table.name]
-    keys = [table.key, (table.natural_key,)] if table.natural_key else [table.key]
-    for key in keys:
-        yield repeated_keys(rows, key).selectExpr(
-            f"'{table} repeats ({', '.join(key)})' AS rule", "copies - 1 AS violations"
+    def of_table(table: Table) -> DataFrame:
+        row = ", ".join(f"{column} IS NULL, {column}" for column in table.columns)
+        entries = ", ".join(use(rule) for rule in places if rule.table is table)
+        return frames[table.name].selectExpr(
+            f"xxhash64({row}) AS row_hash", f"inline(array({entries}))"
         )
-    yield (
-        null_counts(rows, table.required)
-        .where("violations > 0")
-        .selectExpr(f"'{table} has null ' || column_name AS rule", "violations")
+
+    tables = dict.fromkeys(rule.table for rule in places)
+    return (
+        union_all(map(of_table, tables))
+        .where("anchor IS NOT NULL")
+        .selectExpr("* EXCEPT (row_hash)", "if(role = 0, row_hash, NULL) AS fingerprint")
     )
-    for link in table.foreign_keys:
-        yield missing_parents(rows, link, frames).selectExpr(
-            f"'{table} has {link.column} missing from {link.parent}' AS rule", "copies AS violations"
-        )
+
+
+def _slots(rule: Rule) -> dict[tuple[str, int], str]:
+    """The rule's columns, each under its type and how many of that type come before it."""
+    types = [rule.table.types[column] for column in rule.columns]
+    return {
+        (types[index], types[:index].count(types[index])): column
+        for index, column in enumerate(rule.columns)
+    }
+
+
+def _complaint(rule: Rule, rows: int) -> str:
+    return f"{rows} rows of {rule.table} break {rule.kind} ({', '.join(rule.columns)})"

@@ -8,6 +8,7 @@ from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stallbook.operators.sets import row_counts
 from stallbook.plans.dimensions import load_dimensions
 from stallbook.plans.fact import load_fact
 from stallbook.plans.staging import refresh_staging
@@ -104,22 +105,16 @@ def read_raw_loads(warehouse: Warehouse, loads: Collection[str]) -> Frames:
 def inventory(warehouse: Warehouse, *layers: str) -> DataFrame:
     """Every table and view that SQL finds in the layers, with its columns and rows counted."""
     spark = warehouse.spark
-    found = [
-        (layer, entry.tableName)
-        for layer in layers
-        for entry in spark.sql(f"SHOW TABLES IN {warehouse.prefix}{layer}").collect()
-        if not entry.isTemporary
-    ]
-
-    def describe(entry: tuple[str, str]) -> tuple[str, str, int, int]:
-        rows = spark.table(warehouse.sql_name(*entry))
-        return *entry, len(rows.columns), rows.count()
-
-    return small_frame(
-        spark,
-        concurrently(spark, describe, found),
-        "layer string, table_name string, column_cnt int, row_cnt bigint",
-    )
+    frames, described = {}, []
+    for layer in layers:
+        for entry in spark.sql(f"SHOW TABLES IN {warehouse.prefix}{layer}").collect():
+            if not entry.isTemporary:
+                name = warehouse.sql_name(layer, entry.tableName)
+                frames[name] = spark.table(name)
+                described.append((name, layer, entry.tableName, len(frames[name].columns)))
+    ddl = "sql_name string, layer string, table_name string, column_cnt int"
+    counts = row_counts(frames, "sql_name")
+    return small_frame(spark, described, ddl).join(counts, "sql_name").drop("sql_name")
 
 
 def _run_step(name: str, step: Callable[[], None], retries: int, wait: float) -> None:

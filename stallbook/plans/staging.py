@@ -47,27 +47,33 @@ def stage(
     stands in for that staged parent, and its other columns are passed down to the children, which
     saves joining it again. ``count_as`` adds the number of rows that competed for the key.
     """
+    given = parents or {}
+    parent_rows = {
+        column: given[parent.name] if parent.name in given else stage(parent, raw, keep=())
+        for column, parent in table.foreign_keys
+    }
+    inherited_through = {
+        name: column
+        for column, parent in parent_rows.items()
+        for name in parent.columns
+        if name != column
+    }
     kept = [name for name in table.columns if keep is None or name in keep or name in table.key]
-    # Columns to the right of the last kept one only break ties between rows that look the same.
-    compared = table.columns[: table.columns.index(kept[-1]) + 1]
+    # Columns past the last one that shapes the result only break ties between rows that look alike.
+    last = max(map(table.columns.index, [*kept, *inherited_through.values()]))
 
     # A parent named in the key is the same for all copies, so it can wait until they are reduced.
-    early, late, inherited = [], [], []
-    for link in table.foreign_keys:
-        parent = (parents or {}).get(link.parent.name)
-        if parent is None:
-            parent = stage(link.parent, raw, keep=())
-        (late if link.column in table.key else early).append((parent, link.column))
-        inherited += [name for name in parent.columns if name != link.column]
-
     rows = raw[table.name].where(has_key(table))
-    for parent, column in early:
-        rows = lookup(rows, parent, column)
-    rows = rows.selectExpr(*compared, *(name for name in inherited if name in rows.columns))
+    for column, parent in parent_rows.items():
+        if column not in table.key:
+            rows = lookup(rows, parent, column)
+    carried = [name for name, column in inherited_through.items() if column not in table.key]
+    rows = rows.selectExpr(*table.columns[: last + 1], *carried)
     rows = first_per_key(rows, table.key, count_as=count_as)
-    for parent, column in late:
-        rows = lookup(rows, parent, column)
-    return rows.selectExpr(*kept, *inherited, *([count_as] if count_as else []))
+    for column, parent in parent_rows.items():
+        if column in table.key:
+            rows = lookup(rows, parent, column)
+    return rows.selectExpr(*kept, *inherited_through, *([count_as] if count_as else []))
 
 
 def stage_all(raw: Frames) -> Frames:
@@ -99,7 +105,7 @@ def refresh_staging(warehouse: Warehouse, raw: Frames, tables: Collection[Table]
         for table in STAGING
         if table in versions or any(link.parent in versions for link in table.foreign_keys)
     ]
-    concurrently(warehouse.spark, lambda table: enforce(table, staged), affected)
+    enforce(affected, staged)
     warehouse.publish(versions)
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -23,18 +24,12 @@ MONEY = "decimal(18,2)"
 DEGREES = "decimal(38,18)"
 
 
-@dataclass(frozen=True)
-class ForeignKey:
+class ForeignKey(NamedTuple):
     """A column whose non-null values must be keys of ``parent``."""
 
     column: str
     parent: Table
 
-    @property
-    def parent_column(self) -> str:
-        (column,) = self.parent.key
-        return column
-
 
 @dataclass(frozen=True, eq=False)
 class Table:

@@ -8,23 +8,22 @@ records that span lines are brought together again.
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterator
-from contextlib import contextmanager
-from functools import reduce
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from stallbook.functions import csv_syntax
 from stallbook.functions.arithmetic import named
 from stallbook.schema import RAW, TEXT, Table
-from stallbook.session import cached
+from stallbook.session import cached, materialize
 
 FILE_REASONS = ("unknown_folder", "bad_header")
 """The reasons that refuse a whole file. The others are bad_quoting, field_count and bad_value."""
 
+_OF_FILE = ("file_path", "table_name", "file_reason", "is_crlf")
+_IS_HEADER = "line_no <=> header_line_no"
+
 
 def read_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
     """Each ``line`` of the files, with its ``file`` and the offset of its ``block``."""
@@ -33,128 +32,125 @@ def read_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str
     )
 
 
-@contextmanager
-def judged_records(lines: DataFrame) -> Iterator[DataFrame]:
+def judged_records(lines: DataFrame) -> DataFrame:
     """The records in freshly read lines of files named ``<table>/<name>``, parsed once.
 
     A row has ``file_path``, ``table_name``, ``is_header`` and ``reason``. Loadable records carry
     their ``fields``, and the others their ``record_text``.
     """
-    numbered = lines.withColumns(
-        {"line_no": F.monotonically_increasing_id(), "mark": csv_syntax.quote_mark(F.col("line"))}
+    numbered = lines.selectExpr(
+        "*", "monotonically_increasing_id() AS line_no", f"{csv_syntax.quote_mark('line')} AS mark"
     )
-    with cached(numbered), cached(_describe_blocks(numbered)) as blocks:
-        # Once the blocks' size is known, Spark can broadcast them and leave the lines in place.
-        blocks.count()
-        with cached(_judge(_records(numbered, blocks))) as records:
-            yield records
+    with cached(numbered):
+        # Stored, the blocks have a known size, so Spark can broadcast them and leave the lines put.
+        blocks = materialize(_describe_blocks(numbered), "csv-blocks")
+        records = _one_line_records(numbered, blocks.where("NOT spans_lines"))
+        spanning = blocks.where("spans_lines")
+        if not spanning.isEmpty():
+            records = records.union(_reassembled_records(numbered, spanning))
+        return materialize(_judge(records), "csv-records")
 
 
 def loadable_rows(records: DataFrame, table: Table) -> DataFrame:
     """The typed rows for one raw table, each with the ``file_path`` that it came from."""
+
+    def value(field: str, sql_type: str) -> str:
+        if sql_type == TEXT:
+            return csv_syntax.field_text(field)
+        return csv_syntax.field_value(field, sql_type)
+
     values = [
-        csv_syntax.parse_field(F.col("fields")[position], sql_type).alias(name)
+        f"{value(f'fields[{position}]', sql_type)} AS {name}"
         for position, (name, sql_type) in enumerate(table.types.items())
     ]
     loadable = f"table_name = '{table.name}' AND reason IS NULL AND NOT is_header"
-    return records.where(loadable).select("file_path", *values)
+    return records.where(loadable).selectExpr("file_path", *values)
 
 
 def _describe_blocks(lines: DataFrame) -> DataFrame:
     """Per block: what is known about its file, and how many quote marks come before it."""
-    in_file = Window.partitionBy("file")
-    in_order = in_file.orderBy("block")
-    marks_in_order = "sort_array(collect_list(struct(line_no, mark)) FILTER (WHERE mark IS NOT NULL))"
-    starts_inside = F.col("marks_before") % 2 == 1
+    in_file, so_far = "OVER (PARTITION BY file)", "OVER (PARTITION BY file ORDER BY block)"
+    marks = "sort_array(collect_list(struct(line_no, mark)) FILTER (WHERE mark IS NOT NULL)).mark"
+    starts_inside = "marks_before % 2 = 1"
     # Where quotes don't pair up, lines count as records, so a cut-off field swallows no others.
-    quotes_pair_up = (F.sum(F.length("marks")).over(in_file) % 2 == 0) & F.every(
-        csv_syntax.marks_alternate(F.col("marks"), starts_inside)
-    ).over(in_file)
+    quotes_pair_up = f"""
+        sum(length(marks)) {in_file} % 2 = 0
+        AND every({csv_syntax.marks_alternate("marks", starts_inside)}) {in_file}
+    """
     return (
         lines.groupBy("file", "block")
-        .agg(*named(top="min(struct(line_no, line))", marks=f"array_join({marks_in_order}.mark, '')"))
-        .withColumns(
-            {
-                "marks_before": F.sum(F.length("marks")).over(in_order) - F.length("marks"),
-                "header": F.first("top.line").over(in_order),
-                "file_path": F.expr("url_decode(replace(substring_index(file, '/', -2), '+', '%2B'))"),
-            }
+        .agg(*named(top="min(struct(line_no, line))", marks=f"array_join({marks}, '')"))
+        .selectExpr(
+            "*",
+            f"sum(length(marks)) {so_far} - length(marks) AS marks_before",
+            f"first(top.line) {so_far} AS header",
+            "url_decode(replace(substring_index(file, '/', -2), '+', '%2B')) AS file_path",
         )
-        .withColumn("table_name", F.substring_index("file_path", "/", 1))
-        .select(
+        .selectExpr("*", "substring_index(file_path, '/', 1) AS table_name")
+        .selectExpr(
             "file",
             "block",
             "marks_before",
-            F.when(F.col("block") == 0, F.col("top.line_no")).alias("header_line_no"),
-            (quotes_pair_up & (starts_inside | (F.col("marks") != ""))).alias("spans_lines"),
+            "if(block = 0, top.line_no, NULL) AS header_line_no",
+            f"{quotes_pair_up} AND ({starts_inside} OR marks <> '') AS spans_lines",
             "file_path",
             "table_name",
-            _file_reason().alias("file_reason"),
-            F.col("header").endswith("\r").alias("is_crlf"),
+            f"{_by_table(_header_reason, otherwise='unknown_folder')} AS file_reason",
+            r"endswith(header, '\r') AS is_crlf",
         )
     )
 
 
-def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Lines put together into records. Blocks of one-line records pass without a shuffle."""
-    of_file = ["file_path", "table_name", "file_reason", "is_crlf"]
-    is_header = "line_no <=> header_line_no"
-
-    one_line = lines.join(blocks.where("NOT spans_lines"), ["file", "block"]).selectExpr(
-        *of_file, f"{is_header} AS is_header", "line AS record_text"
+def _one_line_records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    return lines.join(blocks, ["file", "block"]).selectExpr(
+        *_OF_FILE, f"{_IS_HEADER} AS is_header", "line AS text"
     )
 
-    # The lines from a file's mark 2n-1 to its mark 2n form its n-th record that spans lines.
-    in_block = Window.partitionBy("file", "block").orderBy("line_no")
+
+def _reassembled_records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The lines from a file's mark 2n-1 to its mark 2n form one record, and any other line is one."""
+    marks = "marks_before + count(mark) OVER (PARTITION BY file, block ORDER BY line_no)"
     record_id = "if(mark IS NOT NULL OR marks % 2 = 1, -((marks + 1) DIV 2), line_no)"
     text = r"array_join(sort_array(collect_list(struct(block, line_no, line))).line, '\n')"
-    reassembled = (
-        lines.join(blocks.where("spans_lines"), ["file", "block"])
-        .withColumn("marks", F.col("marks_before") + F.count("mark").over(in_block))
-        .groupBy(*of_file, *named(record_id=record_id))
-        .agg(*named(is_header=f"bool_or({is_header})", record_text=text))
+    return (
+        lines.join(blocks, ["file", "block"])
+        .selectExpr("*", f"{marks} AS marks")
+        .groupBy(*_OF_FILE, *named(record_id=record_id))
+        .agg(*named(is_header=f"bool_or({_IS_HEADER})", text=text))
         .drop("record_id")
     )
-    without_return = F.regexp_replace("record_text", r"\r\z", "")
-    return one_line.unionByName(reassembled).withColumn(
-        "record_text", F.when(F.col("is_crlf"), without_return).otherwise(F.col("record_text"))
-    )
 
 
 def _judge(records: DataFrame) -> DataFrame:
-    reason = F.when(F.col("file_reason").isNotNull(), F.col("file_reason"))
-    reason = reason.when(F.isnull("fields"), "bad_quoting")
-    for table in RAW.values():
-        reason = reason.when(F.col("table_name") == table.name, _record_reason(table))
+    reason = f"coalesce(file_reason, if(fields IS NULL, 'bad_quoting', {_by_table(_field_reason)}))"
     return (
-        records.withColumn("fields", csv_syntax.split_fields(F.col("record_text")))
-        .withColumn("reason", reason)
+        records.selectExpr("*", r"if(is_crlf, regexp_replace(text, r'\r\z', ''), text) AS record")
+        .selectExpr("*", f"{csv_syntax.split_fields('record')} AS fields")
+        .selectExpr("*", f"{reason} AS reason")
         .selectExpr(
             "file_path",
             "table_name",
             "is_header",
             "reason",
             "if(reason IS NULL, fields, NULL) AS fields",
-            "if(reason IS NULL, NULL, record_text) AS record_text",
+            "if(reason IS NULL, NULL, record) AS record_text",
         )
     )
 
 
-def _file_reason() -> Column:
-    reason = F.when(~F.col("table_name").isin(*RAW), "unknown_folder")
-    for table in RAW.values():
-        wrong_header = ~csv_syntax.is_header(F.col("header"), table.columns)
-        reason = reason.when((F.col("table_name") == table.name) & wrong_header, "bad_header")
-    return reason
+def _by_table(reason: Callable[[Table], str], otherwise: str | None = None) -> str:
+    cases = " ".join(f"WHEN '{name}' THEN {reason(table)}" for name, table in RAW.items())
+    return f"CASE table_name {cases} ELSE {repr(otherwise) if otherwise else 'NULL'} END"
 
 
-def _record_reason(table: Table) -> Column:
-    fields = F.col("fields")
-    misfits = [
-        (fields[position] != "") & csv_syntax.parse_field(fields[position], sql_type).isNull()
+def _header_reason(table: Table) -> str:
+    return f"if({csv_syntax.is_header('header', table.columns)}, NULL, 'bad_header')"
+
+
+def _field_reason(table: Table) -> str:
+    misfits = " ".join(
+        f"WHEN NOT {csv_syntax.fits(f'fields[{position}]', sql_type)} THEN 'bad_value'"
         for position, sql_type in enumerate(table.types.values())
         if sql_type != TEXT
-    ]
-    return F.when(F.size(fields) != len(table.types), "field_count").when(
-        reduce(operator.or_, misfits, F.lit(False)), "bad_value"
     )
+    return f"CASE WHEN size(fields) <> {len(table.types)} THEN 'field_count' {misfits} END"

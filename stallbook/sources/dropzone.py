@@ -94,20 +94,19 @@ def load_lines(
     lines at all are logged as refused.
     """
     spark = warehouse.spark
-    with judged_records(lines) as records:
-        log = {name: (name, "error", 0, 0) for name in names}
-        log.update({row.file_path: tuple(row) for row in _outcome_per_file(records).collect()})
-
-        fed = {name.partition("/")[0] for name, _, loaded_rows, _ in log.values() if loaded_rows}
-        rejects = records.where("reason IS NOT NULL AND NOT is_header").select(*REJECTS.columns)
-
-        def append(table: Table) -> None:
-            if table is REJECTS:
-                Warehouse(spark, zone.error).append_once(REJECTS, rejects, load_id)
-            else:
-                warehouse.append_once(table, loadable_rows(records, table), load_id)
-
-        concurrently(spark, append, [REJECTS, *(RAW[name] for name in fed)])
+    records = judged_records(lines)
+    log = {name: (name, "error", 0, 0) for name in names}
+    log.update({row.file_path: tuple(row) for row in _outcome_per_file(records).collect()})
+
+    def append(table: Table) -> None:
+        if table is REJECTS:
+            rejects = records.where("reason IS NOT NULL AND NOT is_header").select(*table.columns)
+            Warehouse(spark, zone.error).append_once(table, rejects, load_id)
+        else:
+            warehouse.append_once(table, loadable_rows(records, table), load_id)
+
+    fed = {name.partition("/")[0] for name, _, loaded_rows, _ in log.values() if loaded_rows}
+    concurrently(spark, append, [REJECTS, *(RAW[name] for name in fed)])
     warehouse.append_once(FILE_LOG, small_frame(spark, list(log.values()), FILE_LOG.ddl), load_id)
 
 
