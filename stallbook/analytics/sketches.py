@@ -18,6 +18,9 @@ DISTINCT_SKETCH_BITS = 14
 QUANTILE_ACCURACY = 10_000
 """A quantile's rank is off by about one part in this many."""
 
+MERGE_LANES = 256
+"""How many tasks share the first step of merging frequent-items sketches."""
+
 LATENESS_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 DAILY_CUSTOMERS = Table(
@@ -81,17 +84,24 @@ def best_sellers(sales: Sales, share: float = 0.002) -> DataFrame:
     Tasks' sketches are merged in two steps, so that no task has to take them all.
     """
     tracked, candidates = round(14 / share), round(2 / share)
+    items = sales.items("product_id")
+    # Spark can't merge zero sketches. A null, which isn't counted, makes sure that there is one.
     partial = (
-        sales.items("product_id")
-        .selectExpr("product_id", "pmod(spark_partition_id(), 256) AS lane")
+        items.union(items.sparkSession.sql("SELECT NULL"))
+        .selectExpr("product_id", f"pmod(spark_partition_id(), {MERGE_LANES}) AS lane")
         .groupBy("lane")
-        .agg(*named(items=ITEM_COUNT, sketch=f"approx_top_k_accumulate(product_id, {tracked})"))
+        .agg(
+            *named(
+                items="count(product_id)",
+                sketch=f"approx_top_k_accumulate(product_id, {tracked})",
+            )
+        )
     )
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {candidates})"
     return (
         partial.agg(*named(total_items="sum(items)", top=top))
         .selectExpr("inline(top) AS (product_id, items_est)", "total_items")
-        .where(f"items_est >= {0.75 * share} * total_items")
+        .where(f"product_id IS NOT NULL AND items_est >= {0.75 * share} * total_items")
     )
 
 

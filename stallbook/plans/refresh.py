@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable, Collection
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -125,7 +125,7 @@ def _run_step(name: str, step: Callable[[], None], retries: int, wait: float) ->
             if attempt > retries:
                 raise RefreshError(name, attempt) from error
             logger.warning("the %s step failed on attempt %d: %s", name, attempt, error)
-            time.sleep(wait)
+            sleep(wait)
         else:
             logger.info("the %s step is done", name)
             return

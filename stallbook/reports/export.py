@@ -36,6 +36,8 @@ def export_dashboard(
     """
     documents = dashboard_documents(sales, limit, with_status)
     files = Files(spark, folder)
+    if any(files.exists(f"{folder}/{name}.json") for name in documents):
+        raise FileExistsError(f"{folder} already holds an export")
     parts = f"{folder}/_parts/{new_id()}"
 
     def write(name: str) -> str:

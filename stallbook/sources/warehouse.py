@@ -17,6 +17,7 @@ import json
 import threading
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -183,7 +184,7 @@ class Warehouse:
         catalog, database = self.spark.catalog, self.prefix + layer
         if not catalog.databaseExists(database):
             return False
-        location = self.files.qualified(catalog.getDatabase(database).locationUri)
+        location = self.files.qualified(unquote(catalog.getDatabase(database).locationUri))
         return location == f"{self.root}/{layer}"
 
     def _location(self, table: Table, version: Version) -> str:

@@ -25,9 +25,7 @@ MERGE_SHARE = 0.1
 MERGE_BATCHES = 100
 
 
-def upserted(
-    warehouse: Warehouse, table: Table, rows: DataFrame, merge_share: float = MERGE_SHARE
-) -> Version:
+def upserted(warehouse: Warehouse, table: Table, rows: DataFrame) -> Version:
     """The table's next version, with new keys inserted and outranked rows replaced."""
     current = warehouse.version(table)
     batch = warehouse.write(table, _winners(table, rows))
@@ -39,7 +37,7 @@ def upserted(
 
     pending = [*current.pending, *batch.folders]
     version = Version(current.folders, pending=pending)
-    if len(pending) < MERGE_BATCHES and size(pending) < merge_share * size(current.folders):
+    if len(pending) < MERGE_BATCHES and size(pending) < MERGE_SHARE * size(current.folders):
         return version
     return warehouse.write(table, warehouse.read(table, version))
 
