@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.arithmetic import money_total, named, percent, ratio
@@ -14,7 +14,7 @@ from stallbook.session import materialize
 
 
 def lifetime_value(sales: Sales) -> DataFrame:
-    """Each person's purchase dates, orders and spend. Recency counts up to the latest of all sales."""
+    """Each person's purchase dates, orders and spend. Recency counts up to the latest sale."""
     buyers = (
         sales.items("customer_unique_id", "order_id", "purchase_date", "item_value")
         .groupBy("customer_unique_id")
@@ -42,12 +42,13 @@ def lifetime_value(sales: Sales) -> DataFrame:
 
 def cohorts(sales: Sales) -> DataFrame:
     """Per month of first purchase: who buys again in each later month, and for how much."""
+    own_months = Window.partitionBy("customer_unique_id")
     monthly = (
         sales.items("customer_unique_id", "purchase_month", "item_value")
         .where("customer_unique_id IS NOT NULL")
         .groupBy("customer_unique_id", "purchase_month")
         .agg(*named(gmv=GMV))
-        .selectExpr("*", "min(purchase_month) OVER (PARTITION BY customer_unique_id) AS cohort_month")
+        .withColumn("cohort_month", F.min("purchase_month").over(own_months))
     )
     # Everyone in a cohort buys in its first month, so that month's count is the cohort's size.
     retention = percent("customers", "max(customers) OVER (PARTITION BY cohort_month)")
@@ -65,7 +66,8 @@ def identity_groups(raw_customers: DataFrame) -> DataFrame:
     Each id is linked to the smallest one of its customer id only, which connects the same ids as
     linking all of them to each other.
     """
-    claims = raw_customers.selectExpr("customer_id", "customer_unique_id AS node").dropna().distinct()
+    claims = raw_customers.selectExpr("customer_id", "customer_unique_id AS node")
+    claims = claims.dropna().distinct()
     owners = claims.groupBy("customer_id").agg(*named(owner="min(node)"))
     claims = materialize(lookup(claims, owners, "customer_id").select("node", "owner"), "claims")
 
@@ -74,7 +76,9 @@ def identity_groups(raw_customers: DataFrame) -> DataFrame:
         "node AS customer_unique_id", "coalesce(component, node) AS group_id", "owned"
     )
     persons = materialize(persons, "persons")
-    groups = persons.groupBy("group_id").agg(*named(group_size="count(*)", customer_ids="sum(owned)"))
+    groups = persons.groupBy("group_id").agg(
+        *named(group_size="count(*)", customer_ids="sum(owned)")
+    )
     return lookup(persons, groups, "group_id").select(
         "customer_unique_id", "group_id", "group_size", "customer_ids"
     )

@@ -67,7 +67,7 @@ def backlog(orders: DataFrame) -> DataFrame:
 
 
 def prefix_locations(geolocation: DataFrame) -> DataFrame:
-    """Each zip ``prefix`` at the median ``lat`` and ``lng`` of its points, which outliers can't move."""
+    """Each zip ``prefix`` at the median ``lat`` and ``lng`` of its points, to resist outliers."""
     points = geolocation.selectExpr(
         "geolocation_zip_code_prefix AS prefix",
         "DOUBLE(geolocation_lat) AS lat",
@@ -77,7 +77,8 @@ def prefix_locations(geolocation: DataFrame) -> DataFrame:
     return (
         lower_median(coordinates, "degrees", ["prefix", "axis"])
         .groupBy("prefix")
-        .agg(*named(**{axis: f"max(degrees) FILTER (WHERE axis = '{axis}')" for axis in ("lat", "lng")}))
+        .pivot("axis", ["lat", "lng"])
+        .max("degrees")
     )
 
 
@@ -86,7 +87,8 @@ def with_distance(rows: DataFrame, geolocation: DataFrame) -> DataFrame:
     locations = materialize(prefix_locations(geolocation), "locations")
     located = rows
     for end, prefix in zip("ab", ZIP_PREFIXES):
-        located = lookup(located, locations.toDF(prefix, f"lat_{end}", f"lng_{end}"), prefix, how="left")
+        place = locations.toDF(prefix, f"lat_{end}", f"lng_{end}")
+        located = lookup(located, place, prefix, how="left")
     distance = great_circle_km("lat_a", "lng_a", "lat_b", "lng_b")
     return located.selectExpr(*rows.columns, f"{distance} AS distance_km")
 

@@ -64,7 +64,7 @@ def monthly_growth(sales: Sales) -> DataFrame:
         .groupBy("category", *named(month="purchase_month"))
         .agg(*named(gmv=GMV))
         .withColumn("previous_gmv", previous.cast(MONEY))
-        .withColumn("growth_pct", F.expr(percent("gmv - previous_gmv", "previous_gmv", precision=18)))
+        .select("*", *named(growth_pct=percent("gmv - previous_gmv", "previous_gmv", precision=18)))
         .withColumn("running_gmv", F.sum("gmv").over(history).cast(MONEY))
     )
 

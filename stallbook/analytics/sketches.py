@@ -62,7 +62,9 @@ def unique_customers_by_period(daily: DataFrame) -> DataFrame:
     )
 
 
-def lateness_quantiles(sales: Sales, quantiles: Mapping[str, float] = LATENESS_QUANTILES) -> DataFrame:
+def lateness_quantiles(
+    sales: Sales, quantiles: Mapping[str, float] = LATENESS_QUANTILES
+) -> DataFrame:
     """Estimated quantiles of days late per customer state, over items that have both dates."""
     levels = ", ".join(map(str, quantiles.values()))
     estimates = f"percentile_approx(days_late, array({levels}), {QUANTILE_ACCURACY})"

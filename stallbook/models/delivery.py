@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.analytics.delivery import ZIP_PREFIXES, with_distance
@@ -26,10 +26,15 @@ PRIOR_ORDERS = 5
 """A track record starts with this many average orders, so that a few odd ones count for little."""
 
 LONGEST_PREDICTION = 365.0
+"""Days. This keeps the prediction finite for an order unlike any in training."""
+
+FOLDS = 5
 REGULARIZATION = 0.01
 
 _LOG_DAYS = "ln(1 + days_to_deliver)"
 _TRACKED = ("seller_id", "customer_state")
+_EFFECTS = ("delay", "reach")
+_TRACK_RECORDS = tuple(f"{column}_{effect}" for column in _TRACKED for effect in _EFFECTS)
 _PER_ORDER = ("order_id", "is_training", "days_to_deliver", "days_late", "days_promised")
 _FEATURES = (
     "distance_km / 1000",
@@ -41,7 +46,7 @@ _FEATURES = (
     "ln(sellers_cnt)",
     "ln(1 + greatest(freight_value, 0))",
     "ln(1 + greatest(weight_g, 0))",
-    *(f"{column}_{effect}" for column in _TRACKED for effect in ("delay", "reach")),
+    *_TRACK_RECORDS,
 )
 
 
@@ -77,7 +82,25 @@ def predict_lateness(sales: RawSales, geolocation: DataFrame, train_before: date
 
 
 def order_features(sales: RawSales, geolocation: DataFrame, train_before: date) -> DataFrame:
-    """One row per order, with its outcome and ``features`` that were all known when it was placed."""
+    """One row per order, with its outcome and the ``features`` known when it was placed.
+
+    An order arrives with its slowest parcel, so it takes the worst distance and track record.
+    """
+    parcels = materialize(with_distance(_parcels(sales, train_before), geolocation), "parcels")
+    worst = {name: f"max({name})" for name in ("distance_km", "freight_value", *_TRACK_RECORDS)}
+    totals = named(sellers_cnt="count(*)", items_cnt="sum(items_cnt)", weight_g="sum(weight_g)")
+    values = ", ".join(f"coalesce(DOUBLE({feature}), 0)" for feature in _FEATURES)
+    orders = (
+        _with_track_records(parcels)
+        .groupBy(*_PER_ORDER)
+        .agg(*totals, *named(**worst))
+        .selectExpr(*_PER_ORDER, f"array({values}) AS features")
+    )
+    return materialize(orders, "orders").withColumn("features", array_to_vector(F.col("features")))
+
+
+def _parcels(sales: RawSales, train_before: date) -> DataFrame:
+    """One row per order and seller."""
     items = sales.items(
         "order_id",
         "purchase_date",
@@ -89,8 +112,8 @@ def order_features(sales: RawSales, geolocation: DataFrame, train_before: date)
         *_TRACKED,
         *ZIP_PREFIXES,
     )
-    parcels = (
-        items.withColumn("is_training", F.col("purchase_date") < F.lit(train_before.isoformat()))
+    return (
+        items.withColumn("is_training", F.expr(f"purchase_date < DATE '{train_before}'"))
         .groupBy(*_PER_ORDER, *_TRACKED, *ZIP_PREFIXES)
         .agg(
             *named(
@@ -100,45 +123,32 @@ def order_features(sales: RawSales, geolocation: DataFrame, train_before: date)
             )
         )
     )
-    parcels = materialize(with_distance(parcels, geolocation), "parcels")
-
-    deviations = _deviations(parcels.where("is_training AND days_to_deliver >= 0"))
-    records = {}
-    for column in _TRACKED:
-        effects = {
-            f"{column}_{effect}": f"sum({effect}) / (count({effect}) + {PRIOR_ORDERS})"
-            for effect in ("delay", "reach")
-        }
-        records[column] = deviations.groupBy(column, "fold").agg(*named(**effects))
-
-    parcels = parcels.withColumn("fold", F.expr(f"if(is_training, {_FOLD}, {_FOLDS})"))
-    worst = {"distance_km": "max(distance_km)", "freight_value": "max(freight_value)"}
-    for column, record in records.items():
-        parcels = lookup(parcels, record, column, "fold", how="left")
-        worst |= {name: f"max({name})" for name in record.columns[2:]}
-    orders = parcels.groupBy(*_PER_ORDER).agg(
-        *named(sellers_cnt="count(*)", items_cnt="sum(items_cnt)", weight_g="sum(weight_g)", **worst)
-    )
-    values = ", ".join(f"coalesce(DOUBLE({feature}), 0)" for feature in _FEATURES)
-    orders = materialize(orders.selectExpr(*_PER_ORDER, f"array({values}) AS features"), "orders")
-    return orders.withColumn("features", array_to_vector(F.col("features")))
 
 
-_FOLDS = 5
-_FOLD = f"INT(pmod(xxhash64(order_id), {_FOLDS}))"
+def _with_track_records(parcels: DataFrame) -> DataFrame:
+    """Add how much slower (delay) and farther (reach) than usual similar training parcels went.
 
+    A past parcel counts towards every fold but its own, so a training order's features never
+    contain its own outcome. One more fold, which has all past parcels, serves the scored orders.
+    """
+    own_fold = f"if(is_training, INT(pmod(xxhash64(order_id), {FOLDS})), {FOLDS})"
+    parcels = parcels.withColumn("fold", F.expr(own_fold))
+    history = parcels.where("is_training AND days_to_deliver >= 0")
 
-def _deviations(history: DataFrame) -> DataFrame:
-    """How much slower (``delay``) and farther (``reach``) than usual each past parcel went.
+    def above_usual(value: str) -> Column:
+        return F.expr(value) - history.selectExpr(f"avg({value})").scalar()
 
-    A parcel counts towards every ``fold`` but its own, so a training order's features never
-    contain its own outcome. The last fold, for scored orders, has all parcels.
-    """
-    usual_days = history.selectExpr(f"avg({_LOG_DAYS})").scalar()
-    usual_distance = history.selectExpr("avg(distance_km)").scalar()
-    return history.select(
+    deviations = history.select(
         *_TRACKED,
-        "order_id",
-        (F.expr(_LOG_DAYS) - usual_days).alias("delay"),
-        ((F.col("distance_km") - usual_distance) / 1000).alias("reach"),
-    ).withColumn("fold", F.expr(f"explode(array_remove(sequence(0, {_FOLDS}), {_FOLD}))"))
+        above_usual(_LOG_DAYS).alias("delay"),
+        above_usual("distance_km / 1000").alias("reach"),
+        F.expr(f"explode(array_remove(sequence(0, {FOLDS}), fold))").alias("fold"),
+    )
+    for column in _TRACKED:
+        effects = {
+            f"{column}_{effect}": f"sum({effect}) / (count({effect}) + {PRIOR_ORDERS})"
+            for effect in _EFFECTS
+        }
+        records = deviations.groupBy(column, "fold").agg(*named(**effects))
+        parcels = lookup(parcels, records, column, "fold", how="left")
+    return parcels

@@ -27,7 +27,7 @@ SHARE_HALF_LIFE_DAYS = 180
 
 
 def forecast_state_orders(sales: Sales, first_day: date, days: int = 28) -> DataFrame:
-    """Actual and forecast orders per state and day, learnt only from orders before ``first_day``."""
+    """Actual and forecast orders per state and day, learnt from orders before ``first_day``."""
     start, end = f"DATE '{first_day}'", f"DATE '{first_day + timedelta(days - 1)}'"
     daily = (
         sales.items("customer_state", "purchase_date", "order_id")
@@ -36,7 +36,8 @@ def forecast_state_orders(sales: Sales, first_day: date, days: int = 28) -> Data
         .agg(*named(orders=ORDER_COUNT))
     )
     daily = materialize(daily, "daily-orders")
-    history = daily.selectExpr("*", f"datediff({start}, purchase_date) - 1 AS age").where("age >= 0")
+    age = F.expr(f"datediff({start}, purchase_date) - 1")
+    history = daily.withColumn("age", age).where("age >= 0")
 
     faded = f"sum(orders * greatest(pow(0.5, age / {SHARE_HALF_LIFE_DAYS}), 1e-9))"
     states = history.groupBy("customer_state").agg(*named(state_share=_share_of_all(faded)))

@@ -19,7 +19,7 @@ PRIOR_REVIEWS = 10
 
 
 def predict_low_scores(reviews: DataFrame, train_before: date) -> DataFrame:
-    """How likely each written review from ``train_before`` on is to score 1 or 2, by its text alone.
+    """How likely each written review from ``train_before`` on is to score 1 or 2, by its text.
 
     This is naive Bayes over the set of words in title and message, whatever their case. The model
     is a table of word weights that is joined to the text, so the vocabulary has no limit. Unseen

@@ -36,18 +36,19 @@ def repeat_partners(contents: DataFrame, largest_listed: int = LARGEST_LISTED_OV
 
     # A cycle found from a basket links all the items that this basket shares with the other one.
     overlaps = lookup(walks.where("NOT from_item"), cycles.where("NOT from_item"), *ends)
-    overlaps = materialize(
-        overlaps.selectExpr("struct(start, finish) AS overlap", "middle AS item", "shared"), "overlaps"
-    )
+    overlaps = overlaps.selectExpr("struct(start, finish) AS overlap", "middle AS item", "shared")
+    overlaps = materialize(overlaps, "overlaps")
     small = overlaps.where(f"shared <= {largest_listed}").drop("shared")
     large = overlaps.where(f"shared > {largest_listed}").drop("shared")
-    pairs = (
+    from_baskets = (
         small.join(small.withColumnRenamed("item", "partner"), "overlap")
         .where("item < partner")
         .select("item", "partner")
-        .union(cycles.where("from_item").selectExpr("least(start, finish)", "greatest(start, finish)"))
     )
-    pairs = materialize(pairs.distinct(), "pairs")
+    from_items = cycles.where("from_item").selectExpr(
+        "least(start, finish) AS item", "greatest(start, finish) AS partner"
+    )
+    pairs = materialize(from_baskets.union(from_items).distinct(), "pairs")
     if large.isEmpty():
         return Partners(_add_up(_one_link_each(pairs)), pairs)
     return _with_large_overlaps(pairs, large)
@@ -64,7 +65,9 @@ def _two_step_walks(contents: DataFrame) -> DataFrame:
 
     basket = "struct(basket_size AS size, FALSE AS is_item, basket AS id)"
     item = "struct(item_size AS size, TRUE AS is_item, item AS id)"
-    first = ranked.selectExpr(f"least({basket}, {item}) AS via", f"greatest({basket}, {item}) AS source")
+    first = ranked.selectExpr(
+        f"least({basket}, {item}) AS via", f"greatest({basket}, {item}) AS source"
+    )
     second = ranked.selectExpr(f"stack(2, {basket}, {item}, {item}, {basket}) AS (via, target)")
     return (
         first.join(second, "via")

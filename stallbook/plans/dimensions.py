@@ -31,7 +31,7 @@ from stallbook.sources.warehouse import Version, Warehouse
 
 
 def days_spanned(rows: DataFrame, time: str) -> DataFrame:
-    """Every ``full_date`` from the earliest to the latest value of ``time``; none if all are null."""
+    """Every ``full_date`` from the earliest to the latest non-null ``time``, if there is any."""
     day = day_of(time)
     span = rows.selectExpr(f"min({day}) AS first_day", f"max({day}) AS last_day")
     return span.selectExpr("explode(sequence(first_day, last_day)) AS full_date")
@@ -70,7 +70,9 @@ _SOURCES: dict[Table, Callable[[Frames], DataFrame]] = {
     DIM_DATE: lambda staged: calendar(days_spanned(staged["orders"], "order_purchase_timestamp")),
     DIM_CUSTOMER: lambda staged: staged["customers"],
     DIM_SELLER: lambda staged: staged["sellers"],
-    DIM_PRODUCT: lambda staged: with_translation(staged["products"], staged["category_translation"]),
+    DIM_PRODUCT: lambda staged: with_translation(
+        staged["products"], staged["category_translation"]
+    ),
     DIM_ORDER_STATUS: lambda staged: _labels(staged["orders"], "order_status"),
     DIM_PAYMENT_TYPE: lambda staged: _labels(staged["order_payments"], "payment_type"),
 }
@@ -98,7 +100,8 @@ def add_unseen(warehouse: Warehouse, candidates: Mapping[Table, DataFrame]) -> N
     written = zip(candidates, concurrently(warehouse.spark, write_unseen, candidates))
     additions = {dimension: version for dimension, version in written if version}
     if additions:
-        enforce(additions, {table.name: warehouse.read(table, additions[table]) for table in additions})
+        added = {table.name: warehouse.read(table, version) for table, version in additions.items()}
+        enforce(additions, added)
     for dimension, version in additions.items():
         warehouse.append(dimension, version)
 

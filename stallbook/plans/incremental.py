@@ -146,7 +146,8 @@ def _apply(warehouse: Warehouse, current: Version, changes: DataFrame) -> Sequen
     kept_rows = not_matching(warehouse.read(FACT_SALES, outdated), changes, *FACT_SALES.key)
     new_rows = changes.where("after IS NOT NULL").select("after.*")
     written = write_fact(warehouse, kept_rows.unionByName(new_rows))
-    return [*written.folders, *(folder for month, folder in folders.items() if month not in changed)]
+    unchanged = [folder for month, folder in folders.items() if month not in changed]
+    return [*written.folders, *unchanged]
 
 
 def _materialize_each(

@@ -142,7 +142,9 @@ def _offences(rules: Sequence[Rule], frames: Frames) -> DataFrame:
         .selectExpr(f"CASE {numbers} END AS rule", "surplus", "conflict")
         .where("rule IS NOT NULL AND surplus > 0")
         .groupBy("rule")
-        .agg(*named(violations="sum(surplus)", bad_values="count(*)", conflicts="count_if(conflict)"))
+        .agg(
+            *named(violations="sum(surplus)", bad_values="count(*)", conflicts="count_if(conflict)")
+        )
     )
 
 

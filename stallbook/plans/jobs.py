@@ -187,7 +187,7 @@ def latest_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def sales_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Store the star schema, and read the fact back with natural keys in place of surrogate ones."""
+    """Store the star schema, and read the fact back with its dimensions' natural keys."""
     natural_keys = {table.key[0]: table.natural_key for table in SURROGATE_DIMENSIONS}
     sales = MartSales(scratch_mart(spark, raw_dir).snapshot("dm"))
     return sales.items(*(natural_keys.get(name, name) for name in FACT_SALES.columns))

@@ -115,9 +115,7 @@ def _select_list(columns: Iterable[str]) -> list[str]:
 
 
 def _stored_columns(columns: Iterable[str]) -> set[str]:
-    return {
-        stored for name in columns for stored in (DERIVED[name].reads if name in DERIVED else [name])
-    }
+    return set().union(*(DERIVED[name].reads if name in DERIVED else [name] for name in columns))
 
 
 def _dimensions_behind(columns: Iterable[str]) -> list[Table]:

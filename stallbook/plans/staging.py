@@ -180,7 +180,9 @@ def rejected_items(raw: Frames) -> DataFrame:
         .where("copies > 1")
         .selectExpr(*ORDER_ITEMS.key, "row_no AS survivor")
     )
-    later_reason = "CASE WHEN row_no <> survivor THEN 'duplicate' WHEN undated THEN 'undated_order' END"
+    later_reason = """
+        CASE WHEN row_no <> survivor THEN 'duplicate' WHEN undated THEN 'undated_order' END
+    """
     return (
         lookup(judged, contested, *ORDER_ITEMS.key, how="left")
         .selectExpr(*ORDER_ITEMS.columns, f"coalesce(reason, {later_reason}) AS reason")

@@ -62,7 +62,8 @@ def sales_trend(sales: Sales, grain: str | None = "day") -> DataFrame:
 def sales_by_year(sales: Sales) -> DataFrame:
     """Sales value per purchase year."""
     items = sales.items("purchase_date", "item_value")
-    return items.groupBy(*named(year="year(purchase_date)")).agg(*named(gmv_brl=GMV)).orderBy("year")
+    years = items.groupBy(*named(year="year(purchase_date)")).agg(*named(gmv_brl=GMV))
+    return years.orderBy("year")
 
 
 def best_categories(sales: Sales, limit: object = DEFAULT_LIMIT) -> DataFrame:

@@ -108,7 +108,7 @@ def _one_line_records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def _reassembled_records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The lines from a file's mark 2n-1 to its mark 2n form one record, and any other line is one."""
+    """The lines from a file's mark 2n-1 to its mark 2n form one record, as does any other line."""
     marks = "marks_before + count(mark) OVER (PARTITION BY file, block ORDER BY line_no)"
     record_id = "if(mark IS NOT NULL OR marks % 2 = 1, -((marks + 1) DIV 2), line_no)"
     text = r"array_join(sort_array(collect_list(struct(block, line_no, line))).line, '\n')"

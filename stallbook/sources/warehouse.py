@@ -114,7 +114,9 @@ class Warehouse:
     def snapshot(self, layer: str) -> Frames:
         """A layer's tables in the versions published now, whatever is published later."""
         _, release = self._release(layer)
-        return LazyFrames(LAYERS[layer], lambda table: self.read(table, _version_in(release, table)))
+        return LazyFrames(
+            LAYERS[layer], lambda table: self.read(table, _version_in(release, table))
+        )
 
     def write(
         self, table: Table, rows: DataFrame, partition_by: Sequence[str] = (), **options: str

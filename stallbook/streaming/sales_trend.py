@@ -21,13 +21,17 @@ from stallbook.streaming.batches import StreamRun
 from stallbook.streaming.tables import valid_rows
 from stallbook.streaming.upserts import stored_rows_for, upserted
 
-COUNTED_ITEMS = Table("live", "counted_items", {**ORDER_ITEMS.types, "label": TEXT}, ORDER_ITEMS.key)
+COUNTED_ITEMS = Table(
+    "live", "counted_items", {**ORDER_ITEMS.types, "label": TEXT}, key=ORDER_ITEMS.key
+)
 DAILY_SALES = Table(
     "live", "daily_sales", {"label": TEXT, "orders": BIGINT, "gmv_brl": MONEY}, key=("label",)
 )
 
 
-def stream_daily_sales(warehouse: Warehouse, items: DataFrame, staged: Frames, run: StreamRun) -> None:
+def stream_daily_sales(
+    warehouse: Warehouse, items: DataFrame, staged: Frames, run: StreamRun
+) -> None:
     """Keep ``DAILY_SALES`` current, given the staged orders, products and sellers.
 
     The daily table is published together with the items that it counts and the batch's name, so a
@@ -51,7 +55,8 @@ def stream_daily_sales(warehouse: Warehouse, items: DataFrame, staged: Frames, r
             lambda: warehouse.write(DAILY_SALES, _daily_sales_with(warehouse, sold)),
         ]
         counted, daily = concurrently(warehouse.spark, lambda write: write(), writes)
-        warehouse.publish({COUNTED_ITEMS: counted, DAILY_SALES: Version(daily.folders, [batch_name])})
+        daily = Version(daily.folders, inputs=[batch_name])
+        warehouse.publish({COUNTED_ITEMS: counted, DAILY_SALES: daily})
 
     run.apply(items, apply)
 

@@ -53,7 +53,9 @@ def merge_pending(warehouse: Warehouse, table: Table) -> None:
         warehouse.publish({table: warehouse.write(table, warehouse.read(table))})
 
 
-def stored_rows_for(warehouse: Warehouse, table: Table, wanted: DataFrame, column: str) -> DataFrame:
+def stored_rows_for(
+    warehouse: Warehouse, table: Table, wanted: DataFrame, column: str
+) -> DataFrame:
     """The current rows whose key ``column`` occurs in ``wanted``, without shuffling the others."""
     current = warehouse.version(table)
     every_row = warehouse.read(table, Version([*current.folders, *current.pending]))

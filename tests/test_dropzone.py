@@ -62,7 +62,7 @@ def test_values_either_fit_their_type_or_reject_their_record(spark, warehouse, z
     bad = [record(number=text) for text in numbers]
     bad += [record(price=text) for text in prices] + [record(time=text) for text in times]
     miscounted = [record()[:-1], record() + ",", record() + ","]
-    drop(zone, "order_items/a.csv", "﻿" + header(ITEMS), *bad, *good, *miscounted)
+    drop(zone, "order_items/a.csv", "\ufeff" + header(ITEMS), *bad, *good, *miscounted)
 
     log = rows_of(ingest(warehouse, zone))
 
@@ -77,7 +77,7 @@ def test_values_either_fit_their_type_or_reject_their_record(spark, warehouse, z
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
 def test_any_text_survives_a_file_that_is_read_in_many_blocks(spark, warehouse, zone, line_end):
     dice = random.Random(7)
-    pieces = ["a", " ", '"', '""', ",", "\n", '\n"', ',"', "\r\n", "\\", "NULL", "é", "📦", "\0", "#"]
+    pieces = [*'a ",\n\\é📦\0#', '""', '\n"', ',"', "\r\n", "NULL"]
 
     def text():
         return "".join(dice.choices(pieces, k=dice.randint(0, 6)))
@@ -131,7 +131,8 @@ def test_every_finished_file_ends_in_the_archive_or_the_error_folder(spark, ware
     ]
     assert csv_files(zone.inbox) == ["sellers/_uploading.csv"]
     assert csv_files(zone.archive) == [odd_name, "sellers/header only.csv"]
-    assert csv_files(zone.error) == ["returns/a.csv", "sellers/nothing.csv", "sellers/reordered.csv"]
+    refused = ["returns/a.csv", "sellers/nothing.csv", "sellers/reordered.csv"]
+    assert csv_files(zone.error) == refused
     assert (odd_name, "s1", "01234", "x", "A") in rows_of(read_with_source(warehouse, SELLERS))
     reasons = bag(zone.rejected_records(spark).select("reason"))
     assert reasons == {("unknown_folder",): 2, ("bad_header",): 1}
@@ -170,6 +171,7 @@ def test_a_load_that_is_cut_short_is_finished_exactly_once(
     run()
 
     report = {name: counts for name, *counts in rows_of(intake_report(warehouse, zone))}
-    assert report == dict.fromkeys(RAW, [0, 0, 0]) | {"order_items": [1, 1, 1], "sellers": [3, 2, 0]}
+    fed = {"order_items": [1, 1, 1], "sellers": [3, 2, 0]}
+    assert report == dict.fromkeys(RAW, [0, 0, 0]) | fed
     assert (csv_files(zone.inbox), len(csv_files(zone.archive))) == ([], 4)
     assert warehouse.read(FILE_LOG).count() == 4

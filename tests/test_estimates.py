@@ -36,7 +36,9 @@ def test_unique_customers_per_period(spark, raw_dir):
 
 
 def test_lateness_quantiles_are_within_half_a_percent_of_their_rank(spark, raw_dir):
-    query = "SELECT customer_state, list(days_late) FROM sold_items WHERE days_late NOT NULL GROUP BY 1"
+    query = """
+        SELECT customer_state, list(days_late) FROM sold_items WHERE days_late NOT NULL GROUP BY 1
+    """
     lateness = dict(exactly(raw_dir, query))
     estimates = jobs.estimated_lateness_quantiles(spark, raw_dir).collect()
 
@@ -54,7 +56,7 @@ def test_lateness_quantiles_are_within_half_a_percent_of_their_rank(spark, raw_d
 def assert_finds_best_sellers(found, counts):
     total = sum(counts.values())
     estimates = {row.product_id: row.items_est for row in found}
-    assert {product for product, count in counts.items() if count >= 0.002 * total} <= set(estimates)
+    assert all(product in estimates for product, count in counts.items() if count >= 0.002 * total)
     assert all(row.total_items == total for row in found)
     for product, estimate in estimates.items():
         assert counts[product] >= 0.001 * total
@@ -85,6 +87,6 @@ def test_the_profile_covers_every_raw_column(spark, raw_dir):
         for name, table in RAW.items()
         for column in table.columns
     )
-    expected = [(*exact, close_to(distinct)) for *exact, distinct in sorted(exactly(raw_dir, query))]
+    expected = [(*row[:-1], close_to(row[-1])) for row in sorted(exactly(raw_dir, query))]
     assert len(expected) == 52
     assert sorted(rows_of(jobs.raw_profile(spark, raw_dir))) == expected

@@ -61,14 +61,15 @@ def test_late_deliveries_are_ranked_above_punctual_ones(spark, data_dir, scale):
 def test_delivery_days_beat_the_training_median(spark, data_dir, scale):
     raw_dir = str(data_dir / scale)
     history = f"actual_days >= 0 AND purchase_date < '{jobs.TRAIN_BEFORE}'"
-    ((median,),) = exactly(raw_dir, f"SELECT median(actual_days) FROM ({DELIVERED_ORDERS}) WHERE {history}")
+    query = f"SELECT median(actual_days) FROM ({DELIVERED_ORDERS}) WHERE {history}"
+    ((median,),) = exactly(raw_dir, query)
     scored = jobs.delivery_days(spark, raw_dir).collect()
 
     error = sum(abs(row.actual_days - row.predicted_days) for row in scored)
     assert error <= 0.9 * sum(abs(row.actual_days - median) for row in scored)
 
 
-@pytest.mark.parametrize("cut_off", [MESSY_CUT_OFF, date(2000, 1, 1)], ids=["history", "no history"])
+@pytest.mark.parametrize("cut_off", [MESSY_CUT_OFF, date(2000, 1, 1)], ids=["history", "none"])
 def test_every_later_order_is_scored_whatever_it_lacks(spark, messy_dir, cut_off):
     days = jobs.delivery_days(spark, messy_dir, cut_off)
     expected = scored_orders("actual_days", "actual_days >= 0", cut_off)
@@ -123,7 +124,8 @@ def test_review_scores_depend_on_all_the_words_and_not_their_case(spark):
         ("undated", 3, None, "ótimo", None),
     ]
     rows = [(review_id, "o", *rest, None) for review_id, *rest in texts]
-    scored = reviews.predict_low_scores(small_frame(spark, rows, ORDER_REVIEWS.ddl), jobs.TRAIN_BEFORE)
+    staged = small_frame(spark, rows, ORDER_REVIEWS.ddl)
+    scored = reviews.predict_low_scores(staged, jobs.TRAIN_BEFORE)
     chance = {row.review_id: row.low_probability for row in scored.collect()}
 
     assert len(chance) == 5
@@ -142,7 +144,9 @@ def test_the_forecast_beats_each_states_mean(spark, large_dir):
         GROUP BY customer_state
     """
     mean = dict(exactly(large_dir, means))
-    daily = "SELECT (customer_state, purchase_date), count(DISTINCT order_id) FROM sold_items GROUP BY 1"
+    daily = """
+        SELECT (customer_state, purchase_date), count(DISTINCT order_id) FROM sold_items GROUP BY 1
+    """
     actual = dict(exactly(large_dir, daily))
     rows = jobs.orders_forecast(spark, large_dir).collect()
 
@@ -169,7 +173,7 @@ def test_the_forecast_ignores_later_orders(spark, messy_dir):
 
 def test_five_segments_explain_most_of_the_spread(spark, marketplace_dir):
     result = jobs.buyer_segments(spark, marketplace_dir)
-    buyers = f"SELECT customer_unique_id, recency_days, orders, gmv FROM ({statement('lifetime_value')})"
+    buyers = f"FROM ({statement('lifetime_value')}) SELECT {', '.join(result.columns[:-1])}"
     assert_matches_sql(result.drop("segment"), marketplace_dir, buyers)
 
     rows = result.collect()
@@ -186,7 +190,8 @@ def test_five_segments_explain_most_of_the_spread(spark, marketplace_dir):
 
 @pytest.mark.parametrize("spends", [[5, 5, 5], [-3, 0, 900, 900]])
 def test_equal_buyers_share_a_segment_even_when_there_are_few(spark, spends):
-    buyers = small_frame(spark, [(7, 1, gmv) for gmv in spends], "recency_days int, orders int, gmv int")
+    ddl = "recency_days int, orders int, gmv int"
+    buyers = small_frame(spark, [(7, 1, gmv) for gmv in spends], ddl)
     found = {(max(row.gmv, 0), row.segment) for row in segments.segment_buyers(buyers).collect()}
     assert len(found) == len({segment for _, segment in found}) == len({max(g, 0) for g in spends})
 
@@ -214,7 +219,8 @@ def test_suggestions_follow_the_lists_in_order_and_skip_what_is_owned(spark, tmp
         ],
     }
     offers = defaultdict(list)
-    for person, *offer in sorted(rows_of(jobs.next_products(spark, write_exports(tmp_path, feeds)))):
+    suggestions = jobs.next_products(spark, write_exports(tmp_path, feeds))
+    for person, *offer in sorted(rows_of(suggestions)):
         offers[person].append(tuple(offer))
 
     assert offers["edu"] == [
@@ -236,7 +242,9 @@ def test_suggestions_are_bought_later_far_more_often_than_chance(spark, large_di
             return sales.items(*columns).where("purchase_date < '2024-03-01'")
 
     suggested = recommendations.recommend(EarlierSales()).select("customer_unique_id", "product_id")
-    purchases = "SELECT customer_unique_id, product_id FROM sold_items WHERE purchase_date >= '2024-03-01'"
+    purchases = """
+        SELECT customer_unique_id, product_id FROM sold_items WHERE purchase_date >= '2024-03-01'
+    """
     later = set(exactly(large_dir, purchases))
     bought = Counter(person for person, _ in later)
     ((products,),) = exactly(large_dir, "SELECT count(DISTINCT product_id) FROM sales_fact")

@@ -83,7 +83,8 @@ def test_a_hot_key_is_split_when_the_parent_is_too_large_to_broadcast(spark, how
         rows = spark.range(0, 150_000, 1, 8).selectExpr(
             "if(id % 3 = 0, 0, id % 5000) AS parent", "md5(STRING(id)) AS payload"
         )
-        parents = first_per_key(spark.range(10_000).selectExpr("id % 5000 AS parent", "id"), ["parent"])
+        copies = spark.range(10_000).selectExpr("id % 5000 AS parent", "id")
+        parents = first_per_key(copies, ["parent"])
         per_task = (
             lookup(rows, parents, "parent", how=how)
             .groupBy(F.spark_partition_id())
@@ -165,7 +166,9 @@ def test_repeat_partners_equal_counting_every_pair(spark, largest_listed):
 
 
 def test_two_huge_baskets_are_counted_without_listing_their_pairs(spark):
-    contents = spark.range(200_000).selectExpr("STRING(id % 2) AS basket", "STRING(id DIV 2) AS item")
+    contents = spark.range(200_000).selectExpr(
+        "STRING(id % 2) AS basket", "STRING(id DIV 2) AS item"
+    )
     partners = repeat_partners(contents)
 
     assert rows_of(partners.counts.groupBy("links").count()) == [(99_999, 100_000)]

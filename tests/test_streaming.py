@@ -113,7 +113,8 @@ def test_streamed_customers_never_change_stored_rows(spark, warehouse, shop_dir,
     sent = {(key, person, *place) for key, person, _, *place in samples.messy_feeds(1)["customers"]}
 
     assert first < stored
-    assert sorted(row[1] for row in added) == sorted({row[0] for row in sent} - {None, "c1", "c2", "c3"})
+    unseen = {row[0] for row in sent} - {None, "c1", "c2", "c3"}
+    assert sorted(row[1] for row in added) == sorted(unseen)
     assert all(row[1:] in sent for row in added)
     assert len({row[0] for row in added}) == len(added)
     assert min(row[0] for row in added) > max(row[0] for row in first)
@@ -150,10 +151,12 @@ def test_items_wait_for_their_orders_across_restarts(spark, warehouse, tmp_path,
 def test_a_small_upsert_does_not_rewrite_a_large_table(spark, warehouse, monkeypatch):
     monkeypatch.setattr(upserts, "MERGE_BATCHES", 2)
     table = Table("live", "notes", {"id": "bigint", "note": "string"}, key=("id",))
-    upserts.upsert(warehouse, table, spark.range(20_000).selectExpr("id", "md5(STRING(id)) AS note"))
+    notes = spark.range(20_000).selectExpr("id", "md5(STRING(id)) AS note")
+    upserts.upsert(warehouse, table, notes)
     folders = warehouse.version(table).folders
 
-    upserts.upsert(warehouse, table, small_frame(spark, [(1, ""), (2, "z"), (-1, "new")], table.ddl))
+    batch = small_frame(spark, [(1, ""), (2, "z"), (-1, "new")], table.ddl)
+    upserts.upsert(warehouse, table, batch)
     assert warehouse.version(table).folders == folders
     short_notes = Counter([(1, ""), (-1, "new")])
     assert bag(warehouse.read(table).where("length(note) < 32")) == short_notes

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from stallbook.plans import fact, refresh as refreshing, staging
+from stallbook.plans import fact, staging
 from stallbook.plans.integrity import IntegrityError, declared_rules, enforce
 from stallbook.plans.refresh import RefreshError, load_mart, refresh, refresh_warehouse
 from stallbook.plans.sales import MartSales, RawSales
@@ -112,13 +112,13 @@ def test_later_refreshes_replace_the_fact_and_only_extend_dimensions(spark, ware
     assert len(warehouse.unused_folders(FACT_SALES)) == 2
 
 
-def test_a_failing_step_is_retried_twice_and_stops_the_rest(spark, warehouse, shop_dir, monkeypatch):
+def test_a_failing_step_is_retried_twice_and_ends_the_run(spark, warehouse, shop_dir, monkeypatch):
     raw, waits = read_exports(spark, shop_dir), []
     build_fact = fact.build_fact
     with monkeypatch.context() as patch:
         # A made-up fault: every fact row comes out twice, which only the checks can notice.
         patch.setattr(fact, "build_fact", lambda *args: build_fact(*args).union(build_fact(*args)))
-        patch.setattr(refreshing, "sleep", waits.append)
+        patch.setattr("stallbook.plans.refresh.sleep", waits.append)
         with pytest.raises(RefreshError) as failure:
             refresh(warehouse, raw, retry_wait=7)
 
@@ -169,7 +169,7 @@ def test_deleting_an_order_takes_its_rows_along(spark, warehouse, shop_dir):
         (FACT_SALES, "seller_sk", None, r"^5 rows of dm.fact_sales break not_null \(seller_sk\)$"),
         (FACT_SALES, "order_date_id", 20990101, r"^5 rows .* foreign_key \(order_date_id\)$"),
         (FACT_SALES, "payment_type_sk", -1, r"^5 rows .* foreign_key \(payment_type_sk\)$"),
-        (DIM_PRODUCT, "product_id", "p1", r"^2 rows of dm.dim_product break unique \(product_id\)$"),
+        (DIM_PRODUCT, "product_id", "p1", r"^2 rows .* unique \(product_id\)$"),
         (DIM_DATE, "full_date", None, r"^30 rows of dm.dim_date break not_null \(full_date\)$"),
     ],
 )
