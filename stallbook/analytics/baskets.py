@@ -13,7 +13,7 @@ from stallbook.operators.components import connected_components
 from stallbook.operators.cooccurrence import repeat_partners
 from stallbook.operators.joins import lookup
 from stallbook.plans.sales import Sales
-from stallbook.session import materialize
+from stallbook.scratch import materialize
 
 
 def product_families(sales: Sales) -> DataFrame:

@@ -10,7 +10,7 @@ from stallbook.functions.measures import GMV, ORDER_COUNT
 from stallbook.operators.components import connected_components
 from stallbook.operators.joins import lookup
 from stallbook.plans.sales import Sales
-from stallbook.session import materialize
+from stallbook.scratch import materialize
 
 
 def lifetime_value(sales: Sales) -> DataFrame:

@@ -11,7 +11,7 @@ from stallbook.functions.measures import AVG_REVIEW, IS_CANCELED, ITEM_COUNT
 from stallbook.operators.joins import lookup
 from stallbook.operators.ranking import lower_median
 from stallbook.plans.sales import RawSales, Sales
-from stallbook.session import materialize
+from stallbook.scratch import materialize
 
 ZIP_PREFIXES = ("seller_zip_code_prefix", "customer_zip_code_prefix")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from stallbook.functions.arithmetic import money_total, named
 from stallbook.functions.measures import GMV, item_value
+from stallbook.operators.sets import union_all
 
 _OUTCOME = """
     CASE
@@ -23,9 +24,7 @@ def reconcile(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataF
     charges = items.selectExpr("order_id", f"{item_value('price', 'freight_value')} AS item_value")
     receipts = payments.selectExpr("order_id", "coalesce(payment_value, 0) AS receipt")
     return (
-        orders.select("order_id")
-        .unionByName(charges, allowMissingColumns=True)
-        .unionByName(receipts, allowMissingColumns=True)
+        union_all([orders.select("order_id"), charges, receipts])
         .groupBy("order_id")
         .agg(
             *named(

@@ -8,7 +8,7 @@ from stallbook.functions.arithmetic import named
 from stallbook.functions.measures import AVG_REVIEW, GMV, ITEM_COUNT, LATE_RATE_PCT, ORDER_COUNT
 from stallbook.operators.ranking import with_rank_from_top
 from stallbook.plans.sales import Sales
-from stallbook.session import materialize
+from stallbook.scratch import materialize
 
 
 def scorecard(sales: Sales) -> DataFrame:

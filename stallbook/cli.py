@@ -17,7 +17,6 @@ from stallbook.reports.views import publish_views
 from stallbook.schema import LAYERS, MART, STAGING
 from stallbook.session import build_session
 from stallbook.sources.dropzone import DropZone, ingest
-from stallbook.sources.exports import read_exports
 from stallbook.sources.warehouse import Warehouse
 from stallbook.streaming.batches import StreamRun
 from stallbook.streaming.dropzone import watch_dropzone
@@ -49,8 +48,7 @@ def _watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Rebuild staging, the dimensions, the fact and the views."""
-    raw = read_exports(warehouse.spark, options.exports) if options.exports else None
-    refresh(warehouse, raw, options.retries, options.retry_wait)
+    refresh(warehouse, options.exports, options.retries, options.retry_wait)
 
 
 def _merge(warehouse: Warehouse, _: argparse.Namespace) -> None:

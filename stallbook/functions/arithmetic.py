@@ -29,6 +29,11 @@ def percent(part: str, whole: str, precision: int = 10) -> str:
     return ratio(f"100 * ({part})", whole, precision)
 
 
+def percent_of_total(measure: str) -> str:
+    """A group's aggregate as a percentage of all groups'. Only for reports with few groups."""
+    return percent(measure, f"sum({measure}) OVER ()")
+
+
 def mean(value: str, precision: int = 10, scale: int = 2) -> str:
     """Aggregate: the exact mean of the non-null values. Spark's own mean of integers is a float."""
     return ratio(f"sum({value})", f"count({value})", precision, scale)

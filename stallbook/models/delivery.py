@@ -20,7 +20,7 @@ from stallbook.functions.arithmetic import named
 from stallbook.models.fitting import fit_and_score, positive_probability
 from stallbook.operators.joins import lookup
 from stallbook.plans.sales import RawSales
-from stallbook.session import materialize
+from stallbook.scratch import materialize
 
 PRIOR_ORDERS = 5
 """A track record starts with this many average orders, so that a few odd ones count for little."""

@@ -15,7 +15,7 @@ from stallbook.functions.arithmetic import named
 from stallbook.functions.measures import ORDER_COUNT
 from stallbook.models.fitting import DIGITS
 from stallbook.plans.sales import Sales
-from stallbook.session import materialize
+from stallbook.scratch import materialize
 
 LEVEL_WEEKS = 8
 """The level is the median of this many weeks, which a promotion or an outage doesn't move."""

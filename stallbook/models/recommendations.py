@@ -17,7 +17,8 @@ from stallbook.functions.arithmetic import named
 from stallbook.operators.joins import lookup
 from stallbook.operators.ranking import with_rank_from_top
 from stallbook.plans.sales import Sales
-from stallbook.session import concurrently, materialize
+from stallbook.scratch import materialize
+from stallbook.session import concurrently
 
 REASONS = ("bought_next", "same_category", "best_seller")
 """The kinds of list, most trusted first. A list is named by its ``tier`` here and its ``topic``."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.arithmetic import named
 from stallbook.functions.dates import day_of
 from stallbook.operators.joins import lookup
-from stallbook.session import materialize
+from stallbook.scratch import materialize
 
 HIGHEST_LOW_SCORE = 2
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from stallbook.functions.arithmetic import named
 from stallbook.operators.joins import lookup
-from stallbook.session import materialize
+from stallbook.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from stallbook.functions.arithmetic import named
 from stallbook.operators.joins import lookup
-from stallbook.session import materialize
+from stallbook.scratch import materialize
 
 LARGEST_LISTED_OVERLAP = 64
 """Two baskets with more items in common are counted as a set, without listing their pairs."""

@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.arithmetic import named
 from stallbook.operators.joins import lookup
+from stallbook.scratch import materialize
 
 KEY_LANES = 16_384
 """How many independent sequences surrogate keys are drawn from."""
 
-BANDS_PER_LOG_UNIT = 16_384
-"""A band spans 0.006% of its values' size, so all of decimal(18,2) fits in 1.3 million bands."""
-
 
 def with_surrogate_keys(rows: DataFrame, natural_key: str, name: str, above: int = 0) -> DataFrame:
     """Add a unique number greater than ``above`` for each natural key, which must be unique.
@@ -34,11 +32,13 @@ def value_positions(rows: DataFrame, value: str, group: Sequence[str] = ()) -> D
     """Where each distinct number stands in its group. Neither may be null.
 
     The result has the group, the value, ``rows_below``, ``rows_at`` and ``rows_total``. Equal
-    values are counted before the shuffle, and the distinct ones are cut into narrow ascending
-    bands. Each band is sorted alone, and only the bands' totals meet in one task.
+    values are counted before the shuffle, and the distinct ones are cut into ascending bands of
+    about equal size, however closely they lie together. Each band is sorted alone, and only the
+    bands' totals meet in one task. The cuts come from a sample, so they are stored to be made once.
     """
-    band = f"floor(sign({value}) * log1p(abs(DOUBLE({value}))) * {BANDS_PER_LOG_UNIT})"
-    counts = rows.groupBy(*group, *named(band=band), value).agg(*named(rows_at="count(*)"))
+    counts = rows.groupBy(*group, value).agg(*named(rows_at="count(*)"))
+    banded = counts.repartitionByRange(*group, value).withColumn("band", F.spark_partition_id())
+    counts = materialize(banded, "bands")
 
     whole_group = Window.partitionBy(*group)
     bands = (

@@ -3,27 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stallbook.functions.arithmetic import named
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of at least one frame, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+    """All rows of at least one frame. Columns are matched by name, and missing ones are null."""
+    frames = list(frames)
+    if len(frames) < 2:
+        return frames[0]
+    # Spark analyses the whole plan at every step, so halving is quicker than adding one by one.
+    left, right = frames[: len(frames) // 2], frames[len(frames) // 2 :]
+    return union_all(left).unionByName(union_all(right), allowMissingColumns=True)
 
 
 def row_counts(frames: Mapping[str, DataFrame], name_as: str) -> DataFrame:
     """The name and ``row_cnt`` of each frame, all counted in one stage."""
     rows = union_all(
-        frame.select(F.lit(name).alias(name_as), F.lit(1).alias("one"))
-        for name, frame in frames.items()
+        frame.selectExpr(f"'{name}' AS {name_as}", "1 AS one") for name, frame in frames.items()
     )
-    names = rows.sparkSession.tvf.explode(F.lit(list(frames))).selectExpr("col", "NULL")
-    return rows.union(names).groupBy(name_as).agg(F.count("one").alias("row_cnt"))
+    names = ", ".join(f"'{name}'" for name in frames)
+    every_name = rows.sparkSession.sql(f"SELECT explode(array({names})) AS {name_as}")
+    return union_all([rows, every_name]).groupBy(name_as).agg(*named(row_cnt="count(one)"))
 
 
 def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:

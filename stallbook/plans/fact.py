@@ -109,10 +109,10 @@ def write_fact(warehouse: Warehouse, rows: DataFrame) -> Version:
     return written
 
 
-def load_fact(warehouse: Warehouse, staged: Frames, raw_loads: Sequence[str] = ()) -> None:
-    """Replace the stored fact, noting the ``raw_loads`` behind it. Load the dimensions first."""
+def load_fact(warehouse: Warehouse, staged: Frames, inputs: Sequence[str] = ()) -> None:
+    """Replace the stored fact, noting the ``inputs`` behind it. Load the dimensions first."""
     written = write_fact(warehouse, build_fact(staged, warehouse.snapshot("dm")))
-    warehouse.publish({FACT_SALES: Version(written.folders, raw_loads)})
+    warehouse.publish({FACT_SALES: Version(written.folders, inputs)})
 
 
 def month_folders(warehouse: Warehouse, version: Version) -> dict[int, str]:

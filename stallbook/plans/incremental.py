@@ -7,9 +7,9 @@ the next full refresh.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import day_of
@@ -19,7 +19,7 @@ from stallbook.plans.dimensions import add_unseen, calendar, days_spanned, membe
 from stallbook.plans.fact import ORDER_MONTH, build_fact, month_folders, write_fact
 from stallbook.plans.refresh import raw_loads, read_raw_loads
 from stallbook.plans.sales import MartSales
-from stallbook.plans.staging import ORDER_TABLES, stage
+from stallbook.plans.staging import ORDER_TABLES, stage, stage_all
 from stallbook.schema import (
     CATEGORY_TRANSLATION,
     CUSTOMERS,
@@ -30,12 +30,10 @@ from stallbook.schema import (
     ORDERS,
     PRODUCTS,
     SELLERS,
-    STAGING,
     SURROGATE_DIMENSIONS,
     Frames,
-    Table,
 )
-from stallbook.session import concurrently, materialize
+from stallbook.scratch import Workspace, materialize, temporary_workspace
 from stallbook.sources.warehouse import Version, Warehouse
 
 _NAMED_BY = {CUSTOMERS: ORDERS, PRODUCTS: ORDER_ITEMS, SELLERS: ORDER_ITEMS}
@@ -47,30 +45,32 @@ def merge_new_loads(warehouse: Warehouse) -> DataFrame:
 
     The fact records the raw loads that it reflects, so a repeated merge changes nothing.
     """
-    current = warehouse.version(FACT_SALES)
-    if not current.inputs:
+    current, loads = warehouse.version(FACT_SALES), raw_loads(warehouse)
+    if not current.inputs or not set(loads).issuperset(current.inputs):
         raise ValueError("refresh the warehouse from its own raw layer before merging into it")
     stored = warehouse.read(FACT_SALES, current)
-    loads = raw_loads(warehouse)
     new_loads = sorted(set(loads).difference(current.inputs))
     if not new_loads:
         return changed_rows(stored.limit(0), stored.limit(0), FACT_SALES.key)
 
     raw = read_raw_loads(warehouse, loads)
     delivery = read_raw_loads(warehouse, new_loads)
-    touched = _touched_orders(read_raw_loads(warehouse, current.inputs), delivery)
-    # Orders compete for a shared review id. So a touched order affects its rivals, and settling a
-    # rival's reviews takes that order's own rivals too.
-    affected = _with_review_rivals(touched, raw)
-    staged = _stage_orders(_with_review_rivals(affected, raw), raw, delivery)
-
-    rebuilt = build_fact(staged, _extend_dimensions(warehouse, staged))
-    changes = changed_rows(
-        matching(stored, affected, "order_id"),
-        matching(rebuilt, affected, "order_id"),
-        FACT_SALES.key,
-    )
-    changes = materialize(changes, "fact-changes")
+    with temporary_workspace(warehouse.spark) as workspace:
+        touched = _touched_orders(read_raw_loads(warehouse, current.inputs), delivery)
+        touched = workspace.store(touched, "touched")
+        # Orders compete for a shared review id. So a touched order affects its rivals, and settling
+        # a rival's reviews takes that order's own rivals too.
+        affected = workspace.store(_with_review_rivals(touched, raw), "affected")
+        consulted = workspace.store(_with_review_rivals(affected, raw), "consulted")
+        staged = _stage_orders(workspace, consulted, raw, delivery)
+
+        rebuilt = build_fact(staged, _extend_dimensions(warehouse, staged))
+        changes = changed_rows(
+            matching(stored, affected, "order_id"),
+            matching(rebuilt, affected, "order_id"),
+            FACT_SALES.key,
+        )
+        changes = materialize(changes, "fact-changes")
     warehouse.publish({FACT_SALES: Version(_apply(warehouse, current, changes), loads)})
     return changes
 
@@ -93,31 +93,30 @@ def _touched_orders(earlier: Frames, delivery: Frames) -> DataFrame:
         delivered = delivery[parent.name].select(key)
         resent = matching(earlier[parent.name], delivered, key)
         rows.append(matching(earlier[child.name], not_matching(delivered, resent, key), key))
-    order_ids = union_all(part.select("order_id") for part in rows)
-    return materialize(order_ids.distinct(), "touched-orders")
+    return union_all(part.select("order_id") for part in rows).distinct()
 
 
 def _with_review_rivals(orders: DataFrame, raw: Frames) -> DataFrame:
     reviews = raw[ORDER_REVIEWS.name].select("review_id", "order_id")
     rivals = matching(reviews, matching(reviews, orders, "order_id"), "review_id")
-    return materialize(orders.unionByName(rivals.select("order_id")).distinct(), "rival-orders")
-
+    return orders.unionByName(rivals.select("order_id")).distinct()
 
-def _stage_orders(orders: DataFrame, raw: Frames, delivery: Frames) -> Frames:
-    """The staged rows of some orders, of the parents that they name, and of delivered parents."""
-    spark = orders.sparkSession
-    part = _materialize_each(
-        spark, ORDER_TABLES, lambda table: matching(raw[table.name], orders, "order_id")
-    )
 
-    def named_rows(parent: Table) -> DataFrame:
-        naming = [part[_NAMED_BY[parent].name], delivery[parent.name]]
-        ids = union_all(rows.select(*parent.key) for rows in naming)
-        return matching(raw[parent.name], ids, *parent.key)
+def _stage_orders(workspace: Workspace, orders: DataFrame, raw: Frames, delivery: Frames) -> Frames:
+    """The staged rows of some orders, of the parents that they name, and of delivered parents.
 
-    part |= _materialize_each(spark, _NAMED_BY, named_rows)
+    Each large raw table is scanned once here, and everything after reads the stored extracts.
+    """
+    part = workspace.store_each(
+        {table.name: matching(raw[table.name], orders, "order_id") for table in ORDER_TABLES}
+    )
     part[CATEGORY_TRANSLATION.name] = raw[CATEGORY_TRANSLATION.name]
-    return _materialize_each(spark, STAGING, lambda table: stage(table, part))
+    for parent, child in _NAMED_BY.items():
+        ids = part[child.name].select(*parent.key).union(delivery[parent.name].select(*parent.key))
+        part[parent.name] = matching(raw[parent.name], ids, *parent.key)
+    finished = workspace.store_each({parent.name: stage(parent, part) for parent in _NAMED_BY})
+    finished[ORDERS.name] = workspace.store(stage_all(part, **finished)[ORDERS.name], "orders")
+    return stage_all(part, **finished)
 
 
 def _extend_dimensions(warehouse: Warehouse, staged: Frames) -> Frames:
@@ -148,12 +147,3 @@ def _apply(warehouse: Warehouse, current: Version, changes: DataFrame) -> Sequen
     written = write_fact(warehouse, kept_rows.unionByName(new_rows))
     unchanged = [folder for month, folder in folders.items() if month not in changed]
     return [*written.folders, *unchanged]
-
-
-def _materialize_each(
-    spark: SparkSession, tables: Iterable[Table], build: Callable[[Table], DataFrame]
-) -> dict[str, DataFrame]:
-    def store(table: Table) -> tuple[str, DataFrame]:
-        return table.name, materialize(build(table), table.name)
-
-    return dict(concurrently(spark, store, tables))

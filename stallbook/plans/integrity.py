@@ -1,9 +1,9 @@
 """Keys, required columns and foreign keys as a Spark job, since Parquet tables enforce none.
 
 One check profiles the raw feeds and guards staging and the mart before publishing. It takes any
-number of rules in one scan per table and one shuffle, without joins: every use of a key value, by
-its own table or by a child, is counted in the same group. Tasks count before the shuffle, so a hot
-value sends one row per task.
+number of rules in one scan per table and one shuffle, without joins: a key's own rows and the rows
+that refer to it are counted together, per value. Tasks count before the shuffle, so a hot value
+sends one row per task.
 """
 
 from __future__ import annotations
@@ -34,9 +34,8 @@ class Rule(NamedTuple):
     parent: Table | None = None
 
     @property
-    def anchor(self) -> Rule:
-        """The rule that this one's values are counted with: for a foreign key, its parent's key."""
-        return Rule(UNIQUE, self.parent, self.parent.key) if self.parent else self
+    def name(self) -> str:
+        return "_".join([self.table.name, *self.columns, self.kind])
 
 
 def declared_rules(tables: Iterable[Table], kind: str | None = None) -> list[Rule]:
@@ -56,29 +55,24 @@ def check(rules: Sequence[Rule], frames: Frames) -> DataFrame:
     """One row per rule, with zeros where it holds.
 
     ``violations`` counts the offending rows, which for a key are those beyond its first.
-    ``bad_values`` counts their distinct values, and ``conflicts`` the repeated keys whose rows
-    differ. ``frames`` holds the rules' tables and their parents.
+    ``bad_values`` counts their distinct values, each null apart, and ``conflicts`` the repeated
+    keys whose rows differ. ``frames`` holds the rules' tables and their parents.
     """
-    offences = _offences(rules, frames)
+    broken = _broken_rules(rules, frames)
     described = small_frame(
-        offences.sparkSession,
-        [
-            (number, kind, table.name, ", ".join(columns), parent and parent.name)
-            for number, (kind, table, columns, parent) in enumerate(rules)
-        ],
-        "rule int, kind string, table_name string, column_name string, parent_table string",
+        broken.sparkSession,
+        [_description(rule) for rule in rules],
+        "rule string, kind string, table_name string, column_name string, parent_table string",
     )
-    return described.join(offences, "rule", "left").drop("rule").fillna(0)
+    return described.join(broken, "rule", "left").drop("rule").fillna(0)
 
 
 def enforce(tables: Iterable[Table], frames: Frames) -> None:
     """Raise unless the tables obey all their rules. ``frames`` holds them and their parents."""
     rules = declared_rules(tables)
-    broken = _offences(rules, frames).select("rule", "violations").collect()
-    if broken:
-        raise IntegrityError(
-            "; ".join(_complaint(rules[number], rows) for number, rows in sorted(broken))
-        )
+    violations = dict(_broken_rules(rules, frames).select("rule", "violations").collect())
+    if broken := [rule for rule in rules if rule.name in violations]:
+        raise IntegrityError("; ".join(_complaint(rule, violations[rule.name]) for rule in broken))
 
 
 def key_report(tables: Iterable[Table], frames: Frames) -> DataFrame:
@@ -108,86 +102,101 @@ def foreign_key_report(tables: Iterable[Table], frames: Frames) -> DataFrame:
     )
 
 
-def _offences(rules: Sequence[Rule], frames: Frames) -> DataFrame:
-    """The counts for each broken ``rule``, which is given by its position."""
-    # A rule is known in the data by its anchor's number and its role, where 0 is the anchor itself.
-    families: dict[Rule, list[Rule]] = {}
-    for rule in rules:
-        family = families.setdefault(rule.anchor, [rule.anchor])
-        if rule.parent:
-            family.append(rule)
-    places = {
-        rule: (anchor, role)
-        for anchor, family in enumerate(families.values())
-        for role, rule in enumerate(family)
-    }
-    roles = range(max(map(len, families.values())))
-
-    uses = _uses(places, frames)
-    values = uses.groupBy(*uses.drop("role", "fingerprint").columns).agg(
-        *named(
-            **{f"uses_{role}": f"count_if(role = {role})" for role in roles},
-            conflict="min(fingerprint) < max(fingerprint)",
-        )
-    )
-    null_anchors = [anchor for rule, (anchor, _) in places.items() if rule.kind == NOT_NULL]
-    allowed = f"INT(anchor NOT IN ({', '.join(map(str, null_anchors))}))" if null_anchors else "1"
-    surplus = [f"uses_0 - {allowed}", *(f"if(uses_0 = 0, uses_{role}, 0)" for role in roles[1:])]
-    numbers = " ".join(
-        f"WHEN (anchor, role) = {places[rule]} THEN {number}" for number, rule in enumerate(rules)
+def _broken_rules(rules: Sequence[Rule], frames: Frames) -> DataFrame:
+    """The counts that ``check`` describes, for the name of each ``rule`` that is broken.
+
+    A value is in order if its key has it on exactly one row. More rows break the key, and none
+    breaks every rule that uses the value.
+    """
+    families = _families(rules)
+    positions = range(max(map(len, families)))
+    uses = _uses(families, frames)
+    values = uses.groupBy(uses.drop("position", "fingerprint").columns).agg(
+        *named(**{f"rows_{number}": f"count_if(position = {number})" for number in positions}),
+        *named(conflict="min(fingerprint) < max(fingerprint)"),
     )
+
+    offending = ["rows_0 - 1", *(f"if(rows_0 = 0, rows_{number}, 0)" for number in positions[1:])]
+    names = _array(_array(f"'{rule.name}'" for rule in family) for family in families)
+    totals = named(violations="sum(row_cnt)", bad_values="count(*)", conflicts="count_if(conflict)")
     return (
-        values.where(f"uses_0 <> {allowed}")
-        .selectExpr("*", f"posexplode(array({', '.join(surplus)})) AS (role, surplus)")
-        .selectExpr(f"CASE {numbers} END AS rule", "surplus", "conflict")
-        .where("rule IS NOT NULL AND surplus > 0")
-        .groupBy("rule")
-        .agg(
-            *named(violations="sum(surplus)", bad_values="count(*)", conflicts="count_if(conflict)")
-        )
+        values.where("rows_0 <> 1")
+        .selectExpr("family", "conflict", f"posexplode({_array(offending)}) AS (position, row_cnt)")
+        .where("row_cnt > 0")
+        .groupBy(*named(rule=f"{names}[family][position]"))
+        .agg(*totals)
     )
 
 
-def _uses(places: Mapping[Rule, tuple[int, int]], frames: Frames) -> DataFrame:
-    """A row for each table row and rule that applies to it, with the value in columns by type.
+def _families(rules: Sequence[Rule]) -> list[list[Rule]]:
+    """Rules that are counted together: a unique key, followed by the foreign keys that name it.
 
-    A key's use carries a 64-bit ``fingerprint`` of its row, so whole rows are never shuffled.
+    A required column follows a key of no columns, which has no rows, so none of its nulls is found.
     """
-    slots = sorted({slot for rule in places for slot in _slots(rule)})
-
-    def use(rule: Rule) -> str:
-        anchor, role = places[rule]
-        has_null = " OR ".join(f"{column} IS NULL" for column in rule.columns)
-        applies = has_null if rule.kind == NOT_NULL else f"NOT ({has_null})"
-        own = _slots(rule)
-        value = ", ".join(
-            f"CAST({own.get(slot, 'NULL')} AS {slot[0]}) AS value_{index}"
-            for index, slot in enumerate(slots)
-        )
-        return f"if({applies}, struct({anchor} AS anchor, {role} AS role, {value}), NULL)"
+    families: dict[Rule, list[Rule]] = {}
+    for rule in rules:
+        if rule.kind == UNIQUE:
+            families.setdefault(rule, [rule])
+        elif rule.kind == FOREIGN_KEY:
+            key = Rule(UNIQUE, rule.parent, rule.parent.key)
+            families.setdefault(key, [key]).append(rule)
+        else:
+            families[rule] = [Rule(UNIQUE, rule.table, columns=()), rule]
+    return list(families.values())
+
+
+def _uses(families: Sequence[Sequence[Rule]], frames: Frames) -> DataFrame:
+    """One row for each table row and rule that applies to it.
+
+    It has the rule's ``family`` and ``position`` there, and the value in columns that all rules
+    share by type. A key's rows carry a 64-bit ``fingerprint``, so whole rows are never shuffled.
+    """
+    shared = sorted({slot for family in families for rule in family for slot in _slots(rule)})
+    by_table: dict[Table, list[str]] = {}
+    for number, family in enumerate(families):
+        for position, rule in enumerate(family):
+            if rule.columns:
+                place = f"{number} AS family, {position} AS position"
+                use = f"if({_applies(rule)}, struct({place}, {_value(rule, shared)}), NULL)"
+                by_table.setdefault(rule.table, []).append(use)
 
     def of_table(table: Table) -> DataFrame:
-        row = ", ".join(f"{column} IS NULL, {column}" for column in table.columns)
-        entries = ", ".join(use(rule) for rule in places if rule.table is table)
-        return frames[table.name].selectExpr(
-            f"xxhash64({row}) AS row_hash", f"inline(array({entries}))"
-        )
+        whole_row = ", ".join(f"{column} IS NULL, {column}" for column in table.columns)
+        uses = f"inline({_array(by_table[table])})"
+        return frames[table.name].selectExpr(f"xxhash64({whole_row}) AS row_hash", uses)
 
-    tables = dict.fromkeys(rule.table for rule in places)
     return (
-        union_all(map(of_table, tables))
-        .where("anchor IS NOT NULL")
-        .selectExpr("* EXCEPT (row_hash)", "if(role = 0, row_hash, NULL) AS fingerprint")
+        union_all(map(of_table, by_table))
+        .where("family IS NOT NULL")
+        .selectExpr("* EXCEPT (row_hash)", "if(position = 0, row_hash, NULL) AS fingerprint")
+    )
+
+
+def _applies(rule: Rule) -> str:
+    has_null = " OR ".join(f"{column} IS NULL" for column in rule.columns)
+    return has_null if rule.kind == NOT_NULL else f"NOT ({has_null})"
+
+
+def _slots(rule: Rule) -> Mapping[tuple[int, str], str]:
+    """The rule's columns, each under its place in the key and its type."""
+    return {(index, rule.table.types[name]): name for index, name in enumerate(rule.columns)}
+
+
+def _value(rule: Rule, shared: Sequence[tuple[int, str]]) -> str:
+    own = _slots(rule)
+    return ", ".join(
+        f"CAST({own.get((index, sql_type), 'NULL')} AS {sql_type}) AS value_{number}"
+        for number, (index, sql_type) in enumerate(shared)
     )
 
 
-def _slots(rule: Rule) -> dict[tuple[str, int], str]:
-    """The rule's columns, each under its type and how many of that type come before it."""
-    types = [rule.table.types[column] for column in rule.columns]
-    return {
-        (types[index], types[:index].count(types[index])): column
-        for index, column in enumerate(rule.columns)
-    }
+def _array(elements: Iterable[str]) -> str:
+    return f"array({', '.join(elements)})"
+
+
+def _description(rule: Rule) -> tuple[str | None, ...]:
+    parent = rule.parent.name if rule.parent else None
+    return rule.name, rule.kind, rule.table.name, ", ".join(rule.columns), parent
 
 
 def _complaint(rule: Rule, rows: int) -> str:

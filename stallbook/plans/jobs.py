@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.functions.measures import IS_CANCELED
 from stallbook.operators.sets import union_all
-from stallbook.plans import dimensions, fact, integrity, staging
+from stallbook.plans import accounts, dimensions, fact, integrity, staging
 from stallbook.plans.refresh import append_raw, inventory, load_mart, refresh
 from stallbook.plans.sales import MartSales
 from stallbook.plans.staging import stage, stage_all
@@ -87,7 +87,7 @@ def refresh_staging(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Store and check all eight staging tables, and say what became of every raw row."""
     warehouse, raw = Warehouse.scratch(spark), read_exports(spark, raw_dir)
     staging.refresh_staging(warehouse, raw)
-    return staging.account_for_raw_rows(warehouse, raw)
+    return accounts.account_for_raw_rows(warehouse, raw)
 
 
 def reload_staged_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -100,13 +100,14 @@ def reload_staged_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def rejected_items(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The raw order items that never reach the fact and why, for tracing lost revenue."""
-    return staging.rejected_items(read_exports(spark, raw_dir))
+    return accounts.rejected_items(read_exports(spark, raw_dir))
 
 
 def delete_cancelled_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Delete cancelled orders and their rows from stored staging, and count what went."""
     warehouse = Warehouse.scratch(spark)
-    staging.refresh_staging(warehouse, read_exports(spark, raw_dir), STAGING[1:])
+    tables = [CUSTOMERS, SELLERS, PRODUCTS, *staging.ORDER_TABLES]
+    staging.refresh_staging(warehouse, read_exports(spark, raw_dir), tables)
     before = warehouse.snapshot("stg")
     staging.delete_orders(warehouse, before[ORDERS.name].where(IS_CANCELED))
     after = warehouse.snapshot("stg")
@@ -222,7 +223,7 @@ def create_layers(spark: SparkSession, raw_dir: str) -> DataFrame:
 def refresh_everything(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Run the full refresh, and count the rows of every table and view that it publishes."""
     warehouse = Warehouse.scratch(spark)
-    refresh(warehouse, read_exports(spark, raw_dir), retry_wait=0)
+    refresh(warehouse, raw_dir, retry_wait=0)
     return inventory(warehouse, "stg", "dm").drop("column_cnt")
 
 

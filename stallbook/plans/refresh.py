@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.operators.sets import row_counts
 from stallbook.plans.dimensions import load_dimensions
 from stallbook.plans.fact import load_fact
-from stallbook.plans.staging import refresh_staging
-from stallbook.reports.views import publish_views
-from stallbook.schema import RAW, Frames, Table
+from stallbook.plans.staging import refresh_staging, stage, stage_all
+from stallbook.reports.views import KPI_VIEWS, publish_views
+from stallbook.schema import FACT_SALES, ORDERS, RAW, STAGING, Frames, Table
+from stallbook.scratch import temporary_workspace
 from stallbook.session import concurrently, small_frame
-from stallbook.sources.exports import LazyFrames, read_exports
+from stallbook.sources.exports import LazyFrames, export_stamp, read_exports
 from stallbook.sources.files import new_id
 from stallbook.sources.warehouse import Version, Warehouse
 
@@ -40,42 +41,52 @@ def refresh_warehouse(
 ) -> Warehouse:
     """Refresh the warehouse in ``warehouse_dir``, new or not, from the exports in ``raw_dir``."""
     warehouse = Warehouse(spark, warehouse_dir, prefix)
-    refresh(warehouse, read_exports(spark, raw_dir))
+    refresh(warehouse, raw_dir)
     return warehouse
 
 
 def refresh(
     warehouse: Warehouse,
-    raw: Frames | None = None,
+    raw_dir: str | None = None,
     retries: int = RETRIES,
     retry_wait: float = RETRY_WAIT,
 ) -> None:
-    """Rebuild the warehouse from ``raw``, or from its own raw layer as it stands now.
+    """Rebuild the warehouse from the exports in ``raw_dir``, or from its own raw layer.
 
     Every step publishes only checked rows and can be repeated, so the way to recover from a failed
-    refresh is to run it again. On the same input that changes no row, surrogate keys included.
+    refresh is to run it again. On the same input that changes no row, surrogate keys included, and
+    staging isn't rebuilt if the failed run had finished it.
     """
-    loads: list[str] = []
-    if raw is None:
-        loads = raw_loads(warehouse)
-        raw = read_raw_loads(warehouse, loads)
+    if raw_dir:
+        inputs = [export_stamp(warehouse.spark, raw_dir, STAGING)]
+        raw = read_exports(warehouse.spark, raw_dir)
+    else:
+        inputs = raw_loads(warehouse)
+        raw = read_raw_loads(warehouse, inputs)
     steps = {
         "layers": warehouse.create_layers,
-        "staging": lambda: refresh_staging(warehouse, raw),
+        "staging": lambda: refresh_staging(warehouse, raw, inputs=inputs),
         "dimensions": lambda: load_dimensions(warehouse, warehouse.snapshot("stg")),
-        "fact": lambda: load_fact(warehouse, warehouse.snapshot("stg"), loads),
+        "fact": lambda: load_fact(warehouse, warehouse.snapshot("stg"), inputs),
         "views": lambda: publish_views(warehouse),
     }
+    if _stopped_after_staging(warehouse, inputs):
+        logger.info("keeping the staging tables that an unfinished refresh built from this input")
+        del steps["staging"]
     for name, step in steps.items():
         _run_step(name, step, retries, retry_wait)
 
 
-def load_mart(warehouse: Warehouse, raw: Frames) -> None:
-    """The data steps of a refresh, tried once and without anything in the catalog."""
-    refresh_staging(warehouse, raw)
-    staged = warehouse.snapshot("stg")
-    load_dimensions(warehouse, staged)
-    load_fact(warehouse, staged)
+def load_mart(warehouse: Warehouse, raw: Frames, inputs: Sequence[str] = ()) -> None:
+    """Load the dimensions and the fact as a refresh would, for users who need no staging tables.
+
+    Only the staged orders are stored on the way, since several loads read them. ``inputs`` names
+    the ``raw_loads`` behind ``raw``, which a later merge needs to know.
+    """
+    with temporary_workspace(warehouse.spark) as workspace:
+        staged = stage_all(raw, orders=workspace.store(stage(ORDERS, raw), "orders"))
+        load_dimensions(warehouse, staged)
+        load_fact(warehouse, staged, inputs)
 
 
 def append_raw(warehouse: Warehouse, raw: Frames) -> None:
@@ -105,16 +116,32 @@ def read_raw_loads(warehouse: Warehouse, loads: Collection[str]) -> Frames:
 def inventory(warehouse: Warehouse, *layers: str) -> DataFrame:
     """Every table and view that SQL finds in the layers, with its columns and rows counted."""
     spark = warehouse.spark
-    frames, described = {}, []
-    for layer in layers:
-        for entry in spark.sql(f"SHOW TABLES IN {warehouse.prefix}{layer}").collect():
-            if not entry.isTemporary:
-                name = warehouse.sql_name(layer, entry.tableName)
-                frames[name] = spark.table(name)
-                described.append((name, layer, entry.tableName, len(frames[name].columns)))
-    ddl = "sql_name string, layer string, table_name string, column_cnt int"
-    counts = row_counts(frames, "sql_name")
-    return small_frame(spark, described, ddl).join(counts, "sql_name").drop("sql_name")
+    found = {
+        warehouse.sql_name(layer, entry.tableName): (layer, entry.tableName)
+        for layer in layers
+        for entry in spark.sql(f"SHOW TABLES IN {warehouse.prefix}{layer}").collect()
+        if not entry.isTemporary
+    }
+
+    def describe(names: Sequence[str]) -> list[tuple]:
+        frames = {name: spark.table(name) for name in names}
+        counts = row_counts(frames, "sql_name").collect()
+        return [(*found[name], len(frames[name].columns), rows) for name, rows in counts]
+
+    # Tables are counted together. Each view is a query of several stages, and is planned apart.
+    view_names = {view.name for view in KPI_VIEWS}
+    views = [name for name, (_, table_name) in found.items() if table_name in view_names]
+    groups = [[name for name in found if name not in views], *([name] for name in views)]
+    described = [row for rows in concurrently(spark, describe, groups) for row in rows]
+    ddl = "layer string, table_name string, column_cnt int, row_cnt bigint"
+    return small_frame(spark, described, ddl)
+
+
+def _stopped_after_staging(warehouse: Warehouse, inputs: list[str]) -> bool:
+    def is_current(table: Table) -> bool:
+        return list(warehouse.version(table).inputs) == inputs
+
+    return bool(inputs) and all(map(is_current, STAGING)) and not is_current(FACT_SALES)
 
 
 def _run_step(name: str, step: Callable[[], None], retries: int, wait: float) -> None:

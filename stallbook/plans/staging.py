@@ -7,18 +7,16 @@ displaces a valid one. Values pass unchanged, and text matches exactly.
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stallbook.functions.arithmetic import named
 from stallbook.operators.dedup import first_per_key
 from stallbook.operators.joins import lookup, not_matching
-from stallbook.operators.sets import union_all
 from stallbook.plans.integrity import enforce
-from stallbook.schema import ORDER_ITEMS, ORDERS, STAGING, STAGING_LEVELS, Frames, Table
-from stallbook.session import concurrently, materialize
+from stallbook.schema import ORDERS, STAGING, STAGING_LEVELS, Frames, Table
+from stallbook.scratch import temporary_workspace
+from stallbook.session import concurrently
 from stallbook.sources.exports import LazyFrames
 from stallbook.sources.warehouse import Version, Warehouse
 
@@ -48,54 +46,74 @@ def stage(
     saves joining it again. ``count_as`` adds the number of rows that competed for the key.
     """
     given = parents or {}
-    parent_rows = {
+    parent_by_column = {
         column: given[parent.name] if parent.name in given else stage(parent, raw, keep=())
         for column, parent in table.foreign_keys
     }
-    inherited_through = {
+    kept = [name for name in table.columns if keep is None or name in keep or name in table.key]
+    inherited = {
         name: column
-        for column, parent in parent_rows.items()
+        for column, parent in parent_by_column.items()
         for name in parent.columns
         if name != column
     }
-    kept = [name for name in table.columns if keep is None or name in keep or name in table.key]
-    # Columns past the last one that shapes the result only break ties between rows that look alike.
-    last = max(map(table.columns.index, [*kept, *inherited_through.values()]))
 
     # A parent named in the key is the same for all copies, so it can wait until they are reduced.
-    rows = raw[table.name].where(has_key(table))
-    for column, parent in parent_rows.items():
+    rows = raw[table.name].where(has_key(table)).selectExpr(*table.columns)
+    for column, parent in parent_by_column.items():
         if column not in table.key:
             rows = lookup(rows, parent, column)
-    carried = [name for name, column in inherited_through.items() if column not in table.key]
-    rows = rows.selectExpr(*table.columns[: last + 1], *carried)
+    compared = _deciding_columns(table, [*kept, *inherited.values()])
+    rows = rows.selectExpr(*compared, *(name for name in inherited if name in rows.columns))
     rows = first_per_key(rows, table.key, count_as=count_as)
-    for column, parent in parent_rows.items():
+    for column, parent in parent_by_column.items():
         if column in table.key:
             rows = lookup(rows, parent, column)
-    return rows.selectExpr(*kept, *inherited_through, *([count_as] if count_as else []))
+    return rows.selectExpr(*kept, *inherited, *([count_as] if count_as else []))
+
+
+def _deciding_columns(table: Table, wanted: Collection[str]) -> list[str]:
+    """The columns up to the last wanted one. Later ones only choose among rows that look alike."""
+    return table.columns[: max(map(table.columns.index, wanted)) + 1]
+
+
+def _parent_keys(table: Table, staged: Frames) -> Frames:
+    """The keys of those of the table's parents that ``staged`` holds."""
+    return {
+        parent.name: staged[parent.name].selectExpr(column)
+        for column, parent in table.foreign_keys
+        if parent.name in staged
+    }
+
 
+def stage_all(raw: Frames, **finished: DataFrame) -> Frames:
+    """All staging tables, computed on demand. Those given by name are used as they are."""
 
-def stage_all(raw: Frames) -> Frames:
-    """All staging tables, computed on demand and not stored."""
-    return LazyFrames(STAGING, lambda table: stage(table, raw))
+    def rows(table: Table) -> DataFrame:
+        if table.name in finished:
+            return finished[table.name]
+        return stage(table, raw, parents=_parent_keys(table, finished))
 
+    return LazyFrames(STAGING, rows)
 
-def refresh_staging(warehouse: Warehouse, raw: Frames, tables: Collection[Table] = STAGING) -> None:
+
+def refresh_staging(
+    warehouse: Warehouse,
+    raw: Frames,
+    tables: Collection[Table] = STAGING,
+    inputs: Sequence[str] = (),
+) -> None:
     """Replace the contents of staging tables. None changes unless all load and pass their checks.
 
-    Stored tables that aren't reloaded must still find their parents afterwards.
+    Stored tables that aren't reloaded must still find their parents afterwards. ``inputs`` names
+    what ``raw`` was read from, and is noted with the new contents.
     """
     staged = ChainMap({}, warehouse.snapshot("stg"))
     versions: dict[Table, Version] = {}
 
     def load(table: Table) -> None:
-        parents = {
-            link.parent.name: staged[link.parent.name].select(link.column)
-            for link in table.foreign_keys
-        }
-        rows = stage(table, raw, parents=parents, count_as="raw_copies")
-        versions[table] = warehouse.write(table, rows)
+        rows = stage(table, raw, parents=_parent_keys(table, staged), count_as="raw_copies")
+        versions[table] = Version(warehouse.write(table, rows).folders, inputs)
         staged[table.name] = warehouse.read(table, versions[table])
 
     for level in STAGING_LEVELS:
@@ -109,82 +127,14 @@ def refresh_staging(warehouse: Warehouse, raw: Frames, tables: Collection[Table]
     warehouse.publish(versions)
 
 
-def account_for_raw_rows(warehouse: Warehouse, raw: Frames) -> DataFrame:
-    """Per table just refreshed from ``raw``: the rows staged, and those dropped at each step."""
-
-    def counts(table: Table) -> DataFrame:
-        delivered = raw[table.name].selectExpr(
-            f"'{table.name}' AS table_name", f"{has_key(table)} AS has_key"
-        )
-        stored = warehouse.read(table, extra="raw_copies bigint").selectExpr(
-            f"'{table.name}' AS table_name", "raw_copies"
-        )
-        return delivered.unionByName(stored, allowMissingColumns=True)
-
-    names = F.lit([table.name for table in STAGING])
-    every_table = warehouse.spark.tvf.explode(names).toDF("table_name")
-    return (
-        union_all(counts(table) for table in STAGING)
-        .unionByName(every_table, allowMissingColumns=True)
-        .groupBy("table_name")
-        .agg(
-            *named(
-                raw_rows="count(has_key)",
-                null_key_rows="count_if(NOT has_key)",
-                orphan_rows="count_if(has_key) - coalesce(sum(raw_copies), 0)",
-                duplicate_rows="coalesce(sum(raw_copies - 1), 0)",
-                staged_rows="count(raw_copies)",
-            )
-        )
-    )
-
-
 def delete_orders(warehouse: Warehouse, order_ids: DataFrame) -> None:
     """Remove orders from staging with their items, payments and reviews, in one release."""
     staged = warehouse.snapshot("stg")
-    doomed = materialize(order_ids.select("order_id"), "deleted-orders")
-
-    def rewrite(table: Table) -> tuple[Table, Version]:
-        return table, warehouse.write(table, not_matching(staged[table.name], doomed, "order_id"))
+    with temporary_workspace(warehouse.spark) as workspace:
+        doomed = workspace.store(order_ids.select("order_id"), "deleted-orders")
 
-    warehouse.publish(dict(concurrently(warehouse.spark, rewrite, ORDER_TABLES)))
+        def rewrite(table: Table) -> Version:
+            return warehouse.write(table, not_matching(staged[table.name], doomed, "order_id"))
 
-
-def rejected_items(raw: Frames) -> DataFrame:
-    """Every raw order item that doesn't become a fact row, with the first ``reason`` that applies.
-
-    Rows are numbered and stored first, so that exactly one of several identical copies can be
-    named the survivor, and the others never have to meet in one task.
-    """
-    rows = raw[ORDER_ITEMS.name]
-    reason = F.when(~F.expr(has_key(ORDER_ITEMS)), "null_key")
-    for link in ORDER_ITEMS.foreign_keys:
-        subject = link.column.removesuffix("_id")
-        parent = stage(link.parent, raw, keep=["order_purchase_timestamp"])
-        known = parent.withColumn(f"known_{subject}", F.lit(True))
-        rows = lookup(rows, known, link.column, how="left")
-        reason = reason.when(F.isnull(f"known_{subject}"), f"unknown_{subject}")
-    judged = materialize(
-        rows.select(
-            *ORDER_ITEMS.columns,
-            F.monotonically_increasing_id().alias("row_no"),
-            reason.alias("reason"),
-            F.isnull("order_purchase_timestamp").alias("undated"),
-        ),
-        "judged-items",
-    )
-
-    candidates = judged.where("reason IS NULL").select(*ORDER_ITEMS.columns, "row_no")
-    contested = (
-        first_per_key(candidates, ORDER_ITEMS.key, count_as="copies")
-        .where("copies > 1")
-        .selectExpr(*ORDER_ITEMS.key, "row_no AS survivor")
-    )
-    later_reason = """
-        CASE WHEN row_no <> survivor THEN 'duplicate' WHEN undated THEN 'undated_order' END
-    """
-    return (
-        lookup(judged, contested, *ORDER_ITEMS.key, how="left")
-        .selectExpr(*ORDER_ITEMS.columns, f"coalesce(reason, {later_reason}) AS reason")
-        .where("reason IS NOT NULL")
-    )
+        versions = concurrently(warehouse.spark, rewrite, ORDER_TABLES)
+    warehouse.publish(dict(zip(ORDER_TABLES, versions)))

@@ -46,24 +46,44 @@ def overview(sales: Sales) -> DataFrame:
     )
 
 
-def sales_trend(sales: Sales, grain: str | None = "day") -> DataFrame:
-    """Orders and sales value per day or per clock hour, in time order."""
-    period, label = ["purchase_date"], "STRING(purchase_date)"
-    if parse_grain(grain) == "hour":
-        period.append("purchase_hour")
-        label += " || format_string(' %02d:00', purchase_hour)"
+def hourly_sales(sales: Sales) -> DataFrame:
+    """Orders and revenue per ``purchase_date`` and ``purchase_hour``.
+
+    An order is placed in one hour, so every report by time is a sum over these rows.
+    """
     return (
-        _orders_and_value(sales.items(*period, "order_id", "item_value"), *period)
-        .selectExpr(f"{label} AS label", "orders", "gross_revenue AS gmv_brl")
-        .orderBy("label")
+        sales.items("purchase_date", "purchase_hour", "order_id", "item_value")
+        .groupBy("purchase_date", "purchase_hour")
+        .agg(*named(orders=ORDER_COUNT, gross_revenue=GMV))
     )
 
 
-def sales_by_year(sales: Sales) -> DataFrame:
-    """Sales value per purchase year."""
-    items = sales.items("purchase_date", "item_value")
-    years = items.groupBy(*named(year="year(purchase_date)")).agg(*named(gmv_brl=GMV))
-    return years.orderBy("year")
+def sales_trend(hours: DataFrame, grain: str | None = "day") -> DataFrame:
+    """The ``hourly_sales`` per day or per clock hour, in time order."""
+    label = "STRING(purchase_date)"
+    if parse_grain(grain) == "hour":
+        label += " || format_string(' %02d:00', purchase_hour)"
+        trend = hours.withColumn("label", F.expr(label))
+    else:
+        trend = _add_up_hours(hours, label=label)
+    return trend.selectExpr("label", "orders", "gross_revenue AS gmv_brl").orderBy("label")
+
+
+def sales_by_year(hours: DataFrame) -> DataFrame:
+    """The value of the ``hourly_sales`` per year."""
+    years = _add_up_hours(hours, year="year(purchase_date)")
+    return years.selectExpr("year", "gross_revenue AS gmv_brl").orderBy("year")
+
+
+def sales_by_weekday(hours: DataFrame) -> DataFrame:
+    """The ``hourly_sales`` per day of the week, from 1 for Monday."""
+    days = _add_up_hours(hours, dow="weekday(purchase_date) + 1", label="dayname(purchase_date)")
+    return days.orderBy("dow")
+
+
+def sales_by_hour(hours: DataFrame) -> DataFrame:
+    """The ``hourly_sales`` per hour of the day, over all days together."""
+    return _add_up_hours(hours, hour="purchase_hour").orderBy("hour")
 
 
 def best_categories(sales: Sales, limit: object = DEFAULT_LIMIT) -> DataFrame:
@@ -88,21 +108,6 @@ def items_by_payment_type(sales: Sales) -> DataFrame:
     )
 
 
-def sales_by_weekday(sales: Sales) -> DataFrame:
-    """Orders and revenue per day of the week, from 1 for Monday."""
-    items = sales.items("purchase_date", "order_id", "item_value").selectExpr(
-        "weekday(purchase_date) + 1 AS dow", "dayname(purchase_date) AS label", "*"
-    )
-    return _orders_and_value(items, "dow", "label").orderBy("dow")
-
-
-def sales_by_hour(sales: Sales) -> DataFrame:
-    """Orders and revenue per hour of the day, over all days together."""
-    items = sales.items("purchase_hour", "order_id", "item_value")
-    hours = _orders_and_value(items, "purchase_hour").withColumnRenamed("purchase_hour", "hour")
-    return hours.orderBy("hour")
-
-
 def state_table(sales: Sales) -> DataFrame:
     """Orders, revenue and average order value per customer state, followed by the total."""
     items = sales.items("customer_state", "order_id", "item_value")
@@ -111,7 +116,8 @@ def state_table(sales: Sales) -> DataFrame:
 
 def category_items(sales: Sales, with_status: bool = False) -> DataFrame:
     """The input of ``category_table``, with or without the status that cancellation rates need."""
-    return sales.items("category", "order_id", "item_value", *["order_status"] * with_status)
+    status = ["order_status"] if with_status else []
+    return sales.items("category", "order_id", "item_value", *status)
 
 
 def category_table(items: DataFrame) -> DataFrame:
@@ -131,8 +137,9 @@ def category_table(items: DataFrame) -> DataFrame:
     )
 
 
-def _orders_and_value(items: DataFrame, *group: str) -> DataFrame:
-    return items.groupBy(*group).agg(*named(orders=ORDER_COUNT, gross_revenue=GMV))
+def _add_up_hours(hours: DataFrame, **period: str) -> DataFrame:
+    totals = named(orders="sum(orders)", gross_revenue=money_total("gross_revenue"))
+    return hours.groupBy(*named(**period)).agg(*totals)
 
 
 def _ratio_or_zero(total: str, count: str, precision: int = 18, scale: int = 2) -> str:

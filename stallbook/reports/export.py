@@ -6,15 +6,14 @@ number of states, categories and payment types, however many items were sold.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.plans.sales import Sales
 from stallbook.reports import dashboard
+from stallbook.scratch import cached
 from stallbook.session import concurrently
-from stallbook.sources.files import Files, escape_glob, new_id
+from stallbook.sources.files import Files, escape_glob
 
 CHART_CATEGORIES = 8
 """How many best-selling categories the dashboard's page shows."""
@@ -34,62 +33,50 @@ def export_dashboard(
 
     The files appear only after every report has been computed.
     """
-    documents = dashboard_documents(sales, limit, with_status)
     files = Files(spark, folder)
-    if any(files.exists(f"{folder}/{name}.json") for name in documents):
+    if files.find(f"{escape_glob(folder)}/*.json"):
         raise FileExistsError(f"{folder} already holds an export")
-    parts = f"{folder}/_parts/{new_id()}"
 
-    def write(name: str) -> str:
-        documents[name]().write.json(f"{parts}/{name}", ignoreNullFields=False)
-        (part,) = files.find(f"{escape_glob(parts)}/{name}/part-*")
-        return part
+    with files.temporary_folder(folder) as parts, cached(dashboard.hourly_sales(sales)) as hours:
+        documents = {**_documents_by_time(hours), **_other_documents(sales, limit, with_status)}
 
-    for name, part in zip(documents, concurrently(spark, write, documents)):
-        files.move(part, f"{folder}/{name}.json")
+        def write(name: str) -> str:
+            documents[name].write.json(f"{parts}/{name}", ignoreNullFields=False)
+            (part,) = files.find(f"{escape_glob(parts)}/{name}/part-*")
+            return part
 
+        for name, part in zip(documents, concurrently(spark, write, documents)):
+            files.move(part, f"{folder}/{name}.json")
 
-def dashboard_documents(
-    sales: Sales, limit: object = CHART_CATEGORIES, with_status: bool = False
-) -> dict[str, Callable[[], DataFrame]]:
-    """Per report, a function that gives one row whose columns are the members of its document."""
 
-    def trend(grain: str) -> DataFrame:
-        report = dashboard.sales_trend(sales, grain)
-        return _chart(report, "label", "label", "orders", "gmv_brl").selectExpr(
-            f"'{grain}' AS grain", "*"
-        )
+def _documents_by_time(hours: DataFrame) -> dict[str, DataFrame]:
+    """Per report on the hourly sales, one row whose columns are the members of its document."""
 
-    def best_categories() -> DataFrame:
-        chart = _chart(dashboard.best_categories(sales, limit), "category", "-orders", "orders")
-        return chart.withColumn("limit", F.lit(dashboard.parse_limit(limit)))
+    def trend(grain: str) -> DataFrame:
+        chart = _chart(dashboard.sales_trend(hours, grain), "label", "label", "orders", "gmv_brl")
+        return chart.selectExpr(f"'{grain}' AS grain", "*")
 
-    def payment_types() -> DataFrame:
-        report = dashboard.items_by_payment_type(sales).withColumnRenamed("rows_cnt", "counts")
-        return _chart(report, "payment_type", "-counts", "counts")
+    series = ("orders", "gross_revenue")
+    return {
+        "sales_trend_day": trend("day"),
+        "sales_trend_hour": trend("hour"),
+        "transaction_by_year": _chart(dashboard.sales_by_year(hours), "year", "year", "gmv_brl"),
+        "orders_revenue_by_dow": _chart(dashboard.sales_by_weekday(hours), "label", "dow", *series),
+        "orders_revenue_by_hour": _chart(dashboard.sales_by_hour(hours), "hour", "hour", *series),
+    }
 
-    def categories() -> DataFrame:
-        report = dashboard.category_table(dashboard.category_items(sales, with_status))
-        note = STATUS_NOTE if with_status else NO_STATUS_NOTE
-        return _table(report, "category").withColumn("note", F.lit(note))
 
+def _other_documents(sales: Sales, limit: object, with_status: bool) -> dict[str, DataFrame]:
+    best = _chart(dashboard.best_categories(sales, limit), "category", "-orders", "orders")
+    payment_types = dashboard.items_by_payment_type(sales).withColumnRenamed("rows_cnt", "counts")
+    categories = dashboard.category_table(dashboard.category_items(sales, with_status))
+    note = STATUS_NOTE if with_status else NO_STATUS_NOTE
     return {
-        "kpi_overview": lambda: dashboard.overview(sales),
-        "sales_trend_day": lambda: trend("day"),
-        "sales_trend_hour": lambda: trend("hour"),
-        "transaction_by_year": lambda: _chart(
-            dashboard.sales_by_year(sales), "year", "year", "gmv_brl"
-        ),
-        "best_category_by_orders": best_categories,
-        "payment_mix": payment_types,
-        "orders_revenue_by_dow": lambda: _chart(
-            dashboard.sales_by_weekday(sales), "label", "dow", "orders", "gross_revenue"
-        ),
-        "orders_revenue_by_hour": lambda: _chart(
-            dashboard.sales_by_hour(sales), "hour", "hour", "orders", "gross_revenue"
-        ),
-        "state_key_metrics": lambda: _table(dashboard.state_table(sales), "state"),
-        "category_key_metrics": categories,
+        "kpi_overview": dashboard.overview(sales),
+        "best_category_by_orders": best.withColumn("limit", F.lit(dashboard.parse_limit(limit))),
+        "payment_mix": _chart(payment_types, "payment_type", "-counts", "counts"),
+        "state_key_metrics": _table(dashboard.state_table(sales), "state"),
+        "category_key_metrics": _table(categories, "category").withColumn("note", F.lit(note)),
     }
 
 

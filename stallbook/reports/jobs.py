@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.plans.jobs import scratch_mart
 from stallbook.plans.sales import MartSales, exported_sales
 from stallbook.reports import dashboard, export, views
-from stallbook.session import scratch_folder
+from stallbook.scratch import scratch_folder
 
 
 def monthly_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -74,17 +74,17 @@ def overview(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def daily_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Orders and sales value per day."""
-    return dashboard.sales_trend(exported_sales(spark, raw_dir), "day")
+    return dashboard.sales_trend(_hourly_sales(spark, raw_dir), "day")
 
 
 def hourly_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Orders and sales value per clock hour of each day."""
-    return dashboard.sales_trend(exported_sales(spark, raw_dir), "hour")
+    return dashboard.sales_trend(_hourly_sales(spark, raw_dir), "hour")
 
 
 def sales_by_year(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Sales value per purchase year."""
-    return dashboard.sales_by_year(exported_sales(spark, raw_dir))
+    return dashboard.sales_by_year(_hourly_sales(spark, raw_dir))
 
 
 def best_categories(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -99,12 +99,12 @@ def items_by_payment_type(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def sales_by_weekday(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Orders and revenue per day of the week."""
-    return dashboard.sales_by_weekday(exported_sales(spark, raw_dir))
+    return dashboard.sales_by_weekday(_hourly_sales(spark, raw_dir))
 
 
 def sales_by_hour(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Orders and revenue per hour of the day."""
-    return dashboard.sales_by_hour(exported_sales(spark, raw_dir))
+    return dashboard.sales_by_hour(_hourly_sales(spark, raw_dir))
 
 
 def state_table(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -128,3 +128,7 @@ def export_dashboard(spark: SparkSession, raw_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "dashboard")
     export.export_dashboard(spark, MartSales(scratch_mart(spark, raw_dir).snapshot("dm")), folder)
     return export.read_document_values(spark, folder).where("path <> 'note'")
+
+
+def _hourly_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return dashboard.hourly_sales(exported_sales(spark, raw_dir))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import NumericType
 
-from stallbook.functions.arithmetic import mean, money_total, percent, ratio
+from stallbook.functions.arithmetic import mean, money_total, percent_of_total, ratio
 from stallbook.functions.measures import (
     AVG_REVIEW,
     GMV,
@@ -48,11 +48,6 @@ class KpiView:
         )
 
 
-def _share_of_total(measure: str) -> str:
-    """The window runs after grouping, so it sees one row per score or category."""
-    return percent(measure, f"sum({measure}) OVER ()")
-
-
 _BY_MONTH = {"year": "year(purchase_date)", "month": "month(purchase_date)"}
 _BY_STATE = {"customer_state": "customer_state"}
 _BY_CATEGORY = {"category": "category"}
@@ -102,7 +97,7 @@ REVIEW_DISTRIBUTION = KpiView(
     reads=("review_score",),
     where="review_score IS NOT NULL",
     groups={"review_score": "review_score"},
-    measures={"cnt": ITEM_COUNT, "pct": _share_of_total(ITEM_COUNT)},
+    measures={"cnt": ITEM_COUNT, "pct": percent_of_total(ITEM_COUNT)},
 )
 DELIVERY_BY_STATE = KpiView(
     "v_delivery_by_state",
@@ -119,7 +114,7 @@ CATEGORY_SHARES = KpiView(
     "v_top_categories",
     reads=("category", "item_value"),
     groups=_BY_CATEGORY,
-    measures={"gmv_brl": GMV, "revenue_share_pct": _share_of_total(GMV), "items_cnt": ITEM_COUNT},
+    measures={"gmv_brl": GMV, "revenue_share_pct": percent_of_total(GMV), "items_cnt": ITEM_COUNT},
     largest_first="gmv_brl",
 )
 
@@ -138,11 +133,14 @@ KPI_VIEWS = (
 
 def publish_views(warehouse: Warehouse) -> None:
     """Define the views in the mart's database. They are computed on read from the current fact."""
-    for view in KPI_VIEWS:
+
+    def define(view: KpiView) -> None:
         items = mart_items_sql(view.reads, lambda table: warehouse.sql_name("dm", table.name))
         name = warehouse.sql_name("dm", view.name)
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {view.sql(f'({items})')}")
 
+    concurrently(warehouse.spark, define, KPI_VIEWS)
+
 
 def summarize_views(warehouse: Warehouse) -> DataFrame:
     """Control totals for the published views: per column, its rows, values and exact sum."""

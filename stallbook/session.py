@@ -1,12 +1,9 @@
-"""Session settings, shared scratch storage, and running independent Spark actions together."""
+"""Session settings, and running independent Spark actions together."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow
@@ -17,7 +14,6 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-CHECKPOINT_DIR = "spark.checkpoint.dir"
 FORCE_SKEW_SPLITS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 SETTINGS = {
@@ -49,32 +45,6 @@ def allow_skew_splits(spark: SparkSession) -> None:
         spark.conf.set(FORCE_SKEW_SPLITS, "true")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path under ``spark.checkpoint.dir``, which every executor can reach.
-
-    Only a local session may leave that setting out, and then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="stallbook-")
-        context.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/stallbook/{label}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into shared storage and read them back.
-
-    The result has no lineage, survives lost executors, and gives the planner its true size.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 def small_frame(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
     """A few rows of bookkeeping as a DataFrame. Arrow saves starting Python workers for them."""
     schema = StructType.fromDDL(ddl)
@@ -82,15 +52,6 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFra
     return spark.createDataFrame(pyarrow.table(columns), schema)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the actions in the block. Lost partitions are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 from stallbook.functions import csv_syntax
 from stallbook.functions.arithmetic import named
 from stallbook.schema import RAW, TEXT, Table
-from stallbook.session import cached, materialize
+from stallbook.scratch import Workspace, cached
 
 FILE_REASONS = ("unknown_folder", "bad_header")
 """The reasons that refuse a whole file. The others are bad_quoting, field_count and bad_value."""
@@ -32,8 +32,8 @@ def read_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str
     )
 
 
-def judged_records(lines: DataFrame) -> DataFrame:
-    """The records in freshly read lines of files named ``<table>/<name>``, parsed once.
+def judged_records(lines: DataFrame, workspace: Workspace) -> DataFrame:
+    """The records in freshly read lines of files named ``<table>/<name>``, parsed once and stored.
 
     A row has ``file_path``, ``table_name``, ``is_header`` and ``reason``. Loadable records carry
     their ``fields``, and the others their ``record_text``.
@@ -43,12 +43,12 @@ def judged_records(lines: DataFrame) -> DataFrame:
     )
     with cached(numbered):
         # Stored, the blocks have a known size, so Spark can broadcast them and leave the lines put.
-        blocks = materialize(_describe_blocks(numbered), "csv-blocks")
+        blocks = workspace.store(_describe_blocks(numbered), "blocks")
         records = _one_line_records(numbered, blocks.where("NOT spans_lines"))
         spanning = blocks.where("spans_lines")
         if not spanning.isEmpty():
             records = records.union(_reassembled_records(numbered, spanning))
-        return materialize(_judge(records), "csv-records")
+        return workspace.store(_judge(records), "records")
 
 
 def loadable_rows(records: DataFrame, table: Table) -> DataFrame:

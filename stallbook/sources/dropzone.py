@@ -7,7 +7,7 @@ under a name that starts with a dot or an underscore, and rename the file when i
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stallbook.operators.sets import union_all
 from stallbook.schema import BIGINT, RAW, TEXT, Table
+from stallbook.scratch import temporary_workspace
 from stallbook.session import concurrently, small_frame
 from stallbook.sources.csv_records import FILE_REASONS, judged_records, loadable_rows, read_lines
 from stallbook.sources.files import Files, escape_glob, new_id
@@ -94,20 +95,26 @@ def load_lines(
     lines at all are logged as refused.
     """
     spark = warehouse.spark
-    records = judged_records(lines)
     log = {name: (name, "error", 0, 0) for name in names}
-    log.update({row.file_path: tuple(row) for row in _outcome_per_file(records).collect()})
+    with temporary_workspace(spark) as workspace:
+        records = judged_records(lines, workspace)
+        log.update({row.file_path: tuple(row) for row in _outcome_per_file(records).collect()})
+        fed = {RAW[name.partition("/")[0]] for name, _, loaded, _ in log.values() if loaded}
+        _append_records(warehouse, zone, records, fed, load_id)
+    warehouse.append_once(FILE_LOG, small_frame(spark, list(log.values()), FILE_LOG.ddl), load_id)
+
 
+def _append_records(
+    warehouse: Warehouse, zone: DropZone, records: DataFrame, fed: Iterable[Table], load_id: str
+) -> None:
     def append(table: Table) -> None:
         if table is REJECTS:
             rejects = records.where("reason IS NOT NULL AND NOT is_header").select(*table.columns)
-            Warehouse(spark, zone.error).append_once(table, rejects, load_id)
+            Warehouse(warehouse.spark, zone.error).append_once(table, rejects, load_id)
         else:
             warehouse.append_once(table, loadable_rows(records, table), load_id)
 
-    fed = {name.partition("/")[0] for name, _, loaded_rows, _ in log.values() if loaded_rows}
-    concurrently(spark, append, [REJECTS, *(RAW[name] for name in fed)])
-    warehouse.append_once(FILE_LOG, small_frame(spark, list(log.values()), FILE_LOG.ddl), load_id)
+    concurrently(warehouse.spark, append, [REJECTS, *fed])
 
 
 def clear_inbox(warehouse: Warehouse, zone: DropZone, load_id: str) -> None:

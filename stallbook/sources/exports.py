@@ -20,6 +20,9 @@ class LazyFrames(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(self._tables[name])
 
+    def __contains__(self, name: object) -> bool:
+        return name in self._tables
+
     def __iter__(self) -> Iterator[str]:
         return iter(self._tables)
 
@@ -31,6 +34,18 @@ def read_exports(spark: SparkSession, folder: str, suffix: str = "") -> Frames:
     """The raw tables in ``folder``. ``suffix`` picks another export of them, such as '_next'."""
 
     def read(table: Table) -> DataFrame:
-        return spark.read.schema(table.ddl).parquet(f"{folder}/raw_{table.name}{suffix}.parquet")
+        return spark.read.schema(table.ddl).parquet(_path(folder, table, suffix))
 
     return LazyFrames(RAW.values(), read)
+
+
+def export_stamp(spark: SparkSession, folder: str, tables: Iterable[Table]) -> str:
+    """A name for the present state of some exports. It changes when any of their files does."""
+    paths = [_path(folder, table) for table in tables]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    (digest,) = files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
+    return f"exports/{digest}"
+
+
+def _path(folder: str, table: Table, suffix: str = "") -> str:
+    return f"{folder}/raw_{table.name}{suffix}.parquet"

@@ -5,13 +5,15 @@ from __future__ import annotations
 import re
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
 def new_id() -> str:
     """A unique name for a file or folder. Later ones sort after earlier ones."""
-    return f"{time.time_ns() // 1_000_000:011x}{uuid.uuid4().hex[:5]}"
+    return f"{time.time_ns() // 1_000_000:011x}{uuid.uuid4().hex[:12]}"
 
 
 def escape_glob(path: str) -> str:
@@ -20,7 +22,7 @@ def escape_glob(path: str) -> str:
 
 
 class Files:
-    """The Hadoop file system that holds ``root``. No method deletes or overwrites anything."""
+    """The Hadoop file system that holds ``root``. No method overwrites anything."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -47,6 +49,16 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder under a new name, and delete that folder when the block ends."""
+        folder = f"{parent}/temporary-{new_id()}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that doesn't exist yet."""
         if self.exists(target):

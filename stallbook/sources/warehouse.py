@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.operators.dedup import first_per_key
 from stallbook.schema import LAYERS, Frames, Table
-from stallbook.session import scratch_folder, small_frame
+from stallbook.scratch import scratch_folder
+from stallbook.session import concurrently, small_frame
 from stallbook.sources.exports import LazyFrames
 from stallbook.sources.files import Files, escape_glob, new_id
 
@@ -69,21 +70,17 @@ class Warehouse:
         return f"{self.root}/{table.layer}/{table.name}"
 
     def create_layers(self) -> None:
-        """Create the missing databases and tables in the catalog. Existing ones are left alone."""
+        """Create the missing databases and tables in the catalog. No stored row is touched.
+
+        A name that missed a release, as its publisher failed or had another catalog, catches up.
+        """
         for layer, tables in LAYERS.items():
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} "
-                f"LOCATION {_sql_string(f'{self.root}/{layer}')}"
-            )
+            database = self.prefix + layer
+            location = _sql_string(f"{self.root}/{layer}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
             if not self._in_catalog(layer):
-                raise ValueError(f"database {self.prefix}{layer} isn't stored under {self.root}")
-            for table in tables:
-                self.files.make_folder(f"{self.folder(table)}/{APPENDED}")
-                self.spark.sql(
-                    f"CREATE TABLE IF NOT EXISTS {self.sql_name(layer, table.name)} ({table.ddl}) "
-                    "USING parquet OPTIONS (recursiveFileLookup true) "
-                    f"LOCATION {self._location(table, self.version(table))}"
-                )
+                raise ValueError(f"database {database} isn't stored under {self.root}")
+            concurrently(self.spark, self._register, tables)
 
     def version(self, table: Table) -> Version:
         """What the table shows now."""
@@ -139,11 +136,7 @@ class Warehouse:
             path = f"{self.root}/{layer}/_releases/{number + 1:010d}.json"
             self.files.write_text(path, json.dumps(release, indent=1))
             if self._in_catalog(layer):
-                for table, version in versions.items():
-                    self.spark.sql(
-                        f"ALTER TABLE {self.sql_name(layer, table.name)} "
-                        f"SET LOCATION {self._location(table, version)}"
-                    )
+                concurrently(self.spark, self._register, versions)
 
     def append(self, table: Table, written: Version, load_id: str | None = None) -> None:
         """Add freshly written rows to an append-only table, all at once."""
@@ -189,10 +182,19 @@ class Warehouse:
         location = self.files.qualified(unquote(catalog.getDatabase(database).locationUri))
         return location == f"{self.root}/{layer}"
 
-    def _location(self, table: Table, version: Version) -> str:
-        folders = ",".join(version.folders) or APPENDED
-        pattern = f"{{{folders}}}" if len(version.folders) > 1 else folders
-        return _sql_string(f"{escape_glob(self.folder(table))}/{pattern}")
+    def _register(self, table: Table) -> None:
+        """Point the table's SQL name at the folders that it shows now."""
+        name, folders = self.sql_name(table.layer, table.name), self.version(table).folders
+        pattern = folders[0] if len(folders) == 1 else f"{{{','.join(folders)}}}"
+        location = _sql_string(f"{escape_glob(self.folder(table))}/{pattern}")
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+        else:
+            self.files.make_folder(f"{self.folder(table)}/{APPENDED}")
+            self.spark.sql(
+                f"CREATE TABLE {name} ({table.ddl}) USING parquet "
+                f"OPTIONS (recursiveFileLookup true) LOCATION {location}"
+            )
 
 
 def _version_in(release: dict, table: Table) -> Version:

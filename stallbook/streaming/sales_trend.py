@@ -7,6 +7,8 @@ adds the difference to the daily table.
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import DataFrame
 
 from stallbook.functions.arithmetic import money_total, named
@@ -15,7 +17,8 @@ from stallbook.functions.measures import item_value
 from stallbook.operators.dedup import first_per_key
 from stallbook.operators.joins import lookup, matching
 from stallbook.schema import BIGINT, MONEY, ORDER_ITEMS, PRODUCTS, SELLERS, TEXT, Frames, Table
-from stallbook.session import concurrently, materialize
+from stallbook.scratch import temporary_workspace
+from stallbook.session import concurrently
 from stallbook.sources.warehouse import Version, Warehouse
 from stallbook.streaming.batches import StreamRun
 from stallbook.streaming.tables import valid_rows
@@ -49,12 +52,13 @@ def stream_daily_sales(
             return
         days = matching(order_days, batch, "order_id")
         sold = lookup(valid_rows(ORDER_ITEMS, batch, parents), days, "order_id")
-        sold = materialize(sold.selectExpr(*COUNTED_ITEMS.columns), "sold-items")
-        writes = [
-            lambda: upserted(warehouse, COUNTED_ITEMS, sold),
-            lambda: warehouse.write(DAILY_SALES, _daily_sales_with(warehouse, sold)),
-        ]
-        counted, daily = concurrently(warehouse.spark, lambda write: write(), writes)
+        with temporary_workspace(warehouse.spark) as workspace:
+            sold = workspace.store(sold.selectExpr(*COUNTED_ITEMS.columns), "sold")
+            writes = [
+                lambda: upserted(warehouse, COUNTED_ITEMS, sold),
+                lambda: warehouse.write(DAILY_SALES, _daily_sales_with(warehouse, sold)),
+            ]
+            counted, daily = concurrently(warehouse.spark, operator.call, writes)
         daily = Version(daily.folders, inputs=[batch_name])
         warehouse.publish({COUNTED_ITEMS: counted, DAILY_SALES: daily})
 

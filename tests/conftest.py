@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from stallbook.session import CHECKPOINT_DIR, build_session
+from stallbook.scratch import CHECKPOINT_DIR
+from stallbook.session import build_session
 from stallbook.sources.files import new_id
 from stallbook.sources.warehouse import Warehouse
 from tests import samples

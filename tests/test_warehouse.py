@@ -1,6 +1,7 @@
 """Refreshing a stored warehouse: reruns, changed feeds, failures and the fact's layout."""
 
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,9 +80,9 @@ def test_any_single_column_from_raw_equals_the_stored_one(spark, warehouse, mess
         assert bag(direct.items(column)) == bag(stored.items(column)), column
 
 
-def test_later_refreshes_replace_the_fact_and_only_extend_dimensions(spark, warehouse, tmp_path):
+def test_later_refreshes_replace_the_fact_and_only_extend_dimensions(warehouse, tmp_path):
     feeds = samples.small_shop()
-    first_feeds = read_exports(spark, write_exports(tmp_path / "first", feeds))
+    first_feeds = write_exports(tmp_path / "first", feeds)
     refresh(warehouse, first_feeds, retries=0)
     first, pinned = contents(warehouse), warehouse.snapshot("dm")
     assert by_name(warehouse, "dm.v_kpi_sales_by_state")[0] == ("SP", 3, Decimal("200.00"))
@@ -95,7 +96,7 @@ def test_later_refreshes_replace_the_fact_and_only_extend_dimensions(spark, ware
         samples.customer("c2", "u1", "MG"),
     ]
     feeds["category_translation"].append(("jogos", "games"))
-    refresh(warehouse, read_exports(spark, write_exports(tmp_path / "second", feeds)), retries=0)
+    refresh(warehouse, write_exports(tmp_path / "second", feeds), retries=0)
     second = contents(warehouse)
 
     assert ("c2", "u1", None, None, "MG") in second["customers"]
@@ -113,14 +114,13 @@ def test_later_refreshes_replace_the_fact_and_only_extend_dimensions(spark, ware
 
 
 def test_a_failing_step_is_retried_twice_and_ends_the_run(spark, warehouse, shop_dir, monkeypatch):
-    raw, waits = read_exports(spark, shop_dir), []
-    build_fact = fact.build_fact
+    build_fact, waits = fact.build_fact, []
     with monkeypatch.context() as patch:
         # A made-up fault: every fact row comes out twice, which only the checks can notice.
         patch.setattr(fact, "build_fact", lambda *args: build_fact(*args).union(build_fact(*args)))
         patch.setattr("stallbook.plans.refresh.sleep", waits.append)
         with pytest.raises(RefreshError) as failure:
-            refresh(warehouse, raw, retry_wait=7)
+            refresh(warehouse, shop_dir, retry_wait=7)
 
     assert (failure.value.step, failure.value.attempts, waits) == ("fact", 3, [7, 7])
     assert isinstance(failure.value.__cause__, IntegrityError)
@@ -128,11 +128,46 @@ def test_a_failing_step_is_retried_twice_and_ends_the_run(spark, warehouse, shop
     assert not spark.catalog.tableExists(warehouse.sql_name("dm", "v_kpi_monthly"))
 
     at_stop = contents(warehouse, [*STAGING, *MART[:-1]])
-    refresh(warehouse, raw, retries=0)
+    refresh(warehouse, shop_dir, retries=0)
     assert contents(warehouse, [*STAGING, *MART[:-1]]) == at_stop
     assert len(by_name(warehouse, "dm.fact_sales")) == 5
 
 
+@pytest.mark.parametrize("exported_again", [False, True])
+def test_a_restart_keeps_finished_staging_only_for_the_same_input(
+    warehouse, tmp_path, monkeypatch, exported_again
+):
+    feeds = samples.small_shop()
+    raw_dir = write_exports(tmp_path / "exports", feeds)
+    with monkeypatch.context() as patch, pytest.raises(RefreshError):
+        patch.setattr(fact, "build_fact", Mock(side_effect=OSError("made-up outage")))
+        refresh(warehouse, raw_dir, retries=0)
+    staged_at_stop = warehouse.version(ORDERS)
+
+    if exported_again:
+        feeds["order_items"].append(samples.item("o7", 1, "p1"))
+        write_exports(tmp_path / "exports", feeds)
+    refresh(warehouse, raw_dir, retries=0)
+
+    assert (warehouse.version(ORDERS) != staged_at_stop) == exported_again
+    assert len(by_name(warehouse, "dm.fact_sales")) == (6 if exported_again else 5)
+
+
+def test_sql_names_catch_up_with_a_release_that_they_missed(spark, warehouse, shop_dir):
+    warehouse.create_layers()
+    other_application = Warehouse(spark, warehouse.root, "elsewhere_")
+    staging.refresh_staging(other_application, read_exports(spark, shop_dir), [CUSTOMERS])
+    assert by_name(warehouse, "stg.customers") == []
+
+    warehouse.create_layers()
+    assert len(by_name(warehouse, "stg.customers")) == 3
+
+
+def test_loading_only_the_mart_gives_the_same_mart(spark, shop, warehouse, shop_dir):
+    load_mart(warehouse, read_exports(spark, shop_dir))
+    assert contents(warehouse, MART) == contents(shop, MART)
+
+
 def test_a_failed_staging_load_changes_no_table(spark, warehouse, shop_dir, messy_dir):
     staging.refresh_staging(warehouse, read_exports(spark, shop_dir))
     before = contents(warehouse, STAGING)
