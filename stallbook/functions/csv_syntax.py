@@ -34,6 +34,7 @@ def quote_mark(line: str) -> str:
     can_close = _matches(line, rf'{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?')
     return f"""
         CASE
+            WHEN NOT contains({line}, '"') THEN NULL
             WHEN (octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 0 THEN NULL
             WHEN {can_open} THEN if({can_close}, '{EITHER}', '{OPENS}')
             WHEN {can_close} THEN '{CLOSES}'
@@ -65,11 +66,15 @@ def split_fields(record: str) -> str:
     """
 
 
+def is_empty(field: str) -> str:
+    return f"""{field} IN ('', '""')"""
+
+
 def field_text(field: str) -> str:
     """The text of a written field, or null if it is empty."""
     return f"""
         CASE
-            WHEN {field} IN ('', '""') THEN NULL
+            WHEN {is_empty(field)} THEN NULL
             WHEN NOT startswith({field}, '"') THEN {field}
             ELSE replace(substring({field}, 2, length({field}) - 2), '""', '"')
         END
@@ -77,15 +82,12 @@ def field_text(field: str) -> str:
 
 
 def field_value(field: str, sql_type: str) -> str:
-    """The number or time in a written field. Amounts are rounded half away from zero."""
-    return f"""try_cast(replace({field}, '"') AS {sql_type})"""
+    """The number or time in a written field, or null unless it has the type's format and range.
 
-
-def fits(field: str, sql_type: str) -> str:
-    """Whether a written field is empty, or has the type's format and a value within its range."""
+    Amounts are rounded half away from zero.
+    """
     well_formed = _matches(field, f'"?(?:{_FORMATS[sql_type]})"?')
-    in_range = f"{field_value(field, sql_type)} IS NOT NULL"
-    return f"""({field} IN ('', '""') OR {well_formed} AND {in_range})"""
+    return f"""if({well_formed}, try_cast(replace({field}, '"') AS {sql_type}), NULL)"""
 
 
 def _matches(text: str, pattern: str) -> str:

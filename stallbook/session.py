@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow
@@ -15,6 +16,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 FORCE_SKEW_SPLITS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+FILE_SPLITS = "spark.sql.files.minPartitionNum"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -45,6 +47,22 @@ def allow_skew_splits(spark: SparkSession) -> None:
         spark.conf.set(FORCE_SKEW_SPLITS, "true")
 
 
+@contextmanager
+def fixed_file_splits(spark: SparkSession) -> Iterator[None]:
+    """Make all queries in the block cut the same files at the same places.
+
+    By default the cuts depend on the number of cores, which changes as executors come and go.
+    """
+    if spark.conf.get(FILE_SPLITS, None) is not None:
+        yield
+        return
+    spark.conf.set(FILE_SPLITS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(FILE_SPLITS)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
     """A few rows of bookkeeping as a DataFrame. Arrow saves starting Python workers for them."""
     schema = StructType.fromDDL(ddl)

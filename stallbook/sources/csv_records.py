@@ -1,28 +1,34 @@
-"""CSV files as records, each with its exact text and the reason why it can't be loaded, if any.
+"""CSV files as typed rows, with the exact text and the reason for each record that doesn't load.
 
 A quoted field may hold line feeds, and Spark's multi-line reader gives such a file to one task
-however large it is. Files are therefore read as lines, in blocks. The number of quote marks in the
-blocks before it tells a block whether it starts inside a quoted field, and only the lines of
-records that span lines are brought together again.
+however large it is. Files are therefore read as lines, in blocks, and in two passes. The first
+finds each file's header, and counts quote marks to tell which blocks start inside a quoted field.
+The second parses the records, and brings together only the lines of those that span lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from stallbook.functions import csv_syntax
 from stallbook.functions.arithmetic import named
+from stallbook.operators.sets import union_all
 from stallbook.schema import RAW, TEXT, Table
-from stallbook.scratch import Workspace, cached
+from stallbook.scratch import cached
+from stallbook.session import fixed_file_splits
+from stallbook.sources.files import escape_glob
 
-FILE_REASONS = ("unknown_folder", "bad_header")
-"""The reasons that refuse a whole file. The others are bad_quoting, field_count and bad_value."""
+NO_TABLE = Table("raw", "unknown", {})
+"""Stands in for the table of a folder that feeds none."""
 
-_OF_FILE = ("file_path", "table_name", "file_reason", "is_crlf")
-_IS_HEADER = "line_no <=> header_line_no"
+# Spark keeps the task's number above these bits, and a row's number within the task in them.
+_LINE_NO = "monotonically_increasing_id() % shiftleft(1L, 33) AS line_no"
+_IS_HEADER = "(block = 0 AND line_no = first_line_no)"
+_OF_FILE = ("file_path", "file_reason", "is_crlf")
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
@@ -32,43 +38,41 @@ def read_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str
     )
 
 
-def judged_records(lines: DataFrame, workspace: Workspace) -> DataFrame:
-    """The records in freshly read lines of files named ``<table>/<name>``, parsed once and stored.
+@contextmanager
+def lines_of_files(spark: SparkSession, root: str, names: Sequence[str]) -> Iterator[DataFrame]:
+    """The lines of files ``<root>/<table>/<name>``, with their ``table_name`` and a ``line_no``.
 
-    A row has ``file_path``, ``table_name``, ``is_header`` and ``reason``. Loadable records carry
-    their ``fields``, and the others their ``record_text``.
+    Within the block, every pass sees the same blocks and numbers. Each table has a scan of its
+    own, so a pass over one table doesn't open the others' files.
     """
-    numbered = lines.selectExpr(
-        "*", "monotonically_increasing_id() AS line_no", f"{csv_syntax.quote_mark('line')} AS mark"
-    )
-    with cached(numbered):
-        # Stored, the blocks have a known size, so Spark can broadcast them and leave the lines put.
-        blocks = workspace.store(_describe_blocks(numbered), "blocks")
-        records = _one_line_records(numbered, blocks.where("NOT spans_lines"))
-        spanning = blocks.where("spans_lines")
-        if not spanning.isEmpty():
-            records = records.union(_reassembled_records(numbered, spanning))
-        return workspace.store(_judge(records), "records")
+    paths: dict[str, list[str]] = {}
+    for name in names:
+        table = RAW.get(name.partition("/")[0], NO_TABLE)
+        paths.setdefault(table.name, []).append(escape_glob(f"{root}/{name}"))
+    with fixed_file_splits(spark):
+        yield union_all(
+            read_lines(spark.read, own_paths)
+            .selectExpr("*", _LINE_NO)
+            .selectExpr("*", f"'{table_name}' AS table_name")
+            for table_name, own_paths in paths.items()
+        )
 
 
-def loadable_rows(records: DataFrame, table: Table) -> DataFrame:
-    """The typed rows for one raw table, each with the ``file_path`` that it came from."""
+@contextmanager
+def lines_of_batch(batch: DataFrame) -> Iterator[DataFrame]:
+    """The same as ``lines_of_files`` for a micro-batch of ``read_lines``, which mixes tables."""
+    folder = "substring_index(substring_index(file, '/', -2), '/', 1)"
+    table_name = f"if({folder} IN {tuple(RAW)}, {folder}, '{NO_TABLE.name}') AS table_name"
+    with cached(batch.selectExpr("*", _LINE_NO, table_name)) as lines:
+        yield lines
 
-    def value(field: str, sql_type: str) -> str:
-        if sql_type == TEXT:
-            return csv_syntax.field_text(field)
-        return csv_syntax.field_value(field, sql_type)
 
-    values = [
-        f"{value(f'fields[{position}]', sql_type)} AS {name}"
-        for position, (name, sql_type) in enumerate(table.types.items())
-    ]
-    loadable = f"table_name = '{table.name}' AND reason IS NULL AND NOT is_header"
-    return records.where(loadable).selectExpr("file_path", *values)
+def describe_blocks(lines: DataFrame) -> DataFrame:
+    """The first pass. Per block: what is known about its file, and the quote marks before it.
 
-
-def _describe_blocks(lines: DataFrame) -> DataFrame:
-    """Per block: what is known about its file, and how many quote marks come before it."""
+    ``file_reason`` says why the whole file is refused, if it is, and ``spans_lines`` whether the
+    block has part of a record of several lines.
+    """
     in_file, so_far = "OVER (PARTITION BY file)", "OVER (PARTITION BY file ORDER BY block)"
     marks = "sort_array(collect_list(struct(line_no, mark)) FILTER (WHERE mark IS NOT NULL)).mark"
     starts_inside = "marks_before % 2 = 1"
@@ -77,80 +81,102 @@ def _describe_blocks(lines: DataFrame) -> DataFrame:
         sum(length(marks)) {in_file} % 2 = 0
         AND every({csv_syntax.marks_alternate("marks", starts_inside)}) {in_file}
     """
+    header_checks = " ".join(f"WHEN '{name}' THEN {_header_reason(RAW[name])}" for name in RAW)
     return (
-        lines.groupBy("file", "block")
-        .agg(*named(top="min(struct(line_no, line))", marks=f"array_join({marks}, '')"))
+        _with_marks(lines)
+        .groupBy("table_name", "file", "block")
+        .agg(
+            *named(
+                first_line_no="min(line_no)",
+                first_line="min_by(line, line_no)",
+                marks=f"array_join({marks}, '')",
+            )
+        )
         .selectExpr(
             "*",
             f"sum(length(marks)) {so_far} - length(marks) AS marks_before",
-            f"first(top.line) {so_far} AS header",
-            "url_decode(replace(substring_index(file, '/', -2), '+', '%2B')) AS file_path",
+            f"first(first_line) {so_far} AS header",
         )
-        .selectExpr("*", "substring_index(file_path, '/', 1) AS table_name")
         .selectExpr(
+            "table_name",
             "file",
             "block",
             "marks_before",
-            "if(block = 0, top.line_no, NULL) AS header_line_no",
+            "first_line_no",
             f"{quotes_pair_up} AND ({starts_inside} OR marks <> '') AS spans_lines",
-            "file_path",
-            "table_name",
-            f"{_by_table(_header_reason, otherwise='unknown_folder')} AS file_reason",
+            "url_decode(replace(substring_index(file, '/', -2), '+', '%2B')) AS file_path",
+            f"CASE table_name {header_checks} ELSE 'unknown_folder' END AS file_reason",
             r"endswith(header, '\r') AS is_crlf",
         )
     )
 
 
-def _one_line_records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    return lines.join(blocks, ["file", "block"]).selectExpr(
-        *_OF_FILE, f"{_IS_HEADER} AS is_header", "line AS text"
-    )
+def parse_table(lines: DataFrame, blocks: DataFrame, table: Table, spans_lines: bool) -> DataFrame:
+    """The second pass: every record for one table, with its ``file_path`` and typed columns.
+
+    A record that can't be loaded also has its ``record_text`` and a ``reason``: unknown_folder,
+    bad_header, bad_quoting, field_count or bad_value. Unless ``spans_lines`` is set, as it must be
+    if it is for any of the table's blocks, no line is shuffled.
+    """
+    own = f"table_name = '{table.name}'"
+    placed = lines.where(own).join(blocks.where(own).drop("table_name"), ["file", "block"])
+    records = _one_line_records(placed.where("NOT spans_lines"))
+    if spans_lines:
+        records = records.union(_reassembled_records(placed.where("spans_lines")))
+    return _typed(records, table)
+
+
+def _header_reason(table: Table) -> str:
+    return f"if({csv_syntax.is_header('header', table.columns)}, NULL, 'bad_header')"
+
+
+def _with_marks(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("*", f"{csv_syntax.quote_mark('line')} AS mark")
+
 
+def _one_line_records(lines: DataFrame) -> DataFrame:
+    return lines.where(f"NOT {_IS_HEADER}").selectExpr(*_OF_FILE, "line AS text")
 
-def _reassembled_records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+
+def _reassembled_records(lines: DataFrame) -> DataFrame:
     """The lines from a file's mark 2n-1 to its mark 2n form one record, as does any other line."""
     marks = "marks_before + count(mark) OVER (PARTITION BY file, block ORDER BY line_no)"
-    record_id = "if(mark IS NOT NULL OR marks % 2 = 1, -((marks + 1) DIV 2), line_no)"
-    text = r"array_join(sort_array(collect_list(struct(block, line_no, line))).line, '\n')"
-    return (
-        lines.join(blocks, ["file", "block"])
+    lines = (
+        _with_marks(lines)
         .selectExpr("*", f"{marks} AS marks")
-        .groupBy(*_OF_FILE, *named(record_id=record_id))
+        .selectExpr("*", "if(mark IS NOT NULL OR marks % 2 = 1, (marks + 1) DIV 2, NULL) AS span")
+    )
+    text = r"array_join(sort_array(collect_list(struct(block, line_no, line))).line, '\n')"
+    spans = (
+        lines.where("span IS NOT NULL")
+        .groupBy(*_OF_FILE, "span")
         .agg(*named(is_header=f"bool_or({_IS_HEADER})", text=text))
-        .drop("record_id")
+        .where("NOT is_header")
     )
+    return _one_line_records(lines.where("span IS NULL")).union(spans.select(*_OF_FILE, "text"))
 
 
-def _judge(records: DataFrame) -> DataFrame:
-    reason = f"coalesce(file_reason, if(fields IS NULL, 'bad_quoting', {_by_table(_field_reason)}))"
+def _typed(records: DataFrame, table: Table) -> DataFrame:
+    values, misfits = [], []
+    for position, (name, sql_type) in enumerate(table.types.items()):
+        field = f"get(fields, {position})"
+        if sql_type == TEXT:
+            values.append(f"{csv_syntax.field_text(field)} AS {name}")
+        else:
+            values.append(f"{csv_syntax.field_value(field, sql_type)} AS {name}")
+            misfits.append(f"{name} IS NULL AND NOT {csv_syntax.is_empty(field)}")
+    reason = f"""
+        CASE
+            WHEN file_reason IS NOT NULL THEN file_reason
+            WHEN fields IS NULL THEN 'bad_quoting'
+            WHEN size(fields) <> {len(table.types)} THEN 'field_count'
+            WHEN {" OR ".join(misfits) or "FALSE"} THEN 'bad_value'
+        END
+    """
     return (
         records.selectExpr("*", r"if(is_crlf, regexp_replace(text, r'\r\z', ''), text) AS record")
         .selectExpr("*", f"{csv_syntax.split_fields('record')} AS fields")
-        .selectExpr("*", f"{reason} AS reason")
-        .selectExpr(
-            "file_path",
-            "table_name",
-            "is_header",
-            "reason",
-            "if(reason IS NULL, fields, NULL) AS fields",
-            "if(reason IS NULL, NULL, record) AS record_text",
-        )
-    )
-
-
-def _by_table(reason: Callable[[Table], str], otherwise: str | None = None) -> str:
-    cases = " ".join(f"WHEN '{name}' THEN {reason(table)}" for name, table in RAW.items())
-    return f"CASE table_name {cases} ELSE {repr(otherwise) if otherwise else 'NULL'} END"
-
-
-def _header_reason(table: Table) -> str:
-    return f"if({csv_syntax.is_header('header', table.columns)}, NULL, 'bad_header')"
-
-
-def _field_reason(table: Table) -> str:
-    misfits = " ".join(
-        f"WHEN NOT {csv_syntax.fits(f'fields[{position}]', sql_type)} THEN 'bad_value'"
-        for position, sql_type in enumerate(table.types.values())
-        if sql_type != TEXT
+        .selectExpr("*", *values)
+        .selectExpr("file_path", *table.columns, "record", f"{reason} AS reason")
+        .selectExpr("* EXCEPT (record)", "nvl2(reason, record, NULL) AS record_text")
     )
-    return f"CASE WHEN size(fields) <> {len(table.types)} THEN 'field_count' {misfits} END"

@@ -7,17 +7,18 @@ under a name that starts with a dot or an underscore, and rename the file when i
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.functions.arithmetic import named
 from stallbook.operators.sets import union_all
 from stallbook.schema import BIGINT, RAW, TEXT, Table
-from stallbook.scratch import temporary_workspace
+from stallbook.scratch import cached
 from stallbook.session import concurrently, small_frame
-from stallbook.sources.csv_records import FILE_REASONS, judged_records, loadable_rows, read_lines
+from stallbook.sources.csv_records import NO_TABLE, describe_blocks, lines_of_files, parse_table
 from stallbook.sources.files import Files, escape_glob, new_id
 from stallbook.sources.warehouse import Version, Warehouse
 
@@ -68,8 +69,8 @@ def ingest(warehouse: Warehouse, zone: DropZone, files_per_load: int = FILES_PER
     def finish(load_id: str) -> None:
         names = json.loads(store.read_text(f"{claims}/{load_id}.json"))
         if not warehouse.has_load(FILE_LOG, load_id):
-            paths = [escape_glob(f"{zone.inbox}/{name}") for name in names]
-            load_lines(warehouse, zone, read_lines(spark.read, paths), load_id, names)
+            with lines_of_files(spark, zone.inbox, names) as lines:
+                load_lines(warehouse, zone, lines, load_id, names)
         clear_inbox(warehouse, zone, load_id)
         store.write_text(f"{claims}/{load_id}.done", "")
         done.append(load_id)
@@ -94,27 +95,45 @@ def load_lines(
     The file log is written last and so marks the load as complete. Files in ``names`` that have no
     lines at all are logged as refused.
     """
-    spark = warehouse.spark
-    log = {name: (name, "error", 0, 0) for name in names}
-    with temporary_workspace(spark) as workspace:
-        records = judged_records(lines, workspace)
-        log.update({row.file_path: tuple(row) for row in _outcome_per_file(records).collect()})
-        fed = {RAW[name.partition("/")[0]] for name, _, loaded, _ in log.values() if loaded}
-        _append_records(warehouse, zone, records, fed, load_id)
-    warehouse.append_once(FILE_LOG, small_frame(spark, list(log.values()), FILE_LOG.ddl), load_id)
-
-
-def _append_records(
-    warehouse: Warehouse, zone: DropZone, records: DataFrame, fed: Iterable[Table], load_id: str
-) -> None:
-    def append(table: Table) -> None:
-        if table is REJECTS:
-            rejects = records.where("reason IS NOT NULL AND NOT is_header").select(*table.columns)
-            Warehouse(warehouse.spark, zone.error).append_once(table, rejects, load_id)
-        else:
-            warehouse.append_once(table, loadable_rows(records, table), load_id)
+    spark, store = warehouse.spark, warehouse.files
+    with store.temporary_folder(f"{warehouse.root}/{FILE_LOG.layer}") as folder:
+        files = _parse_into(folder, lines)
+        records = spark.read.schema(REJECTS.ddl).parquet(
+            escape_glob(folder), recursiveFileLookup=True
+        )
+        log = _file_log(names, files, records)
+        rejects = records.where("reason IS NOT NULL")
+        Warehouse(spark, zone.error).append_once(REJECTS, rejects, load_id)
+        for table in RAW.values():
+            loadable = f"{folder}/{table.name}/loadable=true"
+            if store.exists(loadable) and not warehouse.has_load(table, load_id):
+                warehouse.append_folder(table, loadable, load_id)
+    warehouse.append_once(FILE_LOG, log, load_id)
+
+
+def _parse_into(folder: str, lines: DataFrame) -> list[Row]:
+    """Write each table's records, the loadable ones apart, and describe the files read."""
+    with cached(describe_blocks(lines)) as blocks:
+        per_file = blocks.groupBy("file_path", "table_name", "file_reason")
+        files = per_file.agg(*named(spans_lines="bool_or(spans_lines)")).collect()
+        spanning = {file.table_name for file in files if file.spans_lines}
+
+        def write(name: str) -> None:
+            records = parse_table(lines, blocks, RAW.get(name, NO_TABLE), name in spanning)
+            records = records.selectExpr("*", "reason IS NULL AS loadable")
+            records.write.parquet(f"{folder}/{name}", partitionBy="loadable")
 
-    concurrently(warehouse.spark, append, [REJECTS, *fed])
+        concurrently(lines.sparkSession, write, {file.table_name for file in files})
+    return files
+
+
+def _file_log(names: Sequence[str], files: Sequence[Row], records: DataFrame) -> DataFrame:
+    destinations = dict.fromkeys(names, "error")
+    destinations |= {file.file_path: "error" if file.file_reason else "archive" for file in files}
+    outcomes = named(loaded="count_if(reason IS NULL)", rejected="count(reason)")
+    counts = {path: rest for path, *rest in records.groupBy("file_path").agg(*outcomes).collect()}
+    log = [(path, where, *counts.get(path, (0, 0))) for path, where in destinations.items()]
+    return small_frame(records.sparkSession, log, FILE_LOG.ddl)
 
 
 def clear_inbox(warehouse: Warehouse, zone: DropZone, load_id: str) -> None:
@@ -150,12 +169,3 @@ def intake_report(warehouse: Warehouse, zone: DropZone) -> DataFrame:
         .agg(F.count("*").alias("rejected_rows"))
     )
     return stored.join(rejected, "table_name", "left").fillna({"rejected_rows": 0})
-
-
-def _outcome_per_file(records: DataFrame) -> DataFrame:
-    refused = F.bool_or(F.col("reason").isin(*FILE_REASONS))
-    return records.groupBy("file_path").agg(
-        F.when(refused, "error").otherwise("archive").alias("destination"),
-        F.expr("count_if(NOT is_header AND reason IS NULL)").alias("loaded_rows"),
-        F.expr("count_if(NOT is_header AND reason IS NOT NULL)").alias("rejected_rows"),
-    )

@@ -141,8 +141,12 @@ class Warehouse:
     def append(self, table: Table, written: Version, load_id: str | None = None) -> None:
         """Add freshly written rows to an append-only table, all at once."""
         (source,) = written.folders
-        (target,) = Version.of_loads([load_id or new_id()]).folders
-        self.files.move(f"{self.folder(table)}/{source}", f"{self.folder(table)}/{target}")
+        self.append_folder(table, f"{self.folder(table)}/{source}", load_id or new_id())
+
+    def append_folder(self, table: Table, source: str, load_id: str) -> None:
+        """Move a folder of Parquet files on the warehouse's file system into a table, as a load."""
+        (target,) = Version.of_loads([load_id]).folders
+        self.files.move(source, f"{self.folder(table)}/{target}")
         if self._in_catalog(table.layer):
             self.spark.catalog.refreshTable(self.sql_name(table.layer, table.name))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from stallbook.sources.csv_records import read_lines
+from stallbook.sources.csv_records import lines_of_batch, read_lines
 from stallbook.sources.dropzone import FILE_LOG, FILES_PER_LOAD, DropZone, clear_inbox, load_lines
 from stallbook.sources.warehouse import Warehouse
 from stallbook.streaming.batches import ANY_FILE_AGE, StreamRun
@@ -22,9 +22,10 @@ def watch_dropzone(
         maxFilesPerTrigger=files_per_load, maxFileAge=ANY_FILE_AGE
     )
 
-    def load(lines: DataFrame, load_id: str) -> None:
+    def load(batch: DataFrame, load_id: str) -> None:
         if not warehouse.has_load(FILE_LOG, load_id):
-            load_lines(warehouse, zone, lines, load_id)
+            with lines_of_batch(batch) as lines:
+                load_lines(warehouse, zone, lines, load_id)
         clear_inbox(warehouse, zone, load_id)
 
     run.apply(read_lines(reader, zone.pattern), load)
