@@ -1,11 +1,11 @@
-"""Deliveries: the backlog, what distance costs, and what lateness does to reviews."""
+"""Deliveries: their steps, the backlog, what distance costs, and what lateness does to reviews."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from stallbook.functions.arithmetic import mean, named
-from stallbook.functions.dates import day_of
+from stallbook.functions.dates import day_of, days_between, month_of
 from stallbook.functions.geo import great_circle_km
 from stallbook.functions.measures import AVG_REVIEW, IS_CANCELED, ITEM_COUNT
 from stallbook.operators.joins import lookup
@@ -26,6 +26,28 @@ def scores_by_lateness(sales: Sales) -> DataFrame:
     )
 
 
+def funnel(orders: DataFrame) -> DataFrame:
+    """Per month of purchase: the staged orders that reached each step, and the mean days it took.
+
+    A step counts as reached if it has a time, whatever the order's status. Days are calendar days
+    since the step before, over the orders that have both times.
+    """
+    placed, approved = "order_purchase_timestamp", "order_approved_at"
+    shipped, delivered = "order_delivered_carrier_date", "order_delivered_customer_date"
+    steps = named(
+        placed="count(*)",
+        approved=f"count({approved})",
+        shipped=f"count({shipped})",
+        delivered=f"count({delivered})",
+        canceled=f"count_if({IS_CANCELED})",
+        days_to_approve=mean(days_between(placed, approved)),
+        days_to_ship=mean(days_between(approved, shipped)),
+        days_in_transit=mean(days_between(shipped, delivered)),
+    )
+    months = orders.where(f"{placed} IS NOT NULL").groupBy(*named(month=month_of(placed)))
+    return months.agg(*steps).orderBy("month")
+
+
 def backlog(orders: DataFrame) -> DataFrame:
     """The staged orders that are undelivered, and those overdue, at the end of each calendar day.
 

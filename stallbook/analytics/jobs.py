@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.analytics import baskets, customers, delivery, payments, products, sellers, sketches
+from stallbook.analytics import (
+    baskets,
+    customers,
+    delivery,
+    payments,
+    products,
+    quality,
+    sellers,
+    sketches,
+)
 from stallbook.plans.sales import exported_sales
 from stallbook.plans.staging import stage
 from stallbook.schema import ORDER_ITEMS, ORDER_PAYMENTS, ORDERS
@@ -42,6 +51,11 @@ def seller_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
     return sellers.scorecard(exported_sales(spark, raw_dir))
 
 
+def seller_dispatch(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Missed shipping deadlines per seller, and how many late deliveries go back to them."""
+    return sellers.dispatch_record(exported_sales(spark, raw_dir))
+
+
 def lifetime_value(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Recency, orders and spend per person."""
     return customers.lifetime_value(exported_sales(spark, raw_dir))
@@ -70,6 +84,11 @@ def scores_by_lateness(spark: SparkSession, raw_dir: str) -> DataFrame:
     return delivery.scores_by_lateness(exported_sales(spark, raw_dir))
 
 
+def fulfilment_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders placed, approved, shipped and delivered per month, and how long each step took."""
+    return delivery.funnel(stage(ORDERS, read_exports(spark, raw_dir)))
+
+
 def delivery_backlog(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Open and overdue orders at the end of every day. Cancelled orders are never open."""
     return delivery.backlog(stage(ORDERS, read_exports(spark, raw_dir)))
@@ -102,3 +121,14 @@ def estimated_best_sellers(spark: SparkSession, raw_dir: str) -> DataFrame:
 def raw_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rows, nulls and estimated distinct values per raw column, to look at before a refresh."""
     return sketches.profile_columns(read_exports(spark, raw_dir))
+
+
+def suspect_values(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How many raw rows hold implausible values, such as a delivery before the purchase."""
+    return quality.suspect_values(read_exports(spark, raw_dir))
+
+
+def untranslated_categories(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The categories that still need an English name, by how much they sell."""
+    sales = exported_sales(spark, raw_dir)
+    return quality.untranslated_categories(sales, sales.raw["category_translation"])

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from stallbook.functions.arithmetic import named
+from stallbook.functions.arithmetic import named, percent
 from stallbook.functions.measures import AVG_REVIEW, GMV, ITEM_COUNT, LATE_RATE_PCT, ORDER_COUNT
 from stallbook.operators.ranking import with_rank_from_top
-from stallbook.plans.sales import Sales
+from stallbook.plans.sales import RawSales, Sales
 from stallbook.scratch import materialize
 
 
@@ -27,3 +27,27 @@ def scorecard(sales: Sales) -> DataFrame:
         )
     )
     return with_rank_from_top(materialize(sellers, "sellers"), "gmv", "gmv_rank")
+
+
+def dispatch_record(sales: RawSales) -> DataFrame:
+    """How often each seller missed the shipping deadline, and the late deliveries that followed.
+
+    This tells slow sellers from slow carriers. An order counts once per seller, against the
+    earliest deadline of that seller's items, and only if it has a deadline and was shipped.
+    """
+    shipped = "order_delivered_carrier_date"
+    parcels = (
+        sales.items("seller_id", "order_id", "shipping_limit_date", shipped, "days_late")
+        .groupBy("seller_id", "order_id")
+        .agg(*named(left_late=f"any({shipped} > shipping_limit_date)", late="any(days_late > 0)"))
+        .where("left_late IS NOT NULL")
+    )
+    return parcels.groupBy("seller_id").agg(
+        *named(
+            shipped_orders="count(*)",
+            late_dispatches="count_if(left_late)",
+            late_dispatch_pct=percent("count_if(left_late)", "count(*)"),
+            late_deliveries="count_if(late)",
+            late_after_late_dispatch="count_if(late AND left_late)",
+        )
+    )

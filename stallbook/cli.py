@@ -1,20 +1,21 @@
-"""The command line for running a warehouse: ingest, refresh, check, query and export."""
+"""The command line: run a warehouse, or run a single job on a folder of raw exports."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
+from importlib import import_module
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.plans import integrity
 from stallbook.plans.incremental import merge_new_loads
-from stallbook.plans.refresh import RETRIES, RETRY_WAIT, refresh
+from stallbook.plans.refresh import RETRIES, RETRY_WAIT, audit, refresh
 from stallbook.plans.sales import MartSales
 from stallbook.reports.export import CHART_CATEGORIES, export_dashboard
 from stallbook.reports.views import publish_views
-from stallbook.schema import LAYERS, MART, STAGING
+from stallbook.schema import LAYERS
 from stallbook.session import build_session
 from stallbook.sources.dropzone import DropZone, ingest
 from stallbook.sources.warehouse import Warehouse
@@ -22,8 +23,10 @@ from stallbook.streaming.batches import StreamRun
 from stallbook.streaming.dropzone import watch_dropzone
 
 SHOWN_ROWS = 200
+JOB_PACKAGES = ("sources", "plans", "reports", "analytics", "models")
 
-Command = Callable[[Warehouse, argparse.Namespace], int | None]
+Command = Callable[[argparse.Namespace], int | None]
+Job = Callable[[SparkSession, str], DataFrame]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -31,78 +34,119 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("stallbook").setLevel(logging.INFO)
-    warehouse = Warehouse(build_session(options.master), options.warehouse, options.prefix)
-    return options.command(warehouse, options) or 0
+    return options.command(options) or 0
 
 
-def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _ingest(options: argparse.Namespace) -> None:
     """Load the CSV files waiting in a drop folder into the raw layer."""
-    _show(ingest(warehouse, DropZone.under(options.dropzone)).orderBy("file_path"))
+    _show(ingest(_warehouse(options), DropZone.under(options.dropzone)).orderBy("file_path"))
 
 
-def _watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _watch(options: argparse.Namespace) -> None:
     """Load CSV files as a stream, as they reach a drop folder."""
     run = StreamRun(options.checkpoint, options.every)
-    watch_dropzone(warehouse, DropZone.under(options.dropzone), run)
+    watch_dropzone(_warehouse(options), DropZone.under(options.dropzone), run)
 
 
-def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _refresh(options: argparse.Namespace) -> None:
     """Rebuild staging, the dimensions, the fact and the views."""
-    refresh(warehouse, options.exports, options.retries, options.retry_wait)
+    refresh(_warehouse(options), options.exports, options.retries, options.retry_wait)
 
 
-def _merge(warehouse: Warehouse, _: argparse.Namespace) -> None:
+def _merge(options: argparse.Namespace) -> None:
     """Merge the raw loads since the last refresh into the mart."""
-    _show(merge_new_loads(warehouse).groupBy("change").count())
+    _show(merge_new_loads(_warehouse(options)).groupBy("change").count())
 
 
-def _check(warehouse: Warehouse, _: argparse.Namespace) -> int:
+def _check(options: argparse.Namespace) -> int:
     """Check every rule of staging and the mart, and fail if one is broken."""
-    frames = {**warehouse.snapshot("stg"), **warehouse.snapshot("dm")}
-    try:
-        integrity.enforce([*STAGING, *MART], frames)
-    except integrity.IntegrityError as error:
-        print(error)
-        return 1
-    print("all rules hold")
-    return 0
+    broken = audit(_warehouse(options)).where("violations > 0").collect()
+    for rule in broken:
+        print(f"{rule.violations} rows of {rule.table_name} break {rule.kind} ({rule.column_name})")
+    if not broken:
+        print("all rules hold")
+    return 1 if broken else 0
 
 
-def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _sql(options: argparse.Namespace) -> None:
     """Run a SQL query over the tables and KPI views."""
+    warehouse = _warehouse(options)
     warehouse.create_layers()
     publish_views(warehouse)
-    _show(warehouse.spark.sql(options.query))
+    _deliver(warehouse.spark.sql(options.query), options)
 
 
-def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _export(options: argparse.Namespace) -> None:
     """Write the dashboard's JSON documents."""
+    warehouse = _warehouse(options)
     sales = MartSales(warehouse.snapshot("dm"))
     export_dashboard(warehouse.spark, sales, options.folder, options.limit, options.cancel_rates)
 
 
-def _unused(warehouse: Warehouse, _: argparse.Namespace) -> None:
+def _unused(options: argparse.Namespace) -> None:
     """List the folders of old table versions, for a retention job to delete."""
+    warehouse = _warehouse(options)
     for tables in LAYERS.values():
         for table in tables:
             for folder in warehouse.unused_folders(table):
                 print(folder)
 
 
+def _list_jobs(_: argparse.Namespace) -> None:
+    """List the loads, checks, reports, analyses and models that 'run' knows."""
+    for name, job in _jobs().items():
+        print(f"{name:30} {job.__doc__.splitlines()[0].replace('``', '')}")
+
+
+def _run(options: argparse.Namespace) -> None:
+    """Run one job on a folder of raw exports. No warehouse is needed or changed."""
+    job = _jobs().get(options.job)
+    if not job:
+        raise SystemExit(f"there is no job {options.job}; 'stallbook jobs' lists them")
+    _deliver(job(build_session(options.master), options.exports), options)
+
+
+def _jobs() -> dict[str, Job]:
+    """The public functions of every package's ``jobs`` module."""
+    modules = [import_module(f"stallbook.{package}.jobs") for package in JOB_PACKAGES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    if not options.warehouse:
+        raise SystemExit("this command needs --warehouse")
+    return Warehouse(build_session(options.master), options.warehouse, options.prefix)
+
+
+def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
+    if options.out:
+        rows.write.save(options.out, options.format, header=True, escape='"')
+    else:
+        _show(rows)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stallbook", description=__doc__)
-    parser.add_argument("--warehouse", required=True, help="the folder that holds the tables")
+    parser.add_argument("--warehouse", help="the folder that holds the tables")
     parser.add_argument("--prefix", default="", help="put before the SQL names raw, stg and dm")
     parser.add_argument("--master", help="the Spark master, unless spark-submit gives one")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Command) -> argparse.ArgumentParser:
+    def add(name: str, command: Command, has_result: bool = False) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
+        if has_result:
+            subparser.add_argument("--out", help="write all rows to this new folder, showing none")
+            subparser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
         return subparser
 
     dropzone_help = "the folder that holds inbox, archive and error"
@@ -120,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("merge", _merge)
     add("check", _check)
-    add("sql", _sql).add_argument("query")
+    add("sql", _sql, has_result=True).add_argument("query")
 
     export = add("export", _export)
     export.add_argument("folder", help="a folder without an earlier export")
@@ -128,4 +172,9 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--cancel-rates", action="store_true", help="fill in cancel_rate")
 
     add("unused", _unused)
+    add("jobs", _list_jobs)
+
+    run = add("run", _run, has_result=True)
+    run.add_argument("job")
+    run.add_argument("exports", help="the folder that holds raw_<table>.parquet")
     return parser

@@ -27,6 +27,7 @@ _SHARED = (
     "product_dimension",
     "sales_fact",
     "sold_items",
+    "rejected_items",
     "stored_row_counts",
     "monthly_kpis",
     "sales_by_state",

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.functions.measures import IS_CANCELED
 from stallbook.operators.sets import union_all
-from stallbook.plans import accounts, dimensions, fact, integrity, staging
-from stallbook.plans.refresh import append_raw, inventory, load_mart, refresh
+from stallbook.plans import accounts, dimensions, fact, history, integrity, staging
+from stallbook.plans.refresh import append_raw, audit, inventory, refresh, scratch_mart
 from stallbook.plans.sales import MartSales
 from stallbook.plans.staging import stage, stage_all
 from stallbook.schema import (
@@ -103,6 +103,11 @@ def rejected_items(spark: SparkSession, raw_dir: str) -> DataFrame:
     return accounts.rejected_items(read_exports(spark, raw_dir))
 
 
+def item_value_by_outcome(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The bridge from the value of all raw order items to the sales value that reports show."""
+    return accounts.value_by_outcome(read_exports(spark, raw_dir))
+
+
 def delete_cancelled_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Delete cancelled orders and their rows from stored staging, and count what went."""
     warehouse = Warehouse.scratch(spark)
@@ -177,6 +182,15 @@ def customer_drift(spark: SparkSession, raw_dir: str) -> DataFrame:
     return dimensions.drift(DIM_CUSTOMER, stored, latest)
 
 
+def customer_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Record two customer exports in turn, and list each version of each customer."""
+    warehouse = Warehouse.scratch(spark)
+    for number, suffix in enumerate(("", NEXT_EXPORT), start=1):
+        customers = stage(CUSTOMERS, read_exports(spark, raw_dir, suffix))
+        history.record_export(warehouse, customers, number)
+    return history.customer_history(warehouse)
+
+
 def last_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The one payment per order that the fact keeps."""
     return fact.last_payments(staged_payments(spark, raw_dir)).drop("payment_sequential")
@@ -242,11 +256,11 @@ def raw_foreign_key_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
     return integrity.foreign_key_report(STAGING, read_exports(spark, raw_dir))
 
 
-def scratch_mart(spark: SparkSession, raw_dir: str) -> Warehouse:
-    """A new scratch warehouse that holds the star schema for a folder of exports."""
+def audit_stored_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Run the full refresh, and check each rule of staging and the mart on the published tables."""
     warehouse = Warehouse.scratch(spark)
-    load_mart(warehouse, read_exports(spark, raw_dir))
-    return warehouse
+    refresh(warehouse, raw_dir, retry_wait=0)
+    return audit(warehouse)
 
 
 def _load_dimension(

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.operators.sets import row_counts
 from stallbook.plans.dimensions import load_dimensions
 from stallbook.plans.fact import load_fact
+from stallbook.plans.integrity import check, declared_rules
 from stallbook.plans.staging import refresh_staging, stage, stage_all
 from stallbook.reports.views import KPI_VIEWS, publish_views
-from stallbook.schema import FACT_SALES, ORDERS, RAW, STAGING, Frames, Table
+from stallbook.schema import FACT_SALES, MART, ORDERS, RAW, STAGING, Frames, Table
 from stallbook.scratch import temporary_workspace
 from stallbook.session import concurrently, small_frame
 from stallbook.sources.exports import LazyFrames, export_stamp, read_exports
@@ -89,6 +90,13 @@ def load_mart(warehouse: Warehouse, raw: Frames, inputs: Sequence[str] = ()) ->
         load_fact(warehouse, staged, inputs)
 
 
+def scratch_mart(spark: SparkSession, raw_dir: str) -> Warehouse:
+    """A new scratch warehouse that holds the star schema for a folder of exports."""
+    warehouse = Warehouse.scratch(spark)
+    load_mart(warehouse, read_exports(spark, raw_dir))
+    return warehouse
+
+
 def append_raw(warehouse: Warehouse, raw: Frames) -> None:
     """Append the given tables to the raw layer unchanged, as one new load."""
     load_id = new_id()
@@ -113,6 +121,12 @@ def read_raw_loads(warehouse: Warehouse, loads: Collection[str]) -> Frames:
     return LazyFrames(RAW.values(), read)
 
 
+def audit(warehouse: Warehouse) -> DataFrame:
+    """Every rule of staging and the mart, with its ``violations`` in the published tables."""
+    frames = {**warehouse.snapshot("stg"), **warehouse.snapshot("dm")}
+    return check(declared_rules([*STAGING, *MART]), frames).drop("bad_values", "conflicts")
+
+
 def inventory(warehouse: Warehouse, *layers: str) -> DataFrame:
     """Every table and view that SQL finds in the layers, with its columns and rows counted."""
     spark = warehouse.spark

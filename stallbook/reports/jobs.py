@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.plans.jobs import scratch_mart
+from stallbook.plans.refresh import scratch_mart
 from stallbook.plans.sales import MartSales, exported_sales
 from stallbook.reports import dashboard, export, views
 from stallbook.scratch import scratch_folder
