@@ -15,7 +15,6 @@ from stallbook.plans.refresh import RETRIES, RETRY_WAIT, audit, refresh
 from stallbook.plans.sales import MartSales
 from stallbook.reports.export import CHART_CATEGORIES, export_dashboard
 from stallbook.reports.views import publish_views
-from stallbook.schema import LAYERS
 from stallbook.session import build_session
 from stallbook.sources.dropzone import DropZone, ingest
 from stallbook.sources.warehouse import Warehouse
@@ -85,11 +84,8 @@ def _export(options: argparse.Namespace) -> None:
 
 def _unused(options: argparse.Namespace) -> None:
     """List the folders of old table versions, for a retention job to delete."""
-    warehouse = _warehouse(options)
-    for tables in LAYERS.values():
-        for table in tables:
-            for folder in warehouse.unused_folders(table):
-                print(folder)
+    for folder in _warehouse(options).unused_folders():
+        print(folder)
 
 
 def _list_jobs(_: argparse.Namespace) -> None:

@@ -35,4 +35,14 @@ def not_matching(rows: DataFrame, other: DataFrame, *key: str) -> DataFrame:
 
 
 def _filter_by(rows: DataFrame, other: DataFrame, key: tuple[str, ...], how: str) -> DataFrame:
-    return lookup(rows, other.selectExpr(*key).distinct(), *key, how=how).selectExpr(*rows.columns)
+    """Repeated keys don't change the result, so they are only reduced where they could pile up."""
+    keys = other.selectExpr(*key)
+    if not _fits_broadcast(keys):
+        keys = keys.distinct()
+    return lookup(rows, keys, *key, how=how).selectExpr(*rows.columns)
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner's size for ``rows`` is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

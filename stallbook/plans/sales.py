@@ -69,16 +69,16 @@ class RawSales:
 
     def items(self, *columns: str) -> DataFrame:
         needed = {_STAGED_NAMES.get(name, name) for name in _stored_columns(columns)}
-        parents = {
-            ORDERS.name: self._orders(needed),
-            PRODUCTS.name: self._products(needed),
-            SELLERS.name: stage(SELLERS, self.raw, needed),
-        }
+        parents = self._described(needed, SELLERS, PRODUCTS) | {ORDERS.name: self._orders(needed)}
+        if needed & {"category_name", "category_english"}:
+            products = stage(PRODUCTS, self.raw, needed | {"product_category_name"})
+            translations = stage(CATEGORY_TRANSLATION, self.raw)
+            parents[PRODUCTS.name] = with_translation(products, translations)
         rows = stage(ORDER_ITEMS, self.raw, needed, parents)
         return rows.withColumnsRenamed(FACT_NAMES).selectExpr(*_select_list(columns))
 
     def _orders(self, needed: set[str]) -> DataFrame:
-        customers = {CUSTOMERS.name: stage(CUSTOMERS, self.raw, needed)}
+        customers = self._described(needed, CUSTOMERS)
         orders = stage(ORDERS, self.raw, needed | {"order_purchase_timestamp"}, customers)
         orders = orders.where("order_purchase_timestamp IS NOT NULL")
         if needed & {"payment_type", "payment_installments", "payment_value"}:
@@ -89,11 +89,13 @@ class RawSales:
             orders = orders.join(latest_reviews(stage(ORDER_REVIEWS, self.raw)), "order_id", "left")
         return orders
 
-    def _products(self, needed: set[str]) -> DataFrame:
-        if not needed & {"category_name", "category_english"}:
-            return stage(PRODUCTS, self.raw, needed)
-        products = stage(PRODUCTS, self.raw, needed | {"product_category_name"})
-        return with_translation(products, stage(CATEGORY_TRANSLATION, self.raw))
+    def _described(self, needed: set[str], *tables: Table) -> dict[str, DataFrame]:
+        """The staged rows of those tables of which more than the key is needed."""
+        return {
+            table.name: stage(table, self.raw, needed)
+            for table in tables
+            if needed.intersection(table.columns).difference(table.key)
+        }
 
 
 def exported_sales(spark: SparkSession, raw_dir: str) -> RawSales:

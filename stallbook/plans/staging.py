@@ -12,9 +12,9 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 
 from stallbook.operators.dedup import first_per_key
-from stallbook.operators.joins import lookup, not_matching
+from stallbook.operators.joins import lookup, matching, not_matching
 from stallbook.plans.integrity import enforce
-from stallbook.schema import ORDERS, STAGING, STAGING_LEVELS, Frames, Table
+from stallbook.schema import ORDERS, STAGING, STAGING_LEVELS, ForeignKey, Frames, Table
 from stallbook.scratch import temporary_workspace
 from stallbook.session import concurrently
 from stallbook.sources.exports import LazyFrames
@@ -45,33 +45,47 @@ def stage(
     stands in for that staged parent, and its other columns are passed down to the children, which
     saves joining it again. ``count_as`` adds the number of rows that competed for the key.
     """
-    given = parents or {}
-    parent_by_column = {
-        column: given[parent.name] if parent.name in given else stage(parent, raw, keep=())
-        for column, parent in table.foreign_keys
-    }
+    parents = parents or {}
     kept = [name for name in table.columns if keep is None or name in keep or name in table.key]
-    inherited = {
-        name: column
-        for column, parent in parent_by_column.items()
-        for name in parent.columns
-        if name != column
-    }
+    inherited = _inherited_columns(table, parents)
+    compared = _deciding_columns(table, [*kept, *inherited.values()])
 
     # A parent named in the key is the same for all copies, so it can wait until they are reduced.
-    rows = raw[table.name].where(has_key(table)).selectExpr(*table.columns)
-    for column, parent in parent_by_column.items():
-        if column not in table.key:
-            rows = lookup(rows, parent, column)
-    compared = _deciding_columns(table, [*kept, *inherited.values()])
-    rows = rows.selectExpr(*compared, *(name for name in inherited if name in rows.columns))
-    rows = first_per_key(rows, table.key, count_as=count_as)
-    for column, parent in parent_by_column.items():
-        if column in table.key:
-            rows = lookup(rows, parent, column)
+    in_key = [link for link in table.foreign_keys if link.column in table.key]
+    outside_key = [link for link in table.foreign_keys if link not in in_key]
+
+    rows = _with_parents(raw[table.name].where(has_key(table)), outside_key, raw, parents)
+    carried = [name for name, through in inherited.items() if through not in table.key]
+    rows = first_per_key(rows.selectExpr(*compared, *carried), table.key, count_as=count_as)
+    rows = _with_parents(rows, in_key, raw, parents)
     return rows.selectExpr(*kept, *inherited, *([count_as] if count_as else []))
 
 
+def _with_parents(
+    rows: DataFrame, links: Sequence[ForeignKey], raw: Frames, given: Frames
+) -> DataFrame:
+    """The rows whose linked parents are staged, with the columns of those that are ``given``."""
+    for column, parent in links:
+        if parent.name in given:
+            rows = lookup(rows, given[parent.name], column)
+        else:
+            # An id is staged if any of its rows has staged parents, whichever of them wins.
+            candidates = _with_parents(raw[parent.name], parent.foreign_keys, raw, {})
+            rows = matching(rows, candidates, column)
+    return rows
+
+
+def _inherited_columns(table: Table, parents: Frames) -> dict[str, str]:
+    """The attributes of the given parents, each with the table's column that leads to it."""
+    return {
+        name: column
+        for column, parent in table.foreign_keys
+        if parent.name in parents
+        for name in parents[parent.name].columns
+        if name != column
+    }
+
+
 def _deciding_columns(table: Table, wanted: Collection[str]) -> list[str]:
     """The columns up to the last wanted one. Later ones only choose among rows that look alike."""
     return table.columns[: max(map(table.columns.index, wanted)) + 1]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stallbook.plans.sales import Sales
 from stallbook.reports import dashboard
-from stallbook.scratch import cached
+from stallbook.scratch import temporary_workspace
 from stallbook.session import concurrently
 from stallbook.sources.files import Files, escape_glob
 
@@ -37,7 +37,8 @@ def export_dashboard(
     if files.find(f"{escape_glob(folder)}/*.json"):
         raise FileExistsError(f"{folder} already holds an export")
 
-    with files.temporary_folder(folder) as parts, cached(dashboard.hourly_sales(sales)) as hours:
+    with files.temporary_folder(folder) as parts, temporary_workspace(spark) as workspace:
+        hours = workspace.store(dashboard.hourly_sales(sales), "hours")
         documents = {**_documents_by_time(hours), **_other_documents(sales, limit, with_status)}
 
         def write(name: str) -> str:

@@ -1,7 +1,8 @@
 """Loading the CSV files of a drop folder into the raw layer, each exactly once.
 
-A file ``<inbox>/<table>/<name>.csv`` feeds the raw table of its folder. Senders should upload
-under a name that starts with a dot or an underscore, and rename the file when it is complete.
+A file ``<inbox>/<table>/<name>.csv`` feeds the raw table of its folder, and may be compressed as
+``.csv.gz``. Senders should upload under a name that starts with a dot or an underscore, and rename
+the file when it is complete.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.arithmetic import named
 from stallbook.operators.sets import union_all
 from stallbook.schema import BIGINT, RAW, TEXT, Table
-from stallbook.scratch import cached
+from stallbook.scratch import temporary_workspace
 from stallbook.session import concurrently, small_frame
 from stallbook.sources.csv_records import NO_TABLE, describe_blocks, lines_of_files, parse_table
 from stallbook.sources.files import Files, escape_glob, new_id
@@ -48,7 +49,7 @@ class DropZone:
     @property
     def pattern(self) -> str:
         """The glob for files that are ready to load."""
-        return f"{escape_glob(self.inbox)}/[^._]*/[^._]*.csv"
+        return f"{escape_glob(self.inbox)}/[^._]*/[^._]*.{{csv,CSV,csv.gz}}"
 
     def rejected_records(self, spark: SparkSession) -> DataFrame:
         """Every record that didn't load, as it was written, with its file and the reason."""
@@ -113,7 +114,9 @@ def load_lines(
 
 def _parse_into(folder: str, lines: DataFrame) -> list[Row]:
     """Write each table's records, the loadable ones apart, and describe the files read."""
-    with cached(describe_blocks(lines)) as blocks:
+    with temporary_workspace(lines.sparkSession) as workspace:
+        # Stored, the blocks have a known size, so Spark can broadcast them and leave the lines put.
+        blocks = workspace.store(describe_blocks(lines), "blocks")
         per_file = blocks.groupBy("file_path", "table_name", "file_reason")
         files = per_file.agg(*named(spans_lines="bool_or(spans_lines)")).collect()
         spanning = {file.table_name for file in files if file.spans_lines}

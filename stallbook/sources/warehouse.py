@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import threading
 from collections.abc import Iterable, Mapping, Sequence
+from functools import cache
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -84,7 +85,7 @@ class Warehouse:
 
     def version(self, table: Table) -> Version:
         """What the table shows now."""
-        return _version_in(self._release(table.layer)[1], table)
+        return _version_in(self._release(table.layer)[1], table.name)
 
     def paths(self, table: Table, version: Version) -> list[str]:
         """The folders of a version, ready for a Spark reader."""
@@ -112,7 +113,7 @@ class Warehouse:
         """A layer's tables in the versions published now, whatever is published later."""
         _, release = self._release(layer)
         return LazyFrames(
-            LAYERS[layer], lambda table: self.read(table, _version_in(release, table))
+            LAYERS[layer], lambda table: self.read(table, _version_in(release, table.name))
         )
 
     def write(
@@ -164,12 +165,19 @@ class Warehouse:
         folders = self.files.find(f"{escape_glob(self.folder(table))}/{APPENDED}/load=*")
         return [folder.rpartition("=")[2] for folder in folders]
 
-    def unused_folders(self, table: Table) -> list[str]:
-        """Old versions and abandoned writes, which may be deleted once no job is running."""
-        version = self.version(table)
-        in_use = {folder.partition("/")[0] for folder in [*version.folders, *version.pending]}
-        written = self.files.find(f"{escape_glob(self.folder(table))}/load=*")
-        return [path for path in written if path.rpartition("/")[2] not in in_use]
+    def unused_folders(self, table: Table | None = None) -> list[str]:
+        """Old versions and abandoned writes, of one table or of all, those of streams included.
+
+        They may be deleted once no job is running.
+        """
+        tables = escape_glob(self.folder(table)) if table else f"{escape_glob(self.root)}/*/*"
+        release_of, unused = cache(self._release), []
+        for path in self.files.find(f"{tables}/load=*"):
+            layer, name, load = path.split("/")[-3:]
+            version = _version_in(release_of(layer)[1], name)
+            if not any(folder.startswith(load) for folder in [*version.folders, *version.pending]):
+                unused.append(path)
+        return unused
 
     def _release(self, layer: str) -> tuple[int, dict]:
         pattern = f"{escape_glob(self.root)}/{layer}/_releases/*.json"
@@ -201,8 +209,8 @@ class Warehouse:
             )
 
 
-def _version_in(release: dict, table: Table) -> Version:
-    return Version(**release[table.name]) if table.name in release else Version([APPENDED])
+def _version_in(release: dict, table_name: str) -> Version:
+    return Version(**release[table_name]) if table_name in release else Version([APPENDED])
 
 
 def _sql_string(text: str) -> str:

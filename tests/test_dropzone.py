@@ -1,6 +1,7 @@
 """Loading CSV files. All records here, the broken ones too, are made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
 from collections import Counter
@@ -112,6 +113,36 @@ def test_broken_quoting_spares_the_other_records(spark, warehouse, zone):
     assert bag(rejected) == Counter((text, "bad_quoting") for text in broken)
 
 
+@pytest.mark.parametrize("as_stream", [False, True], ids=["batch", "stream"])
+def test_many_files_in_one_task_each_lose_only_their_header(
+    spark, warehouse, zone, tmp_path, as_stream
+):
+    for number in range(12):
+        drop(zone, f"sellers/{number}.csv", header(SELLERS), *[f"s{number},1,x,A"] * number)
+        drop(zone, f"order_items/{number}.CSV", header(ITEMS), f'"o\n",{number},p,s,,,')
+    packed = gzip.compress(f'{header(SELLERS)}\npacked,1,"x\ny",A\n'.encode())
+    Path(zone.inbox, "sellers/packed.csv.gz").write_bytes(packed)
+
+    one_task = {"spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": "1"}
+    with settings(spark, one_task):
+        if as_stream:
+            watch_dropzone(warehouse, zone, StreamRun(str(tmp_path / "progress")))
+        else:
+            ingest(warehouse, zone)
+
+    sellers = {(f"s{number}",): number for number in range(1, 12)} | {("packed",): 1}
+    assert bag(warehouse.read(SELLERS).select("seller_id")) == sellers
+    items = warehouse.read(ITEMS).select("order_id", "order_item_id")
+    assert sorted(rows_of(items)) == [("o\n", number) for number in range(12)]
+    assert zone.rejected_records(spark).isEmpty()
+    assert not list(tmp_path.rglob("temporary-*"))
+
+
+def test_a_delivery_of_only_an_empty_file_is_refused(warehouse, zone):
+    drop(zone, "sellers/nothing.csv")
+    assert rows_of(ingest(warehouse, zone)) == [("sellers/nothing.csv", "error", 0, 0)]
+
+
 def test_every_finished_file_ends_in_the_archive_or_the_error_folder(spark, warehouse, zone):
     odd_name = "sellers/50% [of] a+b é{1}.csv"
     quoted_header = ",".join(f'"{name}"' for name in SELLERS.columns)

@@ -96,6 +96,17 @@ def test_a_hot_key_is_split_when_the_parent_is_too_large_to_broadcast(spark, how
     assert sum(sizes) == 150_000 and max(sizes) < 15_000
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_repeated_keys_are_reduced_unless_they_are_few_enough_to_broadcast(spark, is_large):
+    with settings(spark, AS_IF_HUGE if is_large else {}):
+        copies = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id) AS id")
+        found = matching(spark.range(9), copies, "id")
+        assert sorted(rows_of(found)) == [(0,), (1,), (2,), (4,), (5,), (7,), (8,)]
+
+    plan = physical_plan(found)
+    assert ("HashAggregate" in plan, "Broadcast" in plan) == (is_large, not is_large)
+
+
 def test_surrogate_keys_are_unique_and_ignore_partitioning(spark):
     names = spark.range(50_000).selectExpr("md5(STRING(id)) AS name")
     once, again = (
@@ -125,6 +136,16 @@ def test_ranks_and_medians_are_exact(spark):
     }
 
 
+def test_a_hot_group_of_close_values_is_sorted_in_many_tasks(spark):
+    with settings(spark, AS_IF_HUGE):
+        points = spark.range(100_001).selectExpr("'hot' AS place", "-23.55D + id / 1e12 AS lat")
+        medians = lower_median(points, "lat", ["place"])
+        assert rows_of(medians) == [("hot", -23.55 + 50_000 / 1e12)]
+
+    bands = spark.read.parquet(*medians.inputFiles()).groupBy("band").count()
+    assert max(size for _, size in rows_of(bands)) < 10_000
+
+
 def test_changes_between_two_states(spark):
     ddl = "id int, name string"
     before = small_frame(spark, [(1, None), (2, "a"), (3, "b"), (4, None)], ddl)

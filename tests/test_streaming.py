@@ -157,7 +157,7 @@ def test_a_small_upsert_does_not_rewrite_a_large_table(spark, warehouse, monkeyp
 
     batch = small_frame(spark, [(1, ""), (2, "z"), (-1, "new")], table.ddl)
     upserts.upsert(warehouse, table, batch)
-    assert warehouse.version(table).folders == folders
+    assert warehouse.version(table).folders == folders and warehouse.unused_folders() == []
     short_notes = Counter([(1, ""), (-1, "new")])
     assert bag(warehouse.read(table).where("length(note) < 32")) == short_notes
 
@@ -165,3 +165,4 @@ def test_a_small_upsert_does_not_rewrite_a_large_table(spark, warehouse, monkeyp
     assert warehouse.version(table).folders != folders and not warehouse.version(table).pending
     assert bag(warehouse.read(table).where("length(note) < 32")) == short_notes
     assert warehouse.read(table).count() == 20_001
+    assert len(warehouse.unused_folders()) == 3
