@@ -16,6 +16,15 @@ from stallbook.schema import DEGREES, INT, MONEY, RAW, TEXT, TIME, Table
 
 Feeds = Mapping[str, Sequence[tuple]]
 
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "64",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+}
+"""Settings under which small tables get the plans of large ones."""
+
 _ARROW_TYPES = {
     TEXT: pyarrow.string(),
     INT: pyarrow.int32(),

@@ -17,15 +17,7 @@ from stallbook.operators.joins import lookup, matching, not_matching
 from stallbook.operators.ranking import lower_median, with_rank_from_top, with_surrogate_keys
 from stallbook.operators.sets import changed_rows, compare_counts
 from stallbook.session import small_frame
-from tests.support import bag, physical_plan, rows_of, settings
-
-AS_IF_HUGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "64",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-}
+from tests.support import AS_IF_HUGE, bag, physical_plan, rows_of, settings
 
 
 def components_by_search(links):
