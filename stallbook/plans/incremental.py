@@ -23,7 +23,10 @@ from stallbook.plans.staging import ORDER_TABLES, stage, stage_all
 from stallbook.schema import (
     CATEGORY_TRANSLATION,
     CUSTOMERS,
+    DIM_CUSTOMER,
     DIM_DATE,
+    DIM_PRODUCT,
+    DIM_SELLER,
     FACT_SALES,
     ORDER_ITEMS,
     ORDER_REVIEWS,
@@ -39,6 +42,8 @@ from stallbook.sources.warehouse import Version, Warehouse
 _NAMED_BY = {CUSTOMERS: ORDERS, PRODUCTS: ORDER_ITEMS, SELLERS: ORDER_ITEMS}
 """The parents that don't belong to an order, each with the table that names it."""
 
+_GROWING_DIMENSIONS = {DIM_CUSTOMER: CUSTOMERS, DIM_PRODUCT: PRODUCTS, DIM_SELLER: SELLERS}
+
 
 def merge_new_loads(warehouse: Warehouse) -> DataFrame:
     """Bring the mart up to date with the raw layer, and return the fact's ``changed_rows``.
@@ -120,16 +125,20 @@ def _stage_orders(workspace: Workspace, orders: DataFrame, raw: Frames, delivery
 
 
 def _extend_dimensions(warehouse: Warehouse, staged: Frames) -> Frames:
-    """Add the unseen members of ``staged``, and return the stored rows of all its members."""
+    """Add the unseen members of ``staged``, and return dimensions that hold all its members.
+
+    Those that grow with the business are cut down to these members, so that they aren't shuffled.
+    """
     days = warehouse.read(DIM_DATE).select("full_date")
     days = days.union(staged[ORDERS.name].selectExpr(day_of("order_purchase_timestamp")))
     wanted = {dimension: members(dimension, staged) for dimension in SURROGATE_DIMENSIONS}
     wanted[DIM_DATE] = calendar(days_spanned(days, "full_date"))
     add_unseen(warehouse, wanted)
-    return {
-        table.name: matching(warehouse.read(table), wanted[table], table.natural_key)
-        for table in SURROGATE_DIMENSIONS
-    }
+
+    stored = {table.name: warehouse.read(table) for table in SURROGATE_DIMENSIONS}
+    for table, source in _GROWING_DIMENSIONS.items():
+        stored[table.name] = matching(stored[table.name], staged[source.name], table.natural_key)
+    return stored
 
 
 def _apply(warehouse: Warehouse, current: Version, changes: DataFrame) -> Sequence[str]:
