@@ -11,7 +11,8 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.plans.incremental import merge_new_loads
-from stallbook.plans.refresh import RETRIES, RETRY_WAIT, audit, refresh
+from stallbook.plans.inspection import audit
+from stallbook.plans.refresh import RETRIES, RETRY_WAIT, refresh
 from stallbook.plans.sales import MartSales
 from stallbook.reports.export import CHART_CATEGORIES, export_dashboard
 from stallbook.reports.views import publish_views
@@ -20,6 +21,7 @@ from stallbook.sources.dropzone import DropZone, ingest
 from stallbook.sources.warehouse import Warehouse
 from stallbook.streaming.batches import StreamRun
 from stallbook.streaming.dropzone import watch_dropzone
+from stallbook.streaming.follow import STREAMS
 
 SHOWN_ROWS = 200
 JOB_PACKAGES = ("sources", "plans", "reports", "analytics", "models")
@@ -47,6 +49,12 @@ def _watch(options: argparse.Namespace) -> None:
     watch_dropzone(_warehouse(options), DropZone.under(options.dropzone), run)
 
 
+def _follow(options: argparse.Namespace) -> None:
+    """Keep one table current as rows reach the raw layer, and show it when the stream ends."""
+    run = StreamRun(options.checkpoint, options.every)
+    _deliver(STREAMS[options.table](_warehouse(options), run), options)
+
+
 def _refresh(options: argparse.Namespace) -> None:
     """Rebuild staging, the dimensions, the fact and the views."""
     refresh(_warehouse(options), options.exports, options.retries, options.retry_wait)
@@ -90,8 +98,8 @@ def _unused(options: argparse.Namespace) -> None:
 
 def _list_jobs(_: argparse.Namespace) -> None:
     """List the loads, checks, reports, analyses and models that 'run' knows."""
-    for name, job in _jobs().items():
-        print(f"{name:30} {job.__doc__.splitlines()[0].replace('``', '')}")
+    lines = [f"{name:30} {job.__doc__.splitlines()[0]}" for name, job in _jobs().items()]
+    print("\n".join(lines).replace("``", ""))
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -150,8 +158,11 @@ def _parser() -> argparse.ArgumentParser:
 
     watch = add("watch", _watch)
     watch.add_argument("dropzone", help=dropzone_help)
-    watch.add_argument("--checkpoint", required=True, help="a shared folder for the progress")
-    watch.add_argument("--every", help="keep running, and look this often, such as '1 minute'")
+    follow = add("follow", _follow, has_result=True)
+    follow.add_argument("table", choices=STREAMS)
+    for stream in (watch, follow):
+        stream.add_argument("--checkpoint", required=True, help="a shared folder for the progress")
+        stream.add_argument("--every", help="keep running, and look this often, such as '1 minute'")
 
     rebuild = add("refresh", _refresh)
     rebuild.add_argument("--exports", help="read raw_<table>.parquet here, not the raw layer")

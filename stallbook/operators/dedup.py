@@ -24,12 +24,13 @@ def first_per_key(
     number of copies sends one row per task.
     """
     values = [column for column in rows.columns if column not in key]
-    aggregates = {count_as: "count(*)"} if count_as else {}
-    output = [f"winner.{column}" if column in values else column for column in rows.columns]
-    output += aggregates
-    if values:
-        nulls_last = ", ".join(f"({term}) IS NULL, {term}" for term in [*order_by, *values])
-        aggregates["winner"] = f"min(struct({nulls_last}))"
-    if not aggregates:
+    if not values and not count_as:
         return rows.distinct()
-    return rows.groupBy(*key).agg(*named(**aggregates)).selectExpr(*output)
+
+    terms = {f"precedence_{number}": term for number, term in enumerate(order_by)}
+    terms |= {column: column for column in values}
+    nulls_last = ", ".join(f"({term}) IS NULL, {term} AS {name}" for name, term in terms.items())
+    winner = {"winner": f"min(struct({nulls_last}))"} if values else {}
+    count = {count_as: "count(*)"} if count_as else {}
+    columns = [f"winner.{column}" if column in values else column for column in rows.columns]
+    return rows.groupBy(*key).agg(*named(**winner, **count)).selectExpr(*columns, *count)

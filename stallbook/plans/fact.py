@@ -37,6 +37,7 @@ FACT_NAMES = {
 }
 """Staged columns that go by another name in the fact."""
 
+# The smallest row wins, so these are negated. A time is negated as its distance from a fixed one.
 HIGHEST_SEQUENCE_FIRST = "-BIGINT(payment_sequential)"
 LATEST_ANSWER_FIRST = "TIMESTAMP_NTZ '1970-01-01' - review_answer_timestamp"
 

@@ -17,7 +17,6 @@ from stallbook.operators.joins import matching, not_matching
 from stallbook.operators.sets import changed_rows, union_all
 from stallbook.plans.dimensions import add_unseen, calendar, days_spanned, members
 from stallbook.plans.fact import ORDER_MONTH, build_fact, month_folders, write_fact
-from stallbook.plans.refresh import raw_loads, read_raw_loads
 from stallbook.plans.sales import MartSales
 from stallbook.plans.staging import ORDER_TABLES, stage, stage_all
 from stallbook.schema import (
@@ -37,6 +36,7 @@ from stallbook.schema import (
     Frames,
 )
 from stallbook.scratch import Workspace, materialize, temporary_workspace
+from stallbook.sources.raw_layer import raw_loads, read_raw_loads
 from stallbook.sources.warehouse import Version, Warehouse
 
 _NAMED_BY = {CUSTOMERS: ORDERS, PRODUCTS: ORDER_ITEMS, SELLERS: ORDER_ITEMS}
@@ -65,8 +65,8 @@ def merge_new_loads(warehouse: Warehouse) -> DataFrame:
         touched = workspace.store(touched, "touched")
         # Orders compete for a shared review id. So a touched order affects its rivals, and settling
         # a rival's reviews takes that order's own rivals too.
-        affected = workspace.store(_with_review_rivals(touched, raw), "affected")
-        consulted = workspace.store(_with_review_rivals(affected, raw), "consulted")
+        affected = _with_review_rivals(workspace, touched, raw)
+        consulted = _with_review_rivals(workspace, affected, raw)
         staged = _stage_orders(workspace, consulted, raw, delivery)
 
         rebuilt = build_fact(staged, _extend_dimensions(warehouse, staged))
@@ -101,10 +101,15 @@ def _touched_orders(earlier: Frames, delivery: Frames) -> DataFrame:
     return union_all(part.select("order_id") for part in rows).distinct()
 
 
-def _with_review_rivals(orders: DataFrame, raw: Frames) -> DataFrame:
-    reviews = raw[ORDER_REVIEWS.name].select("review_id", "order_id")
-    rivals = matching(reviews, matching(reviews, orders, "order_id"), "review_id")
-    return orders.unionByName(rivals.select("order_id")).distinct()
+def _with_review_rivals(workspace: Workspace, orders: DataFrame, raw: Frames) -> DataFrame:
+    """The orders, and all that share a review id with one of them.
+
+    The ids are stored in between, so that Spark sees how few they are and needn't shuffle reviews.
+    """
+    reviews = raw[ORDER_REVIEWS.name]
+    ids = workspace.store(matching(reviews, orders, "order_id").select("review_id"), "review-ids")
+    rivals = matching(reviews, ids, "review_id").select("order_id")
+    return workspace.store(orders.union(rivals).distinct(), "rivals")
 
 
 def _stage_orders(workspace: Workspace, orders: DataFrame, raw: Frames, delivery: Frames) -> Frames:

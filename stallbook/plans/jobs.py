@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.functions.measures import IS_CANCELED
 from stallbook.operators.sets import union_all
 from stallbook.plans import accounts, dimensions, fact, history, integrity, staging
-from stallbook.plans.refresh import append_raw, audit, inventory, refresh, scratch_mart
+from stallbook.plans.inspection import audit, inventory
+from stallbook.plans.refresh import refresh, scratch_mart
 from stallbook.plans.sales import MartSales
 from stallbook.plans.staging import stage, stage_all
 from stallbook.schema import (
@@ -37,6 +38,7 @@ from stallbook.schema import (
     Table,
 )
 from stallbook.sources.exports import read_exports
+from stallbook.sources.raw_layer import append_raw
 from stallbook.sources.warehouse import Warehouse
 
 NEXT_EXPORT = "_next"

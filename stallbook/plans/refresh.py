@@ -3,23 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from time import sleep
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from stallbook.operators.sets import row_counts
 from stallbook.plans.dimensions import load_dimensions
 from stallbook.plans.fact import load_fact
-from stallbook.plans.integrity import check, declared_rules
 from stallbook.plans.staging import refresh_staging, stage, stage_all
-from stallbook.reports.views import KPI_VIEWS, publish_views
-from stallbook.schema import FACT_SALES, MART, ORDERS, RAW, STAGING, Frames, Table
+from stallbook.reports.views import publish_views
+from stallbook.schema import FACT_SALES, ORDERS, STAGING, Frames, Table
 from stallbook.scratch import temporary_workspace
-from stallbook.session import concurrently, small_frame
-from stallbook.sources.exports import LazyFrames, export_stamp, read_exports
-from stallbook.sources.files import new_id
-from stallbook.sources.warehouse import Version, Warehouse
+from stallbook.sources.exports import export_stamp, read_exports
+from stallbook.sources.raw_layer import raw_loads, read_raw_loads
+from stallbook.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -97,60 +94,6 @@ def scratch_mart(spark: SparkSession, raw_dir: str) -> Warehouse:
     return warehouse
 
 
-def append_raw(warehouse: Warehouse, raw: Frames) -> None:
-    """Append the given tables to the raw layer unchanged, as one new load."""
-    load_id = new_id()
-    concurrently(
-        warehouse.spark, lambda name: warehouse.append_once(RAW[name], raw[name], load_id), raw
-    )
-
-
-def raw_loads(warehouse: Warehouse) -> list[str]:
-    """Everything appended to the raw layer so far, as 'table/load id'."""
-    return [f"{name}/{load}" for name, table in RAW.items() for load in warehouse.load_ids(table)]
-
-
-def read_raw_loads(warehouse: Warehouse, loads: Collection[str]) -> Frames:
-    """The raw tables, holding only the rows of some of the ``raw_loads``."""
-
-    def read(table: Table) -> DataFrame:
-        own = f"{table.name}/"
-        load_ids = [load.removeprefix(own) for load in loads if load.startswith(own)]
-        return warehouse.read(table, Version.of_loads(load_ids))
-
-    return LazyFrames(RAW.values(), read)
-
-
-def audit(warehouse: Warehouse) -> DataFrame:
-    """Every rule of staging and the mart, with its ``violations`` in the published tables."""
-    frames = {**warehouse.snapshot("stg"), **warehouse.snapshot("dm")}
-    return check(declared_rules([*STAGING, *MART]), frames).drop("bad_values", "conflicts")
-
-
-def inventory(warehouse: Warehouse, *layers: str) -> DataFrame:
-    """Every table and view that SQL finds in the layers, with its columns and rows counted."""
-    spark = warehouse.spark
-    found = {
-        warehouse.sql_name(layer, entry.tableName): (layer, entry.tableName)
-        for layer in layers
-        for entry in spark.sql(f"SHOW TABLES IN {warehouse.prefix}{layer}").collect()
-        if not entry.isTemporary
-    }
-
-    def describe(names: Sequence[str]) -> list[tuple]:
-        frames = {name: spark.table(name) for name in names}
-        counts = row_counts(frames, "sql_name").collect()
-        return [(*found[name], len(frames[name].columns), rows) for name, rows in counts]
-
-    # Tables are counted together. Each view is a query of several stages, and is planned apart.
-    view_names = {view.name for view in KPI_VIEWS}
-    views = [name for name, (_, table_name) in found.items() if table_name in view_names]
-    groups = [[name for name in found if name not in views], *([name] for name in views)]
-    described = [row for rows in concurrently(spark, describe, groups) for row in rows]
-    ddl = "layer string, table_name string, column_cnt int, row_cnt bigint"
-    return small_frame(spark, described, ddl)
-
-
 def _stopped_after_staging(warehouse: Warehouse, inputs: list[str]) -> bool:
     def is_current(table: Table) -> bool:
         return list(warehouse.version(table).inputs) == inputs

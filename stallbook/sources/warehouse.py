@@ -70,6 +70,12 @@ class Warehouse:
     def folder(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 
+    def make_loads_folder(self, table: Table) -> str:
+        """Make the folder in which a table's appended loads appear, if need be, and return it."""
+        folder = f"{self.folder(table)}/{APPENDED}"
+        self.files.make_folder(folder)
+        return folder
+
     def create_layers(self) -> None:
         """Create the missing databases and tables in the catalog. No stored row is touched.
 
@@ -202,7 +208,7 @@ class Warehouse:
         if self.spark.catalog.tableExists(name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
         else:
-            self.files.make_folder(f"{self.folder(table)}/{APPENDED}")
+            self.make_loads_folder(table)
             self.spark.sql(
                 f"CREATE TABLE {name} ({table.ddl}) USING parquet "
                 f"OPTIONS (recursiveFileLookup true) LOCATION {location}"

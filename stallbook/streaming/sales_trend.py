@@ -8,6 +8,7 @@ adds the difference to the daily table.
 from __future__ import annotations
 
 import operator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +17,17 @@ from stallbook.functions.dates import day_of
 from stallbook.functions.measures import item_value
 from stallbook.operators.dedup import first_per_key
 from stallbook.operators.joins import lookup, matching
-from stallbook.schema import BIGINT, MONEY, ORDER_ITEMS, PRODUCTS, SELLERS, TEXT, Frames, Table
+from stallbook.schema import (
+    BIGINT,
+    MONEY,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+    SELLERS,
+    TEXT,
+    Frames,
+    Table,
+)
 from stallbook.scratch import temporary_workspace
 from stallbook.session import concurrently
 from stallbook.sources.warehouse import Version, Warehouse
@@ -33,27 +44,19 @@ DAILY_SALES = Table(
 
 
 def stream_daily_sales(
-    warehouse: Warehouse, items: DataFrame, staged: Frames, run: StreamRun
+    warehouse: Warehouse, items: DataFrame, staged: Callable[[], Frames], run: StreamRun
 ) -> None:
-    """Keep ``DAILY_SALES`` current, given the staged orders, products and sellers.
+    """Keep ``DAILY_SALES`` current. ``staged`` gives the orders, products and sellers to use now.
 
     The daily table is published together with the items that it counts and the batch's name, so a
     replayed batch is recognised and never added twice.
     """
-    parents = {table.name: staged[table.name] for table in (PRODUCTS, SELLERS)}
-    order_days = (
-        staged["orders"]
-        .selectExpr("order_id", f"STRING({day_of('order_purchase_timestamp')}) AS label")
-        .where("label IS NOT NULL")
-    )
 
     def apply(batch: DataFrame, batch_name: str) -> None:
         if batch_name in warehouse.version(DAILY_SALES).inputs:
             return
-        days = matching(order_days, batch, "order_id")
-        sold = lookup(valid_rows(ORDER_ITEMS, batch, parents), days, "order_id")
         with temporary_workspace(warehouse.spark) as workspace:
-            sold = workspace.store(sold.selectExpr(*COUNTED_ITEMS.columns), "sold")
+            sold = workspace.store(_sold_items(batch, staged()), "sold")
             writes = [
                 lambda: upserted(warehouse, COUNTED_ITEMS, sold),
                 lambda: warehouse.write(DAILY_SALES, _daily_sales_with(warehouse, sold)),
@@ -65,7 +68,20 @@ def stream_daily_sales(
     run.apply(items, apply)
 
 
+def _sold_items(batch: DataFrame, staged: Frames) -> DataFrame:
+    """The batch's items that have staged parents and a purchase day, which becomes their label."""
+    days = (
+        matching(staged[ORDERS.name], batch, "order_id")
+        .selectExpr("order_id", f"STRING({day_of('order_purchase_timestamp')}) AS label")
+        .where("label IS NOT NULL")
+    )
+    parents = {table.name: staged[table.name] for table in (PRODUCTS, SELLERS)}
+    sold = lookup(valid_rows(ORDER_ITEMS, batch, parents), days, "order_id")
+    return sold.selectExpr(*COUNTED_ITEMS.columns)
+
+
 def _daily_sales_with(warehouse: Warehouse, sold: DataFrame) -> DataFrame:
+    """The stored daily table, corrected for the orders that ``sold`` adds or changes."""
     before = stored_rows_for(warehouse, COUNTED_ITEMS, sold, "order_id")
     after = first_per_key(before.unionByName(sold), COUNTED_ITEMS.key)
     value = item_value("price", "freight_value")

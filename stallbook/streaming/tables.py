@@ -1,11 +1,14 @@
 """Streams that keep one stored table current: staged orders, customers and last payments.
 
 There are no watermarks, because a row counts however late it is. The stored table is the only
-state, so nothing that grows with history is held in executors.
+state, so nothing that grows with history is held in executors. Parent tables are given as
+functions and fetched for every batch, so a stream that runs for long sees the parents added since.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from stallbook.operators.joins import matching
@@ -40,12 +43,12 @@ def valid_rows(table: Table, batch: DataFrame, parents: Frames) -> DataFrame:
 
 
 def stream_staged_orders(
-    warehouse: Warehouse, orders: DataFrame, customers: DataFrame, run: StreamRun
+    warehouse: Warehouse, orders: DataFrame, customers: Callable[[], DataFrame], run: StreamRun
 ) -> None:
     """Upsert a stream of raw orders into the staging table, by the rules of a full reload."""
 
     def apply(batch: DataFrame, _: str) -> None:
-        upsert(warehouse, ORDERS, valid_rows(ORDERS, batch, {CUSTOMERS.name: customers}))
+        upsert(warehouse, ORDERS, valid_rows(ORDERS, batch, {CUSTOMERS.name: customers()}))
 
     run.apply(orders, apply)
     merge_pending(warehouse, ORDERS)
@@ -62,12 +65,12 @@ def stream_new_customers(warehouse: Warehouse, customers: DataFrame, run: Stream
 
 
 def stream_last_payments(
-    warehouse: Warehouse, payments: DataFrame, staged_orders: DataFrame, run: StreamRun
+    warehouse: Warehouse, payments: DataFrame, orders: Callable[[], DataFrame], run: StreamRun
 ) -> None:
     """Keep each staged order's payment with the highest sequence number in ``LAST_PAYMENTS``."""
 
     def apply(batch: DataFrame, _: str) -> None:
-        rows = valid_rows(ORDER_PAYMENTS, batch, {ORDERS.name: staged_orders})
+        rows = valid_rows(ORDER_PAYMENTS, batch, {ORDERS.name: orders()})
         upsert(warehouse, LAST_PAYMENTS, rows)
 
     run.apply(payments, apply)

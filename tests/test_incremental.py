@@ -8,10 +8,11 @@ from stallbook.definitions import over_shared, statement
 from stallbook.plans import fact
 from stallbook.plans.incremental import change_report, merge_new_loads
 from stallbook.plans.integrity import enforce
-from stallbook.plans.refresh import append_raw, load_mart, refresh
+from stallbook.plans.refresh import load_mart, refresh
 from stallbook.plans.sales import MartSales
 from stallbook.schema import DIM_CUSTOMER, DIM_DATE, FACT_SALES, MART
 from stallbook.sources.exports import read_exports
+from stallbook.sources.raw_layer import append_raw
 from tests import samples
 from tests.samples import customer, item, order, payment, review
 from tests.support import assert_matches_sql, bag, rows_of, run_sql, write_exports

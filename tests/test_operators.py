@@ -59,6 +59,7 @@ def test_the_smallest_whole_row_wins_with_nulls_last(spark):
         [(1, "a", 9, 4), (2, None, None, 1), (None, "z", 1, 1)]
     )
     assert (1, None, 0) in rows_of(first_per_key(frame, ["id"], order_by=["size + 0"]))
+    assert (1, None, 0) in rows_of(first_per_key(frame, ["id"], order_by=["size"]))
 
 
 def test_null_keys_match_nothing(spark):

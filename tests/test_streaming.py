@@ -8,12 +8,14 @@ import pytest
 
 from stallbook.definitions import statement
 from stallbook.plans.dimensions import load_dimension
-from stallbook.plans.staging import stage_all
-from stallbook.schema import DIM_CUSTOMER, ORDERS, RAW, Table
+from stallbook.plans.staging import refresh_staging, stage_all
+from stallbook.schema import DIM_CUSTOMER, ORDERS, PRODUCTS, RAW, SELLERS, Table
 from stallbook.session import small_frame
 from stallbook.sources.exports import read_exports
+from stallbook.sources.raw_layer import append_raw
 from stallbook.streaming import item_matching, sales_trend, tables, upserts
 from stallbook.streaming.batches import StreamRun, read_feed
+from stallbook.streaming.follow import STREAMS
 from tests import samples
 from tests.support import assert_matches_sql, bag, rows_of, write_parquet
 
@@ -73,7 +75,7 @@ def test_streamed_orders_equal_staging(spark, warehouse, messy_dir, tmp_path, ru
     warehouse.create_layers()
 
     def job(orders, run):
-        tables.stream_staged_orders(warehouse, orders, customers, run)
+        tables.stream_staged_orders(warehouse, orders, lambda: customers, run)
 
     stream_messy_feed(spark, tmp_path, run, "orders", job)
     for stored in (warehouse.read(ORDERS), spark.table(warehouse.sql_name("stg", "orders"))):
@@ -84,7 +86,7 @@ def test_streamed_payments_keep_the_last(spark, warehouse, messy_dir, tmp_path,
     orders = stage_all(read_exports(spark, messy_dir))["orders"]
 
     def job(payments, run):
-        tables.stream_last_payments(warehouse, payments, orders, run)
+        tables.stream_last_payments(warehouse, payments, lambda: orders, run)
 
     stream_messy_feed(spark, tmp_path, run, "order_payments", job)
     stored = warehouse.read(tables.LAST_PAYMENTS).drop("payment_sequential")
@@ -95,7 +97,7 @@ def test_streamed_items_give_the_trend(spark, warehouse, messy_dir, tmp_path, ru
     staged = stage_all(read_exports(spark, messy_dir))
 
     def job(items, run):
-        sales_trend.stream_daily_sales(warehouse, items, staged, run)
+        sales_trend.stream_daily_sales(warehouse, items, lambda: staged, run)
 
     stream_messy_feed(spark, tmp_path, run, "order_items", job)
     assert_matches_sql(warehouse.read(sales_trend.DAILY_SALES), messy_dir, statement("daily_trend"))
@@ -148,6 +150,38 @@ def test_items_wait_for_their_orders_across_restarts(spark, warehouse, tmp_path,
     ]
 
 
+def test_streams_follow_the_loads_of_the_raw_layer(spark, warehouse, shop_dir, tmp_path):
+    def follow(name):
+        return STREAMS[name](warehouse, StreamRun(str(tmp_path / name)))
+
+    raw = read_exports(spark, shop_dir)
+    assert follow("item_matches").isEmpty()
+    append_raw(warehouse, raw)
+    refresh_staging(warehouse, raw, [PRODUCTS, SELLERS])
+
+    assert_matches_sql(follow("staged_orders"), shop_dir, statement("staged_orders"))
+    assert_matches_sql(follow("daily_sales"), shop_dir, statement("daily_trend"), in_order=True)
+    payments = follow("last_payments").drop("payment_sequential")
+    assert_matches_sql(payments, shop_dir, statement("last_payments"))
+    assert follow("new_customers").count() == 3
+    assert follow("item_matches").where("has_order").count() == 8
+
+
+def test_a_running_stream_sees_parents_that_arrive_after_its_start(
+    spark, warehouse, shop_dir, tmp_path
+):
+    raw = read_exports(spark, shop_dir)
+
+    class CustomersArriveMeanwhile(StreamRun):
+        def apply(self, stream, action):
+            append_raw(warehouse, {"customers": raw["customers"]})
+            super().apply(stream, action)
+
+    append_raw(warehouse, {"orders": raw["orders"]})
+    orders = STREAMS["staged_orders"](warehouse, CustomersArriveMeanwhile(str(tmp_path / "run")))
+    assert_matches_sql(orders, shop_dir, statement("staged_orders"))
+
+
 def test_a_small_upsert_does_not_rewrite_a_large_table(spark, warehouse, monkeypatch):
     monkeypatch.setattr(upserts, "MERGE_BATCHES", 2)
     table = Table("live", "notes", {"id": "bigint", "note": "string"}, key=("id",))
