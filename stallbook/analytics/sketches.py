@@ -85,6 +85,7 @@ def best_sellers(sales: Sales, share: float = 0.002) -> DataFrame:
     The frequent-items sketch is sized so that a count is off by at most a quarter of ``share``.
     Tasks' sketches are merged in two steps, so that no task has to take them all.
     """
+    # A count is off by at most 3.5 / tracked of all items, and only 2 / share products can qualify.
     tracked, candidates = round(14 / share), round(2 / share)
     items = sales.items("product_id")
     # Spark can't merge zero sketches. A null, which isn't counted, makes sure that there is one.

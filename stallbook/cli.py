@@ -91,9 +91,10 @@ def _export(options: argparse.Namespace) -> None:
 
 
 def _unused(options: argparse.Namespace) -> None:
-    """List the folders of old table versions, for a retention job to delete."""
-    for folder in _warehouse(options).unused_folders():
-        print(folder)
+    """List the folders and release files of old table versions, for a retention job to delete."""
+    warehouse = _warehouse(options)
+    for path in [*warehouse.unused_folders(), *warehouse.superseded_releases()]:
+        print(path)
 
 
 def _list_jobs(_: argparse.Namespace) -> None:

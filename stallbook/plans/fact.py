@@ -1,8 +1,8 @@
 """The sales fact: one row per staged item of an order that has a purchase time.
 
 It is stored in one folder per purchase month and sorted by date and seller, with Bloom filters on
-the customer, seller and product keys. A date range then skips whole folders, and a key lookup
-skips row groups.
+the customer, seller and product keys wherever Parquet's dictionaries don't already list them. A
+date range then skips whole folders, and a key lookup skips row groups.
 """
 
 from __future__ import annotations

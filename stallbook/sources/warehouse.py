@@ -185,6 +185,12 @@ class Warehouse:
                 unused.append(path)
         return unused
 
+    def superseded_releases(self) -> list[str]:
+        """The release files that nothing reads any more, which are all but each layer's latest."""
+        paths = self.files.find(f"{escape_glob(self.root)}/*/_releases/*.json")
+        latest = {path.rpartition("/")[0]: path for path in paths}
+        return sorted(set(paths).difference(latest.values()))
+
     def _release(self, layer: str) -> tuple[int, dict]:
         pattern = f"{escape_glob(self.root)}/{layer}/_releases/*.json"
         for latest in self.files.find(pattern, slice(-1, None)):

@@ -18,10 +18,10 @@ from stallbook.streaming.batches import StreamRun
 from stallbook.streaming.upserts import stored_rows_for, upserted
 
 SEEN_ORDERS = Table(
-    "live", "seen_orders", {"order_id": TEXT, "order_purchase_ts": TIME}, key=ORDERS.key
+    "live_matches", "seen_orders", {"order_id": TEXT, "order_purchase_ts": TIME}, key=ORDERS.key
 )
 ITEM_MATCHES = Table(
-    "live",
+    "live_matches",
     "item_matches",
     {"order_id": TEXT, "order_item_id": INT, "has_order": BOOLEAN, "order_purchase_ts": TIME},
     key=ORDER_ITEMS.key,

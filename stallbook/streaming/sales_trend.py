@@ -36,10 +36,10 @@ from stallbook.streaming.tables import valid_rows
 from stallbook.streaming.upserts import stored_rows_for, upserted
 
 COUNTED_ITEMS = Table(
-    "live", "counted_items", {**ORDER_ITEMS.types, "label": TEXT}, key=ORDER_ITEMS.key
+    "live_sales", "counted_items", {**ORDER_ITEMS.types, "label": TEXT}, key=ORDER_ITEMS.key
 )
 DAILY_SALES = Table(
-    "live", "daily_sales", {"label": TEXT, "orders": BIGINT, "gmv_brl": MONEY}, key=("label",)
+    "live_sales", "daily_sales", {"label": TEXT, "orders": BIGINT, "gmv_brl": MONEY}, key=("label",)
 )
 
 

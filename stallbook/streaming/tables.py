@@ -21,7 +21,7 @@ from stallbook.streaming.batches import StreamRun
 from stallbook.streaming.upserts import merge_pending, upsert
 
 LAST_PAYMENTS = Table(
-    "live",
+    "live_payments",
     "last_payments",
     ORDER_PAYMENTS.types,
     key=("order_id",),

@@ -3,6 +3,7 @@
 from decimal import Decimal
 from unittest.mock import Mock
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from stallbook.schema import (
     ORDERS,
     STAGING,
 )
-from stallbook.session import concurrently
+from stallbook.session import concurrently, small_frame
 from stallbook.sources.exports import read_exports
 from stallbook.sources.warehouse import Warehouse
 from tests import samples
@@ -243,6 +244,29 @@ def test_a_date_range_reads_only_its_months(spark, warehouse, shop_dir, tmp_path
     assert fact.read_date_range(warehouse, 20190101, 20191231).isEmpty()
 
 
+def test_keys_too_many_for_a_dictionary_get_bloom_filters(spark, warehouse, shop_dir, tmp_path):
+    with settings(spark, {"parquet.enable.dictionary": "false"}):
+        load_mart(warehouse, read_exports(spark, shop_dir))
+
+    files = f"parquet_metadata('{tmp_path}/*/dm/fact_sales/*/*/*.parquet')"
+    filtered = duckdb.sql(f"SELECT path_in_schema FROM {files} WHERE bloom_filter_length > 0")
+    assert set(filtered.fetchall()) == {("customer_sk",), ("seller_sk",), ("product_sk",)}
+
+
+def test_only_replaced_versions_and_releases_are_listed_as_unused(spark, warehouse):
+    def publish(table):
+        version = warehouse.write(table, small_frame(spark, [], table.ddl))
+        warehouse.publish({table: version})
+        return f"{warehouse.folder(table)}/{version.folders[0]}"
+
+    replaced = publish(CUSTOMERS)
+    publish(CUSTOMERS)
+    publish(FACT_SALES)
+
+    assert warehouse.unused_folders() == [replaced]
+    assert warehouse.superseded_releases() == [f"{warehouse.root}/stg/_releases/0000000001.json"]
+
+
 def test_a_member_lookup_reaches_the_scan(spark, shop):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         rows = fact.read_for_member(shop, DIM_CUSTOMER, "c3")
