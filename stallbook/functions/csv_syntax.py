@@ -42,11 +42,12 @@ def quote_mark(line: str) -> str:
     """
 
 
-def marks_alternate(marks: str, starts_inside: str) -> str:
-    """Whether a string of quote marks can be read as opening and closing in turn."""
-    opens, closes = f"[{OPENS}{EITHER}]", f"[{CLOSES}{EITHER}]"
-    from_outside = f"concat(if({starts_inside}, '{OPENS}', ''), {marks})"
-    return _matches(from_outside, f"(?:{opens}{closes})*+{opens}?")
+def outside_parity(mark: str, number: str) -> str:
+    """What a file's mark of this ``number`` says: the count of marks, modulo 2, between records.
+
+    It is 0 throughout a sound file and flips at each broken record. ``EITHER`` says nothing.
+    """
+    return f"({number} + CASE {mark} WHEN '{OPENS}' THEN 1 WHEN '{CLOSES}' THEN 0 END) % 2"
 
 
 def is_header(line: str, columns: Sequence[str]) -> str:

@@ -29,6 +29,8 @@ NO_TABLE = Table("raw", "unknown", {})
 _LINE_NO = "monotonically_increasing_id() % shiftleft(1L, 33) AS line_no"
 _IS_HEADER = "(block = 0 AND line_no = first_line_no)"
 _OF_FILE = ("file_path", "file_reason", "is_crlf")
+_ALONG_FILE = "OVER (PARTITION BY file ORDER BY block)"
+_ALONG_BLOCK = "OVER (PARTITION BY file, block ORDER BY line_no)"
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
@@ -68,42 +70,25 @@ def lines_of_batch(batch: DataFrame) -> Iterator[DataFrame]:
 
 
 def describe_blocks(lines: DataFrame) -> DataFrame:
-    """The first pass. Per block: what is known about its file, and the quote marks before it.
+    """The first pass. Per block: what is known about its file and about the quotes around it.
 
     ``file_reason`` says why the whole file is refused, if it is, and ``spans_lines`` whether the
-    block has part of a record of several lines.
+    block may hold part of a record of several lines.
     """
-    in_file, so_far = "OVER (PARTITION BY file)", "OVER (PARTITION BY file ORDER BY block)"
     marks = "sort_array(collect_list(struct(line_no, mark)) FILTER (WHERE mark IS NOT NULL)).mark"
-    starts_inside = "marks_before % 2 = 1"
-    # Where quotes don't pair up, lines count as records, so a cut-off field swallows no others.
-    quotes_pair_up = f"""
-        sum(length(marks)) {in_file} % 2 = 0
-        AND every({csv_syntax.marks_alternate("marks", starts_inside)}) {in_file}
-    """
+    summary = named(
+        first_line_no="min(line_no)",
+        first_line="min_by(line, line_no)",
+        marks=f"array_join({marks}, '')",
+    )
+    blocks = _with_marks(lines).groupBy("table_name", "file", "block").agg(*summary)
     header_checks = " ".join(f"WHEN '{name}' THEN {_header_reason(RAW[name])}" for name in RAW)
     return (
-        _with_marks(lines)
-        .groupBy("table_name", "file", "block")
-        .agg(
-            *named(
-                first_line_no="min(line_no)",
-                first_line="min_by(line, line_no)",
-                marks=f"array_join({marks}, '')",
-            )
-        )
-        .selectExpr(
-            "*",
-            f"sum(length(marks)) {so_far} - length(marks) AS marks_before",
-            f"first(first_line) {so_far} AS header",
-        )
+        _with_quotes_around(blocks)
+        .selectExpr("*", f"first(first_line) {_ALONG_FILE} AS header")
         .selectExpr(
-            "table_name",
-            "file",
-            "block",
-            "marks_before",
-            "first_line_no",
-            f"{quotes_pair_up} AND ({starts_inside} OR marks <> '') AS spans_lines",
+            "* EXCEPT (first_line, marks, header)",
+            "marks <> '' OR marks_before % 2 <> parity_behind AS spans_lines",
             "url_decode(replace(substring_index(file, '/', -2), '+', '%2B')) AS file_path",
             f"CASE table_name {header_checks} ELSE 'unknown_folder' END AS file_reason",
             r"endswith(header, '\r') AS is_crlf",
@@ -134,17 +119,42 @@ def _with_marks(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("*", f"{csv_syntax.quote_mark('line')} AS mark")
 
 
+def _with_quotes_around(blocks: DataFrame) -> DataFrame:
+    """Add the ``marks_before`` each block, and the nearest ``outside_parity`` on either side."""
+    from_first = f"trim(LEADING '{csv_syntax.EITHER}' FROM marks)"
+    to_last = f"trim(TRAILING '{csv_syntax.EITHER}' FROM marks)"
+    first_number = f"marks_before + length(marks) - length({from_first}) + 1"
+    first = csv_syntax.outside_parity(f"left({from_first}, 1)", first_number)
+    last = csv_syntax.outside_parity(f"right({to_last}, 1)", f"marks_before + length({to_last})")
+    at_end = "sum(length(marks)) OVER (PARTITION BY file) % 2"
+    marks_before = f"sum(length(marks)) {_ALONG_FILE} - length(marks)"
+    return blocks.selectExpr("*", f"{marks_before} AS marks_before").selectExpr(
+        "*",
+        f"coalesce(lag({last}) IGNORE NULLS {_ALONG_FILE}, 0) AS parity_behind",
+        f"coalesce(lead({first}) IGNORE NULLS {_ALONG_FILE}, {at_end}) AS parity_ahead",
+    )
+
+
 def _one_line_records(lines: DataFrame) -> DataFrame:
     return lines.where(f"NOT {_IS_HEADER}").selectExpr(*_OF_FILE, "line AS text")
 
 
 def _reassembled_records(lines: DataFrame) -> DataFrame:
-    """The lines from a file's mark 2n-1 to its mark 2n form one record, as does any other line."""
-    marks = "marks_before + count(mark) OVER (PARTITION BY file, block ORDER BY line_no)"
+    """Records, where a line continues if the nearest marks on both sides agree that it does.
+
+    They disagree only around broken quoting. Lines there count as records of their own, so a field
+    that is cut off swallows no others.
+    """
+    parity = csv_syntax.outside_parity("mark", "marks")
+    behind = f"coalesce(last({parity}) IGNORE NULLS {_ALONG_BLOCK}, parity_behind)"
+    ahead = f"coalesce(lead({parity}) IGNORE NULLS {_ALONG_BLOCK}, parity_ahead)"
+    # A span of lines goes by the number of the mark that opens it.
+    span = "CASE WHEN continues THEN marks WHEN mark IS NOT NULL THEN marks - 1 END"
     lines = (
         _with_marks(lines)
-        .selectExpr("*", f"{marks} AS marks")
-        .selectExpr("*", "if(mark IS NOT NULL OR marks % 2 = 1, (marks + 1) DIV 2, NULL) AS span")
+        .selectExpr("*", f"marks_before + count(mark) {_ALONG_BLOCK} AS marks")
+        .selectExpr("*", f"marks % 2 NOT IN ({behind}, {ahead}) AS continues")
+        .selectExpr("*", f"{span} AS span")
     )
     text = r"array_join(sort_array(collect_list(struct(block, line_no, line))).line, '\n')"
     spans = (

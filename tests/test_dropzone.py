@@ -113,6 +113,31 @@ def test_broken_quoting_spares_the_other_records(spark, warehouse, zone):
     assert bag(rejected) == Counter((text, "bad_quoting") for text in broken)
 
 
+@pytest.mark.parametrize("block_bytes", ["100", "1000000"])
+def test_records_of_several_lines_survive_broken_ones_around_them(
+    spark, warehouse, zone, block_bytes
+):
+    cities = ["two\nlines", "plain", "\nfenced\n", "long\n" * 50 + "end", "plain"] * 6
+    records = [f's{number},1,"{city}",A' for number, city in enumerate(cities)]
+    broken = {25: 'x,1,stray",A', 15: 'x,1,"cut off again', 5: 'x,1,"cut off'}
+    for position, record in broken.items():
+        records.insert(position, record)
+    drop(zone, "sellers/a.csv", header(SELLERS), *records, 'x,1,"the upload ended he')
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        ingest(warehouse, zone)
+
+    loaded = warehouse.read(SELLERS).where("seller_id <> 'x'").select("seller_id", "seller_city")
+    assert bag(loaded) == Counter((f"s{number}", city) for number, city in enumerate(cities))
+    assert bag(zone.rejected_records(spark).select("reason")) == {("bad_quoting",): 3}
+
+
+def test_a_cut_off_field_is_not_closed_by_a_later_record(warehouse, zone):
+    drop(zone, "sellers/a.csv", header(SELLERS), 's1,1,"cut off', "s2,1,x,A", 's3,1,"\nx",A')
+    ingest(warehouse, zone)
+    assert ("s2", "1", "x", "A") in rows_of(warehouse.read(SELLERS))
+
+
 @pytest.mark.parametrize("as_stream", [False, True], ids=["batch", "stream"])
 def test_many_files_in_one_task_each_lose_only_their_header(
     spark, warehouse, zone, tmp_path, as_stream
