@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import date_id
 from stallbook.operators.dedup import first_per_key
+from stallbook.operators.joins import lookup
 from stallbook.plans.integrity import enforce
 from stallbook.schema import (
     DIM_CUSTOMER,
@@ -26,7 +27,6 @@ from stallbook.schema import (
     Frames,
     Table,
 )
-from stallbook.session import allow_skew_splits
 from stallbook.sources.warehouse import Version, Warehouse
 
 FACT_NAMES = {
@@ -84,10 +84,10 @@ def build_fact(staged: Frames, dimensions: Frames) -> DataFrame:
         .join(last_payments(staged["order_payments"]), "order_id", "left")
         .join(latest_reviews(staged["order_reviews"]), "order_id", "left")
     )
-    allow_skew_splits(orders.sparkSession)
+    orders = with_keys(orders, DIM_ORDER_STATUS, DIM_PAYMENT_TYPE, DIM_CUSTOMER)
+    items = with_keys(staged["order_items"], DIM_SELLER, DIM_PRODUCT)
     return (
-        with_keys(staged["order_items"], DIM_SELLER, DIM_PRODUCT)
-        .join(with_keys(orders, DIM_ORDER_STATUS, DIM_PAYMENT_TYPE, DIM_CUSTOMER), "order_id")
+        lookup(items, orders, "order_id")
         .withColumnsRenamed(FACT_NAMES)
         .withColumn("order_date_id", F.expr(date_id("order_purchase_ts")))
         .selectExpr(*FACT_SALES.columns)
