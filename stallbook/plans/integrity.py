@@ -131,7 +131,8 @@ def _broken_rules(rules: Sequence[Rule], frames: Frames) -> DataFrame:
 def _families(rules: Sequence[Rule]) -> list[list[Rule]]:
     """Rules that are counted together: a unique key, followed by the foreign keys that name it.
 
-    A required column follows a key of no columns, which has no rows, so none of its nulls is found.
+    The nulls of a required column are treated as references to a key that has no columns and no
+    rows, so every one of them counts as a violation.
     """
     families: dict[Rule, list[Rule]] = {}
     for rule in rules:

@@ -77,6 +77,7 @@ def describe_blocks(lines: DataFrame) -> DataFrame:
     """
     marks = "sort_array(collect_list(struct(line_no, mark)) FILTER (WHERE mark IS NOT NULL)).mark"
     summary = named(
+        block_lines="count(*)",
         first_line_no="min(line_no)",
         first_line="min_by(line, line_no)",
         marks=f"array_join({marks}, '')",
@@ -97,7 +98,7 @@ def describe_blocks(lines: DataFrame) -> DataFrame:
 
 
 def parse_table(lines: DataFrame, blocks: DataFrame, table: Table, spans_lines: bool) -> DataFrame:
-    """The second pass: every record for one table, with its ``file_path`` and typed columns.
+    """The second pass: one table's records, with ``file_path``, typed columns and ``line_cnt``.
 
     A record that can't be loaded also has its ``record_text`` and a ``reason``: unknown_folder,
     bad_header, bad_quoting, field_count or bad_value. Unless ``spans_lines`` is set, as it must be
@@ -136,7 +137,7 @@ def _with_quotes_around(blocks: DataFrame) -> DataFrame:
 
 
 def _one_line_records(lines: DataFrame) -> DataFrame:
-    return lines.where(f"NOT {_IS_HEADER}").selectExpr(*_OF_FILE, "line AS text")
+    return lines.where(f"NOT {_IS_HEADER}").selectExpr(*_OF_FILE, "line AS text", "1L AS line_cnt")
 
 
 def _reassembled_records(lines: DataFrame) -> DataFrame:
@@ -160,10 +161,11 @@ def _reassembled_records(lines: DataFrame) -> DataFrame:
     spans = (
         lines.where("span IS NOT NULL")
         .groupBy(*_OF_FILE, "span")
-        .agg(*named(is_header=f"bool_or({_IS_HEADER})", text=text))
+        .agg(*named(is_header=f"bool_or({_IS_HEADER})", text=text, line_cnt="count(*)"))
         .where("NOT is_header")
+        .drop("span", "is_header")
     )
-    return _one_line_records(lines.where("span IS NULL")).union(spans.select(*_OF_FILE, "text"))
+    return _one_line_records(lines.where("span IS NULL")).unionByName(spans)
 
 
 def _typed(records: DataFrame, table: Table) -> DataFrame:
@@ -187,6 +189,6 @@ def _typed(records: DataFrame, table: Table) -> DataFrame:
         records.selectExpr("*", r"if(is_crlf, regexp_replace(text, r'\r\z', ''), text) AS record")
         .selectExpr("*", f"{csv_syntax.split_fields('record')} AS fields")
         .selectExpr("*", *values)
-        .selectExpr("file_path", *table.columns, "record", f"{reason} AS reason")
+        .selectExpr("file_path", *table.columns, "line_cnt", "record", f"{reason} AS reason")
         .selectExpr("* EXCEPT (record)", "nvl2(reason, record, NULL) AS record_text")
     )

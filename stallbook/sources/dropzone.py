@@ -60,7 +60,8 @@ def ingest(warehouse: Warehouse, zone: DropZone, files_per_load: int = FILES_PER
     """Load and clear away all waiting files, and return their rows of the file log.
 
     A load's files are noted before it starts. If a run is cut short, the next one first finishes
-    that load with the same files, which skips the tables that already have it.
+    that load with the same files, which skips the tables that already have it. A file that can't
+    be read at all, such as a damaged gzip file, stops its load until it is taken out of the inbox.
     """
     spark, store = warehouse.spark, warehouse.files
     inbox = Files(spark, zone.inbox)
@@ -68,13 +69,15 @@ def ingest(warehouse: Warehouse, zone: DropZone, files_per_load: int = FILES_PER
     done: list[str] = []
 
     def finish(load_id: str) -> None:
-        names = json.loads(store.read_text(f"{claims}/{load_id}.json"))
-        if not warehouse.has_load(FILE_LOG, load_id):
+        claimed = json.loads(store.read_text(f"{claims}/{load_id}.json"))
+        names = [name for name in claimed if inbox.exists(f"{zone.inbox}/{name}")]
+        if names and not warehouse.has_load(FILE_LOG, load_id):
             with lines_of_files(spark, zone.inbox, names) as lines:
                 load_lines(warehouse, zone, lines, load_id, names)
-        clear_inbox(warehouse, zone, load_id)
+        if warehouse.has_load(FILE_LOG, load_id):
+            clear_inbox(warehouse, zone, load_id)
+            done.append(load_id)
         store.write_text(f"{claims}/{load_id}.done", "")
-        done.append(load_id)
 
     for latest in store.find(f"{escape_glob(claims)}/*.json", slice(-1, None)):
         load_id = latest.rpartition("/")[2].removesuffix(".json")
@@ -99,11 +102,11 @@ def load_lines(
     spark, store = warehouse.spark, warehouse.files
     with store.temporary_folder(f"{warehouse.root}/{FILE_LOG.layer}") as folder:
         files = _parse_into(folder, lines)
-        records = spark.read.schema(REJECTS.ddl).parquet(
+        records = spark.read.schema(f"{REJECTS.ddl}, line_cnt bigint").parquet(
             escape_glob(folder), recursiveFileLookup=True
         )
         log = _file_log(names, files, records)
-        rejects = records.where("reason IS NOT NULL")
+        rejects = records.where("reason IS NOT NULL").drop("line_cnt")
         Warehouse(spark, zone.error).append_once(REJECTS, rejects, load_id)
         for table in RAW.values():
             loadable = f"{folder}/{table.name}/loadable=true"
@@ -118,7 +121,8 @@ def _parse_into(folder: str, lines: DataFrame) -> list[Row]:
         # Stored, the blocks have a known size, so Spark can broadcast them and leave the lines put.
         blocks = workspace.store(describe_blocks(lines), "blocks")
         per_file = blocks.groupBy("file_path", "table_name", "file_reason")
-        files = per_file.agg(*named(spans_lines="bool_or(spans_lines)")).collect()
+        totals = named(spans_lines="bool_or(spans_lines)", line_cnt="sum(block_lines)")
+        files = per_file.agg(*totals).collect()
         spanning = {file.table_name for file in files if file.spans_lines}
 
         def write(name: str) -> None:
@@ -131,12 +135,19 @@ def _parse_into(folder: str, lines: DataFrame) -> list[Row]:
 
 
 def _file_log(names: Sequence[str], files: Sequence[Row], records: DataFrame) -> DataFrame:
-    destinations = dict.fromkeys(names, "error")
-    destinations |= {file.file_path: "error" if file.file_reason else "archive" for file in files}
-    outcomes = named(loaded="count_if(reason IS NULL)", rejected="count(reason)")
-    counts = {path: rest for path, *rest in records.groupBy("file_path").agg(*outcomes).collect()}
-    log = [(path, where, *counts.get(path, (0, 0))) for path, where in destinations.items()]
-    return small_frame(records.sparkSession, log, FILE_LOG.ddl)
+    """Each file's row of the log. A file may be archived only if its records have all its lines."""
+    totals = named(
+        loaded="count_if(reason IS NULL)", rejected="count(reason)", line_cnt="sum(line_cnt)"
+    )
+    counts = {path: rest for path, *rest in records.groupBy("file_path").agg(*totals).collect()}
+    log = {name: (name, "error", 0, 0) for name in names}
+    for file in files:
+        loaded, rejected, line_cnt = counts.get(file.file_path, (0, 0, 0))
+        if not file.file_reason and 1 + line_cnt != file.line_cnt:
+            raise RuntimeError(f"the two passes over {file.file_path} read different lines")
+        destination = "error" if file.file_reason else "archive"
+        log[file.file_path] = (file.file_path, destination, loaded, rejected)
+    return small_frame(records.sparkSession, list(log.values()), FILE_LOG.ddl)
 
 
 def clear_inbox(warehouse: Warehouse, zone: DropZone, load_id: str) -> None:

@@ -38,6 +38,13 @@ def drop(zone, name, *records, line_end="\n"):
     path.write_bytes(line_end.join(records).encode())
 
 
+def load(warehouse, zone, tmp_path, as_stream):
+    if as_stream:
+        watch_dropzone(warehouse, zone, StreamRun(str(tmp_path / "progress")))
+    else:
+        ingest(warehouse, zone)
+
+
 def csv_files(folder):
     return sorted(f"{path.parent.name}/{path.name}" for path in Path(folder).rglob("*.csv"))
 
@@ -150,10 +157,7 @@ def test_many_files_in_one_task_each_lose_only_their_header(
 
     one_task = {"spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": "1"}
     with settings(spark, one_task):
-        if as_stream:
-            watch_dropzone(warehouse, zone, StreamRun(str(tmp_path / "progress")))
-        else:
-            ingest(warehouse, zone)
+        load(warehouse, zone, tmp_path, as_stream)
 
     sellers = {(f"s{number}",): number for number in range(1, 12)} | {("packed",): 1}
     assert bag(warehouse.read(SELLERS).select("seller_id")) == sellers
@@ -163,6 +167,51 @@ def test_many_files_in_one_task_each_lose_only_their_header(
     assert not list(tmp_path.rglob("temporary-*"))
 
 
+def test_no_record_is_lost_when_executors_leave_between_the_passes(
+    spark, warehouse, zone, monkeypatch
+):
+    cores, parse_table = "spark.sql.leafNodeDefaultParallelism", dropzone.parse_table
+
+    def parse_with_fewer_cores(*arguments):
+        spark.conf.set(cores, "3")
+        return parse_table(*arguments)
+
+    monkeypatch.setattr(dropzone, "parse_table", parse_with_fewer_cores)
+    drop(zone, "sellers/a.csv", header(SELLERS), *(f"s{number},1,x,A" for number in range(900)))
+    with settings(spark, {cores: "7", "spark.sql.files.openCostInBytes": "1"}):
+        assert rows_of(ingest(warehouse, zone)) == [("sellers/a.csv", "archive", 900, 0)]
+
+
+def test_a_file_that_changes_while_it_loads_is_loaded_afresh(warehouse, zone, monkeypatch):
+    parse_table = dropzone.parse_table
+
+    def parse_after_change(*arguments):
+        drop(zone, "sellers/a.csv", header(SELLERS), "s3,1,x,A")
+        return parse_table(*arguments)
+
+    drop(zone, "sellers/a.csv", header(SELLERS), "s1,1,x,A", "s2,1,x,A")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="different lines"):
+        patch.setattr(dropzone, "parse_table", parse_after_change)
+        ingest(warehouse, zone)
+
+    assert warehouse.read(SELLERS).isEmpty()
+    assert rows_of(ingest(warehouse, zone)) == [("sellers/a.csv", "archive", 1, 0)]
+
+
+@pytest.mark.parametrize("as_stream", [False, True], ids=["batch", "stream"])
+def test_loading_goes_on_once_an_unreadable_file_is_taken_away(
+    warehouse, zone, tmp_path, as_stream
+):
+    drop(zone, "sellers/a.csv", header(SELLERS), "s1,1,x,A")
+    drop(zone, "sellers/damaged.csv.gz", "not gzip at all")
+    with pytest.raises(Exception, match="damaged.csv.gz"):
+        load(warehouse, zone, tmp_path, as_stream)
+
+    Path(zone.inbox, "sellers/damaged.csv.gz").unlink()
+    load(warehouse, zone, tmp_path, as_stream)
+    assert rows_of(warehouse.read(SELLERS)) == [("s1", "1", "x", "A")]
+
+
 def test_a_delivery_of_only_an_empty_file_is_refused(warehouse, zone):
     drop(zone, "sellers/nothing.csv")
     assert rows_of(ingest(warehouse, zone)) == [("sellers/nothing.csv", "error", 0, 0)]
@@ -204,12 +253,6 @@ def test_every_finished_file_ends_in_the_archive_or_the_error_folder(spark, ware
 def test_a_load_that_is_cut_short_is_finished_exactly_once(
     warehouse, zone, tmp_path, monkeypatch, as_stream, fails_at
 ):
-    def run():
-        if as_stream:
-            watch_dropzone(warehouse, zone, StreamRun(str(tmp_path / "progress")))
-        else:
-            dropzone.ingest(warehouse, zone)
-
     move = Files.move
 
     def failing_move(files, source, target):
@@ -222,9 +265,9 @@ def test_a_load_that_is_cut_short_is_finished_exactly_once(
     drop(zone, "sellers/b.csv", header(SELLERS), 's1,1,"x\ny",A')
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up outage"):
         patch.setattr(Files, "move", failing_move)
-        run()
+        load(warehouse, zone, tmp_path, as_stream)
     drop(zone, "sellers/c.csv", header(SELLERS), "s2,1,x,A")
-    run()
+    load(warehouse, zone, tmp_path, as_stream)
 
     report = {name: counts for name, *counts in rows_of(intake_report(warehouse, zone))}
     fed = {"order_items": [1, 1, 1], "sellers": [3, 2, 0]}
