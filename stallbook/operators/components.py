@@ -2,29 +2,42 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 
 from stallbook.functions.arithmetic import named
 from stallbook.operators.joins import lookup
-from stallbook.scratch import materialize
+from stallbook.scratch import Workspace, materialize, temporary_workspace
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, workspace: Workspace | None = None) -> DataFrame:
     """Each linked ``node`` with its ``component``: the smallest node that it is connected to.
 
     ``links`` has two columns of non-null nodes, in either order. Every pass reconnects nodes to
     smaller ones until each component is a star. Chains roughly halve per pass, the number of links
     never grows, and a node's neighbours are only ever aggregated, never gathered.
+
+    A pass's links are deleted once the next pass has its own. The result is stored in
+    ``workspace``, or without one for as long as the caller wants to use it.
     """
     left, right = links.columns
     links = links.where(f"{left} <> {right}").selectExpr(
         f"greatest({left}, {right}) AS high", f"least({left}, {right}) AS low"
     )
-    links = materialize(links.distinct(), "links")
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
-    members = links.selectExpr("high AS node", "low AS component")
-    return members.union(links.selectExpr("low AS node", "low AS component").distinct())
+    with ExitStack() as held:
+
+        def store_pass(rows: DataFrame) -> DataFrame:
+            with held.pop_all():
+                folder = held.enter_context(temporary_workspace(rows.sparkSession))
+                return folder.store(rows, "links")
+
+        links = store_pass(links.distinct())
+        while not _are_stars(links):
+            links = store_pass(_small_star(_large_star(links)))
+        members = links.selectExpr("high AS node", "low AS component")
+        members = members.union(links.selectExpr("low AS node", "low AS component").distinct())
+        return (workspace.store if workspace else materialize)(members, "components")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from stallbook.session import allow_skew_splits
-
 
 def lookup(rows: DataFrame, by_key: DataFrame, *key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``by_key``, which has at most one row per key.
@@ -17,7 +15,6 @@ def lookup(rows: DataFrame, by_key: DataFrame, *key: str, how: str = "inner") ->
     comes from an aggregate on the key, whose partitioning the join would reuse. Wrapping the key
     in an expression that leaves its value alone gives that side a shuffle of its own.
     """
-    allow_skew_splits(rows.sparkSession)
     reshuffled = by_key.selectExpr(
         *(f"greatest({name}, {name}) AS {name}" if name in key else name for name in by_key.columns)
     )

@@ -30,7 +30,6 @@ from stallbook.schema import (
     Frames,
     Table,
 )
-from stallbook.session import allow_skew_splits
 from stallbook.sources.exports import read_exports
 
 _STAGED_NAMES = {fact_name: staged_name for staged_name, fact_name in FACT_NAMES.items()}
@@ -52,7 +51,6 @@ class MartSales:
 
     def items(self, *columns: str) -> DataFrame:
         rows = self.mart[FACT_SALES.name] if self.fact is None else self.fact
-        allow_skew_splits(rows.sparkSession)
         for dimension in _dimensions_behind(columns):
             rows = rows.join(self.mart[dimension.name], list(dimension.key), "left")
         return rows.selectExpr(*_select_list(columns))

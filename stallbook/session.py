@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow
@@ -21,7 +20,6 @@ FILE_SPLITS = "spark.sql.files.minPartitionNum"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
-    FORCE_SKEW_SPLITS: "true",
     # Hash instead of sort when every partition of a join's smaller side is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One refresh generates several hundred classes, and the default keeps only 100.
@@ -34,33 +32,22 @@ def build_session(
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("stallbook").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    prepare_session(spark)
+    return spark
 
 
-def allow_skew_splits(spark: SparkSession) -> None:
-    """Let Spark split a hot join key even if the next step then needs its own shuffle.
+def prepare_session(spark: SparkSession) -> None:
+    """Fill in the two settings that jobs rely on. Values that the session has are respected.
 
-    By default Spark would rather save that shuffle and leave the hot key in one task. A value that
-    the session already has is respected.
+    Jobs call this when they open their input; operators never change a setting. The first lets
+    Spark split a hot join key even if the next step then needs its own shuffle. The second makes
+    all queries cut a file at the same places, however many executors there are at the time.
     """
-    if spark.conf.get(FORCE_SKEW_SPLITS, None) is None:
-        spark.conf.set(FORCE_SKEW_SPLITS, "true")
-
-
-@contextmanager
-def fixed_file_splits(spark: SparkSession) -> Iterator[None]:
-    """Make all queries in the block cut the same files at the same places.
-
-    By default the cuts depend on the number of cores, which changes as executors come and go.
-    """
-    if spark.conf.get(FILE_SPLITS, None) is not None:
-        yield
-        return
-    spark.conf.set(FILE_SPLITS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(FILE_SPLITS)
+    defaults = {FORCE_SKEW_SPLITS: "true", FILE_SPLITS: str(spark.sparkContext.defaultParallelism)}
+    for setting, value in defaults.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:

@@ -19,7 +19,6 @@ from stallbook.functions.arithmetic import named
 from stallbook.operators.sets import union_all
 from stallbook.schema import RAW, TEXT, Table
 from stallbook.scratch import cached
-from stallbook.session import fixed_file_splits
 from stallbook.sources.files import escape_glob
 
 NO_TABLE = Table("raw", "unknown", {})
@@ -40,24 +39,22 @@ def read_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str
     )
 
 
-@contextmanager
-def lines_of_files(spark: SparkSession, root: str, names: Sequence[str]) -> Iterator[DataFrame]:
+def lines_of_files(spark: SparkSession, root: str, names: Sequence[str]) -> DataFrame:
     """The lines of files ``<root>/<table>/<name>``, with their ``table_name`` and a ``line_no``.
 
-    Within the block, every pass sees the same blocks and numbers. Each table has a scan of its
+    In a prepared session, every pass sees the same blocks and numbers. Each table has a scan of its
     own, so a pass over one table doesn't open the others' files.
     """
     paths: dict[str, list[str]] = {}
     for name in names:
         table = RAW.get(name.partition("/")[0], NO_TABLE)
         paths.setdefault(table.name, []).append(escape_glob(f"{root}/{name}"))
-    with fixed_file_splits(spark):
-        yield union_all(
-            read_lines(spark.read, own_paths)
-            .selectExpr("*", _LINE_NO)
-            .selectExpr("*", f"'{table_name}' AS table_name")
-            for table_name, own_paths in paths.items()
-        )
+    return union_all(
+        read_lines(spark.read, own_paths)
+        .selectExpr("*", _LINE_NO)
+        .selectExpr("*", f"'{table_name}' AS table_name")
+        for table_name, own_paths in paths.items()
+    )
 
 
 @contextmanager

@@ -72,8 +72,7 @@ def ingest(warehouse: Warehouse, zone: DropZone, files_per_load: int = FILES_PER
         claimed = json.loads(store.read_text(f"{claims}/{load_id}.json"))
         names = [name for name in claimed if inbox.exists(f"{zone.inbox}/{name}")]
         if names and not warehouse.has_load(FILE_LOG, load_id):
-            with lines_of_files(spark, zone.inbox, names) as lines:
-                load_lines(warehouse, zone, lines, load_id, names)
+            load_lines(warehouse, zone, lines_of_files(spark, zone.inbox, names), load_id, names)
         if warehouse.has_load(FILE_LOG, load_id):
             clear_inbox(warehouse, zone, load_id)
             done.append(load_id)

@@ -8,6 +8,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.schema import RAW, Frames, Table
+from stallbook.session import prepare_session
 
 
 class LazyFrames(Mapping[str, DataFrame]):
@@ -32,6 +33,7 @@ class LazyFrames(Mapping[str, DataFrame]):
 
 def read_exports(spark: SparkSession, folder: str, suffix: str = "") -> Frames:
     """The raw tables in ``folder``. ``suffix`` picks another export of them, such as '_next'."""
+    prepare_session(spark)
 
     def read(table: Table) -> DataFrame:
         return spark.read.schema(table.ddl).parquet(_path(folder, table, suffix))

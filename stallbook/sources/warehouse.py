@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.operators.dedup import first_per_key
 from stallbook.schema import LAYERS, Frames, Table
 from stallbook.scratch import scratch_folder
-from stallbook.session import concurrently, small_frame
+from stallbook.session import concurrently, prepare_session, small_frame
 from stallbook.sources.exports import LazyFrames
 from stallbook.sources.files import Files, escape_glob, new_id
 
@@ -53,6 +53,7 @@ class Warehouse:
     """The tables under ``root``. In SQL, their layers are the databases ``prefix`` + layer."""
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
+        prepare_session(spark)
         self.spark = spark
         self.files = Files(spark, root)
         self.root = self.files.qualified(root)

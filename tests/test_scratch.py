@@ -6,8 +6,10 @@ from urllib.parse import urlparse
 
 import pytest
 
+from stallbook.operators.components import connected_components
+from stallbook.operators.joins import lookup
 from stallbook.scratch import CHECKPOINT_DIR, materialize, scratch_folder, temporary_workspace
-from stallbook.session import FILE_SPLITS, fixed_file_splits
+from stallbook.session import FILE_SPLITS, FORCE_SKEW_SPLITS, prepare_session
 from tests.support import settings
 
 
@@ -32,12 +34,20 @@ def test_a_cluster_must_name_a_shared_folder():
     assert scratch_folder(cluster, "rows").startswith("hdfs:///shared/stallbook/rows-")
 
 
-def test_file_splits_are_fixed_only_within_the_block(spark):
-    with fixed_file_splits(spark):
-        assert spark.conf.get(FILE_SPLITS) == str(spark.sparkContext.defaultParallelism)
-    assert spark.conf.get(FILE_SPLITS, None) is None
+def test_components_leave_only_their_result_behind(spark):
+    root = Path(urlparse(scratch_folder(spark, "any")).path).parent
+    before = set(root.glob("*"))
+    found = connected_components(spark.range(20).selectExpr("id", "id + 1 AS next"))
 
-    with settings(spark, {FILE_SPLITS: "3"}):
-        with fixed_file_splits(spark):
-            assert spark.conf.get(FILE_SPLITS) == "3"
-        assert spark.conf.get(FILE_SPLITS) == "3"
+    assert found.where("component = 0").count() == 21
+    assert [path.name.partition("-")[0] for path in set(root.glob("*")) - before] == ["components"]
+
+
+def test_only_the_start_of_a_job_changes_settings(spark):
+    session = spark.newSession()
+    lookup(session.range(3), session.range(2), "id").collect()
+    assert session.conf.get(FORCE_SKEW_SPLITS, None) is None
+
+    session.conf.set(FILE_SPLITS, "3")
+    prepare_session(session)
+    assert (session.conf.get(FORCE_SKEW_SPLITS), session.conf.get(FILE_SPLITS)) == ("true", "3")
