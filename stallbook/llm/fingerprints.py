@@ -16,6 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stallbook.llm.batches import batch_function, scramble, trailing_windows, utf8_rows
 from stallbook.llm.columns import text_of
@@ -46,7 +47,7 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     Equal fingerprints score 1. Others are compared at the block sizes that both have, by the share
     of characters that needn't be inserted or deleted; without such a block size they score 0.
     """
-    return batch_function(_likenesses, "double")(left, right)
+    return F.arrow_udf(_likenesses, "double")(left, right)
 
 
 def fingerprint_of(text: bytes) -> str:
