@@ -13,9 +13,10 @@ CONTAINERS = frozenset(
     "article aside body center details dialog div fieldset footer form header html main menu nav "
     "section td".split()
 )
-PROSE = frozenset(
-    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre "
-    "summary table tbody tfoot th thead tr ul".split()
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS.union(
+    "address blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary table tbody "
+    "tfoot th thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FURNITURE_TAGS = frozenset(
@@ -57,7 +58,7 @@ class Element:
         self.article = self if tag == "article" else parent and parent.article
         self.in_link = "href" in attributes or bool(parent and parent.in_link)
 
-        words = _hint_words(attributes) if attributes and tag not in ("html", "body") else set()
+        words = _hint_words(tag, attributes) if attributes else set()
         self.is_labelled_article = tag in ("article", "main") or bool(words & ARTICLE_WORDS)
         marks = words & FURNITURE_WORDS | {tag} & FURNITURE_TAGS
         if self.article:
@@ -89,9 +90,16 @@ def read_page(html: str) -> tuple[list[Element], list[Block]]:
     return reader.elements, reader.blocks
 
 
-def _hint_words(attributes: dict[str, str | None]) -> set[str]:
-    """A class such as ``has-sidebar`` describes what is near an element, so it doesn't count."""
-    hints = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+def _hint_words(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """The words that say what an element is.
+
+    A page's own classes and those like ``has-sidebar`` tell what is around, and a heading's id
+    repeats its text, so these don't count.
+    """
+    if tag in ("html", "body"):
+        return set()
+    names = ("class",) if tag in HEADINGS else ("class", "id", "role")
+    hints = " ".join(attributes.get(name) or "" for name in names)
     return {word.lower() for word in _WORD.findall(_STATE_CLASS.sub("", hints))}
 
 

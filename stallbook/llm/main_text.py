@@ -41,8 +41,7 @@ def with_main_text(pages: DataFrame, html_col: str = "html", name: str = "text")
 def main_text_of(html: str) -> str:
     """The article on one page."""
     elements, blocks = read_page(html)
-    _spread_furniture(elements)
-    blocks = [block for block in blocks if not block.owner.is_furniture]
+    blocks = _outside_furniture(elements, blocks) or _outside_furniture(elements, blocks, True)
     if not blocks:
         return ""
     _pass_points_up(elements, blocks)
@@ -55,15 +54,25 @@ def main_text_of(html: str) -> str:
     return "\n".join(block.text for block in blocks if block.owner in kept)
 
 
-def _spread_furniture(elements: list[Element]) -> None:
-    """Whatever lies in furniture is furniture, but a wrapper around the page's article is not."""
-    wrappers = set()
+def _outside_furniture(
+    elements: list[Element], blocks: list[Block], lenient: bool = False
+) -> list[Block]:
+    """Whatever lies in furniture is furniture, but a wrapper around the page's article is not.
+
+    ``lenient`` also spares what is labelled both ways, such as ``content-sidebar-wrap``.
+    """
+    wrappers, furniture = set(), set()
     for element in reversed(elements):
-        if element in wrappers or element.tag == "main" or element.tag == "h1" and element.article:
+        is_headline = element.tag == "h1" and element.article
+        if element.tag in ("aside", "footer", "nav", "template"):
+            wrappers.discard(element)
+        elif element in wrappers or element.tag == "main" or is_headline:
             wrappers.add(element.parent)
-            element.is_furniture &= element.tag in ("aside", "footer", "nav", "template")
-    for element in elements[1:]:
-        element.is_furniture |= element.parent.is_furniture
+    for element in elements:
+        is_spared = element in wrappers or lenient and element.is_labelled_article
+        if element.parent in furniture or element.is_furniture and not is_spared:
+            furniture.add(element)
+    return [block for block in blocks if block.owner not in furniture]
 
 
 def _pass_points_up(elements: list[Element], blocks: list[Block]) -> None:

@@ -30,6 +30,8 @@ LAYOUTS = {
     f"</div><p>Short.<button>Like</button><form><p>Sign up</form><div>{LINKS}</div>"
     f'<p hidden>x<p style="display: none">x<p>{SECOND}<!-- note --></div>',
     "wrapped in a form": f"<form><nav>{LINKS}</nav><main>{BODY}</main></form>",
+    "wrapper named after a sidebar": f'<div class="content-sidebar-wrap"><div>{BODY}</div>'
+    f'<div class="sidebar">{REMARK}</div></div>',
     "line breaks": f"<div>{LINKS}</div><div>{FIRST}<br><br>Short.<br> <br/>{SECOND}</div>",
     "unclosed": f"<head><title>Site</title><body><article><p><b>{FIRST}<br><p>Short.<p>{SECOND}",
 }
@@ -42,7 +44,7 @@ def test_only_the_article_is_kept(layout):
 
 def test_blocks_references_and_white_space():
     page = """
-        <article><header><h1>Fish &amp; chips</h1></header>
+        <article><header><h1 id="social-share">Fish &amp; chips</h1></header>
         <p>  caf&eacute;\n\t&#8364;5 &lt;b&gt; un<i>believ</i>able <a href="/">link</a></p>
         <ul><li>one<li>two</ul>loose<blockquote>said<br>so</blockquote>
         <p><a href="/source">A paragraph that is one link</a></p></article>
