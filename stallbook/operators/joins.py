@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+Narrowing = Callable[[DataFrame, str], DataFrame]
+
+PUSHED_VALUES = 1_000
+"""The most values that are written into a filter."""
 
 
 def lookup(rows: DataFrame, by_key: DataFrame, *key: str, how: str = "inner") -> DataFrame:
@@ -21,25 +29,39 @@ def lookup(rows: DataFrame, by_key: DataFrame, *key: str, how: str = "inner") ->
     return rows.join(reshuffled, list(key), how)
 
 
-def matching(rows: DataFrame, other: DataFrame, *key: str) -> DataFrame:
-    """The rows whose key occurs in ``other``. Null matches nothing."""
-    return _filter_by(rows, other, key, "left_semi")
+def matching(rows: DataFrame, other: DataFrame, *key: str, unique: bool = False) -> DataFrame:
+    """The rows whose key occurs in ``other``. Null matches nothing.
+
+    Repeated keys are reduced first, so that they can't pile up, unless the caller knows that the
+    keys of ``other`` are ``unique``.
+    """
+    return _filter_by(rows, other, key, "left_semi", unique)
 
 
-def not_matching(rows: DataFrame, other: DataFrame, *key: str) -> DataFrame:
+def not_matching(rows: DataFrame, other: DataFrame, *key: str, unique: bool = False) -> DataFrame:
     """The rows whose key doesn't occur in ``other``, those with a null key included."""
-    return _filter_by(rows, other, key, "left_anti")
+    return _filter_by(rows, other, key, "left_anti", unique)
 
 
-def _filter_by(rows: DataFrame, other: DataFrame, key: tuple[str, ...], how: str) -> DataFrame:
-    """Repeated keys don't change the result, so they are only reduced where they could pile up."""
-    keys = other.selectExpr(*key)
-    if not _fits_broadcast(keys):
-        keys = keys.distinct()
-    return lookup(rows, keys, *key, how=how).selectExpr(*rows.columns)
+def narrowing_to(batch: DataFrame) -> Narrowing:
+    """A function that keeps the rows of a large table whose value in a column occurs in ``batch``.
 
+    The values of a small batch reach the table's scan as constants, so that Parquet skips the row
+    groups without them. A large batch is joined instead. The rows are the same either way.
+    """
+    is_small = batch.limit(PUSHED_VALUES + 1).count() <= PUSHED_VALUES
+
+    def narrow(rows: DataFrame, column: str) -> DataFrame:
+        if not is_small:
+            return matching(rows, batch, column)
+        values = {value for (value,) in batch.select(column).collect()} - {None}
+        return rows.where(F.col(column).isin(sorted(values)))
+
+    return narrow
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size for ``rows`` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+def _filter_by(
+    rows: DataFrame, other: DataFrame, key: tuple[str, ...], how: str, unique: bool
+) -> DataFrame:
+    keys = other.selectExpr(*key)
+    return lookup(rows, keys if unique else keys.distinct(), *key, how=how).select(rows.columns)
