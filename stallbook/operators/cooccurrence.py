@@ -1,9 +1,9 @@
-"""Items that share at least two baskets, found without pairing up the items of each basket.
+"""Items that share at least two baskets, counted exactly for baskets of every size.
 
-Two items and two baskets that hold both form a cycle of four in the graph of items and baskets.
-Following Chiba and Nishizeki (1985), each cycle is found from its corner with the most edges, by
-walking two steps over corners with fewer. A huge basket or a best-selling item is thus only ever a
-start, and costs one walk over its neighbours' edges rather than the square of its size.
+An ordinary basket lists its few pairs of items. A bulk basket never does. Items that lie in just
+the same bulk baskets form a class, which is counted as a whole, and only classes are paired. Two
+shared baskets can't both be a class's largest, so that one isn't searched for partners either, but
+looked up for the partners found elsewhere. All rows are narrow, and nothing is gathered in arrays.
 """
 
 from __future__ import annotations
@@ -11,13 +11,18 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stallbook.functions.arithmetic import named
 from stallbook.operators.joins import lookup
-from stallbook.scratch import materialize
+from stallbook.operators.sets import union_all
+from stallbook.scratch import Workspace, materialize, temporary_workspace
 
-LARGEST_LISTED_OVERLAP = 64
-"""Two baskets with more items in common are counted as a set, without listing their pairs."""
+LARGEST_LISTED_BASKET = 64
+"""Larger baskets are bulk baskets. This moves work between two exact ways and changes no result."""
+
+CLASSES_PER_SLICE = 1024
+"""The classes of one bulk basket look for partners in slices of about this many, task by task."""
 
 
 class Partners(NamedTuple):
@@ -27,88 +32,114 @@ class Partners(NamedTuple):
     spanning_pairs: DataFrame
 
 
-def repeat_partners(contents: DataFrame, largest_listed: int = LARGEST_LISTED_OVERLAP) -> Partners:
+def repeat_partners(contents: DataFrame, largest_listed: int = LARGEST_LISTED_BASKET) -> Partners:
     """Link the items that share two or more baskets, given ``basket`` and ``item`` as text."""
-    walks = _two_step_walks(contents)
-    ends = ["from_item", "start", "finish"]
-    cycles = walks.groupBy(*ends).agg(*named(shared="count(*)")).where("shared >= 2")
-    cycles = materialize(cycles, "cycles")
-
-    # A cycle found from a basket links all the items that this basket shares with the other one.
-    overlaps = lookup(walks.where("NOT from_item"), cycles.where("NOT from_item"), *ends)
-    overlaps = overlaps.selectExpr("struct(start, finish) AS overlap", "middle AS item", "shared")
-    overlaps = materialize(overlaps, "overlaps")
-    small = overlaps.where(f"shared <= {largest_listed}").drop("shared")
-    large = overlaps.where(f"shared > {largest_listed}").drop("shared")
-    from_baskets = (
-        small.join(small.withColumnRenamed("item", "partner"), "overlap")
-        .where("item < partner")
-        .select("item", "partner")
-    )
-    from_items = cycles.where("from_item").selectExpr(
-        "least(start, finish) AS item", "greatest(start, finish) AS partner"
-    )
-    pairs = materialize(from_baskets.union(from_items).distinct(), "pairs")
-    if large.isEmpty():
-        return Partners(_add_up(_one_link_each(pairs)), pairs)
-    return _with_large_overlaps(pairs, large)
-
-
-def _two_step_walks(contents: DataFrame) -> DataFrame:
-    """Every walk ``start``, ``middle``, ``finish`` whose start outranks the other two corners."""
-    edges = materialize(contents.select("basket", "item").distinct(), "baskets")
-    ranked = edges
-    for side in ("basket", "item"):
-        sizes = edges.groupBy(side).agg(*named(**{f"{side}_size": "count(*)"}))
-        ranked = lookup(ranked, sizes.where(f"{side}_size >= 2"), side)
-    ranked = materialize(ranked, "ranked-baskets")
-
-    basket = "struct(basket_size AS size, FALSE AS is_item, basket AS id)"
-    item = "struct(item_size AS size, TRUE AS is_item, item AS id)"
-    first = ranked.selectExpr(
-        f"least({basket}, {item}) AS via", f"greatest({basket}, {item}) AS source"
-    )
-    second = ranked.selectExpr(f"stack(2, {basket}, {item}, {item}, {basket}) AS (via, target)")
+    with temporary_workspace(contents.sparkSession) as workspace:
+        contents = _with_basket_sizes(workspace, contents)
+        is_bulk = F.col("basket_size") > largest_listed
+        bulk = _BulkBaskets(workspace, contents.where(is_bulk))
+        pairs = bulk.with_shared_count(_listed_pairs(contents.where(~is_bulk)))
+        pairs = pairs.where("shared < 2 AND shared + listed >= 2").select("item", "partner")
+        pairs = workspace.store(pairs, "pairs")
+
+        one_each = pairs.selectExpr("explode(array(item, partner)) AS item", "1L AS links")
+        counts = one_each.union(bulk.link_counts()).groupBy("item").agg(*named(links="sum(links)"))
+        spanning = pairs.union(bulk.spanning_pairs())
+        return Partners(materialize(counts, "partners"), materialize(spanning, "spanning-pairs"))
+
+
+def _with_basket_sizes(workspace: Workspace, contents: DataFrame) -> DataFrame:
+    """The distinct contents, without the items that have only one basket."""
+    contents = workspace.store(contents.select("basket", "item").distinct(), "contents")
+    repeated = contents.groupBy("item").count().where("count >= 2").select("item")
+    contents = lookup(contents, repeated, "item")
+    sizes = contents.groupBy("basket").agg(*named(basket_size="count(*)"))
+    return workspace.store(lookup(contents, sizes.where("basket_size >= 2"), "basket"), "baskets")
+
+
+def _listed_pairs(contents: DataFrame) -> DataFrame:
     return (
-        first.join(second, "via")
-        .where("target < source")
-        .selectExpr(
-            "source.is_item AS from_item",
-            "source.id AS start",
-            "via.id AS middle",
-            "target.id AS finish",
-        )
-    )
-
-
-def _with_large_overlaps(pairs: DataFrame, large: DataFrame) -> Partners:
-    """Add the links inside large overlaps, by counting items that lie in the same ones together."""
-    places = large.groupBy("item").agg(*named(place="sort_array(collect_list(overlap))"))
-    places = materialize(places, "overlap-places")
-    sized = places.groupBy("place").agg(*named(size="count(*)"))
-    by_overlap = sized.selectExpr("explode(place) AS overlap", "place", "size")
-    reach = (
-        by_overlap.drop("size")
-        .join(by_overlap.withColumnRenamed("place", "nearby"), "overlap")
-        .drop("overlap")
-        .distinct()
-        .groupBy("place")
-        .agg(*named(links="sum(size) - 1"))
+        contents.join(contents.selectExpr("basket", "item AS partner"), "basket")
+        .where("item < partner")
+        .groupBy("item", "partner")
+        .agg(*named(listed="count(*)"))
     )
-    inside = lookup(places, reach, "place").select("item", "links")
-
-    placed = lookup(pairs, places, "item", how="left")
-    placed = lookup(placed, places.toDF("partner", "partner_place"), "partner", how="left")
-    outside = placed.where("arrays_overlap(place, partner_place) IS NOT TRUE")
-
-    centres = large.groupBy("overlap").agg(*named(partner="min(item)"))
-    spokes = lookup(large, centres, "overlap").select("item", "partner")
-    return Partners(_add_up(inside.union(_one_link_each(outside))), pairs.union(spokes))
-
 
-def _one_link_each(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("explode(array(item, partner)) AS item", "1L AS links")
 
+class _BulkBaskets:
+    """The classes of items in bulk baskets, each named by a 64-bit hash of its set of baskets."""
+
+    def __init__(self, workspace: Workspace, contents: DataFrame) -> None:
+        own, largest = "bit_xor(xxhash64(basket))", "max(struct(basket_size, basket)).basket"
+        items = contents.groupBy("item").agg(*named(own=own, basket=largest))
+        self.items = workspace.store(items, "item-classes")
+        classes = self.items.groupBy("own", "basket").agg(*named(size="count(*)", item="min(item)"))
+        self.classes = workspace.store(classes, "classes")
+        places = lookup(contents, self.classes.toDF("own", "largest", "size", "item"), "item")
+        self.places = workspace.store(places.select("basket", "own", "largest"), "places")
+        self.met = workspace.store(self._meetings(), "class-pairs")
+        met = lookup(self.met, self.classes.select("own", "basket"), "own")
+        linked = self._adding_largest(met).where("shared >= 2").select("own", "other")
+        self.linked = workspace.store(linked, "class-links")
+
+    def with_shared_count(self, pairs: DataFrame) -> DataFrame:
+        """Add how many bulk baskets each ``item`` has ``shared`` with its ``partner``."""
+        for end in ("item", "partner"):
+            classes = self.items.selectExpr(f"item AS {end}", f"struct(own, basket) AS {end}_class")
+            pairs = lookup(pairs, classes, end, how="left")
+        pairs = pairs.selectExpr(
+            "item",
+            "partner",
+            "listed",
+            "inline(array(least(item_class, partner_class)))",
+            "if(item_class IS NULL OR partner_class IS NULL, NULL, "
+            "greatest(item_class.own, partner_class.own)) AS other",
+        )
+        return self._adding_largest(lookup(pairs, self.met, "own", "other", how="left"))
+
+    def link_counts(self) -> DataFrame:
+        """Each ``item``'s ``links`` through two or more bulk baskets."""
+        mirrored = self.linked.where("own <> other").select("other", "own")
+        reach = (
+            lookup(self.linked.union(mirrored), self._as_other("size"), "other")
+            .groupBy("own")
+            .agg(*named(links="sum(size) - 1"))
+        )
+        return lookup(self.items, reach.where("links > 0"), "own").select("item", "links")
+
+    def spanning_pairs(self) -> DataFrame:
+        """Each linked class's items with its first item, and the first items of linked classes."""
+        linked = lookup(self.linked, self._as_other("item AS partner"), "other")
+        within = lookup(self.items, linked.where("own = other"), "own")
+        between = lookup(linked, self.classes, "own")
+        pairs = union_all(rows.select("item", "partner") for rows in (within, between))
+        return pairs.where("item <> partner")
+
+    def _as_other(self, column: str) -> DataFrame:
+        return self.classes.selectExpr("own AS other", column)
+
+    def _meetings(self) -> DataFrame:
+        """How often each class has ``met`` itself or a greater one outside its largest basket.
+
+        This join multiplies rows, which Spark can't tell from its input, so it is spread by hand.
+        """
+        slices = f"ceil(count(*) / {CLASSES_PER_SLICE})"
+        places = lookup(self.places, self.places.groupBy("basket").agg(*named(n=slices)), "basket")
+        tasks = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        others = places.selectExpr("basket", "explode(sequence(0, n - 1)) AS slice", "own AS other")
+        return (
+            places.where("basket <> largest")
+            .selectExpr("basket", "pmod(own, n) AS slice", "own")
+            .repartition(tasks, "basket", "slice")
+            .join(others, ["basket", "slice"])
+            .where("own <= other")
+            .groupBy("own", "other")
+            .agg(*named(met="count(*)"))
+        )
 
-def _add_up(links: DataFrame) -> DataFrame:
-    return links.groupBy("item").agg(*named(links="sum(links)"))
+    def _adding_largest(self, pairs: DataFrame) -> DataFrame:
+        """``shared`` is ``met``, and one more if ``other`` lies in the largest ``basket`` too."""
+        present = self.places.selectExpr("basket", "own AS other", "1 AS present")
+        return lookup(pairs, present, "basket", "other", how="left").withColumn(
+            "shared", F.expr("coalesce(met, 0) + coalesce(present, 0)")
+        )

@@ -6,6 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal, localcontext
 from itertools import combinations, pairwise
 from statistics import median_low
 
+import numpy
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from stallbook.functions.arithmetic import ratio
 from stallbook.operators.components import connected_components
 from stallbook.operators.cooccurrence import repeat_partners
 from stallbook.operators.dedup import first_per_key
-from stallbook.operators.joins import lookup, matching, not_matching
+from stallbook.operators.joins import lookup, matching, narrowing_to, not_matching
 from stallbook.operators.ranking import lower_median, with_rank_from_top, with_surrogate_keys
 from stallbook.operators.sets import changed_rows, compare_counts
 from stallbook.session import small_frame
@@ -89,15 +90,21 @@ def test_a_hot_key_is_split_when_the_parent_is_too_large_to_broadcast(spark, how
     assert sum(sizes) == 150_000 and max(sizes) < 15_000
 
 
-@pytest.mark.parametrize("is_large", [False, True])
-def test_repeated_keys_are_reduced_unless_they_are_few_enough_to_broadcast(spark, is_large):
-    with settings(spark, AS_IF_HUGE if is_large else {}):
+@pytest.mark.parametrize("unique", [False, True])
+def test_repeated_keys_are_reduced_unless_they_are_said_to_be_unique(spark, unique):
+    with settings(spark, AS_IF_HUGE):
         copies = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id) AS id")
-        found = matching(spark.range(9), copies, "id")
+        found = matching(spark.range(9), copies, "id", unique=unique)
         assert sorted(rows_of(found)) == [(0,), (1,), (2,), (4,), (5,), (7,), (8,)]
 
-    plan = physical_plan(found)
-    assert ("HashAggregate" in plan, "Broadcast" in plan) == (is_large, not is_large)
+    assert ("HashAggregate" in physical_plan(found)) != unique
+
+
+@pytest.mark.parametrize("batch_rows", [0, 3, 5_000])
+def test_narrowing_keeps_the_same_rows_for_batches_of_any_size(spark, batch_rows):
+    batch = spark.range(batch_rows).selectExpr("nullif(2 * id, 2) AS id")
+    kept = narrowing_to(batch)(spark.range(9), "id")
+    assert sorted(rows_of(kept)) == [(n,) for n in (0, 4, 6, 8) if n < 2 * batch_rows]
 
 
 def test_surrogate_keys_are_unique_and_ignore_partitioning(spark):
@@ -187,3 +194,18 @@ def test_two_huge_baskets_are_counted_without_listing_their_pairs(spark):
 
     assert rows_of(partners.counts.groupBy("links").count()) == [(99_999, 100_000)]
     assert partners.spanning_pairs.count() <= 100_000
+
+
+@pytest.mark.parametrize(
+    ("orders", "products", "share"),
+    [(150, 200, 1), (500, 1_000, 1), (150, 900, 0.1), (300, 600, 0.8)],
+)
+def test_many_bulk_orders_of_the_same_or_overlapping_products(spark, orders, products, share):
+    holds = numpy.random.default_rng(orders).random((orders, products)) < share
+    together = holds.T.astype(float) @ holds
+    numpy.fill_diagonal(together, 0)
+    expected = {str(item): links for item, links in enumerate((together >= 2).sum(axis=1)) if links}
+
+    contents = numpy.argwhere(holds).astype(str).tolist()
+    partners = repeat_partners(small_frame(spark, contents, "basket string, item string"))
+    assert dict(rows_of(partners.counts)) == expected
