@@ -25,8 +25,8 @@ from stallbook.scratch import materialize
 PRIOR_ORDERS = 5
 """A track record starts with this many average orders, so that a few odd ones count for little."""
 
-LONGEST_PREDICTION = 365.0
-"""Days. This keeps the prediction finite for an order unlike any in training."""
+LARGEST_EXPONENT = 709.0
+"""Beyond this, a power of e is no longer a finite double."""
 
 FOLDS = 5
 REGULARIZATION = 0.01
@@ -63,7 +63,7 @@ def predict_delivery_days(sales: RawSales, geolocation: DataFrame, train_before:
         lambda: F.col("prediction"),
         default=0.0,
     )
-    days = F.least(F.expm1(F.greatest("score", F.lit(0.0))), F.lit(LONGEST_PREDICTION))
+    days = F.expm1(F.least(F.greatest("score", F.lit(0.0)), F.lit(LARGEST_EXPONENT)))
     return scored.select(
         "order_id", F.col("days_to_deliver").alias("actual_days"), days.alias("predicted_days")
     )

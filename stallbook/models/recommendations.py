@@ -1,11 +1,12 @@
 """Which products to suggest to each buyer next.
 
-Three kinds of ranked list are learnt from the purchase histories. A buyer is offered, in this
-order and leaving out what they already own: what others bought right after the buyer's latest
-product, the best sellers of its category, and the best sellers overall.
+A buyer's next new product is modelled as a mixture of three chances: that it follows something
+they own, as it did for others; that it sells well in a category they buy from; and that it sells
+well overall. The weights are learnt by predicting the latest quarter of all purchases from the ones
+before. Where buyers show no taste of their own, the suggestions are thus the best sellers.
 
-No buyer is compared with the whole catalogue. Someone who owns n products needs only the first
-n + k entries of a list to be sure of its best k others, so the work is linear in the history.
+No buyer is compared with the whole catalogue. Someone who owns n products of a list needs only its
+first n + k entries to be sure of its best k others, so the work is linear in the history.
 """
 
 from __future__ import annotations
@@ -17,141 +18,156 @@ from stallbook.functions.arithmetic import named
 from stallbook.operators.joins import lookup
 from stallbook.operators.ranking import with_rank_from_top
 from stallbook.plans.sales import Sales
-from stallbook.scratch import materialize
-from stallbook.session import concurrently
+from stallbook.scratch import Workspace, materialize, temporary_workspace
 
-REASONS = ("bought_next", "same_category", "best_seller")
-"""The kinds of list, most trusted first. A list is named by its ``tier`` here and its ``topic``."""
-
-FOLLOWERS, CATEGORY, OVERALL = range(len(REASONS))
+REASONS = ("best_seller", "same_category", "bought_next")
+"""The three chances, in the order of their weights."""
 
 MIN_FOLLOWERS = 2
 """One product follows another only if at least this many persons bought them in that order."""
-
+TOP_FOLLOWERS = 20
+"""How many of the products that follow one most often the model remembers."""
+
+_WEIGHT_CHOICES = [
+    [popular / 10, category / 10, (10 - popular - category) / 10]
+    for popular in range(1, 11)
+    for category in range(11 - popular)
+]
 _PERSON = "customer_unique_id"
-_PURCHASE = "struct(order_purchase_ts, order_id, order_item_id, product_id, category)"
+_MOMENT = ("order_purchase_ts", "order_id", "order_item_id")
 _POSITIONS_PER_RUN = 1024
 
 
 def recommend(sales: Sales, per_buyer: int = 5) -> DataFrame:
-    """Each person's best suggestions, with the ``reason`` and the ``buyers`` behind each one."""
-    history = sales.items(
-        _PERSON,
-        "purchase_date",
-        "order_purchase_ts",
-        "order_id",
-        "order_item_id",
-        "product_id",
-        "category",
-    )
-    history = materialize(history.where(f"{_PERSON} IS NOT NULL"), "history")
-    owned, visits = concurrently(
-        history.sparkSession,
-        lambda rows: materialize(rows, "history"),
-        [history.select(_PERSON, "product_id", "category").distinct(), _visits(history)],
-    )
-    lists = materialize(_ranked_lists(_successions(history, visits), owned), "lists")
-    offers = _wanted_positions(visits, owned, lists, per_buyer).join(
-        lists, ["tier", "topic", "position"]
+    """Each person's best suggestions, with their ``score`` and the ``reason`` that adds most."""
+    history = sales.items(_PERSON, "purchase_date", *_MOMENT, "product_id", "category")
+    with temporary_workspace(history.sparkSession) as workspace:
+        history = workspace.store(history.where(f"{_PERSON} IS NOT NULL"), "history")
+        weights, tastes = learn_weights(workspace, history), _Tastes(workspace, history)
+        parts = {reason: weight * F.col(reason) for reason, weight in zip(REASONS, weights)}
+        reasons = (F.struct(part, F.lit(reason).alias("name")) for reason, part in parts.items())
+        best_first = Window.partitionBy(_PERSON).orderBy(F.desc("score"), "product_id")
+        suggestions = (
+            tastes.with_chances(tastes.candidates(per_buyer))
+            .withColumns({"score": sum(parts.values()), "reason": F.greatest(*reasons)["name"]})
+            .withColumn("suggestion_rank", F.row_number().over(best_first))
+            .where(F.col("suggestion_rank") <= per_buyer)
+            .select(_PERSON, "suggestion_rank", "product_id", "reason", "score")
+        )
+        return materialize(suggestions, "suggestions")
+
+
+def learn_weights(workspace: Workspace, history: DataFrame) -> list[float]:
+    """The weights, in tenths, under which returning buyers' latest new products are likeliest.
+
+    Without any such purchase, and between equally good choices, popularity is preferred.
+    """
+    (cut,) = history.selectExpr("percentile(unix_date(purchase_date), 0.75)").first()
+    is_earlier = F.unix_date("purchase_date") < (cut or 0)
+    tastes = _Tastes(workspace, history.where(is_earlier))
+    chance = " + ".join(f"weights[{n}] * {reason}" for n, reason in enumerate(REASONS))
+    best = (
+        tastes.with_chances(history.where(~is_earlier))
+        .withColumn("weights", F.explode(F.lit(_WEIGHT_CHOICES)))
+        .groupBy("weights")
+        .agg(*named(fit=f"round(avg(ln({chance})), 9)"))
+        .orderBy(F.desc("fit"), F.desc("weights"))
+        .first()
     )
+    return best.weights if best else max(_WEIGHT_CHOICES)
+
+
+class _Tastes:
+    """What a history says about products, and about each buyer's categories and next products."""
+
+    def __init__(self, workspace: Workspace, history: DataFrame) -> None:
+        owned = history.select(_PERSON, "product_id", "category").distinct()
+        self.owned = owned = workspace.store(owned, "owned")
+        stored = workspace.store_each(
+            {
+                "products": owned.groupBy("product_id", "category").agg(*named(buyers="count(*)")),
+                "interests": owned.groupBy(_PERSON, "category").agg(*named(owns_here="count(*)")),
+                "followers": owned.selectExpr(_PERSON, "product_id AS leader")
+                .join(_followers(history), "leader")
+                .groupBy(_PERSON, "product_id")
+                .agg(*named(follows="round(sum(share), 12)")),
+            }
+        )
+        self.products, self.interests, self.followers = stored.values()
+        self.persons = self.interests.groupBy(_PERSON).agg(*named(owns="sum(owns_here)"))
 
-    # A product that is owned outranks every offer of it, and is then dropped.
-    best_offers = (
-        offers.unionByName(owned.withColumn("tier", F.lit(-1)), allowMissingColumns=True)
-        .groupBy(_PERSON, "product_id")
-        .agg(
+    def with_chances(self, pairs: DataFrame) -> DataFrame:
+        """The three chances for each distinct known person and known product that they lack."""
+        categories = self.products.groupBy("category").agg(
+            *named(sold_here="sum(buyers)", sold="sum(sum(buyers)) OVER ()")
+        )
+        key = [_PERSON, "product_id"]
+        pairs = pairs.select(key).distinct().join(self.owned, key, "left_anti")
+        pairs = lookup(pairs.join(self.followers, key, "left"), self.persons, _PERSON)
+        pairs = lookup(pairs, lookup(self.products, categories, "category"), "product_id")
+        return lookup(pairs, self.interests, _PERSON, "category", how="left").select(
+            *key,
             *named(
-                tier="min(tier)", position="min_by(position, tier)", buyers="min_by(buyers, tier)"
-            )
+                best_seller="buyers / sold",
+                same_category="coalesce(owns_here, 0) / owns * buyers / sold_here",
+                bought_next="coalesce(follows, 0) / owns",
+            ),
         )
-        .where("tier >= 0")
-    )
-    best_first = Window.partitionBy(_PERSON).orderBy("tier", "position", "product_id")
-    return (
-        best_offers.withColumn("suggestion_rank", F.row_number().over(best_first))
-        .where(F.col("suggestion_rank") <= per_buyer)
-        .withColumn("reason", F.lit(list(REASONS))[F.col("tier")])
-        .select(_PERSON, "suggestion_rank", "product_id", "reason", "buyers")
-    )
 
+    def candidates(self, per_buyer: int) -> DataFrame:
+        """Each person's followers, and the heads of the overall list and their categories' lists.
 
-def _visits(history: DataFrame) -> DataFrame:
-    """The first and last thing that each person bought on each day."""
-    return history.groupBy(_PERSON, "purchase_date").agg(
-        *named(
-            first_product=f"min({_PURCHASE}).product_id",
-            last_product=f"max({_PURCHASE}).product_id",
-            last_category=f"max({_PURCHASE}).category",
+        A long run of positions is cut up and spread over tasks before it is listed.
+        """
+        in_category, overall = "array(category)", "CAST(array() AS ARRAY<STRING>)"
+        entries = self.products.selectExpr(
+            f"explode(array({in_category}, {overall})) AS topic",
+            "product_id",
+            "buyers + pmod(xxhash64(product_id), 1000000000) / 1e9 AS strength",
+        )
+        lists = with_rank_from_top(entries, "strength", "position", ["topic"])
+        run = f"sequence(run_start, least(run_start + {_POSITIONS_PER_RUN - 1}, depth))"
+        return (
+            self.persons.selectExpr(_PERSON, f"{overall} AS topic", "owns")
+            .union(self.interests.selectExpr(_PERSON, in_category, "owns_here"))
+            .withColumn("depth", F.col("owns") + per_buyer)
+            .withColumn("run_start", F.expr(f"explode(sequence(1, depth, {_POSITIONS_PER_RUN}))"))
+            .repartition(_PERSON, "run_start")
+            .selectExpr(_PERSON, "topic", f"explode({run}) AS position")
+            .join(lists, ["topic", "position"])
+            .select(_PERSON, "product_id")
+            .union(self.followers.select(_PERSON, "product_id"))
         )
-    )
 
 
-def _successions(history: DataFrame, visits: DataFrame) -> DataFrame:
-    """Who bought which product right after ``topic``: within an order, or on their next visit."""
-    previous_item = history.selectExpr(
-        "order_id", "BIGINT(order_item_id) + 1 AS order_item_id", "product_id AS topic"
-    )
-    in_order = history.join(previous_item, ["order_id", "order_item_id"])
-    previous_visit = f"lag(last_product) OVER (PARTITION BY {_PERSON} ORDER BY purchase_date)"
-    return (
-        in_order.select(_PERSON, "topic", "product_id")
-        .union(visits.selectExpr(_PERSON, previous_visit, "first_product"))
-        .where("topic <> product_id")
-    )
+def _followers(history: DataFrame) -> DataFrame:
+    """The ``share`` of those who bought something right after ``leader`` that chose each product.
 
-
-def _ranked_lists(successions: DataFrame, owned: DataFrame) -> DataFrame:
-    """Every list's products by ``position``. A hash of the product breaks ties between counts."""
-    followers = (
-        successions.groupBy("topic", "product_id")
-        .agg(*named(tier=str(FOLLOWERS), buyers=f"count(DISTINCT {_PERSON})"))
-        .where(f"buyers >= {MIN_FOLLOWERS}")
+    Right after means as the next item of an order, or as the first on the next day with an order.
+    """
+    purchase = f"struct({', '.join(_MOMENT)}, product_id)"
+    visits = history.groupBy(_PERSON, "purchase_date").agg(
+        *named(first=f"min({purchase}).product_id", last=f"max({purchase}).product_id")
     )
-    both_lists = f"stack(2, {CATEGORY}, category, {OVERALL}, '') AS (tier, topic)"
-    best_sellers = (
-        owned.groupBy("product_id", "category")
-        .agg(*named(buyers="count(*)"))
-        .selectExpr(both_lists, "product_id", "buyers")
+    previous_visit = f"lag(last) OVER (PARTITION BY {_PERSON} ORDER BY purchase_date)"
+    previous_item = history.selectExpr(
+        "order_id", "BIGINT(order_item_id) + 1 AS order_item_id", "product_id AS leader"
     )
-    strength = F.expr("buyers + pmod(xxhash64(product_id), 1000000000) / 1e9")
-    entries = followers.unionByName(best_sellers).withColumn("strength", strength)
-    entries = materialize(entries, "list-entries")
-    return with_rank_from_top(entries, "strength", "position", ["tier", "topic"]).drop("strength")
-
-
-def _wanted_positions(
-    visits: DataFrame, owned: DataFrame, lists: DataFrame, per_buyer: int
-) -> DataFrame:
-    """The list entries that each buyer needs.
-
-    The overall list is needed only if the category's is too short to be sure of enough. A long run
-    of positions is cut up and spread over tasks before it is listed.
-    """
-    latest = visits.groupBy(_PERSON).agg(
-        *named(
-            last_product="max_by(last_product, purchase_date)",
-            last_category="max_by(last_category, purchase_date)",
-        )
+    steps = (
+        history.join(previous_item, ["order_id", "order_item_id"])
+        .select(_PERSON, "leader", "product_id")
+        .union(visits.selectExpr(_PERSON, previous_visit, "first"))
+        .where("leader <> product_id")
+        .groupBy("leader", "product_id")
+        .agg(*named(buyers=f"count(DISTINCT {_PERSON})"))
     )
-    depths = owned.groupBy(_PERSON).agg(*named(depth=f"count(*) + {per_buyer}"))
-    own_lists = latest.join(depths, _PERSON).selectExpr(
-        _PERSON,
-        "depth",
-        f"stack(2, {FOLLOWERS}, last_product, {CATEGORY}, last_category) AS (tier, topic)",
+    most_first = Window.partitionBy("leader").orderBy(F.desc("buyers"), "product_id")
+    frequent = (
+        steps.where(F.col("buyers") >= MIN_FOLLOWERS)
+        .withColumn("place", F.row_number().over(most_first))
+        .where(F.col("place") <= TOP_FOLLOWERS)
     )
-    lengths = lists.groupBy("tier", "topic").agg(*named(length="count(*)"))
-    with_overall = f"""
-        stack(
-            2,
-            tier, topic, least(depth, length),
-            {OVERALL}, '', if(tier = {CATEGORY} AND length < depth, depth, NULL)
-        ) AS (tier, topic, depth)
-    """
-    run = f"sequence(run_start, least(run_start + {_POSITIONS_PER_RUN - 1}, depth))"
-    return (
-        lookup(own_lists, lengths, "tier", "topic")
-        .selectExpr(_PERSON, with_overall)
-        .withColumn("run_start", F.expr(f"explode(sequence(1, depth, {_POSITIONS_PER_RUN}))"))
-        .repartition(_PERSON, "run_start")
-        .selectExpr(_PERSON, "tier", "topic", f"explode({run}) AS position")
+    totals = steps.groupBy("leader").agg(*named(total="sum(buyers)"))
+    return lookup(frequent, totals, "leader").selectExpr(
+        "leader", "product_id", "buyers / total AS share"
     )

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date, datetime
+from itertools import islice
 
 import numpy
 import pandas
@@ -196,63 +197,64 @@ def test_equal_buyers_share_a_segment_even_when_there_are_few(spark, spends):
     assert len(found) == len({segment for _, segment in found}) == len({max(g, 0) for g in spends})
 
 
-def test_suggestions_follow_the_lists_in_order_and_skip_what_is_owned(spark, tmp_path):
-    baskets = {
-        "ana": ["tent", "stove"],
-        "bia": ["tent", "stove", "novel"],
-        "caio": ["lamp", "novel"],
-        "duda": ["lamp", "novel", "atlas", "rope"],
-        "edu": ["tent"],
-        "fe": ["atlas", "lamp", "rope", "novel", "stove", "tent"],
-        "gil": ["novel"],
+def test_personal_taste_is_learnt_and_beats_the_best_sellers(spark, tmp_path):
+    # Everyone buys all four products of one category, one a month. The fourth is held out.
+    wishes = {
+        f"u{person}": [f"{'abcdef'[person % 6]}{(person // 6 + month) % 4}" for month in range(4)]
+        for person in range(48)
     }
-    books = ("novel", "atlas")
+    bought = [(person, month) for person in wishes for month in range(3)]
     feeds = {
         "sellers": [("s1",)],
-        "products": [(name, "books" if name in books else "camping") for name in baskets["fe"]],
-        "customers": [samples.customer(name, name) for name in baskets],
-        "orders": [samples.order(name, name, bought="2024-01-01") for name in baskets],
-        "order_items": [
-            samples.item(name, number, product)
-            for name, products in baskets.items()
-            for number, product in enumerate(products)
-        ],
+        "products": [(product, product[0]) for products in wishes.values() for product in products],
+        "customers": [samples.customer(person, person) for person in wishes],
+        "orders": [samples.order(f"{p}-{m}", p, bought=f"2024-0{m + 1}-01") for p, m in bought],
+        "order_items": [samples.item(f"{p}-{m}", 1, wishes[p][m]) for p, m in bought],
     }
     offers = defaultdict(list)
-    suggestions = jobs.next_products(spark, write_exports(tmp_path, feeds))
-    for person, *offer in sorted(rows_of(suggestions)):
-        offers[person].append(tuple(offer))
-
-    assert offers["edu"] == [
-        (1, "stove", "bought_next", 2),
-        (2, "lamp", "same_category", 3),
-        (3, "rope", "same_category", 2),
-        (4, "novel", "best_seller", 5),
-        (5, "atlas", "best_seller", 2),
-    ]
-    for person, products in baskets.items():
-        assert sorted([*products, *(offer[1] for offer in offers[person])]) == sorted(baskets["fe"])
+    for row in sorted(jobs.next_products(spark, write_exports(tmp_path, feeds)).collect()):
+        offers[row.customer_unique_id].append(row)
+
+    # All 24 products sell equally, so five best sellers would be right for about a quarter.
+    for person, (*owned, wanted) in wishes.items():
+        assert (offers[person][0].product_id, len(offers[person])) == (wanted, 5)
+        assert offers[person][0].reason != "best_seller"
+        assert not {offer.product_id for offer in offers[person]}.intersection(owned)
 
 
-def test_suggestions_are_bought_later_far_more_often_than_chance(spark, large_dir):
+def test_suggestions_are_bought_later_at_least_as_often_as_best_sellers(spark, large_dir):
     sales = exported_sales(spark, large_dir)
 
     class EarlierSales:
         def items(self, *columns):
             return sales.items(*columns).where("purchase_date < '2024-03-01'")
 
-    suggested = recommendations.recommend(EarlierSales()).select("customer_unique_id", "product_id")
     purchases = """
-        SELECT customer_unique_id, product_id FROM sold_items WHERE purchase_date >= '2024-03-01'
+        SELECT customer_unique_id, product_id FROM sold_items
+        WHERE purchase_date {} '2024-03-01' AND customer_unique_id IS NOT NULL
     """
-    later = set(exactly(large_dir, purchases))
-    bought = Counter(person for person, _ in later)
-    ((products,),) = exactly(large_dir, "SELECT count(DISTINCT product_id) FROM sales_fact")
+    earlier, later = (set(exactly(large_dir, purchases.format(side))) for side in ("<", ">="))
+    ranking = [product for product, _ in Counter(p for _, p in sorted(earlier)).most_common()]
+    best_sellers = {
+        (person, product)
+        for person in {person for person, _ in earlier}
+        for product in islice((p for p in ranking if (person, p) not in earlier), 5)
+    }
 
+    suggested = recommendations.recommend(EarlierSales()).select("customer_unique_id", "product_id")
     suggestions = rows_of(suggested)
-    by_chance = sum(bought[person] / products for person, _ in suggestions)
     assert set(Counter(person for person, _ in suggestions).values()) == {5}
-    assert len(later.intersection(suggestions)) > 5 * by_chance
+    assert len(later.intersection(suggestions)) >= len(later & best_sellers) > 0
+
+
+def test_deliveries_that_take_years_are_predicted_to(spark, tmp_path):
+    feeds = samples.small_shop()
+    feeds["orders"] = [
+        samples.order("o1", "c1", "delivered", "2020-01-01", "2022-01-01"),
+        samples.order("o2", "c2", "delivered", "2024-08-01", "2026-08-01"),
+    ]
+    (row,) = jobs.delivery_days(spark, write_exports(tmp_path, feeds)).collect()
+    assert row.predicted_days == pytest.approx(731)
 
 
 @pytest.mark.parametrize(
