@@ -8,7 +8,7 @@ The second parses the records, and brings together only the lines of those that
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -19,6 +19,7 @@ from stallbook.functions.arithmetic import named
 from stallbook.operators.sets import union_all
 from stallbook.schema import RAW, TEXT, Table
 from stallbook.scratch import cached
+from stallbook.session import small_frame
 from stallbook.sources.files import escape_glob
 
 NO_TABLE = Table("raw", "unknown", {})
@@ -66,11 +67,12 @@ def lines_of_batch(batch: DataFrame) -> Iterator[DataFrame]:
         yield lines
 
 
-def describe_blocks(lines: DataFrame) -> DataFrame:
+def describe_blocks(lines: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """The first pass. Per block: what is known about its file and about the quotes around it.
 
     ``file_reason`` says why the whole file is refused, if it is, and ``spans_lines`` whether the
-    block may hold part of a record of several lines.
+    block may hold part of a record of several lines. ``names`` has the ``file_path`` to report for
+    each ``<table>/<name>`` that is read.
     """
     marks = "sort_array(collect_list(struct(line_no, mark)) FILTER (WHERE mark IS NOT NULL)).mark"
     summary = named(
@@ -81,16 +83,19 @@ def describe_blocks(lines: DataFrame) -> DataFrame:
     )
     blocks = _with_marks(lines).groupBy("table_name", "file", "block").agg(*summary)
     header_checks = " ".join(f"WHEN '{name}' THEN {_header_reason(RAW[name])}" for name in RAW)
+    paths = small_frame(lines.sparkSession, list(names.items()), "name string, file_path string")
     return (
         _with_quotes_around(blocks)
         .selectExpr("*", f"first(first_line) {_ALONG_FILE} AS header")
         .selectExpr(
             "* EXCEPT (first_line, marks, header)",
             "marks <> '' OR marks_before % 2 <> parity_behind AS spans_lines",
-            "url_decode(replace(substring_index(file, '/', -2), '+', '%2B')) AS file_path",
+            "substring_index(file, '/', -2) AS name",
             f"CASE table_name {header_checks} ELSE 'unknown_folder' END AS file_reason",
             r"endswith(header, '\r') AS is_crlf",
         )
+        .join(paths, "name")
+        .drop("name")
     )
 
 

@@ -1,17 +1,16 @@
 """Loading the CSV files of a drop folder into the raw layer, each exactly once.
 
 A file ``<inbox>/<table>/<name>.csv`` feeds the raw table of its folder, and may be compressed as
-``.csv.gz``. Senders should upload under a name that starts with a dot or an underscore, and rename
-the file when it is complete.
+``.csv.gz``. Senders should upload under a name that ends in ``.part``, and rename the file when it
+is complete. Every other file is logged and leaves the inbox, whatever its name or place.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
-from dataclasses import dataclass
+import re
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stallbook.functions.arithmetic import named
@@ -19,94 +18,80 @@ from stallbook.operators.sets import union_all
 from stallbook.schema import BIGINT, RAW, TEXT, Table
 from stallbook.scratch import temporary_workspace
 from stallbook.session import concurrently, small_frame
+from stallbook.sources.claims import FILES_PER_LOAD, REJECTS, Claim, DropZone, claims
 from stallbook.sources.csv_records import NO_TABLE, describe_blocks, lines_of_files, parse_table
-from stallbook.sources.files import Files, escape_glob, new_id
+from stallbook.sources.files import escape_glob
 from stallbook.sources.warehouse import Version, Warehouse
 
-FILES_PER_LOAD = 2_000
-"""The most files in one load. More files make more loads."""
-
 FILE_LOG = Table(
     "ingest",
     "files",
     {"file_path": TEXT, "destination": TEXT, "loaded_rows": BIGINT, "rejected_rows": BIGINT},
 )
-REJECTS = Table("quarantine", "records", {"file_path": TEXT, "record_text": TEXT, "reason": TEXT})
 
+_UNPACKING = re.compile(r"hadoop\.io\.compress\.|java\.util\.zip\.")
+_PACKED_FILE = re.compile(r"\w+/[0-9a-f]+-[0-9]+\.csv\.gz")
 
-@dataclass(frozen=True)
-class DropZone:
-    """Where files arrive, where loaded ones go, and where unloadable input goes."""
 
-    inbox: str
-    archive: str
-    error: str
+def ingest(warehouse: Warehouse, zone: DropZone, files_per_load: int = FILES_PER_LOAD) -> DataFrame:
+    """Load and clear away all waiting files, and return their rows of the file log.
 
-    @classmethod
-    def under(cls, root: str) -> DropZone:
-        return cls(f"{root}/inbox", f"{root}/archive", f"{root}/error")
+    A load's files are claimed before it starts. If a run is cut short, the next one first finishes
+    that load with the same files, which skips the tables that already have it.
+    """
 
-    @property
-    def pattern(self) -> str:
-        """The glob for files that are ready to load."""
-        return f"{escape_glob(self.inbox)}/[^._]*/[^._]*.{{csv,CSV,csv.gz}}"
+    def read_files(claim: Claim) -> None:
+        load_lines(warehouse, claim, lines_of_files(warehouse.spark, zone.claimed, claim.held()))
 
-    def rejected_records(self, spark: SparkSession) -> DataFrame:
-        """Every record that didn't load, as it was written, with its file and the reason."""
-        return Warehouse(spark, self.error).read(REJECTS)
+    done = []
+    for claim in claims(warehouse, zone, files_per_load):
+        complete(warehouse, claim, read_files)
+        done.append(claim.load_id)
+    return warehouse.read(FILE_LOG, Version.of_loads(done))
 
 
-def ingest(warehouse: Warehouse, zone: DropZone, files_per_load: int = FILES_PER_LOAD) -> DataFrame:
-    """Load and clear away all waiting files, and return their rows of the file log.
+def complete(warehouse: Warehouse, claim: Claim, load: Callable[[Claim], None]) -> None:
+    """Have ``load`` read a claim's files, and move each to the archive or the error folder.
 
-    A load's files are noted before it starts. If a run is cut short, the next one first finishes
-    that load with the same files, which skips the tables that already have it. A file that can't
-    be read at all, such as a damaged gzip file, stops its load until it is taken out of the inbox.
+    A file that can't be unpacked is refused, and the others are read again without it.
     """
-    spark, store = warehouse.spark, warehouse.files
-    inbox = Files(spark, zone.inbox)
-    claims = f"{warehouse.root}/{FILE_LOG.layer}/claims"
-    done: list[str] = []
-
-    def finish(load_id: str) -> None:
-        claimed = json.loads(store.read_text(f"{claims}/{load_id}.json"))
-        names = [name for name in claimed if inbox.exists(f"{zone.inbox}/{name}")]
-        if names and not warehouse.has_load(FILE_LOG, load_id):
-            load_lines(warehouse, zone, lines_of_files(spark, zone.inbox, names), load_id, names)
-        if warehouse.has_load(FILE_LOG, load_id):
-            clear_inbox(warehouse, zone, load_id)
-            done.append(load_id)
-        store.write_text(f"{claims}/{load_id}.done", "")
-
-    for latest in store.find(f"{escape_glob(claims)}/*.json", slice(-1, None)):
-        load_id = latest.rpartition("/")[2].removesuffix(".json")
-        if not store.exists(f"{claims}/{load_id}.done"):
-            finish(load_id)
-    while waiting := inbox.find(zone.pattern, slice(files_per_load)):
-        load_id = new_id()
-        names = ["/".join(path.split("/")[-2:]) for path in waiting]
-        store.write_text(f"{claims}/{load_id}.json", json.dumps(names))
-        finish(load_id)
-    return warehouse.read(FILE_LOG, Version.of_loads(done))
+    zone, load_id = claim.zone, claim.load_id
+    while not warehouse.has_load(FILE_LOG, load_id) and (held := claim.held()):
+        try:
+            load(claim)
+            break
+        except Exception as error:
+            report = str(error)
+            damaged = set(_PACKED_FILE.findall(report)).intersection(held)
+            if not damaged or not _UNPACKING.search(report):
+                raise
+            claim.release(dict.fromkeys(damaged, zone.error))
+    if not warehouse.has_load(FILE_LOG, load_id):
+        rows = list(_refused(claim.names.values()).values())
+        warehouse.append_once(FILE_LOG, small_frame(warehouse.spark, rows, FILE_LOG.ddl), load_id)
+
+    log = warehouse.read(FILE_LOG, Version.of_loads([load_id])).collect()
+    loaded = {entry.file_path for entry in log if entry.destination == "archive"}
+    claim.release(
+        {path: zone.archive if claim.names[path] in loaded else zone.error for path in claim.held()}
+    )
 
 
-def load_lines(
-    warehouse: Warehouse, zone: DropZone, lines: DataFrame, load_id: str, names: Sequence[str] = ()
-) -> None:
+def load_lines(warehouse: Warehouse, claim: Claim, lines: DataFrame) -> None:
     """Append the loadable records of whole files to the raw tables and quarantine the others.
 
-    The file log is written last and so marks the load as complete. Files in ``names`` that have no
+    The file log is written last and so marks the load as complete. Files of the claim that have no
     lines at all are logged as refused.
     """
-    spark, store = warehouse.spark, warehouse.files
+    spark, store, load_id = warehouse.spark, warehouse.files, claim.load_id
     with store.temporary_folder(f"{warehouse.root}/{FILE_LOG.layer}") as folder:
-        files = _parse_into(folder, lines)
+        files = _parse_into(folder, claim, lines)
         records = spark.read.schema(f"{REJECTS.ddl}, line_cnt bigint").parquet(
             escape_glob(folder), recursiveFileLookup=True
         )
-        log = _file_log(names, files, records)
+        log = _file_log(claim.names.values(), files, records)
         rejects = records.where("reason IS NOT NULL").drop("line_cnt")
-        Warehouse(spark, zone.error).append_once(REJECTS, rejects, load_id)
+        Warehouse(spark, claim.zone.error).append_once(REJECTS, rejects, load_id)
         for table in RAW.values():
             loadable = f"{folder}/{table.name}/loadable=true"
             if store.exists(loadable) and not warehouse.has_load(table, load_id):
@@ -114,11 +99,11 @@ def load_lines(
     warehouse.append_once(FILE_LOG, log, load_id)
 
 
-def _parse_into(folder: str, lines: DataFrame) -> list[Row]:
+def _parse_into(folder: str, claim: Claim, lines: DataFrame) -> list[Row]:
     """Write each table's records, the loadable ones apart, and describe the files read."""
     with temporary_workspace(lines.sparkSession) as workspace:
         # Stored, the blocks have a known size, so Spark can broadcast them and leave the lines put.
-        blocks = workspace.store(describe_blocks(lines), "blocks")
+        blocks = workspace.store(describe_blocks(lines, claim.names), "blocks")
         per_file = blocks.groupBy("file_path", "table_name", "file_reason")
         totals = named(spans_lines="bool_or(spans_lines)", line_cnt="sum(block_lines)")
         files = per_file.agg(*totals).collect()
@@ -133,13 +118,13 @@ def _parse_into(folder: str, lines: DataFrame) -> list[Row]:
     return files
 
 
-def _file_log(names: Sequence[str], files: Sequence[Row], records: DataFrame) -> DataFrame:
+def _file_log(names: Iterable[str], files: Sequence[Row], records: DataFrame) -> DataFrame:
     """Each file's row of the log. A file may be archived only if its records have all its lines."""
     totals = named(
         loaded="count_if(reason IS NULL)", rejected="count(reason)", line_cnt="sum(line_cnt)"
     )
     counts = {path: rest for path, *rest in records.groupBy("file_path").agg(*totals).collect()}
-    log = {name: (name, "error", 0, 0) for name in names}
+    log = _refused(names)
     for file in files:
         loaded, rejected, line_cnt = counts.get(file.file_path, (0, 0, 0))
         if not file.file_reason and 1 + line_cnt != file.line_cnt:
@@ -149,14 +134,8 @@ def _file_log(names: Sequence[str], files: Sequence[Row], records: DataFrame) ->
     return small_frame(records.sparkSession, list(log.values()), FILE_LOG.ddl)
 
 
-def clear_inbox(warehouse: Warehouse, zone: DropZone, load_id: str) -> None:
-    """Move a complete load's files to ``<archive or error>/<load id>/``, if not there yet."""
-    files = Files(warehouse.spark, zone.inbox)
-    for entry in warehouse.read(FILE_LOG, Version.of_loads([load_id])).collect():
-        folder = zone.archive if entry.destination == "archive" else zone.error
-        target = f"{folder}/{load_id}/{entry.file_path}"
-        if not files.exists(target):
-            files.move(f"{zone.inbox}/{entry.file_path}", target)
+def _refused(names: Iterable[str]) -> dict[str, tuple]:
+    return {name: (name, "error", 0, 0) for name in names}
 
 
 def read_with_source(warehouse: Warehouse, table: Table) -> DataFrame:

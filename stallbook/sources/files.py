@@ -5,11 +5,14 @@ from __future__ import annotations
 import re
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+MOVES_AT_ONCE = 16
+
 
 def new_id() -> str:
     """A unique name for a file or folder. Later ones sort after earlier ones."""
@@ -46,6 +49,17 @@ class Files:
         matches = self._system.globStatus(self._path(pattern)) or []
         return [matches[index].getPath().toString() for index in range(len(matches))[which]]
 
+    def walk(self, folder: str) -> list[str]:
+        """The relative paths of all files at any depth below a folder, whatever their names."""
+        found = []
+        for entry in self._system.listStatus(self._path(folder)) if self.exists(folder) else []:
+            name = entry.getPath().getName()
+            if entry.isDirectory():
+                found += [f"{name}/{inner}" for inner in self.walk(f"{folder}/{name}")]
+            else:
+                found.append(name)
+        return sorted(found)
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
@@ -64,9 +78,19 @@ class Files:
         if self.exists(target):
             raise FileExistsError(target)
         self._system.mkdirs(self._path(target).getParent())
-        if not self._system.rename(self._path(source), self._path(target)):
+        system = self._system
+        has_colon = any(":" in path.rpartition("/")[2] for path in (source, target))
+        if has_colon and system.getScheme() == "file":
+            # Hadoop can't name the checksum file that it would move along.
+            system = system.getRawFileSystem()
+        if not system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def move_each(self, targets: Mapping[str, str]) -> None:
+        """Move each source to its target, several at a time."""
+        with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+            list(pool.map(self.move, targets, targets.values()))
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

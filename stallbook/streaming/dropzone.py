@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from time import sleep
+
 from pyspark.sql import DataFrame
 
+from stallbook.sources.claims import FILES_PER_LOAD, Claim, DropZone, claims
 from stallbook.sources.csv_records import lines_of_batch, read_lines
-from stallbook.sources.dropzone import FILE_LOG, FILES_PER_LOAD, DropZone, clear_inbox, load_lines
+from stallbook.sources.dropzone import FILE_LOG, complete, load_lines
+from stallbook.sources.files import escape_glob
 from stallbook.sources.warehouse import Warehouse
 from stallbook.streaming.batches import ANY_FILE_AGE, StreamRun
 
@@ -15,17 +20,27 @@ def watch_dropzone(
 ) -> None:
     """Load, quarantine and archive arriving CSV files by the rules of the batch ingest.
 
-    Each micro-batch is one load, so a replayed batch only completes what is missing. The stream
-    knows files by path: a name can be used once, and a file without any bytes is left where it is.
+    A file stream knows files by path, so it reads them once they are claimed under names that are
+    never used again. Each claim is one micro-batch, and a replay only completes what is missing.
     """
-    reader = warehouse.spark.readStream.options(
-        maxFilesPerTrigger=files_per_load, maxFileAge=ANY_FILE_AGE
-    )
-
-    def load(batch: DataFrame, load_id: str) -> None:
-        if not warehouse.has_load(FILE_LOG, load_id):
-            with lines_of_batch(batch) as lines:
-                load_lines(warehouse, zone, lines, load_id)
-        clear_inbox(warehouse, zone, load_id)
-
-    run.apply(read_lines(reader, zone.pattern), load)
+    spark = warehouse.spark
+
+    def stream_files(claim: Claim) -> None:
+        def load(batch: DataFrame, _: str) -> None:
+            if not warehouse.has_load(FILE_LOG, claim.load_id):
+                with lines_of_batch(batch) as lines:
+                    # The replay of a batch whose files have been cleared away has no lines.
+                    if not lines.isEmpty():
+                        load_lines(warehouse, claim, lines)
+
+        reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE)
+        lines = read_lines(reader, f"{escape_glob(zone.claimed)}/*/*")
+        replace(run, interval=None).apply(lines, load)
+
+    while True:
+        for claim in claims(warehouse, zone, files_per_load):
+            complete(warehouse, claim, stream_files)
+        if not run.interval:
+            return
+        seconds = "SELECT DOUBLE(timestamp_seconds(0) + CAST(? AS INTERVAL))"
+        sleep(spark.sql(seconds, [run.interval]).first()[0])

@@ -8,6 +8,7 @@ from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -49,6 +50,10 @@ def csv_files(folder):
     return sorted(f"{path.parent.name}/{path.name}" for path in Path(folder).rglob("*.csv"))
 
 
+def all_files(folder):
+    return sorted(path.name for path in Path(folder).rglob("*") if path.is_file())
+
+
 def test_values_either_fit_their_type_or_reject_their_record(spark, warehouse, zone):
     def record(number="1", time="2025-01-31 08:15:00", price="1"):
         return f"o,{number},p,s,{time},{price},"
@@ -100,7 +105,7 @@ def test_any_text_survives_a_file_that_is_read_in_many_blocks(spark, warehouse,
     drop(zone, "order_reviews/a.csv", header(REVIEWS), *records, line_end=line_end)
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        assert read_lines(spark.read, zone.pattern).select("block").distinct().count() > 15
+        assert read_lines(spark.read, f"{zone.inbox}/*").select("block").distinct().count() > 15
         ingest(warehouse, zone)
 
     expected = Counter(tuple(field or None for field in row) for row in rows)
@@ -186,7 +191,8 @@ def test_a_file_that_changes_while_it_loads_is_loaded_afresh(warehouse, zone, mo
     parse_table = dropzone.parse_table
 
     def parse_after_change(*arguments):
-        drop(zone, "sellers/a.csv", header(SELLERS), "s3,1,x,A")
+        (claimed,) = Path(zone.claimed).rglob("*.csv")
+        claimed.write_text(f"{header(SELLERS)}\ns3,1,x,A")
         return parse_table(*arguments)
 
     drop(zone, "sellers/a.csv", header(SELLERS), "s1,1,x,A", "s2,1,x,A")
@@ -199,22 +205,43 @@ def test_a_file_that_changes_while_it_loads_is_loaded_afresh(warehouse, zone, mo
 
 
 @pytest.mark.parametrize("as_stream", [False, True], ids=["batch", "stream"])
-def test_loading_goes_on_once_an_unreadable_file_is_taken_away(
-    warehouse, zone, tmp_path, as_stream
-):
-    drop(zone, "sellers/a.csv", header(SELLERS), "s1,1,x,A")
-    drop(zone, "sellers/damaged.csv.gz", "not gzip at all")
-    with pytest.raises(Exception, match="damaged.csv.gz"):
-        load(warehouse, zone, tmp_path, as_stream)
-
-    Path(zone.inbox, "sellers/damaged.csv.gz").unlink()
+def test_every_arrival_is_logged_and_leaves_the_inbox(warehouse, zone, tmp_path, as_stream):
+    loadable = ["sellers/daily.csv", "sellers/_b.csv", "sellers/.c", "sellers/d.Csv"]
+    loadable += ["sellers/2025-01-05T10:30.csv"]
+    misplaced = ["_old/c.csv", "loose.csv", "sellers/deeper/e.csv"]
+    for name in [*loadable, *misplaced]:
+        drop(zone, name, header(SELLERS), "s1,1,x,A")
+    packed = gzip.compress(f"{header(SELLERS)}\n{'s9,1,x,A\n' * 50_000}".encode())
+    unreadable = {"empty.csv": b"", "damaged.csv.gz": b"not gzip", "cut.csv.GZ": packed[:-99]}
+    for name, content in unreadable.items():
+        Path(zone.inbox, "sellers", name).write_bytes(content)
+    load(warehouse, zone, tmp_path, as_stream)
+    drop(zone, "sellers/daily.csv", header(SELLERS), "s2,1,x,A")
     load(warehouse, zone, tmp_path, as_stream)
-    assert rows_of(warehouse.read(SELLERS)) == [("s1", "1", "x", "A")]
+
+    assert bag(warehouse.read(FILE_LOG)) == Counter(
+        [(name, "archive", 1, 0) for name in [*loadable, "sellers/daily.csv"]]
+        + [(name, "error", 0, 1) for name in misplaced]
+        + [(f"sellers/{name}", "error", 0, 0) for name in unreadable]
+    )
+    assert bag(warehouse.read(SELLERS).select("seller_id")) == {("s1",): 5, ("s2",): 1}
+    assert all_files(zone.inbox) == all_files(zone.claimed) == []
+    assert len(all_files(zone.archive)) == 6 and set(unreadable) < set(all_files(zone.error))
 
 
-def test_a_delivery_of_only_an_empty_file_is_refused(warehouse, zone):
+@pytest.mark.parametrize("as_stream", [False, True], ids=["batch", "stream"])
+def test_a_delivery_of_only_an_empty_file_is_refused(warehouse, zone, tmp_path, as_stream):
     drop(zone, "sellers/nothing.csv")
-    assert rows_of(ingest(warehouse, zone)) == [("sellers/nothing.csv", "error", 0, 0)]
+    load(warehouse, zone, tmp_path, as_stream)
+    assert rows_of(warehouse.read(FILE_LOG)) == [("sellers/nothing.csv", "error", 0, 0)]
+
+
+def test_a_watch_waits_for_its_interval_between_looks(warehouse, zone, tmp_path, monkeypatch):
+    sleep = Mock(side_effect=[None, KeyboardInterrupt])
+    monkeypatch.setattr("stallbook.streaming.dropzone.sleep", sleep)
+    with pytest.raises(KeyboardInterrupt):
+        watch_dropzone(warehouse, zone, StreamRun(str(tmp_path / "progress"), "2 minutes"))
+    assert [call.args for call in sleep.call_args_list] == [(120,), (120,)]
 
 
 def test_every_finished_file_ends_in_the_archive_or_the_error_folder(spark, warehouse, zone):
@@ -225,7 +252,7 @@ def test_every_finished_file_ends_in_the_archive_or_the_error_folder(spark, ware
     drop(zone, "sellers/nothing.csv")
     drop(zone, "sellers/reordered.csv", ",".join(reversed(SELLERS.columns)), "A,x,1,s2")
     drop(zone, "returns/a.csv", "order_id", "o1", "o1")
-    drop(zone, "sellers/_uploading.csv", header(SELLERS), "s3,1,x,A")
+    drop(zone, "sellers/uploading.csv.part", header(SELLERS), "s3,1,x,A")
 
     assert sorted(rows_of(ingest(warehouse, zone, files_per_load=3))) == [
         ("returns/a.csv", "error", 0, 2),
@@ -234,7 +261,7 @@ def test_every_finished_file_ends_in_the_archive_or_the_error_folder(spark, ware
         ("sellers/nothing.csv", "error", 0, 0),
         ("sellers/reordered.csv", "error", 0, 1),
     ]
-    assert csv_files(zone.inbox) == ["sellers/_uploading.csv"]
+    assert all_files(zone.inbox) == ["uploading.csv.part"]
     assert csv_files(zone.archive) == [odd_name, "sellers/header only.csv"]
     refused = ["returns/a.csv", "sellers/nothing.csv", "sellers/reordered.csv"]
     assert csv_files(zone.error) == refused
@@ -249,7 +276,7 @@ def test_every_finished_file_ends_in_the_archive_or_the_error_folder(spark, ware
 
 
 @pytest.mark.parametrize("as_stream", [False, True], ids=["batch", "stream"])
-@pytest.mark.parametrize("fails_at", ["/order_items/appended/", "/sellers/b.csv"])
+@pytest.mark.parametrize("fails_at", ["/claimed/sellers/", "/order_items/appended/", "/b.csv"])
 def test_a_load_that_is_cut_short_is_finished_exactly_once(
     warehouse, zone, tmp_path, monkeypatch, as_stream, fails_at
 ):
