@@ -9,12 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stallbook.functions.arithmetic import named
+from stallbook.functions.measures import GMV
 from stallbook.operators.dedup import first_per_key
-from stallbook.operators.joins import matching
+from stallbook.operators.joins import lookup, matching
 from stallbook.operators.sets import changed_rows
-from stallbook.schema import CUSTOMERS, INT, Table
+from stallbook.plans.sales import Sales
+from stallbook.schema import CUSTOMERS, DATE, INT, Table
 from stallbook.sources.warehouse import Warehouse
 
+CUSTOMER_EXPORTS = Table(
+    "raw",
+    "customer_exports",
+    {**CUSTOMERS.types, "export_date": DATE},
+    key=("customer_id", "export_date"),
+)
 CUSTOMER_VERSIONS = Table(
     "history",
     "customer_versions",
@@ -35,7 +44,7 @@ def record_export(warehouse: Warehouse, customers: DataFrame, export_no: int) ->
     if export_no < max(recorded, default=0):
         raise ValueError(f"export {export_no} is older than one that is already recorded")
 
-    versions = matching(warehouse.read(CUSTOMER_VERSIONS), customers, *CUSTOMERS.key)
+    versions = matching(warehouse.read(CUSTOMER_VERSIONS), customers, *CUSTOMERS.key, unique=True)
     latest = first_per_key(versions, CUSTOMERS.key, ["-from_export"]).drop("from_export")
     changes = changed_rows(latest, customers, CUSTOMERS.key)
     new_versions = changes.selectExpr("after.*", f"INT({export_no}) AS from_export")
@@ -51,3 +60,41 @@ def customer_history(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(CUSTOMER_VERSIONS).withColumn(
         "until_export", F.lead("from_export").over(in_order)
     )
+
+
+def dated_versions(exports: DataFrame) -> DataFrame:
+    """The versions in many staged exports at once, with ``version_no`` and ``valid_from``."""
+    in_order = "OVER (PARTITION BY customer_id ORDER BY export_date)"
+    address = f"struct({', '.join(CUSTOMERS.columns)})"
+    return (
+        exports.selectExpr("*", f"{address} IS DISTINCT FROM lag({address}) {in_order} AS is_new")
+        .where("is_new")
+        .withColumn("version_no", F.expr(f"row_number() {in_order}"))
+        .selectExpr(*CUSTOMERS.columns, "version_no", "export_date AS valid_from")
+    )
+
+
+def orders_as_of_purchase(sales: Sales, versions: DataFrame) -> DataFrame:
+    """Each order with its customer's version on the day of purchase, and their state now.
+
+    A customer's few versions are joined as one sorted list, so no order is ever doubled. Before
+    the first version, ``version_no`` and ``state_at_purchase`` are null.
+    """
+    orders = (
+        sales.items("order_id", "customer_id", "purchase_date", "item_value")
+        .groupBy("order_id", "customer_id", "purchase_date")
+        .agg(*named(gmv=GMV))
+    )
+    timelines = versions.groupBy("customer_id").agg(
+        *named(timeline="sort_array(collect_list(struct(valid_from, version_no, customer_state)))")
+    )
+    then = "try_element_at(filter(timeline, v -> v.valid_from <= purchase_date), -1)"
+    return lookup(orders, timelines, "customer_id", how="left").selectExpr(
+        "order_id",
+        "customer_id",
+        "purchase_date",
+        f"{then}.version_no AS version_no",
+        f"{then}.customer_state AS state_at_purchase",
+        "try_element_at(timeline, -1).customer_state AS current_state",
+        "gmv",
+    )

@@ -34,11 +34,12 @@ class LazyFrames(Mapping[str, DataFrame]):
 def read_exports(spark: SparkSession, folder: str, suffix: str = "") -> Frames:
     """The raw tables in ``folder``. ``suffix`` picks another export of them, such as '_next'."""
     prepare_session(spark)
+    return LazyFrames(RAW.values(), lambda table: read_export(spark, folder, table, suffix))
 
-    def read(table: Table) -> DataFrame:
-        return spark.read.schema(table.ddl).parquet(_path(folder, table, suffix))
 
-    return LazyFrames(RAW.values(), read)
+def read_export(spark: SparkSession, folder: str, table: Table, suffix: str = "") -> DataFrame:
+    """One table in ``folder``."""
+    return spark.read.schema(table.ddl).parquet(_path(folder, table, suffix))
 
 
 def export_stamp(spark: SparkSession, folder: str, tables: Iterable[Table]) -> str:

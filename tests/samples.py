@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 
@@ -117,6 +117,9 @@ def messy_feeds(seed: int) -> dict[str, list[tuple]]:
     def customer_row() -> tuple:
         return some_id("c", 30), some_id("u", 40), *address()
 
+    def export_day() -> date | None:
+        return pick(date(2017, 10, 16), date(2017, 11, 1), date(2018, 1, 3))
+
     def order_row() -> tuple:
         times = (time() for _ in range(5))
         return some_id("o", 70), some_id("c", 34), label("canceled", "delivered"), *times
@@ -143,6 +146,7 @@ def messy_feeds(seed: int) -> dict[str, list[tuple]]:
         "order_payments": (180, payment_row),
         "order_reviews": (180, review_row),
         "geolocation": (40, lambda: (pick("01000", "01001", "20000"), degrees(), degrees())),
+        "customer_exports": (120, lambda: (*customer_row(), export_day())),
     }
     feeds = {}
     for name, (count, make) in makers.items():

@@ -12,7 +12,9 @@ import pyarrow
 import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.schema import DEGREES, INT, MONEY, RAW, TEXT, TIME, Table
+from stallbook.plans.history import CUSTOMER_EXPORTS
+from stallbook.schema import DATE, DEGREES, INT, MONEY, RAW, TEXT, TIME, Table
+from stallbook.sources.files import new_id
 
 Feeds = Mapping[str, Sequence[tuple]]
 
@@ -28,10 +30,18 @@ AS_IF_HUGE = {
 _ARROW_TYPES = {
     TEXT: pyarrow.string(),
     INT: pyarrow.int32(),
+    DATE: pyarrow.date32(),
     TIME: pyarrow.timestamp("us"),
     MONEY: pyarrow.decimal128(18, 2),
     DEGREES: pyarrow.decimal128(38, 18),
 }
+_SPARK_TYPES = {
+    "VARCHAR": "string",
+    "INTEGER": "int",
+    "HUGEINT": "bigint",
+    "TIMESTAMP": "timestamp_ntz",
+}
+"""Spark's names for those of DuckDB's types that it calls otherwise."""
 
 
 def write_parquet(path: Path, table: Table, rows: Sequence[tuple]) -> None:
@@ -44,7 +54,8 @@ def write_parquet(path: Path, table: Table, rows: Sequence[tuple]) -> None:
 
 def write_exports(folder: Path, feeds: Feeds) -> str:
     """Write a folder of exports, with empty tables for the feeds left out."""
-    for name, table in {**RAW, "customers_next": RAW["customers"]}.items():
+    later = {"customers_next": RAW["customers"], CUSTOMER_EXPORTS.name: CUSTOMER_EXPORTS}
+    for name, table in (RAW | later).items():
         write_parquet(folder / f"raw_{name}.parquet", table, feeds.get(name, []))
     return str(folder)
 
@@ -69,6 +80,8 @@ def bag(frame: DataFrame) -> Counter:
 def assert_matches_sql(frame: DataFrame, raw_dir: str, query: str, in_order: bool = False) -> None:
     expected = run_sql(raw_dir, query)
     assert frame.columns == expected.columns
+    for (name, ours), theirs in zip(frame.dtypes, map(str, expected.types)):
+        assert ours == _SPARK_TYPES.get(theirs, theirs.lower()), name
     if in_order:
         assert rows_of(frame) == expected.fetchall()
     else:
@@ -80,6 +93,22 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def scanned_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """When the block ends, the list has the rows that each of its stages read from files."""
+    context, group, counts = spark.sparkContext, new_id(), []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, engine = context.statusTracker(), context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        counts.append(engine.statusStore().lastStageAttempt(stage).inputRecords())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     earlier = {key: spark.conf.get(key, None) for key in values}
