@@ -7,10 +7,11 @@ displaces a valid one. Values pass unchanged, and text matches exactly.
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 
+from stallbook.functions.arithmetic import named
 from stallbook.operators.dedup import first_per_key
 from stallbook.operators.joins import lookup, matching, not_matching
 from stallbook.plans.integrity import enforce
@@ -38,12 +39,17 @@ def stage(
     keep: Collection[str] | None = None,
     parents: Frames | None = None,
     count_as: str | None = None,
+    store: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> DataFrame:
     """The smallest row of each key, among the raw rows that have a key and staged parents.
 
     ``keep`` names the columns wanted besides the key; the default is all. A frame in ``parents``
     stands in for that staged parent, and its other columns are passed down to the children, which
     saves joining it again. ``count_as`` adds the number of rows that competed for the key.
+
+    With ``store``, a table that has several parents outside its key isn't joined to them. The few
+    ids that they lack are found and stored first, and rows with those ids are left out, which needs
+    no shuffle. Such parents then pass no columns down.
     """
     parents = parents or {}
     kept = [name for name in table.columns if keep is None or name in keep or name in table.key]
@@ -54,7 +60,11 @@ def stage(
     in_key = [link for link in table.foreign_keys if link.column in table.key]
     outside_key = [link for link in table.foreign_keys if link not in in_key]
 
-    rows = _with_parents(raw[table.name].where(has_key(table)), outside_key, raw, parents)
+    rows = raw[table.name].where(has_key(table))
+    if store and len(outside_key) > 1:
+        rows = _without_unknown_ids(rows, outside_key, raw, parents, store)
+    else:
+        rows = _with_parents(rows, outside_key, raw, parents)
     carried = [name for name, through in inherited.items() if through not in table.key]
     rows = first_per_key(rows.selectExpr(*compared, *carried), table.key, count_as=count_as)
     rows = _with_parents(rows, in_key, raw, parents)
@@ -75,6 +85,29 @@ def _with_parents(
     return rows
 
 
+def _without_unknown_ids(
+    rows: DataFrame,
+    links: Sequence[ForeignKey],
+    raw: Frames,
+    given: Frames,
+    store: Callable[[DataFrame, str], DataFrame],
+) -> DataFrame:
+    """Stored, the unknown ids have a true size, by which Spark decides on broadcasting them."""
+
+    def unknown_ids(link: ForeignKey) -> DataFrame:
+        column, parent = link
+        known = given.get(parent.name)
+        if known is None:
+            known = _with_parents(raw[parent.name], parent.foreign_keys, raw, {})
+        ids = rows.selectExpr(column, "FALSE AS is_known").union(known.selectExpr(column, "TRUE"))
+        ids = ids.groupBy(column).agg(*named(is_known="bool_or(is_known)"))
+        return store(ids.where("NOT is_known").select(column), f"unknown-{parent.name}")
+
+    for link, unknown in zip(links, concurrently(rows.sparkSession, unknown_ids, links)):
+        rows = not_matching(rows.dropna(subset=link.column), unknown, link.column, unique=True)
+    return rows
+
+
 def _inherited_columns(table: Table, parents: Frames) -> dict[str, str]:
     """The attributes of the given parents, each with the table's column that leads to it."""
     return {
@@ -91,7 +124,7 @@ def _deciding_columns(table: Table, wanted: Collection[str]) -> list[str]:
     return table.columns[: max(map(table.columns.index, wanted)) + 1]
 
 
-def _parent_keys(table: Table, staged: Frames) -> Frames:
+def parent_keys(table: Table, staged: Frames) -> Frames:
     """The keys of those of the table's parents that ``staged`` holds."""
     return {
         parent.name: staged[parent.name].selectExpr(column)
@@ -106,7 +139,7 @@ def stage_all(raw: Frames, **finished: DataFrame) -> Frames:
     def rows(table: Table) -> DataFrame:
         if table.name in finished:
             return finished[table.name]
-        return stage(table, raw, parents=_parent_keys(table, finished))
+        return stage(table, raw, parents=parent_keys(table, finished))
 
     return LazyFrames(STAGING, rows)
 
@@ -126,12 +159,14 @@ def refresh_staging(
     versions: dict[Table, Version] = {}
 
     def load(table: Table) -> None:
-        rows = stage(table, raw, parents=_parent_keys(table, staged), count_as="raw_copies")
+        parents = parent_keys(table, staged)
+        rows = stage(table, raw, parents=parents, count_as="raw_copies", store=workspace.store)
         versions[table] = Version(warehouse.write(table, rows).folders, inputs)
         staged[table.name] = warehouse.read(table, versions[table])
 
-    for level in STAGING_LEVELS:
-        concurrently(warehouse.spark, load, [table for table in level if table in tables])
+    with temporary_workspace(warehouse.spark) as workspace:
+        for level in STAGING_LEVELS:
+            concurrently(warehouse.spark, load, [table for table in level if table in tables])
     affected = [
         table
         for table in STAGING
