@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import date_id, day_of
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import Narrowing, lookup
 from stallbook.operators.ranking import with_surrogate_keys
 from stallbook.plans.integrity import enforce
 from stallbook.schema import (
@@ -27,6 +27,7 @@ from stallbook.schema import (
     Table,
 )
 from stallbook.session import concurrently
+from stallbook.sources.files import new_id
 from stallbook.sources.warehouse import Version, Warehouse
 
 
@@ -84,18 +85,39 @@ def members(dimension: Table, staged: Frames) -> DataFrame:
     return rows.selectExpr(*(name for name in dimension.columns if name in rows.columns))
 
 
-def add_unseen(warehouse: Warehouse, candidates: Mapping[Table, DataFrame]) -> None:
+def add_unseen(
+    warehouse: Warehouse, candidates: Mapping[Table, DataFrame], narrow: Narrowing | None = None
+) -> None:
     """Append to each dimension its candidates whose natural key isn't stored yet.
 
     New rows can't clash with stored ones, so only the new rows are checked. Repeating the call
-    adds nothing, which also makes it safe to retry.
+    adds nothing, which also makes it safe to retry. ``narrow`` can cut the stored rows down to the
+    candidates' keys more cheaply than a join.
+
+    A load's name starts with the highest key before it, so the last load by name has the highest
+    keys, and no other needs to be read to go on numbering.
     """
+    names: dict[Table, str] = {}
 
     def write_unseen(dimension: Table) -> Version | None:
-        is_first_load = not warehouse.load_ids(dimension)
-        stored = None if is_first_load else warehouse.read(dimension)
-        written = warehouse.write(dimension, _new_rows(dimension, candidates[dimension], stored))
-        return written if is_first_load or warehouse.read(dimension, written).head() else None
+        (key,), natural_key, highest = dimension.key, dimension.natural_key, 0
+        rows, loads = candidates[dimension], warehouse.load_ids(dimension)
+        if loads:
+            # Narrowing the stored side first spares shuffling it when there are few candidates.
+            stored = warehouse.read(dimension)
+            seen = narrow(stored, natural_key) if narrow else stored.join(rows, natural_key, "semi")
+            rows = rows.join(seen, natural_key, "left_anti")
+            latest = warehouse.read(dimension, Version.of_loads([max(loads)]))
+            highest = latest.agg(F.max(key)).first()[0] or 0
+        if key not in rows.columns:
+            rows = with_surrogate_keys(rows, natural_key, key, above=highest)
+        names[dimension] = f"over-{highest:019d}-{new_id()}"
+        lookups = {
+            "parquet.bloom.filter.adaptive.enabled": "true",
+            f"parquet.bloom.filter.enabled#{natural_key}": "true",
+        }
+        written = warehouse.write(dimension, rows.select(dimension.columns), **lookups)
+        return written if not loads or warehouse.read(dimension, written).head() else None
 
     written = zip(candidates, concurrently(warehouse.spark, write_unseen, candidates))
     additions = {dimension: version for dimension, version in written if version}
@@ -103,20 +125,7 @@ def add_unseen(warehouse: Warehouse, candidates: Mapping[Table, DataFrame]) -> N
         added = {table.name: warehouse.read(table, version) for table, version in additions.items()}
         enforce(additions, added)
     for dimension, version in additions.items():
-        warehouse.append(dimension, version)
-
-
-def _new_rows(dimension: Table, candidates: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The unseen candidates, under surrogate keys above all stored ones."""
-    (key,), natural_key, highest = dimension.key, dimension.natural_key, 0
-    if stored is not None:
-        # Narrowing the stored side first spares shuffling it when there are few candidates.
-        seen = stored.join(candidates, natural_key, "left_semi")
-        candidates = candidates.join(seen, natural_key, "left_anti")
-        highest = stored.agg(F.max(key)).first()[0] or 0
-    if key not in candidates.columns:
-        candidates = with_surrogate_keys(candidates, natural_key, key, above=highest)
-    return candidates.selectExpr(*dimension.columns)
+        warehouse.append(dimension, version, names[dimension])
 
 
 def load_dimension(warehouse: Warehouse, dimension: Table, staged: Frames) -> DataFrame:

@@ -2,12 +2,13 @@
 
 It is stored in one folder per purchase month and sorted by date and seller, with Bloom filters on
 the customer, seller and product keys wherever Parquet's dictionaries don't already list them. A
-date range then skips whole folders, and a key lookup skips row groups.
+date range then skips whole folders, or in SQL all row groups outside it, as a key lookup does.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Container, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from stallbook.schema import (
     DIM_SELLER,
     DIMENSIONS,
     FACT_SALES,
+    SURROGATE_DIMENSIONS,
     Frames,
     Table,
 )
@@ -37,6 +39,10 @@ FACT_NAMES = {
 }
 """Staged columns that go by another name in the fact."""
 
+_NATURAL_KEYS = {table.key[0]: table.natural_key for table in SURROGATE_DIMENSIONS}
+NATURAL_COLUMNS = [_NATURAL_KEYS.get(name, name) for name in FACT_SALES.columns]
+"""The fact's columns, with each dimension's natural key in place of its surrogate key."""
+
 # The smallest row wins, so these are negated. A time is negated as its distance from a fixed one.
 HIGHEST_SEQUENCE_FIRST = "-BIGINT(payment_sequential)"
 LATEST_ANSWER_FIRST = "TIMESTAMP_NTZ '1970-01-01' - review_answer_timestamp"
@@ -44,6 +50,7 @@ LATEST_ANSWER_FIRST = "TIMESTAMP_NTZ '1970-01-01' - review_answer_timestamp"
 ORDER_MONTH = "INT(order_date_id DIV 100)"
 """The partition of a fact row, as yyyymm."""
 
+_ROW_ORDER = ("order_date_id", "seller_sk", "product_sk")
 _LOOKUP_FILTERS = {
     "parquet.bloom.filter.adaptive.enabled": "true",
     "parquet.bloom.filter.enabled#customer_sk": "true",
@@ -97,50 +104,45 @@ def build_fact(staged: Frames, dimensions: Frames) -> DataFrame:
 def write_fact(warehouse: Warehouse, rows: DataFrame) -> Version:
     """Store fact rows in the monthly layout and check them, without publishing them.
 
-    Rebalancing spreads a busy month over as many tasks as its size calls for.
+    Each file gets one range of dates and sellers, so even a busy day is spread over many tasks.
     """
-    arranged = (
-        rows.withColumn("order_month", F.expr(ORDER_MONTH))
-        .hint("rebalance", "order_month")
-        .sortWithinPartitions("order_month", "order_date_id", "seller_sk", "product_sk")
-    )
-    written = warehouse.write(FACT_SALES, arranged, ["order_month"], **_LOOKUP_FILTERS)
+    written = write_months(warehouse, rows.repartitionByRange(*_ROW_ORDER, "order_id"))
     frames = {dimension.name: warehouse.read(dimension) for dimension in DIMENSIONS}
     enforce([FACT_SALES], {**frames, FACT_SALES.name: warehouse.read(FACT_SALES, written)})
     return written
 
 
+def write_months(warehouse: Warehouse, rows: DataFrame) -> Version:
+    """Store fact rows in the monthly layout from the tasks that hold them, without any check."""
+    arranged = rows.withColumn("order_month", F.expr(ORDER_MONTH))
+    arranged = arranged.sortWithinPartitions("order_month", *_ROW_ORDER)
+    return warehouse.write(FACT_SALES, arranged, ["order_month"], **_LOOKUP_FILTERS)
+
+
 def load_fact(warehouse: Warehouse, staged: Frames, inputs: Sequence[str] = ()) -> None:
     """Replace the stored fact, noting the ``inputs`` behind it. Load the dimensions first."""
     written = write_fact(warehouse, build_fact(staged, warehouse.snapshot("dm")))
     warehouse.publish({FACT_SALES: Version(written.folders, inputs)})
 
 
-def month_folders(warehouse: Warehouse, version: Version) -> dict[int, str]:
-    """The folder that holds each month of a version of the fact."""
-    folders = [folder for folder in version.folders if "order_month=" in folder]
-    for path in warehouse.paths(FACT_SALES, Version(set(version.folders).difference(folders))):
-        months = warehouse.files.find(f"{path}/order_month=*")
-        folders += ["/".join(month.split("/")[-2:]) for month in months]
-    return {int(folder.rpartition("=")[2]): folder for folder in folders}
+def only_months(warehouse: Warehouse, version: Version, months: Container[int]) -> Version:
+    """The folders and files of a version of the fact that hold some yyyymm months."""
+    parts = [part for part in version.folders if "order_month=" in part]
+    for path in warehouse.paths(FACT_SALES, Version(set(version.folders).difference(parts))):
+        folders = warehouse.files.find(f"{path}/order_month=*")
+        parts += ["/".join(folder.split("/")[-2:]) for folder in folders]
+    month_in = re.compile(r"order_month=(-?\d+)")
+    return Version([part for part in parts if int(month_in.search(part)[1]) in months])
 
 
 def read_date_range(warehouse: Warehouse, from_id: int, to_id: int) -> DataFrame:
     """The stored fact rows between two yyyymmdd days, both included."""
-    paths = warehouse.paths(FACT_SALES, warehouse.version(FACT_SALES))
-    if not paths:
-        return warehouse.read(FACT_SALES)
-    return (
-        warehouse.spark.read.schema(f"{FACT_SALES.ddl}, load string, order_month int")
-        .option("basePath", warehouse.folder(FACT_SALES))
-        .parquet(*paths)
-        .where(F.col("order_month").between(from_id // 100, to_id // 100))
-        .where(F.col("order_date_id").between(from_id, to_id))
-        .selectExpr(*FACT_SALES.columns)
-    )
+    months = range(from_id // 100, to_id // 100 + 1)
+    stored = only_months(warehouse, warehouse.version(FACT_SALES), months)
+    return warehouse.read(FACT_SALES, stored).where(F.col("order_date_id").between(from_id, to_id))
 
 
-def read_for_member(warehouse: Warehouse, dimension: Table, member_id: str) -> DataFrame:
+def read_for_member(warehouse: Warehouse, dimension: Table, member_id: str | None) -> DataFrame:
     """The stored fact rows of one customer, seller or product.
 
     The surrogate key is fetched first, so that it reaches the scan as a constant.

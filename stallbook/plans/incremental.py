@@ -1,8 +1,8 @@
 """Merging new raw loads into the mart, as a cheaper step between full refreshes.
 
-Only the orders that the new rows can affect are staged again, and only the months in which a fact
-row changes are rewritten. The fact ends equal to a full rebuild. The staging tables are left for
-the next full refresh.
+Only the orders that the new rows can affect are staged again, and only their months of the fact are
+read. New and changed rows are appended, and only the files that lose a row are rewritten. The fact
+ends equal to a full rebuild. The staging tables are left for the next full refresh.
 """
 
 from __future__ import annotations
@@ -10,13 +10,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stallbook.functions.dates import day_of
+from stallbook.functions.dates import date_id, day_of
 from stallbook.operators.joins import matching, not_matching
 from stallbook.operators.sets import changed_rows, union_all
 from stallbook.plans.dimensions import add_unseen, calendar, days_spanned, members
-from stallbook.plans.fact import ORDER_MONTH, build_fact, month_folders, write_fact
+from stallbook.plans.fact import ORDER_MONTH, build_fact, only_months, write_fact, write_months
 from stallbook.plans.sales import MartSales
 from stallbook.plans.staging import ORDER_TABLES, stage, stage_all
 from stallbook.schema import (
@@ -39,7 +38,7 @@ from stallbook.scratch import Workspace, materialize, temporary_workspace
 from stallbook.sources.raw_layer import raw_loads, read_raw_loads
 from stallbook.sources.warehouse import Version, Warehouse
 
-_NAMED_BY = {CUSTOMERS: ORDERS, PRODUCTS: ORDER_ITEMS, SELLERS: ORDER_ITEMS}
+NAMED_BY = {CUSTOMERS: ORDERS, PRODUCTS: ORDER_ITEMS, SELLERS: ORDER_ITEMS}
 """The parents that don't belong to an order, each with the table that names it."""
 
 _GROWING_DIMENSIONS = {DIM_CUSTOMER: CUSTOMERS, DIM_PRODUCT: PRODUCTS, DIM_SELLER: SELLERS}
@@ -53,10 +52,10 @@ def merge_new_loads(warehouse: Warehouse) -> DataFrame:
     current, loads = warehouse.version(FACT_SALES), raw_loads(warehouse)
     if not current.inputs or not set(loads).issuperset(current.inputs):
         raise ValueError("refresh the warehouse from its own raw layer before merging into it")
-    stored = warehouse.read(FACT_SALES, current)
     new_loads = sorted(set(loads).difference(current.inputs))
     if not new_loads:
-        return changed_rows(stored.limit(0), stored.limit(0), FACT_SALES.key)
+        nothing = warehouse.read(FACT_SALES, Version([]))
+        return changed_rows(nothing, nothing, FACT_SALES.key)
 
     raw = read_raw_loads(warehouse, loads)
     delivery = read_raw_loads(warehouse, new_loads)
@@ -67,16 +66,39 @@ def merge_new_loads(warehouse: Warehouse) -> DataFrame:
         # a rival's reviews takes that order's own rivals too.
         affected = _with_review_rivals(workspace, touched, raw)
         consulted = _with_review_rivals(workspace, affected, raw)
-        staged = _stage_orders(workspace, consulted, raw, delivery)
-
-        rebuilt = build_fact(staged, _extend_dimensions(warehouse, staged))
-        changes = changed_rows(
-            matching(stored, affected, "order_id"),
-            matching(rebuilt, affected, "order_id"),
-            FACT_SALES.key,
+        of_orders = workspace.store_each(
+            {
+                table.name: matching(raw[table.name], consulted, "order_id", unique=True)
+                for table in ORDER_TABLES
+            }
         )
-        changes = materialize(changes, "fact-changes")
-    warehouse.publish({FACT_SALES: Version(_apply(warehouse, current, changes), loads)})
+        staged = _stage_orders(workspace, of_orders, raw, delivery)
+        # Whichever copy of an order was staged before, its fact rows lie in that copy's month.
+        within = only_months(warehouse, current, _purchase_months(of_orders[ORDERS.name]))
+        changes = rebuild_orders(warehouse, affected, staged, workspace, within, loads)
+        return materialize(changes, "fact-changes")
+
+
+def rebuild_orders(
+    warehouse: Warehouse,
+    orders: DataFrame,
+    staged: Frames,
+    workspace: Workspace,
+    within: Version | None = None,
+    inputs: Sequence[str] = (),
+) -> DataFrame:
+    """Publish the fact with the rows of the distinct ``orders`` built anew; return the changes.
+
+    ``staged`` holds at least their rows and parents. ``within`` is the part of the fact that holds
+    their earlier rows, by default all of it, and ``inputs`` is noted with the new contents.
+    """
+    current = warehouse.version(FACT_SALES)
+    stored = warehouse.read_placed(FACT_SALES, within or current)
+    before = workspace.store(matching(stored, orders, "order_id", unique=True), "earlier-rows")
+    rebuilt = build_fact(staged, _extend_dimensions(warehouse, staged))
+    after = matching(rebuilt, orders, "order_id", unique=True)
+    changes = workspace.store(changed_rows(before.drop("file"), after, FACT_SALES.key), "changes")
+    warehouse.publish({FACT_SALES: Version(_apply(warehouse, current, before, changes), inputs)})
     return changes
 
 
@@ -93,7 +115,7 @@ def _touched_orders(earlier: Frames, delivery: Frames) -> DataFrame:
     A parent that is merely sent again touches nothing, however many orders name it.
     """
     rows = [delivery[table.name] for table in ORDER_TABLES]
-    for parent, child in _NAMED_BY.items():
+    for parent, child in NAMED_BY.items():
         (key,) = parent.key
         delivered = delivery[parent.name].select(key)
         resent = matching(earlier[parent.name], delivered, key)
@@ -107,24 +129,22 @@ def _with_review_rivals(workspace: Workspace, orders: DataFrame, raw: Frames) ->
     The ids are stored in between, so that Spark sees how few they are and needn't shuffle reviews.
     """
     reviews = raw[ORDER_REVIEWS.name]
-    ids = workspace.store(matching(reviews, orders, "order_id").select("review_id"), "review-ids")
-    rivals = matching(reviews, ids, "review_id").select("order_id")
+    ids = matching(reviews, orders, "order_id", unique=True).select("review_id").distinct()
+    ids = workspace.store(ids, "review-ids")
+    rivals = matching(reviews, ids, "review_id", unique=True).select("order_id")
     return workspace.store(orders.union(rivals).distinct(), "rivals")
 
 
-def _stage_orders(workspace: Workspace, orders: DataFrame, raw: Frames, delivery: Frames) -> Frames:
+def _stage_orders(workspace: Workspace, of_orders: Frames, raw: Frames, delivery: Frames) -> Frames:
     """The staged rows of some orders, of the parents that they name, and of delivered parents.
 
-    Each large raw table is scanned once here, and everything after reads the stored extracts.
+    Each parent's raw table is scanned once here, and everything after reads the stored extracts.
     """
-    part = workspace.store_each(
-        {table.name: matching(raw[table.name], orders, "order_id") for table in ORDER_TABLES}
-    )
-    part[CATEGORY_TRANSLATION.name] = raw[CATEGORY_TRANSLATION.name]
-    for parent, child in _NAMED_BY.items():
+    part = {**of_orders, CATEGORY_TRANSLATION.name: raw[CATEGORY_TRANSLATION.name]}
+    for parent, child in NAMED_BY.items():
         ids = part[child.name].select(*parent.key).union(delivery[parent.name].select(*parent.key))
         part[parent.name] = matching(raw[parent.name], ids, *parent.key)
-    finished = workspace.store_each({parent.name: stage(parent, part) for parent in _NAMED_BY})
+    finished = workspace.store_each({parent.name: stage(parent, part) for parent in NAMED_BY})
     finished[ORDERS.name] = workspace.store(stage_all(part, **finished)[ORDERS.name], "orders")
     return stage_all(part, **finished)
 
@@ -142,22 +162,29 @@ def _extend_dimensions(warehouse: Warehouse, staged: Frames) -> Frames:
 
     stored = {table.name: warehouse.read(table) for table in SURROGATE_DIMENSIONS}
     for table, source in _GROWING_DIMENSIONS.items():
-        stored[table.name] = matching(stored[table.name], staged[source.name], table.natural_key)
+        wanted_ids = staged[source.name]
+        stored[table.name] = matching(stored[table.name], wanted_ids, *source.key, unique=True)
     return stored
 
 
-def _apply(warehouse: Warehouse, current: Version, changes: DataFrame) -> Sequence[str]:
-    """Rewrite the months that have changes, and return the folders of the whole new fact."""
-    days = changes.select(F.explode(F.array("before.order_date_id", "after.order_date_id")))
-    months = days.toDF("order_date_id").dropna().selectExpr(ORDER_MONTH).distinct()
-    changed = {month for (month,) in months.collect()}
-    if not changed:
-        return current.folders
+def _purchase_months(orders: DataFrame) -> set[int]:
+    days = orders.selectExpr(f"{date_id('order_purchase_timestamp')} AS order_date_id")
+    return {month for (month,) in days.selectExpr(ORDER_MONTH).distinct().collect()}
 
-    folders = month_folders(warehouse, current)
-    outdated = Version([folder for month, folder in folders.items() if month in changed])
-    kept_rows = not_matching(warehouse.read(FACT_SALES, outdated), changes, *FACT_SALES.key)
-    new_rows = changes.where("after IS NOT NULL").select("after.*")
-    written = write_fact(warehouse, kept_rows.unionByName(new_rows))
-    unchanged = [folder for month, folder in folders.items() if month not in changed]
-    return [*written.folders, *unchanged]
+
+def _apply(
+    warehouse: Warehouse, current: Version, before: DataFrame, changes: DataFrame
+) -> Sequence[str]:
+    """Write the changes, and return the folders and files of the whole new fact."""
+    if changes.isEmpty():
+        return current.folders
+    written = [write_fact(warehouse, changes.where("after IS NOT NULL").select("after.*"))]
+    gone = changes.where("before IS NOT NULL")
+    losing = matching(before, gone, *FACT_SALES.key, unique=True).select("file").distinct()
+    outdated = [file for (file,) in losing.collect()]
+    if outdated:
+        rows = warehouse.read(FACT_SALES, Version(outdated))
+        kept = not_matching(rows, gone, *FACT_SALES.key, unique=True)
+        written.append(write_months(warehouse, kept))
+    new_folders = [folder for version in written for folder in version.folders]
+    return [*warehouse.without(FACT_SALES, current, outdated), *new_folders]

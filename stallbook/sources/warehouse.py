@@ -15,14 +15,13 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import cache
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.operators.dedup import first_per_key
 from stallbook.schema import LAYERS, Frames, Table
 from stallbook.scratch import scratch_folder
 from stallbook.session import concurrently, prepare_session, small_frame
@@ -33,15 +32,13 @@ APPENDED = "appended"
 
 
 class Version(NamedTuple):
-    """Contents for a table, as folders below the table's own.
+    """Contents for a table, as folders below the table's own, or single files in them.
 
-    ``inputs`` names the loads that they were built from. The folders in ``pending`` hold upserted
-    rows that haven't been merged into the others yet.
+    ``inputs`` names the loads that they were built from.
     """
 
     folders: Sequence[str]
     inputs: Sequence[str] = ()
-    pending: Sequence[str] = ()
 
     @classmethod
     def of_loads(cls, load_ids: Iterable[str]) -> Version:
@@ -99,7 +96,7 @@ class Warehouse:
         base = self.folder(table)
         return [
             escape_glob(f"{base}/{folder}")
-            for folder in [*version.folders, *version.pending]
+            for folder in version.folders
             if folder != APPENDED or self.files.exists(f"{base}/{folder}")
         ]
 
@@ -109,12 +106,24 @@ class Warehouse:
         ``extra`` declares bookkeeping columns that the files hold beyond the table's own.
         """
         ddl = f"{extra}, {table.ddl}" if extra else table.ddl
-        version = version or self.version(table)
-        paths = self.paths(table, version)
+        paths = self.paths(table, version or self.version(table))
         if not paths:
             return small_frame(self.spark, [], ddl)
-        rows = self.spark.read.schema(ddl).option("recursiveFileLookup", True).parquet(*paths)
-        return first_per_key(rows, table.key, table.precedence) if version.pending else rows
+        return self.spark.read.schema(ddl).option("recursiveFileLookup", True).parquet(*paths)
+
+    def read_placed(self, table: Table, version: Version) -> DataFrame:
+        """A published version's rows, each with the ``file`` below the table's folder it is in."""
+        path = "_metadata.file_path" if self.paths(table, version) else "''"
+        file = f"'load=' || substring_index({path}, '/load=', -1) AS file"
+        return self.read(table, version).selectExpr("*", file)
+
+    def without(self, table: Table, version: Version, outdated: Collection[str]) -> list[str]:
+        """What is left of a version without some of its folders or files."""
+        outdated, left = set(outdated), []
+        opened = {name[:end] for name in outdated for end, mark in enumerate(name) if mark == "/"}
+        for name in version.folders:
+            left += self._data_files(self.folder(table), name) if name in opened else [name]
+        return [name for name in left if name not in outdated and name != APPENDED]
 
     def snapshot(self, layer: str) -> Frames:
         """A layer's tables in the versions published now, whatever is published later."""
@@ -175,15 +184,20 @@ class Warehouse:
     def unused_folders(self, table: Table | None = None) -> list[str]:
         """Old versions and abandoned writes, of one table or of all, those of streams included.
 
-        They may be deleted once no job is running.
+        Of a folder that is still partly in use, the replaced files are listed. All may be deleted
+        once no job is running.
         """
         tables = escape_glob(self.folder(table)) if table else f"{escape_glob(self.root)}/*/*"
         release_of, unused = cache(self._release), []
         for path in self.files.find(f"{tables}/load=*"):
             layer, name, load = path.split("/")[-3:]
-            version = _version_in(release_of(layer)[1], name)
-            if not any(folder.startswith(load) for folder in [*version.folders, *version.pending]):
+            version, base = _version_in(release_of(layer)[1], name), path.rpartition("/")[0]
+            used = {part for part in version.folders if part.startswith(load)}
+            if not used:
                 unused.append(path)
+            elif load not in used:
+                replaced = [file for file in self._data_files(base, load) if file not in used]
+                unused += [f"{base}/{file}" for file in replaced]
         return unused
 
     def superseded_releases(self) -> list[str]:
@@ -192,6 +206,10 @@ class Warehouse:
         latest = {path.rpartition("/")[0]: path for path in paths}
         return sorted(set(paths).difference(latest.values()))
 
+    def _data_files(self, base: str, folder: str) -> list[str]:
+        names = self.files.walk(f"{base}/{folder}")
+        return [f"{folder}/{name}" for name in names if name.endswith(".parquet")]
+
     def _release(self, layer: str) -> tuple[int, dict]:
         pattern = f"{escape_glob(self.root)}/{layer}/_releases/*.json"
         for latest in self.files.find(pattern, slice(-1, None)):

@@ -1,8 +1,7 @@
 """The streams wired to a warehouse: each follows the raw layer and returns the table that it keeps.
 
-A row counts only if its parents are stored by the time of its batch, except in ``item_matches``,
-which is there to wait for them. So run ``daily_sales`` and ``last_payments`` after staging has
-been brought up to date. A refresh of the mart takes in all rows, whatever their order.
+A row whose parents aren't stored yet waits for them, and is offered again with every batch and at
+every start. ``daily_sales`` and ``last_payments`` look for parents in the staging tables.
 """
 
 from __future__ import annotations
@@ -11,16 +10,31 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from stallbook.schema import DIM_CUSTOMER, ORDERS, RAW
+from stallbook.schema import (
+    DIM_CUSTOMER,
+    FACT_SALES,
+    ORDER_ITEMS,
+    ORDER_PAYMENTS,
+    ORDERS,
+    RAW,
+    STAGING,
+)
 from stallbook.sources.warehouse import Warehouse
 from stallbook.streaming import item_matching, sales_trend, tables
+from stallbook.streaming.admission import waiting_room
 from stallbook.streaming.batches import StreamRun, read_feed
+from stallbook.streaming.whole_warehouse import stream_warehouse
+
+WAITING_ORDERS = waiting_room("live_orders", ORDERS)
+WAITING_PAYMENTS = waiting_room("live_payments", ORDER_PAYMENTS)
+WAITING_ITEMS = waiting_room("live_sales", ORDER_ITEMS)
 
 
 def staged_orders(warehouse: Warehouse, run: StreamRun) -> DataFrame:
     """Keep the staged orders current."""
     customers = partial(warehouse.read, RAW["customers"])
-    tables.stream_staged_orders(warehouse, _arriving(warehouse, "orders"), customers, run)
+    orders = _arriving(warehouse, "orders")
+    tables.stream_staged_orders(warehouse, orders, customers, run, WAITING_ORDERS)
     return warehouse.read(ORDERS)
 
 
@@ -33,7 +47,8 @@ def new_customers(warehouse: Warehouse, run: StreamRun) -> DataFrame:
 def last_payments(warehouse: Warehouse, run: StreamRun) -> DataFrame:
     """Keep each staged order's last payment current."""
     payments = _arriving(warehouse, "order_payments")
-    tables.stream_last_payments(warehouse, payments, partial(warehouse.read, ORDERS), run)
+    orders = partial(warehouse.read, ORDERS)
+    tables.stream_last_payments(warehouse, payments, orders, run, WAITING_PAYMENTS)
     return warehouse.read(tables.LAST_PAYMENTS)
 
 
@@ -47,13 +62,21 @@ def item_matches(warehouse: Warehouse, run: StreamRun) -> DataFrame:
 def daily_sales(warehouse: Warehouse, run: StreamRun) -> DataFrame:
     """Keep the orders and sales value per day current."""
     items = _arriving(warehouse, "order_items")
-    sales_trend.stream_daily_sales(warehouse, items, partial(warehouse.snapshot, "stg"), run)
+    staged = partial(warehouse.snapshot, "stg")
+    sales_trend.stream_daily_sales(warehouse, items, staged, run, WAITING_ITEMS)
     return warehouse.read(sales_trend.DAILY_SALES).orderBy("label")
 
 
+def fact(warehouse: Warehouse, run: StreamRun) -> DataFrame:
+    """Keep all of staging, the dimensions and the fact current."""
+    feeds = {table.name: _arriving(warehouse, table.name) for table in STAGING}
+    stream_warehouse(warehouse, feeds, run)
+    return warehouse.read(FACT_SALES)
+
+
 STREAMS = {
     stream.__name__: stream
-    for stream in (staged_orders, new_customers, last_payments, item_matches, daily_sales)
+    for stream in (staged_orders, new_customers, last_payments, item_matches, daily_sales, fact)
 }
 
 

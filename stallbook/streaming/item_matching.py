@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stallbook.operators.dedup import first_per_key
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import lookup, narrowing_to
 from stallbook.plans.staging import has_key
 from stallbook.schema import BOOLEAN, INT, ORDER_ITEMS, ORDERS, TEXT, TIME, Table
+from stallbook.scratch import cached
 from stallbook.session import concurrently
 from stallbook.sources.warehouse import Warehouse
 from stallbook.streaming.batches import StreamRun
-from stallbook.streaming.upserts import stored_rows_for, upserted
+from stallbook.streaming.upserts import upserted
 
 SEEN_ORDERS = Table(
     "live_matches", "seen_orders", {"order_id": TEXT, "order_purchase_ts": TIME}, key=ORDERS.key
@@ -44,15 +45,21 @@ def stream_item_matches(
             allowMissingColumns=True,
         )
     )
-    run.apply(events, lambda batch, _: _match(warehouse, batch))
+
+    def apply(batch: DataFrame, _: str) -> None:
+        with cached(batch):
+            _match(warehouse, batch)
+
+    run.apply(events, apply)
 
 
 def _match(warehouse: Warehouse, events: DataFrame) -> None:
     new_orders = events.where("order_item_id IS NULL").select(*SEEN_ORDERS.columns)
     new_items = events.where("order_item_id IS NOT NULL").select(*ORDER_ITEMS.key)
 
-    earlier_orders = stored_rows_for(warehouse, SEEN_ORDERS, new_items, "order_id")
-    earlier_items = stored_rows_for(warehouse, ITEM_MATCHES, new_orders, "order_id")
+    narrow = narrowing_to(events)
+    earlier_orders = narrow(warehouse.read(SEEN_ORDERS), "order_id")
+    earlier_items = narrow(warehouse.read(ITEM_MATCHES), "order_id")
     orders = first_per_key(new_orders.unionByName(earlier_orders), SEEN_ORDERS.key)
     items = new_items.unionByName(earlier_items.select(*ORDER_ITEMS.key))
     matches = lookup(items, orders.selectExpr("*", "TRUE AS found"), "order_id", how="left")
@@ -62,6 +69,6 @@ def _match(warehouse: Warehouse, events: DataFrame) -> None:
         ITEM_MATCHES: matches.selectExpr("*", "found IS NOT NULL AS has_order"),
     }
     versions = concurrently(
-        warehouse.spark, lambda table: upserted(warehouse, table, changes[table]), changes
+        warehouse.spark, lambda table: upserted(warehouse, table, changes[table], narrow), changes
     )
     warehouse.publish(dict(zip(changes, versions)))

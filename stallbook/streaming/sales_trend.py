@@ -16,7 +16,7 @@ from stallbook.functions.arithmetic import money_total, named
 from stallbook.functions.dates import day_of
 from stallbook.functions.measures import item_value
 from stallbook.operators.dedup import first_per_key
-from stallbook.operators.joins import lookup, matching
+from stallbook.operators.joins import narrowing_to
 from stallbook.schema import (
     BIGINT,
     MONEY,
@@ -28,12 +28,11 @@ from stallbook.schema import (
     Frames,
     Table,
 )
-from stallbook.scratch import temporary_workspace
 from stallbook.session import concurrently
-from stallbook.sources.warehouse import Version, Warehouse
+from stallbook.sources.warehouse import Warehouse
+from stallbook.streaming.admission import apply_admitted
 from stallbook.streaming.batches import StreamRun
-from stallbook.streaming.tables import valid_rows
-from stallbook.streaming.upserts import stored_rows_for, upserted
+from stallbook.streaming.upserts import upserted
 
 COUNTED_ITEMS = Table(
     "live_sales", "counted_items", {**ORDER_ITEMS.types, "label": TEXT}, key=ORDER_ITEMS.key
@@ -44,45 +43,40 @@ DAILY_SALES = Table(
 
 
 def stream_daily_sales(
-    warehouse: Warehouse, items: DataFrame, staged: Callable[[], Frames], run: StreamRun
+    warehouse: Warehouse,
+    items: DataFrame,
+    staged: Callable[[], Frames],
+    run: StreamRun,
+    waiting: Table | None = None,
 ) -> None:
     """Keep ``DAILY_SALES`` current. ``staged`` gives the orders, products and sellers to use now.
 
-    The daily table is published together with the items that it counts and the batch's name, so a
-    replayed batch is recognised and never added twice.
+    The daily table is published together with the items that it counts, so a replayed batch makes
+    no difference and is never added twice. Items whose parents or purchase time are still missing
+    are kept in ``waiting``, if it is given.
     """
 
-    def apply(batch: DataFrame, batch_name: str) -> None:
-        if batch_name in warehouse.version(DAILY_SALES).inputs:
-            return
-        with temporary_workspace(warehouse.spark) as workspace:
-            sold = workspace.store(_sold_items(batch, staged()), "sold")
-            writes = [
-                lambda: upserted(warehouse, COUNTED_ITEMS, sold),
-                lambda: warehouse.write(DAILY_SALES, _daily_sales_with(warehouse, sold)),
-            ]
-            counted, daily = concurrently(warehouse.spark, operator.call, writes)
-        daily = Version(daily.folders, inputs=[batch_name])
-        warehouse.publish({COUNTED_ITEMS: counted, DAILY_SALES: daily})
-
-    run.apply(items, apply)
+    def parents() -> Frames:
+        tables, day = staged(), day_of("order_purchase_timestamp")
+        days = tables[ORDERS.name].selectExpr("order_id", f"STRING({day}) AS label").dropna()
+        keys = {table.name: tables[table.name].select(*table.key) for table in (PRODUCTS, SELLERS)}
+        return {ORDERS.name: days, **keys}
 
+    def count(sold: DataFrame) -> None:
+        narrow = narrowing_to(sold)
+        before = narrow(warehouse.read(COUNTED_ITEMS), "order_id")
+        writes = [
+            lambda: upserted(warehouse, COUNTED_ITEMS, sold, narrow),
+            lambda: warehouse.write(DAILY_SALES, _daily_sales_with(warehouse, before, sold)),
+        ]
+        counted, daily = concurrently(warehouse.spark, operator.call, writes)
+        warehouse.publish({COUNTED_ITEMS: counted, DAILY_SALES: daily})
 
-def _sold_items(batch: DataFrame, staged: Frames) -> DataFrame:
-    """The batch's items that have staged parents and a purchase day, which becomes their label."""
-    days = (
-        matching(staged[ORDERS.name], batch, "order_id")
-        .selectExpr("order_id", f"STRING({day_of('order_purchase_timestamp')}) AS label")
-        .where("label IS NOT NULL")
-    )
-    parents = {table.name: staged[table.name] for table in (PRODUCTS, SELLERS)}
-    sold = lookup(valid_rows(ORDER_ITEMS, batch, parents), days, "order_id")
-    return sold.selectExpr(*COUNTED_ITEMS.columns)
+    apply_admitted(warehouse, ORDER_ITEMS, items, parents, waiting, run, count)
 
 
-def _daily_sales_with(warehouse: Warehouse, sold: DataFrame) -> DataFrame:
-    """The stored daily table, corrected for the orders that ``sold`` adds or changes."""
-    before = stored_rows_for(warehouse, COUNTED_ITEMS, sold, "order_id")
+def _daily_sales_with(warehouse: Warehouse, before: DataFrame, sold: DataFrame) -> DataFrame:
+    """The stored daily table, corrected for what ``sold`` changes in the items counted before."""
     after = first_per_key(before.unionByName(sold), COUNTED_ITEMS.key)
     value = item_value("price", "freight_value")
     per_order = (

@@ -3,22 +3,26 @@
 There are no watermarks, because a row counts however late it is. The stored table is the only
 state, so nothing that grows with history is held in executors. Parent tables are given as
 functions and fetched for every batch, so a stream that runs for long sees the parents added since.
+Where parents may still arrive, orphans are kept in the table given as ``waiting``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from stallbook.operators.joins import matching
-from stallbook.plans.dimensions import load_dimension
+from stallbook.operators.joins import narrowing_to
+from stallbook.plans.dimensions import add_unseen, members
 from stallbook.plans.fact import HIGHEST_SEQUENCE_FIRST
-from stallbook.plans.staging import has_key, stage
+from stallbook.plans.staging import stage
 from stallbook.schema import CUSTOMERS, DIM_CUSTOMER, ORDER_PAYMENTS, ORDERS, Frames, Table
+from stallbook.scratch import cached
 from stallbook.sources.warehouse import Warehouse
+from stallbook.streaming.admission import apply_admitted
 from stallbook.streaming.batches import StreamRun
-from stallbook.streaming.upserts import merge_pending, upsert
+from stallbook.streaming.upserts import upsert
 
 LAST_PAYMENTS = Table(
     "live_payments",
@@ -29,48 +33,45 @@ LAST_PAYMENTS = Table(
 )
 
 
-def valid_rows(table: Table, batch: DataFrame, parents: Frames) -> DataFrame:
-    """The rows of a batch that have a key and are named in each of the given parent tables.
-
-    Each parent is first cut down to the ids in the batch, so that it is scanned and not shuffled.
-    """
-    rows = batch.where(has_key(table))
-    for link in table.foreign_keys:
-        if link.parent.name in parents:
-            known = matching(parents[link.parent.name].select(link.column), batch, link.column)
-            rows = matching(rows, known, link.column)
-    return rows
-
-
 def stream_staged_orders(
-    warehouse: Warehouse, orders: DataFrame, customers: Callable[[], DataFrame], run: StreamRun
+    warehouse: Warehouse,
+    orders: DataFrame,
+    customers: Callable[[], DataFrame],
+    run: StreamRun,
+    waiting: Table | None = None,
 ) -> None:
     """Upsert a stream of raw orders into the staging table, by the rules of a full reload."""
 
-    def apply(batch: DataFrame, _: str) -> None:
-        upsert(warehouse, ORDERS, valid_rows(ORDERS, batch, {CUSTOMERS.name: customers()}))
+    def parents() -> Frames:
+        return {CUSTOMERS.name: customers().select(*CUSTOMERS.key)}
 
-    run.apply(orders, apply)
-    merge_pending(warehouse, ORDERS)
+    store = partial(upsert, warehouse, ORDERS)
+    apply_admitted(warehouse, ORDERS, orders, parents, waiting, run, store)
 
 
 def stream_new_customers(warehouse: Warehouse, customers: DataFrame, run: StreamRun) -> None:
     """Add each unseen customer to the dimension, as given in the first batch that has the id."""
 
     def apply(batch: DataFrame, _: str) -> None:
-        staged = {CUSTOMERS.name: stage(CUSTOMERS, {CUSTOMERS.name: batch})}
-        load_dimension(warehouse, DIM_CUSTOMER, staged)
+        with cached(batch):
+            staged = {CUSTOMERS.name: stage(CUSTOMERS, {CUSTOMERS.name: batch})}
+            candidates = {DIM_CUSTOMER: members(DIM_CUSTOMER, staged)}
+            add_unseen(warehouse, candidates, narrowing_to(batch))
 
     run.apply(customers, apply)
 
 
 def stream_last_payments(
-    warehouse: Warehouse, payments: DataFrame, orders: Callable[[], DataFrame], run: StreamRun
+    warehouse: Warehouse,
+    payments: DataFrame,
+    orders: Callable[[], DataFrame],
+    run: StreamRun,
+    waiting: Table | None = None,
 ) -> None:
     """Keep each staged order's payment with the highest sequence number in ``LAST_PAYMENTS``."""
 
-    def apply(batch: DataFrame, _: str) -> None:
-        rows = valid_rows(ORDER_PAYMENTS, batch, {ORDERS.name: orders()})
-        upsert(warehouse, LAST_PAYMENTS, rows)
+    def parents() -> Frames:
+        return {ORDERS.name: orders().select(*ORDERS.key)}
 
-    run.apply(payments, apply)
+    store = partial(upsert, warehouse, LAST_PAYMENTS)
+    apply_admitted(warehouse, ORDER_PAYMENTS, payments, parents, waiting, run, store)

@@ -1,9 +1,8 @@
 """Upserts into a Parquet table, at a cost that follows the batch and not the table.
 
-The keys of a batch are scattered over all files, so merging at once would rewrite a large table for
-every small batch. A batch is merged at once only while it is large beside the table. Otherwise it
-is published as pending, ``Warehouse.read`` takes it into account, and a later merge takes in
-several batches together.
+Rows are stored sorted in ranges of their key. The keys of a batch are pushed into the scan, where
+Parquet's statistics skip the other ranges, and only the files that hold one of them are rewritten.
+Every version is plain Parquet with one row per key, so SQL users see each batch at once.
 
 The row that comes first by the table's precedence wins, not the row that arrives last. So the
 result doesn't depend on batch boundaries, and replaying a batch changes nothing.
@@ -11,35 +10,35 @@ result doesn't depend on batch boundaries, and replaying a batch changes nothing
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from stallbook.operators.dedup import first_per_key
-from stallbook.operators.joins import matching
+from stallbook.operators.joins import Narrowing, narrowing_to
 from stallbook.schema import Table
 from stallbook.sources.warehouse import Version, Warehouse
 
-# Pending batches are merged once they reach this share of the table's bytes, or this number.
-MERGE_SHARE = 0.1
-MERGE_BATCHES = 100
-
+# Batches of new keys each leave a small file. This many, each under this size, are merged in one.
+SMALL_LOADS = 32
+SMALL_LOAD_BYTES = 8 << 20
 
-def upserted(warehouse: Warehouse, table: Table, rows: DataFrame) -> Version:
-    """The table's next version, with new keys inserted and outranked rows replaced."""
-    current = warehouse.version(table)
-    batch = warehouse.write(table, _winners(table, rows))
-    if not warehouse.paths(table, current):
-        return batch
 
-    def size(folders: Sequence[str]) -> int:
-        return sum(warehouse.files.size(f"{warehouse.folder(table)}/{name}") for name in folders)
+def upserted(
+    warehouse: Warehouse, table: Table, rows: DataFrame, narrow: Narrowing | None = None
+) -> Version:
+    """The table's next version, with new keys inserted and outranked rows replaced.
 
-    pending = [*current.pending, *batch.folders]
-    version = Version(current.folders, pending=pending)
-    if len(pending) < MERGE_BATCHES and size(pending) < MERGE_SHARE * size(current.folders):
-        return version
-    return warehouse.write(table, warehouse.read(table, version))
+    ``rows`` is read more than once. ``narrow`` is ``narrowing_to(rows)``, if the caller has it.
+    """
+    current, outdated = warehouse.version(table), []
+    if warehouse.paths(table, current):
+        rivals = (narrow or narrowing_to(rows))(warehouse.read_placed(table, current), table.key[0])
+        files = [file for (file,) in rivals.select("file").distinct().collect()]
+        outdated = [*files, *_small_loads(warehouse, table, current, files)]
+    stored = warehouse.read(table, Version(outdated))
+    merged = first_per_key(stored.union(rows.select(table.columns)), table.key, table.precedence)
+    in_ranges = merged.repartitionByRange(*table.key).sortWithinPartitions(*table.key)
+    written = warehouse.write(table, in_ranges)
+    return Version([*warehouse.without(table, current, outdated), *written.folders])
 
 
 def upsert(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
@@ -47,21 +46,13 @@ def upsert(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     warehouse.publish({table: upserted(warehouse, table, rows)})
 
 
-def merge_pending(warehouse: Warehouse, table: Table) -> None:
-    """Merge all pending batches now, which makes them visible under the table's SQL name too."""
-    if warehouse.version(table).pending:
-        warehouse.publish({table: warehouse.write(table, warehouse.read(table))})
-
-
-def stored_rows_for(
-    warehouse: Warehouse, table: Table, wanted: DataFrame, column: str
-) -> DataFrame:
-    """The current rows whose key ``column`` occurs in ``wanted``, without shuffling the others."""
-    current = warehouse.version(table)
-    every_row = warehouse.read(table, Version([*current.folders, *current.pending]))
-    rows = matching(every_row, wanted, column)
-    return _winners(table, rows) if current.pending else rows
-
-
-def _winners(table: Table, rows: DataFrame) -> DataFrame:
-    return first_per_key(rows.selectExpr(*table.columns), table.key, table.precedence)
+def _small_loads(
+    warehouse: Warehouse, table: Table, current: Version, outdated: list[str]
+) -> list[str]:
+    touched = {file.partition("/")[0] for file in outdated}
+    whole = [name for name in current.folders if "/" not in name and name not in touched]
+    if len(whole) < SMALL_LOADS:
+        return []
+    base = warehouse.folder(table)
+    small = [name for name in whole if warehouse.files.size(f"{base}/{name}") < SMALL_LOAD_BYTES]
+    return small if len(small) >= SMALL_LOADS else []

@@ -15,7 +15,15 @@ from stallbook.sources.exports import read_exports
 from stallbook.sources.raw_layer import append_raw
 from tests import samples
 from tests.samples import customer, item, order, payment, review
-from tests.support import assert_matches_sql, bag, rows_of, run_sql, write_exports
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    rows_of,
+    run_sql,
+    scanned_rows,
+    settings,
+    write_exports,
+)
 
 
 def deliver(warehouse, folder, feeds):
@@ -23,6 +31,10 @@ def deliver(warehouse, folder, feeds):
     append_raw(warehouse, {name: rows for name, rows in exports.items() if name in feeds})
 
 
+def fact_files(warehouse):
+    return set(warehouse.read(FACT_SALES).inputFiles())
+
+
 def assert_fact_is_a_rebuild_of(warehouse, raw_dir):
     definition = statement("sales_fact")
     stored = MartSales(warehouse.snapshot("dm")).items(*run_sql(raw_dir, definition).columns)
@@ -48,14 +60,14 @@ def test_merging_random_late_rows_equals_a_rebuild(warehouse, tmp_path, seed, la
     assert_matches_sql(warehouse.read(DIM_CUSTOMER).select("customer_id"), everything, customers)
 
 
-def test_each_kind_of_change_and_only_their_months_are_rewritten(spark, warehouse, tmp_path):
+def test_each_kind_of_change_and_only_their_files_are_rewritten(spark, warehouse, tmp_path):
     feeds = samples.small_shop()
     feeds["orders"] += [order("o8", "c1", "x", "2017-11-05"), order("o9", "c1", "x", "2017-12-05")]
     feeds["order_items"] += [item("o8", 1, "p1"), item("o9", 1, "p1")]
     feeds["order_reviews"] += [review("r9", "o5", 1), review("r9", "o9", 4)]
     deliver(warehouse, tmp_path / "first", feeds)
     refresh(warehouse, retries=0)
-    months = fact.month_folders(warehouse, warehouse.version(FACT_SALES))
+    files = fact_files(warehouse)
 
     # The late customer brings in o5, which takes review r9 away from o9.
     late = {
@@ -78,8 +90,8 @@ def test_each_kind_of_change_and_only_their_months_are_rewritten(spark, warehous
     assert_fact_is_a_rebuild_of(warehouse, everything)
     assert_matches_sql(warehouse.read(DIM_DATE), everything, statement("date_dimension"))
 
-    now = fact.month_folders(warehouse, warehouse.version(FACT_SALES))
-    assert {month for month in now if now[month] == months.get(month)} == {201711, 201801}
+    untouched = {file.split("/")[-2] for file in files & fact_files(warehouse)}
+    assert untouched == {"order_month=201711", "order_month=201801"}
     merged = bag(warehouse.read(FACT_SALES))
     assert bag(spark.table(warehouse.sql_name("dm", "fact_sales"))) == merged
     assert fact.read_date_range(warehouse, 20180107, 20180301).count() == 3
@@ -90,6 +102,38 @@ def test_each_kind_of_change_and_only_their_months_are_rewritten(spark, warehous
     assert bag(warehouse.read(FACT_SALES)) == merged
 
 
+def test_late_rows_in_every_month_leave_most_files_alone(spark, warehouse, tmp_path):
+    def rows_scanned_for_two_days():
+        name, days = warehouse.sql_name("dm", "fact_sales"), "BETWEEN 20240202 AND 20240203"
+        with scanned_rows(spark) as scanned:
+            rows = spark.sql(f"SELECT * FROM {name} WHERE order_date_id {days}").collect()
+        assert len(rows) == 20 and len(rows[0]) == 16
+        return sum(scanned)
+
+    days = [f"2024-0{month}-{day:02}" for month in (1, 2, 3) for day in range(1, 13)]
+    feeds = {
+        "customers": [customer("c1")],
+        "sellers": [("s1",)],
+        "products": [("p1",)],
+        "orders": [order(day, "c1", "x", day) for day in days],
+        "order_items": [item(day, number, "p1", "5.00") for day in days for number in range(10)],
+    }
+    deliver(warehouse, tmp_path / "first", feeds)
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "30"}):
+        refresh(warehouse, retries=0)
+    files = fact_files(warehouse)
+    assert len(files) == 12 and rows_scanned_for_two_days() == 30
+
+    cheaper = [item(day, 0, "p1", "1.00") for day in days[1::12]]
+    added = [item(day, 10, "p1") for day in days[7::12]]
+    deliver(warehouse, tmp_path / "late", {"order_items": cheaper + added})
+    assert merge_new_loads(warehouse).count() == 6
+
+    assert len(files & fact_files(warehouse)) == 9 and rows_scanned_for_two_days() == 31
+    feeds["order_items"] += cheaper + added
+    assert_fact_is_a_rebuild_of(warehouse, write_exports(tmp_path / "all", feeds))
+
+
 def test_a_mart_that_was_not_built_from_the_raw_layer_is_refused(spark, warehouse, shop_dir):
     load_mart(warehouse, read_exports(spark, shop_dir))
     with pytest.raises(ValueError, match="own raw layer"):

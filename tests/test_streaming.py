@@ -8,8 +8,10 @@ import pytest
 
 from stallbook.definitions import statement
 from stallbook.plans.dimensions import load_dimension
+from stallbook.plans.fact import NATURAL_COLUMNS
+from stallbook.plans.sales import MartSales
 from stallbook.plans.staging import refresh_staging, stage_all
-from stallbook.schema import DIM_CUSTOMER, ORDERS, PRODUCTS, RAW, SELLERS, Table
+from stallbook.schema import DIM_CUSTOMER, ORDERS, PRODUCTS, RAW, SELLERS, STAGING, Table
 from stallbook.session import small_frame
 from stallbook.sources.exports import read_exports
 from stallbook.sources.raw_layer import append_raw
@@ -17,7 +19,15 @@ from stallbook.streaming import item_matching, sales_trend, tables, upserts
 from stallbook.streaming.batches import StreamRun, read_feed
 from stallbook.streaming.follow import STREAMS
 from tests import samples
-from tests.support import assert_matches_sql, bag, rows_of, write_parquet
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    rows_of,
+    scanned_rows,
+    settings,
+    write_exports,
+    write_parquet,
+)
 
 
 class CrashingRun(StreamRun):
@@ -50,12 +60,6 @@ def run(tmp_path):
     return StreamRun(str(tmp_path / "progress"))
 
 
-@pytest.fixture(params=["merged at once", "left pending"])
-def merge_policy(request, monkeypatch):
-    if request.param == "left pending":
-        monkeypatch.setattr(upserts, "MERGE_SHARE", 1000)
-
-
 def stream_messy_feed(spark, tmp_path, run, name, job):
     """Send a messy feed in three random parts, with a restart and a replayed batch on the way."""
     rows = samples.messy_feeds(seed=1)[name]
@@ -70,7 +74,7 @@ def stream_messy_feed(spark, tmp_path, run, name, job):
     job(feed.stream(), run)
 
 
-def test_streamed_orders_equal_staging(spark, warehouse, messy_dir, tmp_path, run, merge_policy):
+def test_streamed_orders_equal_staging(spark, warehouse, messy_dir, tmp_path, run):
     customers = read_exports(spark, messy_dir)["customers"]
     warehouse.create_layers()
 
@@ -82,7 +86,7 @@ def test_streamed_orders_equal_staging(spark, warehouse, messy_dir, tmp_path, ru
         assert_matches_sql(stored, messy_dir, statement("staged_orders"))
 
 
-def test_streamed_payments_keep_the_last(spark, warehouse, messy_dir, tmp_path, run, merge_policy):
+def test_streamed_payments_keep_the_last(spark, warehouse, messy_dir, tmp_path, run):
     orders = stage_all(read_exports(spark, messy_dir))["orders"]
 
     def job(payments, run):
@@ -93,7 +97,7 @@ def test_streamed_payments_keep_the_last(spark, warehouse, messy_dir, tmp_path,
     assert_matches_sql(stored, messy_dir, statement("last_payments"))
 
 
-def test_streamed_items_give_the_trend(spark, warehouse, messy_dir, tmp_path, run, merge_policy):
+def test_streamed_items_give_the_trend(spark, warehouse, messy_dir, tmp_path, run):
     staged = stage_all(read_exports(spark, messy_dir))
 
     def job(items, run):
@@ -122,7 +126,7 @@ def test_streamed_customers_never_change_stored_rows(spark, warehouse, shop_dir,
     assert min(row[0] for row in added) > max(row[0] for row in first)
 
 
-def test_items_wait_for_their_orders_across_restarts(spark, warehouse, tmp_path, run, merge_policy):
+def test_items_wait_for_their_orders_across_restarts(spark, warehouse, tmp_path, run):
     items, orders = Feed(spark, tmp_path, "order_items"), Feed(spark, tmp_path, "orders")
     march, april = samples.at("2024-03-01"), samples.at("2024-04-01")
 
@@ -182,21 +186,70 @@ def test_a_running_stream_sees_parents_that_arrive_after_its_start(
     assert_matches_sql(orders, shop_dir, statement("staged_orders"))
 
 
-def test_a_small_upsert_does_not_rewrite_a_large_table(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(upserts, "MERGE_BATCHES", 2)
+def test_children_that_come_before_their_parents_wait(spark, warehouse, shop_dir, tmp_path):
+    def follow(name):
+        return STREAMS[name](warehouse, StreamRun(str(tmp_path / name)))
+
+    raw, children = read_exports(spark, shop_dir), ("orders", "order_items", "order_payments")
+    append_raw(warehouse, {name: raw[name] for name in children})
+    assert all(follow(name).isEmpty() for name in ("staged_orders", "last_payments", "daily_sales"))
+
+    append_raw(warehouse, {"customers": raw["customers"]})
+    refresh_staging(warehouse, raw, [PRODUCTS, SELLERS])
+    assert_matches_sql(follow("staged_orders"), shop_dir, statement("staged_orders"))
+    assert_matches_sql(follow("daily_sales"), shop_dir, statement("daily_trend"))
+    payments = follow("last_payments").drop("payment_sequential")
+    assert_matches_sql(payments, shop_dir, statement("last_payments"))
+
+
+def test_all_feeds_streamed_end_equal_to_a_refresh(spark, warehouse, messy_dir, tmp_path, run):
+    def deliver(part):
+        feeds = {name: rows[part::2] for name, rows in samples.messy_feeds(seed=1).items()}
+        append_raw(warehouse, read_exports(spark, write_exports(tmp_path / str(part), feeds)))
+
+    deliver(0)
+    STREAMS["fact"](warehouse, run)
+    first_customers = bag(warehouse.read(DIM_CUSTOMER))
+    deliver(1)
+    with pytest.raises(Exception, match="made-up crash"):
+        STREAMS["fact"](warehouse, CrashingRun(run.checkpoint))
+    stored = STREAMS["fact"](warehouse, run)
+
+    sales = MartSales(warehouse.snapshot("dm"))
+    assert_matches_sql(sales.items(*NATURAL_COLUMNS), messy_dir, statement("sales_fact"))
+    assert bag(spark.table(warehouse.sql_name("dm", "fact_sales"))) == bag(stored)
+    assert first_customers < bag(warehouse.read(DIM_CUSTOMER))
+    staged = stage_all(read_exports(spark, messy_dir))
+    for table in STAGING:
+        assert bag(spark.table(warehouse.sql_name("stg", table.name))) == bag(staged[table.name])
+
+
+def test_a_tiny_batch_touches_little_of_a_large_table_and_shows_in_sql(spark, warehouse):
+    def orders(rows):
+        return rows.unionByName(small_frame(spark, [], ORDERS.ddl), allowMissingColumns=True)
+
+    warehouse.create_layers()
+    many = spark.range(50_000).selectExpr("STRING(id) AS order_id", "'m' AS customer_id")
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1000"}):
+        upserts.upsert(warehouse, ORDERS, orders(many))
+    files = set(warehouse.read(ORDERS).inputFiles())
+
+    batch = [("17", "a"), ("40000", "z"), ("new", "b")]
+    batch = orders(small_frame(spark, batch, "order_id string, customer_id string"))
+    with scanned_rows(spark) as scanned:
+        upserts.upsert(warehouse, ORDERS, batch)
+
+    assert 0 < sum(scanned) < 7_500
+    assert len(files - set(warehouse.read(ORDERS).inputFiles())) == 2
+    assert len(warehouse.unused_folders()) == 2
+    for stored in (warehouse.read(ORDERS), spark.table(warehouse.sql_name("stg", "orders"))):
+        changed = stored.where("customer_id <> 'm'").select("order_id", "customer_id")
+        assert (stored.count(), bag(changed)) == (50_001, Counter([("17", "a"), ("new", "b")]))
+
+
+def test_the_small_files_of_many_batches_are_merged(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(upserts, "SMALL_LOADS", 3)
     table = Table("live", "notes", {"id": "bigint", "note": "string"}, key=("id",))
-    notes = spark.range(20_000).selectExpr("id", "md5(STRING(id)) AS note")
-    upserts.upsert(warehouse, table, notes)
-    folders = warehouse.version(table).folders
-
-    batch = small_frame(spark, [(1, ""), (2, "z"), (-1, "new")], table.ddl)
-    upserts.upsert(warehouse, table, batch)
-    assert warehouse.version(table).folders == folders and warehouse.unused_folders() == []
-    short_notes = Counter([(1, ""), (-1, "new")])
-    assert bag(warehouse.read(table).where("length(note) < 32")) == short_notes
-
-    upserts.upsert(warehouse, table, small_frame(spark, [(-1, None)], table.ddl))
-    assert warehouse.version(table).folders != folders and not warehouse.version(table).pending
-    assert bag(warehouse.read(table).where("length(note) < 32")) == short_notes
-    assert warehouse.read(table).count() == 20_001
-    assert len(warehouse.unused_folders()) == 3
+    for number in range(4):
+        upserts.upsert(warehouse, table, small_frame(spark, [(number, "new")], table.ddl))
+    assert len(warehouse.version(table).folders) == 1 and warehouse.read(table).count() == 4
