@@ -15,7 +15,7 @@ from stallbook.plans.inspection import audit
 from stallbook.plans.refresh import RETRIES, RETRY_WAIT, refresh
 from stallbook.plans.sales import MartSales
 from stallbook.reports.export import CHART_CATEGORIES, export_dashboard
-from stallbook.reports.views import publish_views
+from stallbook.reports.requests import MEMBER_DIMENSIONS, REPORTS, member_sales, run_report, run_sql
 from stallbook.session import build_session
 from stallbook.sources.dropzone import DropZone, ingest
 from stallbook.sources.warehouse import Warehouse
@@ -78,9 +78,20 @@ def _check(options: argparse.Namespace) -> int:
 def _sql(options: argparse.Namespace) -> None:
     """Run a SQL query over the tables and KPI views."""
     warehouse = _warehouse(options)
-    warehouse.create_layers()
-    publish_views(warehouse)
-    _deliver(warehouse.spark.sql(options.query), options)
+    _deliver(run_sql(warehouse.spark, warehouse.root, options.query, warehouse.prefix), options)
+
+
+def _report(options: argparse.Namespace) -> None:
+    """Run one dashboard report, KPI view or analysis on the stored tables."""
+    warehouse = _warehouse(options)
+    answer = run_report(warehouse.spark, warehouse.root, options.name, options.parameter)
+    _deliver(answer.rows, options)
+
+
+def _lookup(options: argparse.Namespace) -> None:
+    """Fetch all sales of one customer, seller or product."""
+    warehouse = _warehouse(options)
+    _deliver(member_sales(warehouse.spark, warehouse.root, options.dimension, options.id), options)
 
 
 def _export(options: argparse.Namespace) -> None:
@@ -174,6 +185,15 @@ def _parser() -> argparse.ArgumentParser:
     add("check", _check)
     add("sql", _sql, has_result=True).add_argument("query")
 
+    report = add("report", _report, has_result=True)
+    report.add_argument("name", choices=REPORTS, metavar="name", help="one of %(choices)s")
+    report.add_argument(
+        "--limit", "--grain", dest="parameter", help="for best_category_by_orders or sales_trend"
+    )
+    member = add("lookup", _lookup, has_result=True)
+    member.add_argument("dimension", choices=MEMBER_DIMENSIONS)
+    member.add_argument("id")
+
     export = add("export", _export)
     export.add_argument("folder", help="a folder without an earlier export")
     export.add_argument("--limit", default=CHART_CATEGORIES, help="best-selling categories shown")

@@ -14,7 +14,7 @@ from stallbook.operators.sets import union_all
 from stallbook.plans import accounts, dimensions, fact, history, integrity, staging
 from stallbook.plans.inspection import audit, inventory
 from stallbook.plans.refresh import refresh, scratch_mart
-from stallbook.plans.sales import MartSales
+from stallbook.plans.sales import MartSales, exported_sales
 from stallbook.plans.staging import stage, stage_all
 from stallbook.schema import (
     CATEGORY_TRANSLATION,
@@ -34,10 +34,10 @@ from stallbook.schema import (
     PRODUCTS,
     SELLERS,
     STAGING,
-    SURROGATE_DIMENSIONS,
     Table,
 )
-from stallbook.sources.exports import read_exports
+from stallbook.scratch import materialize
+from stallbook.sources.exports import read_export, read_exports
 from stallbook.sources.raw_layer import append_raw
 from stallbook.sources.warehouse import Warehouse
 
@@ -72,7 +72,7 @@ def staged_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def staged_items(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One row per order item whose order, product and seller are known."""
-    return stage(ORDER_ITEMS, read_exports(spark, raw_dir))
+    return stage(ORDER_ITEMS, read_exports(spark, raw_dir), store=materialize)
 
 
 def staged_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -193,6 +193,13 @@ def customer_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     return history.customer_history(warehouse)
 
 
+def orders_as_of_purchase(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each order with the state that its customer lived in then, by the dated customer exports."""
+    sales, table = exported_sales(spark, raw_dir), history.CUSTOMER_EXPORTS
+    exports = stage(table, {table.name: read_export(spark, raw_dir, table)})
+    return history.orders_as_of_purchase(sales, history.dated_versions(exports))
+
+
 def last_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The one payment per order that the fact keeps."""
     return fact.last_payments(staged_payments(spark, raw_dir)).drop("payment_sequential")
@@ -205,9 +212,7 @@ def latest_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def sales_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Store the star schema, and read the fact back with its dimensions' natural keys."""
-    natural_keys = {table.key[0]: table.natural_key for table in SURROGATE_DIMENSIONS}
-    sales = MartSales(scratch_mart(spark, raw_dir).snapshot("dm"))
-    return sales.items(*(natural_keys.get(name, name) for name in FACT_SALES.columns))
+    return MartSales(scratch_mart(spark, raw_dir).snapshot("dm")).items(*fact.NATURAL_COLUMNS)
 
 
 def sales_in_date_range(

@@ -7,11 +7,36 @@ store the star schema once, in a scratch warehouse.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stallbook.plans.refresh import scratch_mart
+from stallbook.operators.sets import union_all
+from stallbook.plans.refresh import refresh, scratch_mart
 from stallbook.plans.sales import MartSales, exported_sales
-from stallbook.reports import dashboard, export, views
+from stallbook.reports import dashboard, export, requests, views
 from stallbook.scratch import scratch_folder
+from stallbook.session import concurrently
+from stallbook.sources.warehouse import Warehouse
+
+QUARTER_BETWEEN_STATES = """
+    SELECT
+        seller_state,
+        customer_state,
+        count(DISTINCT order_id) AS orders,
+        count(*) AS items_cnt,
+        CAST(sum(coalesce(item_price, 0) + coalesce(freight_value, 0)) AS DECIMAL(18,2)) AS gmv
+    FROM {dm}.fact_sales
+    JOIN {dm}.dim_seller USING (seller_sk)
+    JOIN {dm}.dim_customer USING (customer_sk)
+    WHERE order_date_id BETWEEN 20241001 AND 20241231
+    GROUP BY seller_state, customer_state
+"""
+
+SAMPLE_REQUESTS = (
+    *(("sales_trend", grain, "label", "gmv_brl") for grain in (None, "HOUR", "week")),
+    *(("best_category_by_orders", limit, "category", "NULL") for limit in ("8", "0", "99", "ten")),
+    ("seller_scorecard", None, "seller_id", "gmv"),
+)
+"""A report, its parameter as a user might type it, and its columns of label and sales value."""
 
 
 def monthly_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -130,5 +155,43 @@ def export_dashboard(spark: SparkSession, raw_dir: str) -> DataFrame:
     return export.read_document_values(spark, folder).where("path <> 'note'")
 
 
+def answered_requests(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Refresh a warehouse, and answer eight separate report requests from it."""
+    warehouse = Warehouse.scratch(spark)
+    refresh(warehouse, raw_dir, retry_wait=0)
+    answers = []
+    for number, (name, parameter, label, value) in enumerate(SAMPLE_REQUESTS, start=1):
+        rows, applied = requests.run_report(spark, warehouse.root, name, parameter)
+        request = F.lit(number).alias("request_no"), F.lit(applied).cast("string").alias("applied")
+        gmv = F.expr(value).cast("decimal(18,2)").alias("gmv")
+        answers.append(rows.select(*request, F.col(label).alias("label"), "orders", gmv))
+    return union_all(answers)
+
+
+def extreme_members_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store the mart, and look up the customers, sellers and products with most and least sold."""
+    warehouse = scratch_mart(spark, raw_dir)
+
+    def look_up(dimension: str) -> DataFrame:
+        key = requests.MEMBER_DIMENSIONS[dimension].natural_key
+        sold = MartSales(warehouse.snapshot("dm")).items(key).groupBy(key).count()
+        extremes = sold.selectExpr(*(f"min(struct({sign}count, {key})).{key}" for sign in "-+"))
+        return union_all(
+            requests.member_sales(spark, warehouse.root, dimension, member_id)
+            for member_id in set(extremes.first())
+        ).selectExpr(f"'{dimension}' AS dimension", f"{key} AS member_id", "*")
+
+    return union_all(concurrently(spark, look_up, requests.MEMBER_DIMENSIONS))
+
+
+def sales_between_states(
+    spark: SparkSession, raw_dir: str, query: str = QUARTER_BETWEEN_STATES
+) -> DataFrame:
+    """Store the mart, and run an analyst's SQL on it; ``{dm}`` stands for the mart's database."""
+    warehouse = scratch_mart(spark, raw_dir)
+    query = query.replace("{dm}", f"{warehouse.prefix}dm")
+    return requests.run_sql(spark, warehouse.root, query, warehouse.prefix)
+
+
 def _hourly_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     return dashboard.hourly_sales(exported_sales(spark, raw_dir))

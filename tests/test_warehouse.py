@@ -7,10 +7,12 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from stallbook.plans import fact, staging
+from stallbook.plans import fact, jobs, staging
+from stallbook.plans.dimensions import with_staleness
 from stallbook.plans.integrity import IntegrityError, declared_rules, enforce
 from stallbook.plans.refresh import RefreshError, load_mart, refresh, refresh_warehouse
 from stallbook.plans.sales import MartSales, RawSales
+from stallbook.reports.requests import REPORTS, member_sales, run_report
 from stallbook.reports.views import KPI_VIEWS, publish_views
 from stallbook.schema import (
     CUSTOMERS,
@@ -274,3 +276,36 @@ def test_a_member_lookup_reaches_the_scan(spark, shop):
     assert sorted(row.order_id for row in rows.collect()) == ["o3", "o4"]
     assert fact.read_for_member(shop, DIM_PRODUCT, "p1").count() == 3
     assert fact.read_for_member(shop, DIM_SELLER, "nobody").isEmpty()
+    assert member_sales(spark, shop.root, "seller", None).isEmpty()
+
+
+def test_every_report_answers_from_the_stored_tables_and_changes_none(spark, shop):
+    def answer(name):
+        return rows_of(run_report(spark, shop.root, name).rows)
+
+    versions = [shop.version(table) for table in (*STAGING, *MART)]
+    answers = dict(zip(REPORTS, concurrently(spark, answer, REPORTS)))
+
+    assert answers["transaction_by_year"] == [(2018, Decimal("220.01"))]
+    assert {row[:2] for row in answers["sales_by_state_and_category"]} == {
+        ("SP", "books"),
+        ("SP", "jogos"),
+        ("SP", "unknown"),
+        ("RJ", "books"),
+    }
+    assert versions == [shop.version(table) for table in (*STAGING, *MART)]
+
+
+def test_a_member_is_stale_once_an_attribute_differs(shop):
+    stored = shop.read(DIM_PRODUCT)
+    latest = stored.replace("jogos", "games", "category_name")
+    marked = with_staleness(DIM_PRODUCT, stored, latest).select("product_id", "is_stale")
+    assert dict(rows_of(marked)) == {"p1": False, "p2": True, "p3": False}
+
+
+def test_items_are_shuffled_twice_when_no_parent_can_be_broadcast(spark, data_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "24k"}):
+        items = jobs.staged_items(spark, str(data_dir / "sf0.1"))
+        plan = physical_plan(items)
+    assert plan[: plan.index("FileScan")].count("Exchange") == 2
+    assert not [file for file in items.inputFiles() if "raw_products" in file]
