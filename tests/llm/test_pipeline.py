@@ -22,10 +22,10 @@ def documents(spark):
     dice = random.Random(1)
     rows = []
     for n in CLEAN:
-        lang = dice.choice(list(SYLLABLES))
-        source = dice.choices(["a", "b", "c", None], [6, 2, 1, 1])[0]
-        rows.append((n, prose(dice, 50, lang) + FOOTER * (n % 2), lang if n % 7 else None, source))
-    rows += [rows[0], (300, *rows[2][1:]), (301, rows[4][1].replace(" ", "  "), "en", "b")]
+        lang, source = list(SYLLABLES)[n % 3], [*"aaaaaabbc", None][n % 10]
+        text = prose(dice, 50, lang) + FOOTER * (lang == "en")
+        rows.append((n, text, lang if n % 7 else None, source))
+    rows += [rows[0], (300, *rows[1][1:]), (301, rows[4][1].replace(" ", "  "), "en", "b")]
     rows += [(1, None, "en", "a"), (2, "", None, None), (None, "12 34", "de", "b")]
     rows += [(302, FOOTER, "en", "a")]
     rows = [(*row, row[1] and len(row[1]) or 0) for row in rows]
@@ -56,7 +56,7 @@ def test_texts_without_a_language_go(results):
 
 def test_boilerplate_stays_only_in_its_first_document(results):
     rows = results["line_dedup"].collect()
-    assert [row.doc_id for row in rows if FOOTER in row.text] == [101]
+    assert [row.doc_id for row in rows if FOOTER in row.text] == [102]
     assert ids(results["language_id"]) - ids(results["line_dedup"]) == Counter([302])
     assert all(row.n_chars == len(row.text) for row in rows)
 
