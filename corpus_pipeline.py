@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.llm.columns import spare_name
-from stallbook.llm.jobs import SOURCE_WEIGHTS, load_vocabulary, read_table
+from stallbook.llm.jobs import SOURCE_WEIGHTS, load_vocabulary, read_table, start_job
 from stallbook.llm.language import keep_languages, train_language_model
 from stallbook.llm.line_templates import drop_recurring_lines
 from stallbook.llm.mixing import cyclic_weights, plan_mix, word_count
@@ -25,6 +25,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Null texts and texts without a letter go. A document needs no label of its own to stay, but a
     corpus without any label teaches no language, and nothing of it is kept.
     """
+    start_job(spark)
     return keep_languages(docs, train_language_model(docs))
 
 
@@ -33,6 +34,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Copies of a whole text count once, so they are left for the next stage to decide on.
     """
+    start_job(spark)
     lost = spare_name(docs, "lines_dropped")
     return (
         drop_recurring_lines(docs, keep_first=True, count_as=lost)
@@ -44,6 +46,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of exact and near copies, the one with the smallest id."""
+    start_job(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
@@ -52,11 +55,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document that is taken two or three times has as many equal rows.
     """
+    start_job(spark)
     return plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS), word_count()).take(docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by a sampled list of piece ids, which is the same for equal rows."""
+    start_job(spark)
     return with_piece_ids(docs, load_vocabulary()).drop("text")
 
 

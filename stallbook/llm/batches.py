@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 """A task works on about this much input at once, or on one row if that is longer."""
 
 
@@ -27,6 +27,7 @@ def batch_function(compute: Callable[..., pa.Array], returns: str) -> Callable[.
             arguments = batch if isinstance(batch, tuple) else (batch,)
             for rows in slices(row_bytes(arguments[0])):
                 yield compute(*(argument[rows] for argument in arguments))
+        pa.default_memory_pool().release_unused()
 
     run.__name__ = compute.__name__.strip("_")
     return F.arrow_udf(run, returns)

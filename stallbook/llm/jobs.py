@@ -29,11 +29,22 @@ SOURCE_WEIGHTS = (1, 2, 3)
 ALLOWED_URLS = ("org/", "com/fr/")
 BLOCKED_URLS = ("example.org/es/", "example.org/en/1", "com/de/")
 PIECE_MODEL = "piece_bpe_32k.model"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def start_job(spark: SparkSession) -> None:
+    """Prepare the session, and send texts to Python in small batches unless it has its own limit.
+
+    A batch is held several times over, in the JVM and in the worker, and all outside the heap.
+    """
+    prepare_session(spark)
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, "4m")
 
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     """Start a job on one of the folder's tables."""
-    prepare_session(spark)
+    start_job(spark)
     return spark.read.parquet(f"{corpus_dir}/{name}.parquet")
 
 
