@@ -87,6 +87,8 @@ def drop_near_duplicates(
     members = docs.select(member.alias("member"), simhash(text_col, shingle_words).alias("node"))
     followers = _with_leaders(members, max_distance, code).where("member <> leader")
 
+    # With the very type of the stored keys, the join needs no cast and reuses the window's shuffle.
+    member = member.cast(followers.schema["member"].dataType)
     others = F.struct("*").dropFields(f"`{text_col}`")
     repeats = Window.partitionBy(key).orderBy(turn)
     return (

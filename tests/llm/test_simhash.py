@@ -17,7 +17,7 @@ from tests.llm.corpus import (
     texts_frame,
     with_clashes,
 )
-from tests.support import bag, rows_of
+from tests.support import bag, physical_plan, rows_of, settings
 
 ODD_ROWS = [(7, "a b c"), (7, "a b c"), (7, "x y z"), (None, "A  B\tC"), (None, "alone"), (9, None)]
 
@@ -95,5 +95,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_clashes_survive(kept)
 
 
+def test_texts_are_shuffled_once_when_the_copies_are_too_many_to_broadcast(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(drop_near_duplicates(texts_frame(spark, ["a", "a", "b"])))
+    down_to_the_texts = plan[: plan.index("LocalTableScan")]
+    assert down_to_the_texts.count("Exchange") == 1
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(texts_frame(spark, [])).collect() == []
