@@ -23,8 +23,10 @@ from stallbook.llm.columns import text_of
 
 WINDOW = 7
 SMALLEST_BLOCK = 3
-MOST_PIECES = 64
-"""The block size is the smallest that cuts the whole text into at most this many pieces."""
+EXPECTED_PIECES = 64
+"""The block size is doubled until a text of that length is expected to have no more pieces."""
+MOST_PIECES = 128
+"""A repetitive text can have far more, and then gets a block size that gives at most this many."""
 SHARED_RUN = 5
 """Signatures without this many consecutive pieces in common are only alike by chance."""
 ALPHABET = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
@@ -36,7 +38,7 @@ def with_fingerprint(
     """Add the fingerprint of each whole text as column ``name``, replacing one of that name.
 
     Equal texts, and so repeated rows, get equal fingerprints. Null counts as empty, which gives
-    ``3::``. A text of any length gives at most 64 characters per signature.
+    ``3::``. A text of any length gives at most 128 characters per signature.
     """
     return docs.withColumn(name, batch_function(_fingerprints, "string")(text_of(text_col)))
 
@@ -54,10 +56,10 @@ def fingerprint_of(text: bytes) -> str:
     """The fingerprint of one text."""
     rolling = scramble(trailing_windows(text, WINDOW))
     block = SMALLEST_BLOCK
-    if len(text) >= MOST_PIECES:
-        one_cut_too_many = int(np.partition(rolling, MOST_PIECES - 1)[MOST_PIECES - 1])
-        while _trigger(block) > one_cut_too_many:
-            block *= 2
+    while block * EXPECTED_PIECES < len(text):
+        block *= 2
+    while np.count_nonzero(rolling < _trigger(block)) >= MOST_PIECES:
+        block *= 2
     return f"{block}:{_signature(text, rolling, block)}:{_signature(text, rolling, 2 * block)}"
 
 

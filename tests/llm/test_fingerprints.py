@@ -42,6 +42,11 @@ def test_likeness_falls_with_the_size_of_the_edit():
         assert 1 > touched > 0.8 > halved > 0.3 > alike(text, other) == 0
 
 
+def test_a_text_is_recognised_in_its_first_half_at_every_length():
+    text = prose(random.Random(4), 1_000)
+    assert all(alike(text[:size], text[: size // 2]) > 0.3 for size in range(100, 6_000, 26))
+
+
 def test_neighbouring_block_sizes_compare_and_distant_ones_do_not():
     assert likeness_of("6:ABCDEFGHIJ:abcdefgh", "12:abcdefgX:YZ") == 1 - 2 / 16
     assert likeness_of("12:abcdefgX:YZ", "6:ABCDEFGHIJ:abcdefgh") == 1 - 2 / 16
