@@ -25,8 +25,8 @@ WINDOW = 7
 SMALLEST_BLOCK = 3
 EXPECTED_PIECES = 64
 """The block size is doubled until a text of that length is expected to have no more pieces."""
-MOST_PIECES = 128
-"""A repetitive text can have far more, and then gets a block size that gives at most this many."""
+FEWEST_PIECES, MOST_PIECES = 16, 128
+"""A repetitive text can have far fewer or more, and then gets a block size that suits it."""
 SHARED_RUN = 5
 """Signatures without this many consecutive pieces in common are only alike by chance."""
 ALPHABET = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
@@ -58,6 +58,8 @@ def fingerprint_of(text: bytes) -> str:
     block = SMALLEST_BLOCK
     while block * EXPECTED_PIECES < len(text):
         block *= 2
+    while block > SMALLEST_BLOCK and np.count_nonzero(rolling < _trigger(block)) < FEWEST_PIECES:
+        block //= 2
     while np.count_nonzero(rolling < _trigger(block)) >= MOST_PIECES:
         block *= 2
     return f"{block}:{_signature(text, rolling, block)}:{_signature(text, rolling, 2 * block)}"
