@@ -10,7 +10,6 @@ from stallbook.operators.components import connected_components
 from stallbook.operators.joins import lookup
 from stallbook.scratch import CHECKPOINT_DIR, materialize, scratch_folder, temporary_workspace
 from stallbook.session import FILE_SPLITS, FORCE_SKEW_SPLITS, prepare_session
-from tests.support import settings
 
 
 def test_a_temporary_workspace_takes_only_its_own_files_along(spark):
