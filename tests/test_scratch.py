@@ -33,13 +33,12 @@ def test_a_cluster_must_name_a_shared_folder():
     assert scratch_folder(cluster, "rows").startswith("hdfs:///shared/stallbook/rows-")
 
 
-def test_components_leave_only_their_result_behind(spark):
-    root = Path(urlparse(scratch_folder(spark, "any")).path).parent
-    before = set(root.glob("*"))
+def test_components_leave_only_their_result_behind(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("stallbook.scratch._scratch_root", lambda _: str(tmp_path))
     found = connected_components(spark.range(20).selectExpr("id", "id + 1 AS next"))
 
     assert found.where("component = 0").count() == 21
-    assert [path.name.partition("-")[0] for path in set(root.glob("*")) - before] == ["components"]
+    assert [path.name.partition("-")[0] for path in tmp_path.iterdir()] == ["components"]
 
 
 def test_only_the_start_of_a_job_changes_settings(spark):
