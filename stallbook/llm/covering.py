@@ -24,7 +24,9 @@ from stallbook.session import small_frame
 
 COVERING_RADIUS = 1
 MOST_MOVES = 1_000_000
-"""The bound on the broadcast table of moves, whose size depends on the parameters alone."""
+"""The bound on the broadcast table of moves, whose size depends on the code and the reach."""
+RESIDENTS_PER_ANCHOR = 4
+"""With more than this on average, comparing at an anchor costs more than a longer code's copies."""
 
 
 @dataclass(frozen=True)
@@ -32,41 +34,59 @@ class HammingCode:
     """A longer code has more anchors, so fewer comparisons at each, but needs more copies.
 
     For a distance of 2, 4 check bits give 2,048 anchors of which 36 are in reach, 5 give 67 million
-    and 156, and 6 give 2**57 and 652. The pairs found are the same.
+    and 156, and 6 give 2**57 and 652. Each of the ``free_bits``, which no check covers, doubles the
+    anchors and leaves the covering radius at 1. The pairs found are the same.
     """
 
     check_bits: int = 5
+    free_bits: int = 0
 
     def __post_init__(self) -> None:
-        if not 2 <= self.check_bits <= 6:
-            raise ValueError("a code for 64-bit fingerprints has 2 to 6 check bits")
+        if self.check_bits < 2 or not self.checked_length <= self.length < 64:
+            raise ValueError("a code needs 2 or more check bits, and must be shorter than 64 bits")
+
+    @classmethod
+    def sized_for(cls, fingerprints: int) -> HammingCode:
+        """A code with enough anchors that the comparisons per copy don't grow with the table."""
+        anchor_bits = (fingerprints // RESIDENTS_PER_ANCHOR).bit_length()
+        return cls(free_bits=max(anchor_bits - (cls().length - cls.check_bits), 0))
 
     @property
-    def length(self) -> int:
+    def checked_length(self) -> int:
         return 2**self.check_bits - 1
 
+    @property
+    def length(self) -> int:
+        return self.checked_length + self.free_bits
+
     def fold(self, fingerprint: Column) -> Column:
         parts = (F.shiftrightunsigned(fingerprint, shift) for shift in range(0, 64, self.length))
         return reduce(lambda a, b: a.bitwiseXOR(b), parts).bitwiseAND(2**self.length - 1)
 
     def syndrome(self, word: Column) -> Column:
-        """The exclusive or of the positions, from 1, of the word's set bits; 0 for an anchor."""
+        """The exclusive or of the positions, from 1, of the set checked bits; 0 for an anchor."""
         masks = [
-            sum(1 << bit for bit in range(self.length) if (bit + 1) >> check & 1)
+            sum(1 << bit for bit in range(self.checked_length) if (bit + 1) >> check & 1)
             for check in range(self.check_bits)
         ]
         parities = (F.bit_count(word.bitwiseAND(mask)) % 2 for mask in masks)
         return sum(F.shiftleft(parity, check) for check, parity in enumerate(parities))
 
     def moves(self, reach: int) -> list[tuple[int, int]]:
-        """Every way to flip up to ``reach`` bits, with the syndrome that it takes to an anchor."""
+        """Every way to flip up to ``reach`` bits, with the syndrome that it takes to an anchor.
+
+        A word's home has the same free bits as the word, so the covering radius flips none of them.
+        """
         if sum(comb(self.length, flips) for flips in range(reach + 1)) > MOST_MOVES:
-            raise ValueError(f"a reach of {reach} bits needs a code with fewer check bits")
-        return [
-            (reduce(xor, positions, 0), sum(1 << (position - 1) for position in positions))
-            for flips in range(reach + 1)
-            for positions in combinations(range(1, self.length + 1), flips)
-        ]
+            raise ValueError(f"a reach of {reach} bits needs fewer check bits or free bits")
+        moves = []
+        for flips in range(reach + 1):
+            for positions in combinations(range(1, self.length + 1), flips):
+                checked = [position for position in positions if position <= self.checked_length]
+                if flips - len(checked) <= reach - COVERING_RADIUS:
+                    flipped = sum(1 << (position - 1) for position in positions)
+                    moves.append((reduce(xor, checked, 0), flipped))
+        return moves
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int, code: HammingCode) -> DataFrame:

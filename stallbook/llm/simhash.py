@@ -48,7 +48,7 @@ def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = 3,
     max_distance: int = 2,
-    code: HammingCode = HammingCode(),
+    code: HammingCode | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -57,7 +57,8 @@ def near_duplicate_groups(
     Fingerprints link if they differ in at most ``max_distance`` bits, and every such link is found.
     Null and blank texts have the fingerprint 0 and link like any other. Repeated rows are repeated
     in the result, rows that share an id are each judged by their own text, and a null id names a
-    group only if the group has no other. Other columns are ignored.
+    group only if the group has no other. Other columns are ignored. The ``code`` changes only the
+    cost, and is by default sized to the number of distinct fingerprints.
     """
     members = docs.select(
         F.col(id_col).alias("member"), simhash(text_col, shingle_words).alias("node")
@@ -73,7 +74,7 @@ def drop_near_duplicates(
     docs: DataFrame,
     shingle_words: int = 3,
     max_distance: int = 2,
-    code: HammingCode = HammingCode(),
+    code: HammingCode | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -100,12 +101,13 @@ def drop_near_duplicates(
     )
 
 
-def _with_leaders(members: DataFrame, max_distance: int, code: HammingCode) -> DataFrame:
+def _with_leaders(members: DataFrame, max_distance: int, code: HammingCode | None) -> DataFrame:
     """Add to each ``member`` with fingerprint ``node`` its group's smallest as ``leader``."""
     members = materialize(members, "simhashes")
     with temporary_workspace(members.sparkSession) as workspace:
         nodes = members.groupBy("node").agg(*named(first="min(member)", copies="count(*)"))
         nodes = workspace.store(nodes, "distinct-simhashes")
+        code = code or HammingCode.sized_for(nodes.count())
         links = close_pairs(nodes.selectExpr("node AS fingerprint"), max_distance, code)
         shared = with_group_leader(workspace, nodes, links).where(
             "copies > 1 OR leader IS DISTINCT FROM first"

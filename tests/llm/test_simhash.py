@@ -38,8 +38,11 @@ def plain_simhash(text: str | None) -> int:
     return signed(sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes)))
 
 
-@pytest.mark.parametrize("check_bits, max_distance", [(3, 3), (4, 2), (5, 2), (5, 0), (6, 2)])
-def test_anchors_find_each_close_pair_once(spark, check_bits, max_distance):
+@pytest.mark.parametrize(
+    "check_bits, free_bits, max_distance",
+    [(3, 0, 3), (4, 0, 2), (5, 0, 2), (5, 0, 0), (6, 0, 2), (3, 9, 3), (5, 8, 2), (5, 32, 1)],
+)
+def test_anchors_find_each_close_pair_once(spark, check_bits, free_bits, max_distance):
     dice = random.Random(check_bits)
     values = [0, 2**64 - 1, 2**63] + [dice.getrandbits(64) for _ in range(20)]
     for _ in range(600):
@@ -48,11 +51,19 @@ def test_anchors_find_each_close_pair_once(spark, check_bits, max_distance):
     values = sorted(set(map(signed, values)))
     frame = small_frame(spark, [(value,) for value in values], "fingerprint long")
 
-    found = close_pairs(frame, max_distance, HammingCode(check_bits))
+    found = close_pairs(frame, max_distance, HammingCode(check_bits, free_bits))
     expected = [pair for pair in combinations(values, 2) if distance(*pair) <= max_distance]
     assert sorted(tuple(sorted(pair)) for pair in rows_of(found)) == expected
 
 
+@pytest.mark.parametrize("fingerprints", [0, 10**6, 10**9, 10**11])
+def test_anchors_stay_sparse_and_copies_few_for_any_table_size(fingerprints):
+    code = HammingCode.sized_for(fingerprints)
+    in_reach = Counter(syndrome for syndrome, _ in code.moves(3))
+    assert fingerprints <= 4 * 2 ** (code.length - code.check_bits)
+    assert max(in_reach.values()) < 400
+
+
 def test_a_table_of_moves_too_large_to_broadcast_is_refused():
     with pytest.raises(ValueError, match="fewer check bits"):
         HammingCode(6).moves(6)
