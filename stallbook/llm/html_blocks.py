@@ -25,11 +25,12 @@ FURNITURE_TAGS = frozenset(
 )
 # Words by which a class, id or role marks page furniture or an article.
 FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner "
-    "breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
-    "copyright dialog disclaimer footer gdpr header masthead menu menubar modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo related replies reply share sharing "
-    "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner "
+    "breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie "
+    "cookies copyright cta dialog disclaimer disqus foot footer gdpr header masthead menu menubar "
+    "modal nav navbar navigation newsletter notice notification overlay pager pagination popup "
+    "promo rail recommended related replies reply respond share sharing sidebar sidenav signup "
+    "social sponsor sponsored subnav subscribe toolbar topbar trending widget".split()
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 # The open elements that a start tag ends, innermost first, besides a paragraph.
@@ -66,7 +67,7 @@ class Element:
         self.is_furniture = bool(marks) or bool(attributes) and _is_hidden(attributes)
         self.is_muted = self.block is not self and (self.is_furniture or parent.is_muted)
         self.blocks = self.chars = self.link_chars = 0
-        self.points = 0.0
+        self.points = self.headline_points = 0.0
 
     @property
     def link_density(self) -> float:

@@ -8,23 +8,28 @@ links. The best container is kept, with those of its siblings that look like mor
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stallbook.llm.batches import batch_function
 from stallbook.llm.columns import text_of
-from stallbook.llm.html_blocks import PROSE, Block, Element, read_page
+from stallbook.llm.html_blocks import HEADINGS, PROSE, Block, Element, read_page
 
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 """The part of a paragraph's points that each container above it gets, nearest first."""
 ARTICLE_BONUS = 25
 """Extra points for a container whose tag, class, id or role calls it an article."""
+HEADLINE_BONUS = 4
+"""Paragraphs in the ``article`` element with the headline count this many times more."""
 SIBLING_SHARE = 0.2
 SIBLING_POINTS = 8
 """A sibling container needs that share of the best one's points, and at least this many."""
 PROSE_LINK_DENSITY = 0.33
 MENU_LINK_DENSITY = 0.8
+FEWEST_POSTS, LONGEST_BYLINE = 3, 60
+"""Comments without a label are known by this many posts that open with such a short line."""
 
 
 def with_main_text(pages: DataFrame, html_col: str = "html", name: str = "text") -> DataFrame:
@@ -44,6 +49,7 @@ def main_text_of(html: str) -> str:
     blocks = _outside_furniture(elements, blocks) or _outside_furniture(elements, blocks, True)
     if not blocks:
         return ""
+    blocks = _outside_threads(elements, blocks)
     _pass_points_up(elements, blocks)
     elements = [element for element in elements if element.chars]
     best = max((element for element in elements if element.points), key=_score)
@@ -75,7 +81,54 @@ def _outside_furniture(
     return [block for block in blocks if block.owner not in furniture]
 
 
+def _outside_threads(elements: list[Element], blocks: list[Block]) -> list[Block]:
+    """A thread holds nothing but headings and like posts, each a byline followed by some text.
+
+    It comes after the page's first long paragraph, and lies outside any ``article`` element.
+    """
+    numbered = list(enumerate(blocks))
+    first, last = _first_blocks(numbered), _first_blocks(reversed(numbered))
+    opening = next((n for n, block in numbered if _is_paragraph(block)), len(blocks))
+    children = defaultdict(list)
+    for element in first:
+        if element.parent and element.tag not in HEADINGS:
+            children[element.parent].append(element)
+    threads = {
+        parent
+        for parent, posts in children.items()
+        if len(posts) >= FEWEST_POSTS and first[parent] > opening and not parent.article
+        if len({(post.tag, post.style_class) for post in posts}) == 1 and posts[0].tag != "tr"
+        if all(first[post] < last[post] and _is_byline(blocks[first[post]]) for post in posts)
+    }
+    for element in elements:
+        if element.parent in threads:
+            threads.add(element)
+    return [block for block in blocks if block.owner not in threads]
+
+
+def _first_blocks(numbered: Iterable[tuple[int, Block]]) -> dict[Element, int]:
+    """For each element with text, the number of the first of these blocks that lies within it."""
+    first: dict[Element, int] = {}
+    for number, (element, _, _) in numbered:
+        while element and element not in first:
+            first[element] = number
+            element = element.parent
+    return first
+
+
+def _is_paragraph(block: Block) -> bool:
+    return len(block.text) - block.link_chars > LONGEST_BYLINE and block.owner.tag not in HEADINGS
+
+
+def _is_byline(block: Block) -> bool:
+    """A short line that is neither a heading nor a sentence, with a linked name or a date."""
+    if len(block.text) > LONGEST_BYLINE or block.owner.tag in HEADINGS or block.text[-1] in ".!?":
+        return False
+    return block.link_chars > 0 or sum(map(str.isdigit, block.text)) >= 3
+
+
 def _pass_points_up(elements: list[Element], blocks: list[Block]) -> None:
+    headed = {owner.article for owner, _, _ in blocks if owner.tag == "h1" and owner.article}
     for owner, text, link_chars in blocks:
         owner.blocks += 1
         owner.chars += len(text)
@@ -83,6 +136,8 @@ def _pass_points_up(elements: list[Element], blocks: list[Block]) -> None:
         commas = text.count(",") + text.count("，")
         points = min(len(text) / 25, 1) + min(len(text) / 100, 3) + commas
         container = owner.container
+        if owner.article in headed and owner.tag not in HEADINGS:
+            container.headline_points += points
         for share in ANCESTOR_SHARES:
             container.points += points * share
             if container.parent is None:
@@ -96,6 +151,7 @@ def _pass_points_up(elements: list[Element], blocks: list[Block]) -> None:
 
 def _score(element: Element) -> float:
     bonus = ARTICLE_BONUS if element.is_labelled_article else 0
+    bonus += HEADLINE_BONUS * element.headline_points
     return (element.points + bonus) * (1 - element.link_density)
 
 

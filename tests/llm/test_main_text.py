@@ -14,6 +14,7 @@ BODY = f"<p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
 ARTICLE = f"{FIRST}\nShort.\n{SECOND}"
 LINKS = "<ul>" + '<li><a href="/x">Another story, about something else entirely</a>' * 9 + "</ul>"
 REMARK = "<p>" + "I disagree, strongly, with all of this, and more, " * 30 + "</p>"
+POSTS = f'<div class="x7"><div>reader9, 3 May 2021</div>{REMARK}</div>' * 4
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{BODY}</article>"
@@ -21,6 +22,7 @@ LAYOUTS = {
     "labelled": f'<div id="cookieBanner">{REMARK}</div><div class="page has-sidebar"><div>{BODY}'
     f'</div><div class="col sidebar">{REMARK}</div></div><div id="comments">{REMARK * 9}</div>',
     "unlabelled": f"<div>{LINKS}</div><div>Buy now!</div><div>{BODY}</div><div>Imprint</div>",
+    "unlabelled comments": f"<div>{BODY}</div><div><h2>4 voices</h2>{POSTS}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>Imprint</table>",
     "split": f'<div><div class="part"><p>{FIRST}</div><div class="ad">{REMARK}</div>'
     f'<div class="part"><p>Short.</div><div>{LINKS}</div><div><p>{SECOND}</div></div>',
@@ -65,6 +67,24 @@ def test_a_tiny_article_beats_long_furniture():
     assert main_text_of(page) == "Hi."
 
 
+def test_the_article_with_the_headline_beats_a_longer_unlabelled_text():
+    page = f"<article><h1>News</h1>{BODY}</article><div>{REMARK.replace(',', '', 60)}</div>"
+    assert main_text_of(page) == f"News\n{ARTICLE}"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div>{POSTS}</div>",
+        f"<article>{BODY}<div>{POSTS}</div></article>",
+        f"<div>{BODY}<ol>{f'<li><p>Step 1{REMARK}' * 4}</ol></div>",
+    ],
+    ids=["forum", "live report", "instructions"],
+)
+def test_runs_of_like_parts_stay_where_they_are_the_content(page):
+    assert main_text_of(page).count(main_text_of(REMARK)) == 4
+
+
 def test_the_first_of_equal_containers_wins():
     assert main_text_of("<article><p>one</article><article><p>two</article>") == "one"
 
