@@ -1,8 +1,10 @@
 """Near-duplicate vectors, retrieved through inverted pivot lists and verified by their cosine.
 
-Equal vectors are merged first. Every distinct vector is posted to the lists of its nearest pivots,
-and a task counts the pivots that the vectors of one list share. A long list, as a group of near
-copies makes, is cut into blocks, and each pair of blocks is a unit of work of bounded size.
+Equal vectors are merged first. A short description of every distinct vector is posted to the lists
+of its nearest pivots, and a task counts the pivots that the members of one list share. Only vectors
+with a candidate there are then fetched and verified, so long vectors cost the lists nothing. A long
+list, as a group of near copies makes, is cut into blocks, and each pair of blocks is a tile: a unit
+of work of bounded size.
 """
 
 from __future__ import annotations
@@ -13,12 +15,14 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.arithmetic import named
 from stallbook.llm.batches import batch_function
+from stallbook.llm.columns import with_fields
 from stallbook.llm.groups import with_group_leader
-from stallbook.llm.pivots import PivotIndex
+from stallbook.llm.pivots import DESCRIPTION, PivotIndex, Threshold
 from stallbook.operators.joins import lookup
 from stallbook.scratch import Workspace, materialize, temporary_workspace
 
 _LIST = ("length", "pivot", "sublist")
+_TILE = (*_LIST, "low_block", "high_block")
 
 
 def near_duplicate_vectors(
@@ -76,15 +80,7 @@ def _groups(
     )
     nodes = workspace.store(nodes, "distinct-vectors")
     index = index or PivotIndex.sized_for(nodes.count())
-    nearest = batch_function(index.permutations, "array<int>")("vector").alias("nearest")
-    described = workspace.store(nodes.select("node", "copies", "vector", nearest), "permutations")
-
-    def link_tile(tile: pa.Table) -> pa.Table:
-        return index.link_tile(tile, min_cosine)
-
-    tiles = _tiles(workspace, described, index).groupBy(*_LIST, "low_block", "high_block")
-    found = tiles.applyInArrow(link_tile, "node long, links long, root long")
-    found = workspace.store(found, "vector-links")
+    found = _verified_links(workspace, nodes, index, Threshold.at(min_cosine))
     links = found.groupBy("node").agg(*named(links="sum(links)"))
     counted = nodes.join(links, "node", "left").selectExpr(
         "node", "digest", "first", "coalesce(links, 0) + copies - 1 AS n_links"
@@ -93,22 +89,43 @@ def _groups(
     return led.select("digest", "n_links", "leader")
 
 
+def _verified_links(
+    workspace: Workspace, nodes: DataFrame, index: PivotIndex, threshold: Threshold
+) -> DataFrame:
+    """Per tile, each linked ``node`` with its ``links`` and a ``root`` that it is connected to."""
+
+    def shortlist_tile(tile: pa.Table) -> pa.Table:
+        return index.shortlist_tile(tile, threshold)
+
+    def link_tile(tile: pa.Table) -> pa.Table:
+        return index.link_tile(tile, threshold)
+
+    description = batch_function(index.describe, DESCRIPTION)("vector")
+    described = with_fields(nodes.select("node", "vector"), description).drop("vector")
+    tiles = _tiles(workspace, workspace.store(described, "descriptions"), index)
+    shortlist = tiles.groupBy(*_TILE).applyInArrow(shortlist_tile, tiles.schema)
+    shortlist = workspace.store(shortlist, "shortlist")
+    fetched = shortlist.join(nodes.select("node", "copies", "vector"), "node")
+    found = fetched.groupBy(*_TILE).applyInArrow(link_tile, "node long, links long, root long")
+    return workspace.store(found, "vector-links")
+
+
 def _tiles(workspace: Workspace, described: DataFrame, index: PivotIndex) -> DataFrame:
-    """Post each vector to its lists, once for every block that its own block has to meet.
+    """Post each description to its lists, once for every block that its own block has to meet.
 
     A pair is handled in the list of its lowest shared pivot, so a vector is only posted under the
     pivots that have enough higher ones beside them.
     """
     lists = index.prefix - index.min_shared + 1
     postings = (
-        described.withColumns({"length": F.size("vector"), "sorted": F.sort_array("nearest")})
+        described.withColumn("sorted", F.sort_array("nearest"))
         .selectExpr("*", f"posexplode(slice(sorted, 1, {lists})) AS (place, pivot)")
         .withColumn("higher", F.slice("sorted", F.col("place") + 2, index.prefix))
         .withColumn(
             "sublist",
             F.explode(F.array_distinct(F.transform("higher", lambda n: n % index.sublists))),
         )
-        .select(*_LIST, *described.columns)
+        .select(*_LIST, "node", "nearest", "sides")
     )
     blocks = postings.groupBy(*_LIST).agg(*named(blocks=f"ceil(count(*) / {index.block_rows})"))
     long_lists = workspace.store(blocks.where("blocks > 1"), "long-lists")

@@ -3,15 +3,41 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from stallbook.llm.batches import flat_bytes
+
+PLANES = 256
+"""A description also says on which side of this many random planes the vector lies."""
+MISS_CHANCE = 1e-6
+"""How often a candidate right at the wanted cosine is ruled out by these sides."""
+DESCRIPTION = "length int, nearest array<int>, sides binary"
+
 _NUMBERS_AT_ONCE = 1 << 20
 
 
+class Threshold(NamedTuple):
+    """The cosine that links two vectors, and the most planes that may then lie between them."""
+
+    cosine: float
+    planes: int
+
+    @classmethod
+    def at(cls, cosine: float) -> Threshold:
+        """A random plane parts two vectors with a chance of their angle over pi (Charikar 2002)."""
+        chance = math.acos(min(max(cosine, -1), 1)) / math.pi
+        exactly = [
+            math.comb(PLANES, count) * chance**count * (1 - chance) ** (PLANES - count)
+            for count in range(PLANES + 1)
+        ]
+        return cls(cosine, int(np.searchsorted(np.cumsum(exactly), 1 - MISS_CHANCE)) + 1)
+
+
 @dataclass(frozen=True)
 class PivotIndex:
     """A pivot-permutation index (Chávez et al. 2008; Amato and Savino 2008).
@@ -29,6 +55,7 @@ class PivotIndex:
     min_shared: int = 3
     block_rows: int = 512
     seed: int = 0
+    _drawn: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         if not 2 <= self.min_shared <= self.prefix <= min(self.pivots, 255):
@@ -42,40 +69,63 @@ class PivotIndex:
         blocks_per_list = vectors * prefix // (pivots * cls.block_rows)
         return cls(pivots, sublists=min(max(blocks_per_list**2, 1), pivots), prefix=prefix)
 
-    def permutations(self, vectors: pa.Array) -> pa.Array:
-        """Each vector's nearest pivots. Vectors of each length have pivots of their own."""
-        lengths = pc.list_value_length(vectors).to_numpy()
+    def describe(self, vectors: pa.Array) -> pa.Array:
+        """Each vector's ``DESCRIPTION``. Vectors of each length have pivots of their own."""
+        lengths = pc.list_value_length(vectors).to_numpy().astype(np.int32)
         nearest = np.empty((len(vectors), self.prefix), np.int32)
+        sides = np.empty((len(vectors), PLANES // 8), np.uint8)
         for length in np.unique(lengths):
-            random = np.random.default_rng(self.seed)
-            pivots = random.standard_normal((length, self.pivots), np.float32)
-            pivots /= np.linalg.norm(pivots, axis=0)
+            pivots, planes = self._directions(length)
             same = np.flatnonzero(lengths == length)
             for rows in np.array_split(same, -(-len(same) * self.pivots // _NUMBERS_AT_ONCE)):
-                closeness = _matrix(vectors.take(rows)).astype(np.float32) @ pivots
+                matrix = _matrix(vectors.take(rows)).astype(np.float32)
+                closeness = matrix @ pivots
                 best = np.argpartition(closeness, -self.prefix)[:, -self.prefix :]
                 order = np.argsort(-np.take_along_axis(closeness, best, axis=1))
                 nearest[rows] = np.take_along_axis(best, order, axis=1)
+                sides[rows] = np.packbits(matrix @ planes > 0, axis=1)
         offsets = np.arange(len(vectors) + 1, dtype=np.int32) * self.prefix
-        return pa.ListArray.from_arrays(offsets, nearest.ravel())
+        fields = {
+            "length": pa.array(lengths),
+            "nearest": pa.ListArray.from_arrays(offsets, nearest.ravel()),
+            "sides": pa.array(map(bytes, sides), pa.binary()),
+        }
+        return pa.StructArray.from_arrays(fields.values(), list(fields))
+
+    def shortlist_tile(self, tile: pa.Table, threshold: Threshold) -> pa.Table:
+        """The descriptions that have a candidate in one block of a list, or between two blocks."""
+        return tile.take(np.union1d(*self._candidates(tile, threshold)))
 
-    def link_tile(self, tile: pa.Table, min_cosine: float) -> pa.Table:
-        """Verify the candidates within one block of a list, or between two of its blocks.
+    def link_tile(self, tile: pa.Table, threshold: Threshold) -> pa.Table:
+        """Verify the candidates among a tile's shortlisted rows, which now have their vectors.
 
         Each linked ``node`` is returned once, with its number of ``links`` here, copies counted,
         and the ``root`` that these links connect it to. Pairs never leave the task.
         """
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        left, right = self._candidates(tile)
-        is_close = _cosines(_matrix(tile["vector"].combine_chunks()), left, right) >= min_cosine
-        left, right = left[is_close], right[is_close]
+        left, right = self._candidates(tile, threshold)
+        cosines = _cosines(_matrix(tile["vector"].combine_chunks()), left, right)
+        left, right = left[cosines >= threshold.cosine], right[cosines >= threshold.cosine]
         ends, others = np.concatenate([left, right]), np.concatenate([right, left])
         links = np.bincount(ends, copies[others], len(nodes)).astype(np.int64)
         roots = _smallest_connected(nodes, ends, others)
         return pa.table({"node": nodes, "links": links, "root": roots}).filter(links > 0)
 
-    def _candidates(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of rows with enough shared pivots, if the two lowest of those name this sublist."""
+    def _directions(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pivots and the planes' normals, as columns. Those of the latest length are kept."""
+        if length not in self._drawn:
+            random = np.random.default_rng(self.seed)
+            pivots = random.standard_normal((length, self.pivots), np.float32)
+            pivots /= np.linalg.norm(pivots, axis=0)
+            self._drawn.clear()
+            self._drawn[length] = pivots, random.standard_normal((length, PLANES), np.float32)
+        return self._drawn[length]
+
+    def _candidates(self, tile: pa.Table, threshold: Threshold) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of rows with enough shared pivots and few enough planes between them.
+
+        A pair belongs to the one sublist that its two lowest shared pivots name.
+        """
         pivot, sublist, low, high = (
             tile[name][0].as_py() for name in ("pivot", "sublist", "low_block", "high_block")
         )
@@ -90,6 +140,10 @@ class PivotIndex:
         is_candidate = sum(lists[column] for column in places[lows].T) >= self.min_shared
         left, right = np.nonzero(np.triu(is_candidate, 1) if low == high else is_candidate)
 
+        sides = flat_bytes(tile["sides"].combine_chunks())[0].view(np.uint64).reshape(len(tile), -1)
+        between = np.bitwise_count(sides[lows[left]] ^ sides[highs[right]]).sum(axis=1)
+        left, right = left[between <= threshold.planes], right[between <= threshold.planes]
+
         own = places[lows[left]]
         shared_so_far = lists[own, right[:, None]].cumsum(axis=1, dtype=np.uint8)
         lowest, second = (
@@ -107,13 +161,8 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def _cosines(rows: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    squares = np.einsum("ij,ij->i", rows, rows)
-    products = np.empty(len(left))
-    step = max(_NUMBERS_AT_ONCE // rows.shape[1], 1)
-    for start in range(0, len(left), step):
-        some = slice(start, start + step)
-        products[some] = np.einsum("ij,ij->i", rows[left[some]], rows[right[some]])
-    return products / np.sqrt(squares[left] * squares[right])
+    products = rows @ rows.T
+    return products[left, right] / np.sqrt(products[left, left] * products[right, right])
 
 
 def _smallest_connected(nodes: np.ndarray, ends: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from stallbook.llm.embeddings import near_duplicate_vectors
-from stallbook.llm.pivots import PivotIndex
+from stallbook.llm.pivots import PivotIndex, Threshold
 from stallbook.session import small_frame
 from tests.llm.corpus import smallest_reachable, with_clashes
 from tests.support import bag, rows_of
@@ -36,6 +36,10 @@ def matrix():
     return dice.permutation(np.vstack([starts, middles, crowd, crowd[:20], *others]))
 
 
+def described(index, rows, part):
+    return index.describe(pa.array(rows.tolist())).field(part).to_pylist()
+
+
 def expected_rows(is_linked):
     np.fill_diagonal(is_linked, False)
     leaders = smallest_reachable(range(len(is_linked)), np.argwhere(is_linked).tolist())
@@ -46,7 +50,7 @@ def expected_rows(is_linked):
 def test_every_close_candidate_is_linked_once(spark, matrix, sublists, block_rows):
     index = PivotIndex(64, sublists, prefix=6, min_shared=3, block_rows=block_rows)
     has_pivot = np.zeros((len(matrix), index.pivots))
-    nearest = np.array(index.permutations(pa.array(matrix.tolist())).to_pylist())
+    nearest = np.array(described(index, matrix, "nearest"))
     np.put_along_axis(has_pivot, nearest, 1, axis=1)
     is_linked = (has_pivot @ has_pivot.T >= 3) & (unit(matrix) @ unit(matrix).T >= 0.9)
 
@@ -68,13 +72,23 @@ def test_the_default_index_finds_nearly_all_links_and_no_false_one(spark, matrix
 def test_recall_at_the_threshold_holds_for_any_table_size(table_rows, length):
     dice, index = np.random.default_rng(2), PivotIndex.sized_for(table_rows)
     rows = dice.standard_normal((1_000, length))
-    left, right = (
-        index.permutations(pa.array(side.tolist())).to_pylist()
-        for side in (rows, at_cosine(dice, rows, 0.9))
-    )
+    left, right = (described(index, side, "nearest") for side in (rows, at_cosine(dice, rows, 0.9)))
     assert np.mean([len({*a} & {*b}) >= index.min_shared for a, b in zip(left, right)]) > 0.95
 
 
+@pytest.mark.parametrize("wanted, unrelated", [(0.7, 0.0), (0.9, 0.4), (1.0, 0.9)])
+def test_the_planes_rule_out_unrelated_vectors_and_no_close_ones(wanted, unrelated):
+    dice, index = np.random.default_rng(3), PivotIndex(64)
+    rows = dice.standard_normal((5_000, 64))
+
+    def share_passing(cosine):
+        sides = (described(index, side, "sides") for side in (rows, at_cosine(dice, rows, cosine)))
+        between = [(int.from_bytes(a) ^ int.from_bytes(b)).bit_count() for a, b in zip(*sides)]
+        return np.mean(np.array(between) <= Threshold.at(wanted).planes)
+
+    assert share_passing(wanted) == 1 and share_passing(unrelated) < 0.01
+
+
 def test_odd_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [-float("inf"), 1.0]]
     rows = list(enumerate(unusable * 2, start=100))
