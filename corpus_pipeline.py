@@ -22,8 +22,8 @@ from stallbook.scratch import materialize, temporary_workspace
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely than not in one of the corpus's labelled languages.
 
-    Null texts and texts without a letter go. A document needs no label of its own to stay, but a
-    corpus without any label teaches no language, and nothing of it is kept.
+    Null texts, texts without a letter and texts in an unknown script go. A document needs no label
+    of its own to stay, but a corpus without any label teaches no language, and nothing is kept.
     """
     start_job(spark)
     return keep_languages(docs, train_language_model(docs))

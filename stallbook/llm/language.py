@@ -97,15 +97,19 @@ def keep_languages(
     model: LanguageModel,
     wanted: Collection[str] | None = None,
     min_score: float = 0.5,
+    max_bits_per_byte: float = 16.0,
     text_col: str = "text",
 ) -> DataFrame:
     """The unchanged rows predicted, with at least ``min_score``, to be in a wanted language.
 
-    By default every learned language is wanted. Rows that get ``und`` are always dropped.
+    By default every learned language is wanted. Rows that get ``und`` are always dropped. A score
+    only compares the learned languages, so a text in an unknown script may well get a high one. It
+    is dropped for needing over ``max_bits_per_byte``, by default twice what it takes uncoded.
     """
     wanted = set(model.languages if wanted is None else wanted) - {UNDETERMINED}
     prediction = _prediction(docs.sparkSession, model, text_col)
-    return docs.where(prediction.lang_pred.isin(sorted(wanted)) & (prediction.score >= min_score))
+    is_sure = (prediction.score >= min_score) & (prediction.bits_per_byte <= max_bits_per_byte)
+    return docs.where(prediction.lang_pred.isin(sorted(wanted)) & is_sure)
 
 
 def coded_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:

@@ -105,6 +105,14 @@ def test_odd_rows_and_clashing_columns(spark, model):
     assert with_language(docs.limit(0), model).collect() == []
 
 
+def test_texts_in_an_unknown_script_go_despite_a_high_score(spark, model):
+    known = prose(random.Random(5), 20, "de")
+    texts = ["совсем другой язык " * 5, "日本語の文章" * 9, known, f"{known} 日本語 xq7zjy0"]
+    docs = texts_frame(spark, texts)
+    assert all(score > 0.9 for score in column_by_id(with_language(docs, model), "score"))
+    assert column_by_id(keep_languages(docs, model), "doc_id") == [2, 3]
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = train_language_model(small_frame(spark, [("same", "b"), ("same", "a")], LABELLED))
     row = with_language(texts_frame(spark, ["same"]), twins).first()
