@@ -27,6 +27,7 @@ from stallbook.schema import (
     DIM_SELLER,
     FACT_SALES,
     ORDER_ITEMS,
+    ORDER_PAYMENTS,
     ORDER_REVIEWS,
     ORDERS,
     PRODUCTS,
@@ -64,17 +65,12 @@ def merge_new_loads(warehouse: Warehouse) -> DataFrame:
         touched = workspace.store(touched, "touched")
         # Orders compete for a shared review id. So a touched order affects its rivals, and settling
         # a rival's reviews takes that order's own rivals too.
-        affected = _with_review_rivals(workspace, touched, raw)
-        consulted = _with_review_rivals(workspace, affected, raw)
-        of_orders = workspace.store_each(
-            {
-                table.name: matching(raw[table.name], consulted, "order_id", unique=True)
-                for table in ORDER_TABLES
-            }
-        )
+        rivals = _competing_reviews(workspace, touched, raw)
+        affected = workspace.store(_order_ids(touched, rivals), "affected")
+        of_orders = _rows_deciding(workspace, affected, raw)
         staged = _stage_orders(workspace, of_orders, raw, delivery)
         # Whichever copy of an order was staged before, its fact rows lie in that copy's month.
-        within = only_months(warehouse, current, _purchase_months(of_orders[ORDERS.name]))
+        within = only_months(warehouse, current, purchase_months(of_orders[ORDERS.name]))
         changes = rebuild_orders(warehouse, affected, staged, workspace, within, loads)
         return materialize(changes, "fact-changes")
 
@@ -109,6 +105,12 @@ def change_report(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     return MartSales(warehouse.snapshot("dm"), rows).items(*FACT_SALES.key, "change", *figures)
 
 
+def purchase_months(orders: DataFrame) -> set[int]:
+    """The yyyymm months in which the fact keeps these orders' rows."""
+    days = orders.selectExpr(f"{date_id('order_purchase_timestamp')} AS order_date_id")
+    return {month for (month,) in days.selectExpr(ORDER_MONTH).distinct().collect()}
+
+
 def _touched_orders(earlier: Frames, delivery: Frames) -> DataFrame:
     """Orders with a delivered row, and orders whose earlier rows were waiting for a parent.
 
@@ -120,19 +122,30 @@ def _touched_orders(earlier: Frames, delivery: Frames) -> DataFrame:
         delivered = delivery[parent.name].select(key)
         resent = matching(earlier[parent.name], delivered, key)
         rows.append(matching(earlier[child.name], not_matching(delivered, resent, key), key))
-    return union_all(part.select("order_id") for part in rows).distinct()
+    return _order_ids(*rows)
+
+
+def _order_ids(*frames: DataFrame) -> DataFrame:
+    return union_all(rows.select("order_id") for rows in frames).distinct()
 
 
-def _with_review_rivals(workspace: Workspace, orders: DataFrame, raw: Frames) -> DataFrame:
-    """The orders, and all that share a review id with one of them.
+def _competing_reviews(workspace: Workspace, orders: DataFrame, raw: Frames) -> DataFrame:
+    """The raw reviews, of any order, that have the id of a review of one of these orders.
 
     The ids are stored in between, so that Spark sees how few they are and needn't shuffle reviews.
     """
     reviews = raw[ORDER_REVIEWS.name]
     ids = matching(reviews, orders, "order_id", unique=True).select("review_id").distinct()
-    ids = workspace.store(ids, "review-ids")
-    rivals = matching(reviews, ids, "review_id", unique=True).select("order_id")
-    return workspace.store(orders.union(rivals).distinct(), "rivals")
+    return matching(reviews, workspace.store(ids, "review-ids"), "review_id", unique=True)
+
+
+def _rows_deciding(workspace: Workspace, orders: DataFrame, raw: Frames) -> Frames:
+    """The orders' raw rows, and those of their rivals that decide who gets a shared review id."""
+    reviews = workspace.store(_competing_reviews(workspace, orders, raw), ORDER_REVIEWS.name)
+    consulted = workspace.store(_order_ids(orders, reviews), "consulted")
+    wanted = {ORDERS.name: consulted, ORDER_ITEMS.name: orders, ORDER_PAYMENTS.name: orders}
+    rows = {name: matching(raw[name], ids, "order_id", unique=True) for name, ids in wanted.items()}
+    return {**workspace.store_each(rows), ORDER_REVIEWS.name: reviews}
 
 
 def _stage_orders(workspace: Workspace, of_orders: Frames, raw: Frames, delivery: Frames) -> Frames:
@@ -167,11 +180,6 @@ def _extend_dimensions(warehouse: Warehouse, staged: Frames) -> Frames:
     return stored
 
 
-def _purchase_months(orders: DataFrame) -> set[int]:
-    days = orders.selectExpr(f"{date_id('order_purchase_timestamp')} AS order_date_id")
-    return {month for (month,) in days.selectExpr(ORDER_MONTH).distinct().collect()}
-
-
 def _apply(
     warehouse: Warehouse, current: Version, before: DataFrame, changes: DataFrame
 ) -> Sequence[str]:
