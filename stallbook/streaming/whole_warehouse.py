@@ -3,6 +3,9 @@
 Each batch is upserted into staging, parents first, and the fact rows of the orders that it affects
 are built again. The fact is published before staging, and staging before the waiting rows. A batch
 that is cut short therefore finds the same orders affected when it is replayed.
+
+The fact notes which staged orders it reflects. While nothing else changes either of them, a batch
+reads only the months of the fact in which its orders lie.
 """
 
 from __future__ import annotations
@@ -14,9 +17,18 @@ from pyspark.sql import DataFrame
 
 from stallbook.operators.joins import narrowing_to
 from stallbook.operators.sets import union_all
-from stallbook.plans.incremental import NAMED_BY, rebuild_orders
+from stallbook.plans.fact import only_months
+from stallbook.plans.incremental import NAMED_BY, purchase_months, rebuild_orders
 from stallbook.plans.staging import ORDER_TABLES, parent_keys
-from stallbook.schema import ORDER_REVIEWS, STAGING, STAGING_LEVELS, Frames, Table
+from stallbook.schema import (
+    FACT_SALES,
+    ORDER_REVIEWS,
+    ORDERS,
+    STAGING,
+    STAGING_LEVELS,
+    Frames,
+    Table,
+)
 from stallbook.scratch import Workspace, cached, temporary_workspace
 from stallbook.session import concurrently
 from stallbook.sources.warehouse import Version, Warehouse
@@ -54,7 +66,9 @@ def _apply(warehouse: Warehouse, events: DataFrame) -> None:
         for level in STAGING_LEVELS:
             concurrently(warehouse.spark, take_in, level)
         affected = scratch.store(_affected_orders(before, arrived), "affected")
-        rebuild_orders(warehouse, affected, _extract(scratch, staged, affected, arrived), scratch)
+        extract = _extract(scratch, staged, affected, arrived)
+        within = _fact_holding(warehouse, affected)
+        rebuild_orders(warehouse, affected, extract, scratch, within, _as_input(versions[ORDERS]))
         warehouse.publish(versions)
 
 
@@ -66,6 +80,20 @@ def _affected_orders(before: Frames, arrived: Frames) -> DataFrame:
     return union_all(part.select("order_id") for part in rows).distinct()
 
 
+def _fact_holding(warehouse: Warehouse, orders: DataFrame) -> Version:
+    """The part of the stored fact that may have rows of these orders."""
+    fact, staged = warehouse.version(FACT_SALES), warehouse.version(ORDERS)
+    if list(fact.inputs) != _as_input(staged):
+        return fact
+    earlier = narrowing_to(orders)(warehouse.read(ORDERS, staged), "order_id")
+    return only_months(warehouse, fact, purchase_months(earlier))
+
+
+def _as_input(orders: Version) -> list[str]:
+    """Every version of the staged orders ends in a new folder, which therefore identifies it."""
+    return [f"{ORDERS.layer}/{ORDERS.name}/{orders.folders[-1]}"]
+
+
 def _extract(scratch: Workspace, staged: Frames, orders: DataFrame, arrived: Frames) -> Frames:
     """The staged rows of some orders, of the parents that they name, and of new parents."""
     narrow = narrowing_to(orders)

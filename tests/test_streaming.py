@@ -1,6 +1,7 @@
 """Streams must end like their batch jobs, whatever the batches, restarts and replays."""
 
 import random
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -224,6 +225,32 @@ def test_all_feeds_streamed_end_equal_to_a_refresh(spark, warehouse, messy_dir,
         assert bag(spark.table(warehouse.sql_name("stg", table.name))) == bag(staged[table.name])
 
 
+def test_a_batch_reads_only_its_orders_months_of_the_fact(
+    spark, warehouse, shop_dir, tmp_path, run, monkeypatch
+):
+    append_raw(warehouse, read_exports(spark, shop_dir))
+    first = STREAMS["fact"](warehouse, run)
+    month = first.where("order_id = 'o4'").first().order_date_id // 100
+    assert first.where(f"order_date_id DIV 100 <> {month}").count() > 0
+
+    read_placed, opened = warehouse.read_placed, set()
+
+    def note_months(table, version):
+        opened.update(re.findall(r"order_month=(\d+)", " ".join(version.folders)))
+        return read_placed(table, version)
+
+    monkeypatch.setattr(warehouse, "read_placed", note_months)
+    moved = [samples.order("o4", "c1", "approved", "2016-06-06")]
+    append_raw(warehouse, read_exports(spark, write_exports(tmp_path / "late", {"orders": moved})))
+    assert STREAMS["fact"](warehouse, run).where("order_date_id = 20160606").count() > 0
+
+    assert opened == {str(month)}
+    feeds = samples.small_shop()
+    everything = write_exports(tmp_path / "all", {**feeds, "orders": feeds["orders"] + moved})
+    stored = MartSales(warehouse.snapshot("dm")).items(*NATURAL_COLUMNS)
+    assert_matches_sql(stored, everything, statement("sales_fact"))
+
+
 def test_a_tiny_batch_touches_little_of_a_large_table_and_shows_in_sql(spark, warehouse):
     def orders(rows):
         return rows.unionByName(small_frame(spark, [], ORDERS.ddl), allowMissingColumns=True)
