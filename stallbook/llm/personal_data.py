@@ -45,8 +45,9 @@ _MENTION = pa.struct(
 class Bootstrap:
     """How far confidence spreads.
 
-    A pattern's confidence for a kind is the summed confidence of its strings of that kind, over the
-    number of all its strings plus ``doubt``. It is trusted with ``min_support`` such strings and
+    A pattern's confidence is the summed confidence of the personal data that fills it, over the
+    number of all its strings plus ``doubt``. All kinds count together, as ``contact _`` may lead to
+    addresses and numbers alike. It is trusted with ``min_support`` such strings and
     ``min_confidence``. A string gets ``decay`` times the chance that one of its trusted patterns is
     right, so that each of the ``passes`` counts for less than the one before.
     """
@@ -136,10 +137,12 @@ def _spread_confidence(
 
 
 def _trusted_patterns(evidence: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    confidence = F.sum("confidence") / (F.max("fillers") + bootstrap.doubt)
+    """A pattern takes the commonest kind of its strings, and of tied kinds the first by name."""
+    confidence = F.round(F.sum("confidence") / (F.max("fillers") + bootstrap.doubt), 9)
+    kind = F.mode("kind", deterministic=True)
     return (
-        evidence.groupBy("pattern", "kind")
-        .agg(F.round(confidence, 9).alias("confidence"), F.count("*").alias("support"))
+        evidence.groupBy("pattern")
+        .agg(kind.alias("kind"), confidence.alias("confidence"), F.count("*").alias("support"))
         .where(F.col("support") >= bootstrap.min_support)
         .where(F.col("confidence") >= bootstrap.min_confidence)
     )

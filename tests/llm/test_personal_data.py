@@ -91,6 +91,17 @@ def test_patterns_discover_unseen_identifiers_over_several_passes(spark, corpus)
     assert not {"on _", "from _"} & set(kinds)
 
 
+def test_a_pattern_earns_trust_from_seeds_of_all_kinds_together(spark):
+    texts = [f"Contact: user{n}@example.org" for n in range(5)]
+    texts += [f"Contact: +1 555 010 {1000 + n}" for n in range(4)]
+    texts += [f"Contact: 10.0.0.{n}" for n in range(4)]
+    texts += ["Contact: @night_owl", "Lot batch-77123"]
+    findings = find_personal_data(texts_frame(spark, texts))
+
+    assert discovered(findings, texts) == Counter(["@night_owl"])
+    assert [row[:2] for row in findings.patterns.collect()] == [("contact: _", "email")]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, None), (2, ""), (3, "😀 10.0.0.1"), (3, "😀 10.0.0.1"), (3, "clean")]
     rows += [(None, "word " * 500_000 + "me@example.org")]
