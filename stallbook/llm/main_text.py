@@ -30,6 +30,8 @@ PROSE_LINK_DENSITY = 0.33
 MENU_LINK_DENSITY = 0.8
 FEWEST_POSTS, LONGEST_BYLINE = 3, 60
 """Comments without a label are known by this many posts that open with such a short line."""
+FEWEST_PARAGRAPHS_IN_FORM = 2
+"""A single paragraph in a form is taken to explain its fields."""
 
 
 def with_main_text(pages: DataFrame, html_col: str = "html", name: str = "text") -> DataFrame:
@@ -67,7 +69,7 @@ def _outside_furniture(
 
     ``lenient`` also spares what is labelled both ways, such as ``content-sidebar-wrap``.
     """
-    wrappers, furniture = set(), set()
+    wrappers, furniture = _page_forms(elements, blocks), set()
     for element in reversed(elements):
         is_headline = element.tag == "h1" and element.article
         if element.tag in ("aside", "footer", "nav", "template"):
@@ -81,6 +83,17 @@ def _outside_furniture(
     return [block for block in blocks if block.owner not in furniture]
 
 
+def _page_forms(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """Some sites put the whole page in a form, which then holds its headline and all paragraphs."""
+    forms = {element for element in elements if element.tag == "form"}
+    headline = next((block for block in blocks if block.owner.tag == "h1"), None)
+    paragraphs = list(filter(_is_paragraph, blocks)) if forms and headline else []
+    if len(paragraphs) < FEWEST_PARAGRAPHS_IN_FORM:
+        return set()
+    around = (_first_blocks([(0, block)]) for block in (headline, paragraphs[0], paragraphs[-1]))
+    return forms.intersection(*around)
+
+
 def _outside_threads(elements: list[Element], blocks: list[Block]) -> list[Block]:
     """A thread holds nothing but headings and like posts, each a byline followed by some text.
 

@@ -62,6 +62,13 @@ def test_blocks_references_and_white_space():
     ]
 
 
+def test_a_form_around_the_whole_page_is_not_furniture():
+    page = f"<form><nav>{LINKS}</nav><div><h1>News</h1>{BODY}</div><button>Go</button></form>"
+    assert main_text_of(page) == f"News\n{ARTICLE}"
+    assert main_text_of(f"<div><h1>News</h1><p>Hi.</div><form>{REMARK * 3}</form>") == "News\nHi."
+    assert main_text_of(f"<form><h1>Sign up</h1>{REMARK}<input></form>") == ""
+
+
 def test_a_tiny_article_beats_long_furniture():
     page = f'<div class="ad">{REMARK}</div><article><p>Hi.</article><footer>{REMARK}</footer>'
     assert main_text_of(page) == "Hi."
