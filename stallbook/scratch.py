@@ -6,6 +6,7 @@ A stored result has no lineage, survives lost executors, and gives the planner i
 from __future__ import annotations
 
 import tempfile
+import warnings
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -67,12 +68,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _scratch_root(spark: SparkSession) -> str:
-    """Only a local session may leave the setting out, and then gets a temporary folder."""
+    """Only a local session may leave the setting out, and then gets a temporary folder.
+
+    On a cluster a ``file:`` folder only draws a warning, as it may be a shared mount.
+    """
     context = spark.sparkContext
+    is_local = context.master.partition("[")[0] == "local"
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not is_local:
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="stallbook-")
         context.setCheckpointDir(root)
+    if root.startswith("file:") and not is_local:
+        warnings.warn(f"rows will be lost unless all machines share the folder {root}")
     return f"{root.rstrip('/')}/stallbook"

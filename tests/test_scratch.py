@@ -32,6 +32,10 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster.conf[CHECKPOINT_DIR] = "hdfs:///shared/"
     assert scratch_folder(cluster, "rows").startswith("hdfs:///shared/stallbook/rows-")
 
+    cluster.conf[CHECKPOINT_DIR] = "file:///mnt/scratch"
+    with pytest.warns(UserWarning, match="unless all machines share"):
+        scratch_folder(cluster, "rows")
+
 
 def test_components_leave_only_their_result_behind(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("stallbook.scratch._scratch_root", lambda _: str(tmp_path))
