@@ -83,12 +83,14 @@ class _Tastes:
     def __init__(self, workspace: Workspace, history: DataFrame) -> None:
         owned = history.select(_PERSON, "product_id", "category").distinct()
         self.owned = owned = workspace.store(owned, "owned")
+        # Read back from storage, this side is shuffled anew, so a best seller's join can be split.
+        steps = workspace.store(_followers(history), "steps")
         stored = workspace.store_each(
             {
                 "products": owned.groupBy("product_id", "category").agg(*named(buyers="count(*)")),
                 "interests": owned.groupBy(_PERSON, "category").agg(*named(owns_here="count(*)")),
                 "followers": owned.selectExpr(_PERSON, "product_id AS leader")
-                .join(_followers(history), "leader")
+                .join(steps, "leader")
                 .groupBy(_PERSON, "product_id")
                 .agg(*named(follows="round(sum(share), 12)")),
             }
