@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +19,13 @@ PLANES = 256
 MISS_CHANCE = 1e-6
 """How often a candidate right at the wanted cosine is ruled out by these sides."""
 DESCRIPTION = "length int, nearest array<int>, sides binary"
+MOST_BLOCK_ROWS = 8_192
+"""Blocks grow with the table up to this size. A task holds at most two of them."""
+ROWS_AT_ONCE = 512
+"""A task compares this many rows with as many at a time, however large its blocks are."""
 
 _NUMBERS_AT_ONCE = 1 << 20
+_LINKS = pa.schema({"node": pa.int64(), "links": pa.int64(), "root": pa.int64()})
 
 
 class Threshold(NamedTuple):
@@ -63,11 +70,18 @@ class PivotIndex:
 
     @classmethod
     def sized_for(cls, vectors: int) -> PivotIndex:
-        """An index with short lists, which finds over 95% of the pairs at a cosine of 0.9."""
+        """An index that finds over 95% of the pairs at a cosine of 0.9, with a small shuffle.
+
+        A list that fits one block needs no copies. Beyond that, a posting is copied once per block,
+        or about ``prefix / 2`` times for any number of sublists, and the cheaper cut is taken.
+        """
         pivots = min(max(8 * math.isqrt(vectors), 64), 16_384)
         prefix = max(cls.prefix, pivots.bit_length())
-        blocks_per_list = vectors * prefix // (pivots * cls.block_rows)
-        return cls(pivots, sublists=min(max(blocks_per_list**2, 1), pivots), prefix=prefix)
+        list_rows = vectors * prefix // pivots
+        block_rows = min(max(2 * list_rows, cls.block_rows), MOST_BLOCK_ROWS)
+        blocks = list_rows // block_rows
+        sublists = min(blocks * prefix, pivots) if 2 * blocks > prefix else 1
+        return cls(pivots, sublists, prefix, block_rows=block_rows)
 
     def describe(self, vectors: pa.Array) -> pa.Array:
         """Each vector's ``DESCRIPTION``. Vectors of each length have pivots of their own."""
@@ -94,22 +108,19 @@ class PivotIndex:
 
     def shortlist_tile(self, tile: pa.Table, threshold: Threshold) -> pa.Table:
         """The descriptions that have a candidate in one block of a list, or between two blocks."""
-        return tile.take(np.union1d(*self._candidates(tile, threshold)))
+        has_candidate = np.zeros(len(tile), bool)
+        for pairs in self._candidates(tile, threshold):
+            has_candidate[pairs] = True
+        return tile.filter(has_candidate)
 
     def link_tile(self, tile: pa.Table, threshold: Threshold) -> pa.Table:
         """Verify the candidates among a tile's shortlisted rows, which now have their vectors.
 
-        Each linked ``node`` is returned once, with its number of ``links`` here, copies counted,
-        and the ``root`` that these links connect it to. Pairs never leave the task.
+        Each lot of candidates gives a row per linked ``node``, with its number of ``links`` there,
+        copies counted, and the ``root`` that these links connect it to. Pairs never leave the task.
         """
-        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        left, right = self._candidates(tile, threshold)
-        cosines = _cosines(_matrix(tile["vector"].combine_chunks()), left, right)
-        left, right = left[cosines >= threshold.cosine], right[cosines >= threshold.cosine]
-        ends, others = np.concatenate([left, right]), np.concatenate([right, left])
-        links = np.bincount(ends, copies[others], len(nodes)).astype(np.int64)
-        roots = _smallest_connected(nodes, ends, others)
-        return pa.table({"node": nodes, "links": links, "root": roots}).filter(links > 0)
+        found = (_links(tile, pairs, threshold) for pairs in self._candidates(tile, threshold))
+        return pa.Table.from_batches(found, _LINKS)
 
     def _directions(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The pivots and the planes' normals, as columns. Those of the latest length are kept."""
@@ -121,10 +132,11 @@ class PivotIndex:
             self._drawn[length] = pivots, random.standard_normal((length, PLANES), np.float32)
         return self._drawn[length]
 
-    def _candidates(self, tile: pa.Table, threshold: Threshold) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of rows with enough shared pivots and few enough planes between them.
+    def _candidates(self, tile: pa.Table, threshold: Threshold) -> Iterator[np.ndarray]:
+        """Pairs of rows with enough shared pivots and few enough planes between them, in lots.
 
-        A pair belongs to the one sublist that its two lowest shared pivots name.
+        A lot has the pairs' left rows above their right rows. A pair belongs to the one sublist
+        that its two lowest shared pivots name.
         """
         pivot, sublist, low, high = (
             tile[name][0].as_py() for name in ("pivot", "sublist", "low_block", "high_block")
@@ -132,26 +144,49 @@ class PivotIndex:
         prefixes = pc.list_flatten(tile["nearest"]).to_numpy().reshape(len(tile), self.prefix)
         pivots, places = np.unique(np.sort(prefixes), return_inverse=True)
         places = places.reshape(prefixes.shape)
-        blocks = tile["block"].to_numpy()
-        lows, highs = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-
-        lists = np.zeros((len(pivots), len(highs)), np.uint8)
-        lists[places[highs], np.arange(len(highs))[:, None]] = 1
-        is_candidate = sum(lists[column] for column in places[lows].T) >= self.min_shared
-        left, right = np.nonzero(np.triu(is_candidate, 1) if low == high else is_candidate)
-
         sides = flat_bytes(tile["sides"].combine_chunks())[0].view(np.uint64).reshape(len(tile), -1)
-        between = np.bitwise_count(sides[lows[left]] ^ sides[highs[right]]).sum(axis=1)
-        left, right = left[between <= threshold.planes], right[between <= threshold.planes]
-
-        own = places[lows[left]]
-        shared_so_far = lists[own, right[:, None]].cumsum(axis=1, dtype=np.uint8)
-        lowest, second = (
-            pivots[own[np.arange(len(own)), (shared_so_far == count).argmax(axis=1)]]
-            for count in (1, 2)
-        )
-        is_ours = (lowest == pivot) & (second % self.sublists == sublist)
-        return lows[left[is_ours]], highs[right[is_ours]]
+
+        for lows, highs in _meetings(tile["block"].to_numpy(), low, high):
+            lists = np.zeros((len(pivots), len(highs)), np.uint8)
+            lists[places[highs], np.arange(len(highs))[:, None]] = 1
+            is_candidate = sum(lists[column] for column in places[lows].T) >= self.min_shared
+            if lows[0] == highs[0]:
+                is_candidate = np.triu(is_candidate, 1)
+            left, right = np.divmod(np.flatnonzero(is_candidate), len(highs))
+
+            between = np.bitwise_count(sides[lows[left]] ^ sides[highs[right]]).sum(axis=1)
+            left, right = left[between <= threshold.planes], right[between <= threshold.planes]
+
+            own = places[lows[left]]
+            shared_so_far = lists[own, right[:, None]].cumsum(axis=1, dtype=np.uint8)
+            lowest, second = (
+                pivots[own[np.arange(len(own)), (shared_so_far == count).argmax(axis=1)]]
+                for count in (1, 2)
+            )
+            is_ours = (lowest == pivot) & (second % self.sublists == sublist)
+            if is_ours.any():
+                yield np.stack([lows[left[is_ours]], highs[right[is_ours]]])
+
+
+def _meetings(blocks: np.ndarray, low: int, high: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs of row numbers, paired so that each row of one block meets each of the other once."""
+    lows, highs = (
+        [rows[start : start + ROWS_AT_ONCE] for start in range(0, len(rows), ROWS_AT_ONCE)]
+        for rows in (np.flatnonzero(blocks == low), np.flatnonzero(blocks == high))
+    )
+    return combinations_with_replacement(lows, 2) if low == high else product(lows, highs)
+
+
+def _links(tile: pa.Table, pairs: np.ndarray, threshold: Threshold) -> pa.RecordBatch:
+    rows, places = np.unique(pairs.ravel(), return_inverse=True)
+    members, pairs = tile.select(["node", "copies", "vector"]).take(rows), places.reshape(2, -1)
+    nodes, copies = members["node"].to_numpy(), members["copies"].to_numpy()
+    cosines = _cosines(_matrix(members["vector"].combine_chunks()), *pairs)
+    linked = pairs[:, cosines >= threshold.cosine]
+    ends, others = linked.ravel(), linked[::-1].ravel()
+    links = np.bincount(ends, copies[others], len(nodes)).astype(np.int64)
+    roots = _smallest_connected(nodes, ends, others)
+    return pa.record_batch([nodes, links, roots], schema=_LINKS).filter(links > 0)
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from stallbook.llm.embeddings import near_duplicate_vectors
-from stallbook.llm.pivots import PivotIndex, Threshold
+from stallbook.llm.pivots import MOST_BLOCK_ROWS, ROWS_AT_ONCE, PivotIndex, Threshold
 from stallbook.session import small_frame
 from tests.llm.corpus import smallest_reachable, with_clashes
 from tests.support import bag, rows_of
@@ -58,6 +58,36 @@ def test_every_close_candidate_is_linked_once(spark, matrix, sublists, block_row
     assert sorted(rows_of(near_duplicate_vectors(vectors, index=index))) == expected_rows(is_linked)
 
 
+@pytest.mark.parametrize("blocks", [1, 2])
+def test_a_large_tile_links_each_pair_once(blocks):
+    dice, index = np.random.default_rng(4), PivotIndex(64, prefix=3)
+    nodes = np.arange(2 * ROWS_AT_ONCE + 300)
+    rows = at_cosine(dice, np.ones((len(nodes), 32)), 0.92)
+    shared = dict(pivot=0, sublist=0, low_block=0, high_block=blocks - 1, nearest=[2, 0, 1])
+    tile = pa.table(
+        {name: [value] * len(nodes) for name, value in shared.items()}
+        | dict(node=nodes, block=nodes % blocks, copies=nodes % 3 + 1, vector=rows.tolist())
+        | dict(sides=described(index, rows, "sides"))
+    )
+    may_meet = nodes[:, None] != nodes if blocks == 1 else nodes[:, None] % 2 != nodes % 2
+    is_linked = may_meet & (rows @ rows.T >= 0.9)
+    threshold = Threshold.at(0.9)
+    found = index.link_tile(index.shortlist_tile(tile, threshold), threshold).to_pydict()
+
+    links = np.bincount(found["node"], found["links"], len(nodes))
+    assert links.any() and links.tolist() == (is_linked @ (nodes % 3 + 1)).tolist()
+    assert smallest_reachable(nodes, zip(found["node"], found["root"])) == smallest_reachable(
+        nodes, np.argwhere(is_linked).tolist()
+    )
+
+
+@pytest.mark.parametrize("table_rows", [10**5, 10**6, 8 * 10**6])
+def test_an_average_list_needs_no_copies_up_to_millions_of_vectors(table_rows):
+    index = PivotIndex.sized_for(table_rows)
+    assert index.sublists == 1
+    assert table_rows * index.prefix / index.pivots <= index.block_rows <= MOST_BLOCK_ROWS
+
+
 def test_the_default_index_finds_nearly_all_links_and_no_false_one(spark, matrix):
     exact = expected_rows(unit(matrix) @ unit(matrix).T >= 0.9)
     vectors = small_frame(spark, list(enumerate(matrix.tolist())), VECTORS)
