@@ -6,6 +6,8 @@ All but the last return the columns that they were given. An empty table stays e
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,11 @@ from stallbook.llm.language import keep_languages, train_language_model
 from stallbook.llm.line_templates import drop_recurring_lines
 from stallbook.llm.mixing import cyclic_weights, plan_mix, word_count
 from stallbook.llm.pieces import with_piece_ids
-from stallbook.llm.simhash import drop_near_duplicates
+from stallbook.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from stallbook.scratch import materialize, temporary_workspace
 
+NEAR_COPIES = {"shingle_words": 3, "max_distance": 2}
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely than not in one of the corpus's labelled languages.
@@ -32,12 +36,14 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove recurring lines from all but their first document, and the documents left blank.
 
-    Copies of a whole text count once, so they are left for the next stage to decide on.
+    Exact and near copies of that document keep the lines too. Stripped of them they would no longer
+    look like copies, and their remains would get past the next stage.
     """
     start_job(spark)
     lost = spare_name(docs, "lines_dropped")
+    group_copies = partial(near_duplicate_groups, **NEAR_COPIES)
     return (
-        drop_recurring_lines(docs, keep_first=True, count_as=lost)
+        drop_recurring_lines(docs, keep_first=True, count_as=lost, group_copies=group_copies)
         .where((F.col(lost) == 0) | F.col("text").rlike(r"\S"))
         .withColumn("n_chars", F.length("text").cast("long"))
         .drop(lost)
@@ -47,7 +53,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of exact and near copies, the one with the smallest id."""
     start_job(spark)
-    return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
+    return drop_near_duplicates(docs, **NEAR_COPIES)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Tokens that hold a digit become ``<*>``. A line then descends the tree by its number of tokens and
 its leading tokens, and the lines in one leaf are aligned token by token: where they disagree is a
-variable field. Lines whose template recurs across documents are dropped.
+variable field. Lines whose template recurs across documents are dropped, and so are passages: long
+lines that two texts have in the same words.
 
 A log parser settles a leaf's templates line after line. Here all its distinct lines vote at once,
 which is an aggregate: the result doesn't depend on any order, and no leaf has to fit in one task.
@@ -11,7 +12,7 @@ which is an aggregate: the result doesn't depend on any order, and no leaf has t
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,7 +32,10 @@ SIEVE_BITS = 1 << 26
 """The fixed size, 8 MB, of the filter that keeps most lines of rare leaves out of all shuffles."""
 
 _DIGIT = re.compile(rb"[0-9]")
-_LINE = pa.struct({"number": pa.int32(), "leaf": pa.int64(), "masked": pa.binary()})
+_KEY = pa.struct({"key": pa.int64(), "is_passage": pa.bool_()})
+_LINE = pa.struct(
+    {"number": pa.int32(), "leaf": pa.int64(), "passage": pa.int64(), "masked": pa.binary()}
+)
 
 
 @dataclass(frozen=True)
@@ -40,12 +44,14 @@ class TemplateTree:
 
     Below the number of tokens, the tree has a level for each of the ``leading_tokens``. The lines
     of a template agree in at least the share ``min_similarity`` of their tokens, and in at least
-    ``min_constants`` of them, since short sentences often begin alike by chance.
+    ``min_constants`` of them, since short sentences often begin alike by chance. A line of
+    ``passage_tokens`` or more is a passage, which is too long to be repeated by chance.
     """
 
     leading_tokens: int = 2
     min_similarity: float = 0.6
     min_constants: int = 4
+    passage_tokens: int = 13
 
     def parse(self, text: bytes) -> Iterator[tuple[int, int, list[bytes]]]:
         """The number, leaf and masked tokens of each line that isn't blank.
@@ -60,6 +66,20 @@ class TemplateTree:
                 path = b" ".join(tokens[: self.leading_tokens])
                 yield number, xxhash.xxh64_intdigest(path, len(tokens)) >> 1, tokens
 
+    def parse_passages(self, text: bytes) -> Iterator[tuple[int, int, int | None, list[bytes]]]:
+        """Like ``parse``, with a hash of the line's words after its leaf if it is a passage.
+
+        Numbers are ignored only if it is a passage without them, so rows of a table stay distinct.
+        """
+        lines = text.split(b"\n")
+        for number, leaf, tokens in self.parse(text):
+            passage = None
+            if len(tokens) >= self.passage_tokens:
+                is_prose = len(tokens) - tokens.count(WILDCARD) >= self.passage_tokens
+                words = tokens if is_prose else lines[number].split()
+                passage = xxhash.xxh64_intdigest(b" ".join(words)) >> 1
+            yield number, leaf, passage, tokens
+
 
 def drop_recurring_lines(
     docs: DataFrame,
@@ -69,12 +89,17 @@ def drop_recurring_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
     count_as: str = "lines_dropped",
+    group_copies: Callable[..., DataFrame] | None = None,
 ) -> DataFrame:
     """Remove the lines whose template occurs in ``min_documents`` or more different texts.
 
+    A passage goes as soon as two different texts have it. The higher count is for what may agree
+    by chance: short lines, and lines that share only part of their words.
+
     The text is replaced, and column ``count_as`` has the number of lines that it lost. With
     ``keep_first``, the document with the smallest id, null last, keeps a template's lines, so that
-    a widely copied passage isn't lost altogether.
+    a widely copied passage isn't lost altogether. So do its copies, which thus remain copies: the
+    exact ones, and those found by ``group_copies``, a function like ``near_duplicate_groups``.
 
     Lines end at line feeds, and those that stay are unchanged. Blank lines always stay. A text that
     loses all its lines is empty, and null stays null. Repeats within a text, copies of a whole text
@@ -83,18 +108,20 @@ def drop_recurring_lines(
     key, numbers = spare_name(docs, "doc"), spare_name(docs, "numbers")
     keyed = docs.withColumn(key, document_key(id_col, text_col))
     texts = keyed.select(F.col(key).alias("doc"), text_of(text_col).alias("text"))
+    needed = F.when(F.col("is_passage"), 2).otherwise(min_documents)
     with temporary_workspace(docs.sparkSession) as workspace:
-        lines = _lines_with_templates(workspace, texts, tree, min_documents)
+        lines = _lines_with_templates(workspace, texts, tree, needed)
+        lines = _with_originals(lines, texts, group_copies if keep_first else None)
         recurring = (
-            lines.groupBy("template", "doc.digest")
-            .agg(*named(first="min(doc)"))
-            .groupBy("template")
-            .agg(*named(first="min(first)", texts="count(*)"))
-            .where(F.col("texts") >= min_documents)
+            lines.groupBy("template", "is_passage", "doc.digest")
+            .agg(*named(first="min(struct(doc, original))"))
+            .groupBy("template", "is_passage")
+            .agg(*named(first="min(first).original", texts="count(*)"))
+            .where(F.col("texts") >= needed)
         )
-        dropped = lookup(lines, recurring, "template")
+        dropped = lookup(lines, recurring.select("template", "first"), "template")
         if keep_first:
-            dropped = dropped.where("doc <> first")
+            dropped = dropped.where("original <> first")
         dropped = dropped.groupBy("doc").agg(F.collect_set("number")).toDF(key, numbers)
         dropped = materialize(dropped, "recurring-lines")
     marked = lookup(keyed, dropped, key, how="left")
@@ -105,34 +132,62 @@ def drop_recurring_lines(
     return marked.withColumns(edits).drop(key, numbers)
 
 
+def _with_originals(
+    lines: DataFrame, texts: DataFrame, group_copies: Callable[..., DataFrame] | None
+) -> DataFrame:
+    """Add as ``original`` a digest that all copies of the line's document have in common."""
+    if group_copies is None:
+        return lines.withColumn("original", F.col("doc.digest"))
+    copies = (
+        group_copies(texts, id_col="doc")
+        .selectExpr("doc.digest AS digest", "component_id.digest AS original")
+        .where("digest <> original")
+        .distinct()
+    )
+    lines = lookup(lines.withColumn("digest", F.col("doc.digest")), copies, "digest", how="left")
+    return lines.withColumn("original", F.coalesce("original", "digest")).drop("digest")
+
+
 def _lines_with_templates(
-    workspace: Workspace, texts: DataFrame, tree: TemplateTree, min_documents: int
+    workspace: Workspace, texts: DataFrame, tree: TemplateTree, needed: Column
 ) -> DataFrame:
-    """``doc``, ``number`` and ``template`` of all lines in leaves that enough documents reach."""
+    """``doc``, ``number`` and ``template`` of the lines whose leaf or passage is common enough.
 
-    def leaves_reached(texts: pa.Array) -> pa.Array:
-        leaves = [list({leaf for _, leaf, _ in tree.parse(text)}) for text in utf8_rows(texts)]
-        return pa.array(leaves, pa.list_(pa.int64()))
+    A passage has a second row, marked ``is_passage``, in which it is its own template.
+    """
+
+    def keys_reached(texts: pa.Array) -> pa.Array:
+        keys = [
+            {
+                key
+                for _, leaf, passage, _ in tree.parse_passages(text)
+                for key in ((leaf, False), (passage, True))
+            }
+            for text in utf8_rows(texts)
+        ]
+        return pa.array([list(own - {(None, True)}) for own in keys], pa.list_(_KEY))
 
-    leaves = F.explode(batch_function(leaves_reached, "array<long>")("text")).alias("leaf")
-    busy = texts.select(leaves).groupBy("leaf").count().where(F.col("count") >= min_documents)
-    busy = workspace.store(busy.select("leaf"), "busy-leaves")
+    reached = batch_function(keys_reached, "array<struct<key long, is_passage boolean>>")
+    counts = texts.select(F.inline(reached("text"))).groupBy("key", "is_passage").count()
+    busy = workspace.store(counts.where(F.col("count") >= needed).drop("count"), "busy-keys")
+    leaves = busy.where("NOT is_passage").selectExpr("key AS leaf")
 
     lines = _sifted_lines(texts, tree, _sieve(busy)).withColumn("line", F.xxhash64("masked"))
     lines = workspace.store(lines, "lines")
     distinct = lines.select("leaf", "line", "masked").distinct()
-    distinct = workspace.store(lookup(distinct, busy, "leaf", how="left_semi"), "distinct-lines")
+    distinct = workspace.store(lookup(distinct, leaves, "leaf", how="left_semi"), "distinct-lines")
     templates = lookup(lines.drop("masked"), _generalise(distinct, tree), "line", how="left")
+    both = "stack(2, coalesce(template, line), FALSE, passage, TRUE) AS (template, is_passage)"
     return workspace.store(
-        templates.selectExpr("doc", "number", "coalesce(template, line) AS template"), "templates"
+        templates.selectExpr("doc", "number", both).where("template IS NOT NULL"), "templates"
     )
 
 
-def _sieve(leaves: DataFrame) -> bytes:
-    """A bit per leaf. Leaves may share one, which lets more lines through and loses none."""
+def _sieve(keys: DataFrame) -> bytes:
+    """A bit per leaf or passage. They may share one, which lets more through and loses none."""
     words = (
-        leaves.groupBy(F.expr(f"leaf % {SIEVE_BITS} DIV 64").alias("word"))
-        .agg(*named(bits="bit_or(shiftleft(1L, INT(leaf % 64)))"))
+        keys.groupBy(F.expr(f"key % {SIEVE_BITS} DIV 64").alias("word"))
+        .agg(*named(bits="bit_or(shiftleft(1L, INT(key % 64)))"))
         .toArrow()
     )
     sieve = np.zeros(SIEVE_BITS // 64, "<i8")
@@ -145,17 +200,23 @@ def _sifted_lines(texts: DataFrame, tree: TemplateTree, sieve: bytes) -> DataFra
 
     def sift_lines(texts: pa.Array) -> pa.Array:
         bits = shared.value
+
+        def is_busy(key: int | None) -> bool:
+            return key is not None and bits[key % SIEVE_BITS // 8] >> key % 8 & 1 == 1
+
         lines = [
             [
-                (number, leaf, b" ".join(tokens))
-                for number, leaf, tokens in tree.parse(text)
-                if bits[leaf % SIEVE_BITS // 8] >> leaf % 8 & 1
+                (number, leaf, passage, b" ".join(tokens))
+                for number, leaf, passage, tokens in tree.parse_passages(text)
+                if is_busy(leaf) or is_busy(passage)
             ]
             for text in utf8_rows(texts)
         ]
         return pa.array(lines, pa.list_(_LINE))
 
-    sift = batch_function(sift_lines, "array<struct<number int, leaf long, masked binary>>")
+    sift = batch_function(
+        sift_lines, "array<struct<number int, leaf long, passage long, masked binary>>"
+    )
     return texts.select("doc", F.inline(sift("text")))
 
 

@@ -78,6 +78,27 @@ def test_the_first_document_can_keep_its_lines(spark):
     )
 
 
+def test_a_passage_recurs_from_two_texts_and_a_short_line_from_five(spark):
+    dice = random.Random(3)
+    short, copied = prose(dice, 12), prose(dice, 60)
+    passages = [prose(dice, 13)] * 2 + [prose(dice, 60)] * 2
+    rests = [f"{prose(dice, 60)}\n{short}" for _ in passages]
+    texts = [f"{passage}\n{rest}" for passage, rest in zip(passages, rests)]
+    docs = texts_frame(spark, [*texts, copied, copied, texts[0]])
+
+    assert column_by_id(drop_recurring_lines(docs), "text") == [*rests, copied, copied, rests[0]]
+    kept = column_by_id(drop_recurring_lines(docs, keep_first=True), "text")
+    assert kept == [texts[0], rests[1], texts[2], rests[3], copied, copied, texts[0]]
+
+
+def test_two_long_lines_may_differ_in_a_date_but_not_in_their_content(spark):
+    dice = random.Random(4)
+    dated, edited, shared_row = prose(dice, 60), prose(dice, 60), "sum" + " 7" * 60
+    own = [f"{edited} yes\ntotal{' 1' * 20}", f"{edited} no\ntotal{' 2' * 20}"]
+    texts = [f"{dated} 202{n}\n{shared_row}\n{rest}" for n, rest in enumerate(own)]
+    assert column_by_id(drop_recurring_lines(texts_frame(spark, texts)), "text") == own
+
+
 def test_leaves_go_by_token_count_and_leading_tokens():
     lines = b"got 1 x\ngot  22\ty\n\ngot 1 x y\nlost 1 x"
     numbers, leaves, tokens = zip(*TemplateTree().parse(lines))

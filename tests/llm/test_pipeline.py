@@ -65,6 +65,17 @@ def test_one_of_each_group_of_copies_stays(results):
     assert ids(results["simhash_near_dedup"]) == Counter(CLEAN)
 
 
+def test_a_shared_passage_stays_once_and_near_copies_still_collapse(spark):
+    dice = random.Random(2)
+    passage, other = prose(dice, 60), prose(dice, 60)
+    original = "\n".join([prose(dice, 3), passage, *(prose(dice, 400) for _ in range(8))])
+    texts = [original, original, f"{original}\nmore", f"{other}\n{passage}"]
+    rows = [(n, text, "en", "a", len(text)) for n, text in enumerate(texts)]
+    cleaned = corpus_pipeline.drop_boilerplate(spark, small_frame(spark, rows, DOCUMENTS), "unused")
+    kept = corpus_pipeline.drop_copies(spark, cleaned, "unused")
+    assert bag(kept.select("doc_id", "text")) == Counter([(0, original), (3, other)])
+
+
 def test_sources_are_thinned_out_and_repeated(results):
     before, after = (
         Counter(row.source for row in results[name].collect())
