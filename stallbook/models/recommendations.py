@@ -6,16 +6,19 @@ well overall. The weights are learnt by predicting the latest quarter of all pur
 before. Where buyers show no taste of their own, the suggestions are thus the best sellers.
 
 No buyer is compared with the whole catalogue. Someone who owns n products of a list needs only its
-first n + k entries to be sure of its best k others, so the work is linear in the history.
+first n + k entries to be sure of its best k others. Shares of followers add up over several lists,
+so buyers whose k-th score an unread follower could still reach read on until none can.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.arithmetic import named
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import lookup, matching, not_matching
 from stallbook.operators.ranking import with_rank_from_top
 from stallbook.plans.sales import Sales
 from stallbook.scratch import Workspace, materialize, temporary_workspace
@@ -25,8 +28,6 @@ REASONS = ("best_seller", "same_category", "bought_next")
 
 MIN_FOLLOWERS = 2
 """One product follows another only if at least this many persons bought them in that order."""
-TOP_FOLLOWERS = 20
-"""How many of the products that follow one most often the model remembers."""
 
 _WEIGHT_CHOICES = [
     [popular / 10, category / 10, (10 - popular - category) / 10]
@@ -35,7 +36,12 @@ _WEIGHT_CHOICES = [
 ]
 _PERSON = "customer_unique_id"
 _MOMENT = ("order_purchase_ts", "order_id", "order_item_id")
+_OVERALL = "CAST(array() AS ARRAY<STRING>)"
+_IN_CATEGORY = "array(category)"
+_AFTER_LEADER = "array('after', STRING(leader))"
 _POSITIONS_PER_RUN = 1024
+_DEEPENING = 8
+_ROUNDING = 1e-12
 
 
 def recommend(sales: Sales, per_buyer: int = 5) -> DataFrame:
@@ -44,17 +50,7 @@ def recommend(sales: Sales, per_buyer: int = 5) -> DataFrame:
     with temporary_workspace(history.sparkSession) as workspace:
         history = workspace.store(history.where(f"{_PERSON} IS NOT NULL"), "history")
         weights, tastes = learn_weights(workspace, history), _Tastes(workspace, history)
-        parts = {reason: weight * F.col(reason) for reason, weight in zip(REASONS, weights)}
-        reasons = (F.struct(part, F.lit(reason).alias("name")) for reason, part in parts.items())
-        best_first = Window.partitionBy(_PERSON).orderBy(F.desc("score"), "product_id")
-        suggestions = (
-            tastes.with_chances(tastes.candidates(per_buyer))
-            .withColumns({"score": sum(parts.values()), "reason": F.greatest(*reasons)["name"]})
-            .withColumn("suggestion_rank", F.row_number().over(best_first))
-            .where(F.col("suggestion_rank") <= per_buyer)
-            .select(_PERSON, "suggestion_rank", "product_id", "reason", "score")
-        )
-        return materialize(suggestions, "suggestions")
+        return materialize(tastes.suggestions(weights, per_buyer), "suggestions")
 
 
 def learn_weights(workspace: Workspace, history: DataFrame) -> list[float]:
@@ -81,21 +77,21 @@ class _Tastes:
     """What a history says about products, and about each buyer's categories and next products."""
 
     def __init__(self, workspace: Workspace, history: DataFrame) -> None:
+        self.workspace = workspace
         owned = history.select(_PERSON, "product_id", "category").distinct()
         self.owned = owned = workspace.store(owned, "owned")
         # Read back from storage, this side is shuffled anew, so a best seller's join can be split.
-        steps = workspace.store(_followers(history), "steps")
+        self.steps = workspace.store(_followers(history), "steps")
+        lengths = self.steps.groupBy("leader").agg(*named(length="count(*)"))
+        leaders = owned.selectExpr(_PERSON, "product_id AS leader")
         stored = workspace.store_each(
             {
                 "products": owned.groupBy("product_id", "category").agg(*named(buyers="count(*)")),
                 "interests": owned.groupBy(_PERSON, "category").agg(*named(owns_here="count(*)")),
-                "followers": owned.selectExpr(_PERSON, "product_id AS leader")
-                .join(steps, "leader")
-                .groupBy(_PERSON, "product_id")
-                .agg(*named(follows="round(sum(share), 12)")),
+                "leaders": lookup(leaders, lengths, "leader"),
             }
         )
-        self.products, self.interests, self.followers = stored.values()
+        self.products, self.interests, self.leaders = stored.values()
         self.persons = self.interests.groupBy(_PERSON).agg(*named(owns="sum(owns_here)"))
 
     def with_chances(self, pairs: DataFrame) -> DataFrame:
@@ -105,7 +101,8 @@ class _Tastes:
         )
         key = [_PERSON, "product_id"]
         pairs = pairs.select(key).distinct().join(self.owned, key, "left_anti")
-        pairs = lookup(pairs.join(self.followers, key, "left"), self.persons, _PERSON)
+        pairs = self.workspace.store(pairs, "pairs")
+        pairs = lookup(pairs.join(self._follows(pairs), key, "left"), self.persons, _PERSON)
         pairs = lookup(pairs, lookup(self.products, categories, "category"), "product_id")
         return lookup(pairs, self.interests, _PERSON, "category", how="left").select(
             *key,
@@ -116,29 +113,104 @@ class _Tastes:
             ),
         )
 
-    def candidates(self, per_buyer: int) -> DataFrame:
-        """Each person's followers, and the heads of the overall list and their categories' lists.
+    def suggestions(self, weights: list[float], per_buyer: int) -> DataFrame:
+        """Each person's highest scores among all the products that they lack."""
+        lists = self.workspace.store(self._lists(), "lists")
+        readers, reach, settled = self.persons, per_buyer, []
+        while True:
+            ranked = self._ranked(self._candidates(lists, readers, reach), weights, reach)
+            best = self.workspace.store(ranked.where(F.col("suggestion_rank") <= per_buyer), "best")
+            last = best.where(F.col("suggestion_rank") == per_buyer)
+            gain = weights[-1] * F.col("unread") / F.col("owns")
+            unsure = (
+                self._unread(lists, readers, reach)
+                .join(last, _PERSON)
+                .where((gain > 0) & (F.col("unread_base") + gain + _ROUNDING >= F.col("score")))
+            )
+            readers = self.workspace.store(unsure.select(_PERSON, "owns"), "readers")
+            settled.append(not_matching(best, readers, _PERSON, unique=True))
+            if readers.isEmpty():
+                return reduce(DataFrame.union, settled).drop("unread_base")
+            reach *= _DEEPENING
+
+    def _follows(self, pairs: DataFrame) -> DataFrame:
+        """For at least the given pairs, the product's shares after all that the person owns.
+
+        A list of followers is read whole or searched for the person's pairs, whichever is less.
+        """
+        asked = pairs.groupBy(_PERSON).agg(*named(asked="count(*)"))
+        leaders = lookup(self.leaders, asked, _PERSON)
+        read = leaders.where("length <= asked").join(self.steps, "leader")
+        sought = leaders.where("length > asked").join(pairs, _PERSON)
+        return (
+            read.unionByName(sought.join(self.steps, ["leader", "product_id"]))
+            .groupBy(_PERSON, "product_id")
+            .agg(*named(follows="round(sum(share), 12)"))
+        )
+
+    def _lists(self) -> DataFrame:
+        """Each product's ``position`` overall, in its category and after each of its leaders."""
+        entry = ("product_id", "buyers + pmod(xxhash64(product_id), 1000000000) / 1e9 AS strength")
+        entries = self.products.selectExpr(
+            f"explode(array({_IN_CATEGORY}, {_OVERALL})) AS topic", *entry, "0D AS share"
+        ).union(self.steps.selectExpr(_AFTER_LEADER, *entry, "share"))
+        return with_rank_from_top(entries, "strength", "position", ["topic"]).drop("strength")
+
+    def _candidates(self, lists: DataFrame, readers: DataFrame, reach: int) -> DataFrame:
+        """The heads of the readers' lists, each long enough for ``reach`` products that they lack.
 
         A long run of positions is cut up and spread over tasks before it is listed.
         """
-        in_category, overall = "array(category)", "CAST(array() AS ARRAY<STRING>)"
-        entries = self.products.selectExpr(
-            f"explode(array({in_category}, {overall})) AS topic",
-            "product_id",
-            "buyers + pmod(xxhash64(product_id), 1000000000) / 1e9 AS strength",
-        )
-        lists = with_rank_from_top(entries, "strength", "position", ["topic"])
+        interests = matching(self.interests, readers, _PERSON, unique=True)
+        leaders = lookup(self.leaders, readers, _PERSON)
         run = f"sequence(run_start, least(run_start + {_POSITIONS_PER_RUN - 1}, depth))"
         return (
-            self.persons.selectExpr(_PERSON, f"{overall} AS topic", "owns")
-            .union(self.interests.selectExpr(_PERSON, in_category, "owns_here"))
-            .withColumn("depth", F.col("owns") + per_buyer)
+            readers.selectExpr(_PERSON, f"{_OVERALL} AS topic", f"owns + {reach} AS depth")
+            .union(interests.selectExpr(_PERSON, _IN_CATEGORY, f"owns_here + {reach}"))
+            .union(leaders.selectExpr(_PERSON, _AFTER_LEADER, f"least(owns + {reach}, length)"))
             .withColumn("run_start", F.expr(f"explode(sequence(1, depth, {_POSITIONS_PER_RUN}))"))
-            .repartition(_PERSON, "run_start")
+            .repartition(_PERSON, "topic", "run_start")
             .selectExpr(_PERSON, "topic", f"explode({run}) AS position")
             .join(lists, ["topic", "position"])
             .select(_PERSON, "product_id")
-            .union(self.followers.select(_PERSON, "product_id"))
+        )
+
+    def _ranked(self, candidates: DataFrame, weights: list[float], reach: int) -> DataFrame:
+        """Score and rank the candidates.
+
+        Without its share as a follower, any other product scores at most ``unread_base``, because
+        ``reach`` candidates are ahead of it in a list. That is null if there is no other product.
+        """
+        parts = {reason: weight * F.col(reason) for reason, weight in zip(REASONS, weights)}
+        reasons = (F.struct(part, F.lit(reason).alias("name")) for reason, part in parts.items())
+        best_first = Window.partitionBy(_PERSON).orderBy(F.desc("score"), "product_id")
+        by_base = Window.partitionBy(_PERSON).orderBy(F.desc("base"))
+        by_base = by_base.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return (
+            self.with_chances(candidates)
+            .withColumns({"score": sum(parts.values()), "reason": F.greatest(*reasons)["name"]})
+            .withColumn("base", parts["best_seller"] + parts["same_category"])
+            .withColumn("unread_base", F.nth_value("base", max(reach, 1)).over(by_base))
+            .withColumn("suggestion_rank", F.row_number().over(best_first))
+            .select(_PERSON, "suggestion_rank", "product_id", "reason", "score", "unread_base")
+        )
+
+    def _unread(self, lists: DataFrame, readers: DataFrame, reach: int) -> DataFrame:
+        """The most that a product's shares can add up to beyond the heads of a reader's lists."""
+        # Entries that tie have the same position, and together fill the ones after it.
+        shares = (
+            lists.where("share > 0")
+            .groupBy("topic", "position", "share")
+            .agg(*named(filled="sequence(position, position + count(*) - 1)"))
+            .selectExpr("topic", "explode(filled) AS position", "share")
+        )
+        first_unread = lookup(self.leaders, readers, _PERSON).selectExpr(
+            _PERSON, "owns", f"{_AFTER_LEADER} AS topic", f"owns + {reach + 1} AS position"
+        )
+        return (
+            lookup(first_unread, shares, "topic", "position")
+            .groupBy(_PERSON, "owns")
+            .agg(*named(unread="sum(share)"))
         )
 
 
@@ -163,13 +235,8 @@ def _followers(history: DataFrame) -> DataFrame:
         .groupBy("leader", "product_id")
         .agg(*named(buyers=f"count(DISTINCT {_PERSON})"))
     )
-    most_first = Window.partitionBy("leader").orderBy(F.desc("buyers"), "product_id")
-    frequent = (
-        steps.where(F.col("buyers") >= MIN_FOLLOWERS)
-        .withColumn("place", F.row_number().over(most_first))
-        .where(F.col("place") <= TOP_FOLLOWERS)
-    )
+    frequent = steps.where(F.col("buyers") >= MIN_FOLLOWERS)
     totals = steps.groupBy("leader").agg(*named(total="sum(buyers)"))
     return lookup(frequent, totals, "leader").selectExpr(
-        "leader", "product_id", "buyers / total AS share"
+        "leader", "product_id", "buyers", "buyers / total AS share"
     )

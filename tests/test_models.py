@@ -1,9 +1,10 @@
 """The models on held-out data, against simple baselines, and on odd input."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date, datetime
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy
 import pandas
@@ -14,6 +15,7 @@ from stallbook.definitions import over_shared, statement
 from stallbook.models import delivery, forecast, jobs, recommendations, reviews, segments
 from stallbook.plans.sales import RawSales, exported_sales
 from stallbook.schema import ORDER_REVIEWS
+from stallbook.scratch import temporary_workspace
 from stallbook.session import small_frame
 from stallbook.sources.exports import read_exports
 from tests import samples
@@ -222,6 +224,61 @@ def test_personal_taste_is_learnt_and_beats_the_best_sellers(spark, tmp_path):
         assert not {offer.product_id for offer in offers[person]}.intersection(owned)
 
 
+class Baskets:
+    """Sales from (person, day, products). A product's first letter is its category."""
+
+    def __init__(self, spark, baskets):
+        rows = [
+            (person, date(2024, 1, day), day, f"{person}-{day}", number, product, product[0])
+            for person, day, products in baskets
+            for number, product in enumerate(products)
+        ]
+        ddl = """customer_unique_id string, purchase_date date, order_purchase_ts long,
+            order_id string, order_item_id long, product_id string, category string"""
+        self.items = small_frame(spark, rows, ddl).select
+
+
+def test_suggestions_equal_scoring_the_whole_catalogue(spark, monkeypatch):
+    # "zz" is 31st after each of three products, and first for someone who owns all three.
+    leaders, dice = ["a", "b", "c"], random.Random(1)
+    baskets = [[leader, f"{leader}{n}"] for leader in leaders for n in range(30)] * 3
+    baskets += [[leader, "zz"] for leader in leaders] * 2 + [[f"z{n}"] for n in range(20)] * 7
+    catalogue = sorted({product for basket in baskets for product in basket})
+    baskets += [dice.sample(catalogue[:-1], dice.randint(1, 6)) for _ in range(30)]
+    baskets = [leaders, ["a", *(f"a{n}" for n in range(27))], *baskets]
+    monkeypatch.setattr(recommendations, "learn_weights", lambda *_: [0.2, 0.1, 0.7])
+    sales = Baskets(spark, [(str(n), 1, basket) for n, basket in enumerate(baskets)])
+    offers = defaultdict(dict)
+    for row in sorted(recommendations.recommend(sales).collect()):
+        offers[int(row.customer_unique_id)][row.product_id] = row.score
+
+    buyers = Counter(product for basket in baskets for product in basket)
+    sold = Counter(product[0] for product in buyers.elements())
+    steps = Counter(step for basket in baskets for step in pairwise(basket))
+    led = Counter(leader for leader, _ in steps.elements())
+
+    def score(owned, product):
+        alike = sum(own[0] == product[0] for own in owned) * buyers[product] / sold[product[0]]
+        follows = sum(steps[own, product] / led[own] for own in owned if steps[own, product] > 1)
+        return 0.2 * buyers[product] / sold.total() + (0.1 * alike + 0.7 * follows) / len(owned)
+
+    assert "zz" in offers[0]
+    for person, owned in enumerate(baskets):
+        scores = {product: score(owned, product) for product in catalogue if product not in owned}
+        best = pytest.approx(sorted(scores.values(), reverse=True)[:5])
+        assert list(offers[person].values()) == best
+        assert [scores[product] for product in offers[person]] == best
+
+
+def test_weights_are_learnt_from_rare_followers_too(spark):
+    earlier = [["a", f"b{n}"] for n in range(25)] * 3 + [["a", "c"]] * 2
+    baskets = [(f"early{n}", 1, basket) for n, basket in enumerate(earlier)]
+    baskets += [(f"late{n}", day, [p]) for n in range(100) for day, p in [(1, "a"), (2, "c")]]
+    with temporary_workspace(spark) as workspace:
+        weights = recommendations.learn_weights(workspace, Baskets(spark, baskets).items("*"))
+    assert weights == [0.1, 0.0, 0.9]
+
+
 def test_suggestions_are_bought_later_at_least_as_often_as_best_sellers(spark, large_dir):
     sales = exported_sales(spark, large_dir)
 
