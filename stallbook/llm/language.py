@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.arithmetic import named
@@ -25,6 +25,8 @@ from stallbook.session import small_frame
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 1_000
+LANGUAGES_PER_TREE = 4
+"""A tree has a cell per gram and language, so few share one and the model grows linearly."""
 PREDICTION = "lang_pred string, score double, bits_per_byte double"
 
 _SPACE, _BEFORE_TEXT = 32, 255
@@ -39,23 +41,31 @@ class LanguageModel:
 
     languages: tuple[str, ...]
     prior_bits: np.ndarray
-    levels: list[Level]
+    trees: list[list[Level]]
+
+    @property
+    def levels(self) -> list[Level]:
+        """The levels of all trees."""
+        return [level for tree in self.trees for level in tree]
 
 
 def train_language_model(
     labelled: DataFrame,
     order: int = 4,
     docs_per_language: int = 2_000,
-    max_model_cells: int = 2_000_000,
+    max_model_cells: int | None = None,
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> LanguageModel:
     """Learn contexts of up to ``order`` bytes from the texts and their labels, and nothing else.
 
     A hash of the text samples about ``docs_per_language`` documents of each language, and repeated
-    rows count once. Rows with a null label or without a letter teach nothing. A level of the model
-    has a cell per gram and language, and only the most frequent grams that fit ``max_model_cells``
-    are kept. That bounds the model, at 32 bytes per cell and level, whatever the input.
+    rows count once. Rows with a null label or without a letter teach nothing. Every gram of the
+    sample is kept, so what a language learns doesn't depend on the others.
+
+    A caller short of memory may set ``max_model_cells``, a bound on grams times languages. Each
+    language then has an equal quota for its most frequent grams of any length, all of which are
+    counted before any is left out.
     """
     if not 1 <= order <= 6:
         raise ValueError("contexts are 1 to 6 bytes long")
@@ -64,6 +74,8 @@ def train_language_model(
     sizes = sorted(labelled.groupBy("lang").count().take(MOST_LANGUAGES + 1))
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"{lang_col} has more than {MOST_LANGUAGES} different labels")
+    if max_model_cells is not None and max_model_cells < len(sizes) ** 2:
+        raise ValueError(f"max_model_cells leaves no gram for each of {len(sizes)} languages")
     rates = [(lang, number, docs_per_language / size) for number, (lang, size) in enumerate(sizes)]
     rates = small_frame(labelled.sparkSession, rates, "lang string, language long, rate double")
     sample = (
@@ -73,14 +85,22 @@ def train_language_model(
         .select("language", "text")
         .distinct()
     )
-    counts = _frequent_grams(sample, order, max_model_cells // max(len(sizes), 1))
+    counts = _gram_counts(sample, order)
+    if max_model_cells is not None:
+        counts = _within_quota(counts, order, max_model_cells // max(len(sizes), 1) ** 2)
+    counts = counts.toArrow()
     if not len(counts):
         return LanguageModel((), np.zeros(0), [])
-    languages, grams, seen = (column.to_numpy() for column in counts.columns)
-    learned, languages = np.unique(languages, return_inverse=True)
+    learned, languages = np.unique(counts["language"].to_numpy(), return_inverse=True)
     names, documents = zip(*(sizes[number] for number in learned.tolist()))
     prior_bits = np.log2(sum(documents) / np.array(documents))
-    return LanguageModel(names, prior_bits, context_trees(languages, grams, seen, order))
+    tree_of, places = np.divmod(languages, LANGUAGES_PER_TREE)
+    trees = []
+    for tree in range(tree_of.max() + 1):
+        rows = tree_of == tree
+        _, grams, seen, *lengths = (column.to_numpy() for column in counts.filter(rows).columns)
+        trees.append(context_trees(places[rows], grams, seen, order, *lengths))
+    return LanguageModel(names, prior_bits, trees)
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -131,7 +151,7 @@ def _without(
     return values[~unwanted], offsets - np.searchsorted(np.flatnonzero(unwanted), offsets)
 
 
-def _frequent_grams(sample: DataFrame, order: int, most: int) -> pa.Table:
+def _gram_counts(sample: DataFrame, order: int) -> DataFrame:
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language in batch["language"].unique():
@@ -145,9 +165,24 @@ def _frequent_grams(sample: DataFrame, order: int, most: int) -> pa.Table:
         sample.mapInArrow(count_grams, "language long, gram long, seen long")
         .groupBy("language", "gram")
         .agg(*named(seen="sum(seen)"))
-        .orderBy(F.desc("seen"), "gram", "language")
-        .limit(most)
-        .toArrow()
+    )
+
+
+def _within_quota(counts: DataFrame, order: int, quota: int) -> DataFrame:
+    """Each language's ``quota`` most frequent grams, with the ``length`` of their context.
+
+    A gram is at least as frequent in a shorter context, so it is never kept without those.
+    """
+    unused_bits = f"8 * ({order} - length)"
+    most_first = Window.partitionBy("language").orderBy(F.desc("seen"), "length", "gram")
+    return (
+        counts.withColumn("length", F.expr(f"explode(sequence(0, {order}))"))
+        .withColumn("gram", F.expr(f"shiftleft(shiftright(gram, {unused_bits}), {unused_bits})"))
+        .groupBy("language", "gram", "length")
+        .agg(*named(seen="sum(seen)"))
+        .withColumn("place", F.row_number().over(most_first))
+        .where(F.col("place") <= quota)
+        .select("language", "gram", "seen", "length")
     )
 
 
@@ -155,12 +190,12 @@ def _prediction(spark: SparkSession, model: LanguageModel, text_col: str) -> Col
     if not model.languages:
         unknown = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None))
         return unknown.cast(f"struct<{PREDICTION}>")
-    trees = spark.sparkContext.broadcast(model.levels)
-    names, prior_bits, order = model.languages, model.prior_bits, len(model.levels) - 1
+    trees = spark.sparkContext.broadcast(model.trees)
+    names, prior_bits, order = model.languages, model.prior_bits, len(model.trees[0]) - 1
 
     def predict_language(texts: pa.Array) -> pa.Array:
         grams, offsets = coded_grams(texts, order)
-        text_bits = code_lengths(trees.value, grams, offsets)
+        text_bits = np.hstack([code_lengths(tree, grams, offsets) for tree in trees.value])
         bits = text_bits + prior_bits
         best = bits.argmin(axis=1)
         score = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)

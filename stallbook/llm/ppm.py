@@ -5,9 +5,9 @@ first costs an escape, whose count is the number of different bytes seen there,
 then excluded from the shorter contexts (Cleary and Witten 1984; Moffat 1990).
 
 As the statistics are frozen, what exclusion saves depends on the context alone and is folded into
-its escape cost. The context trees of all languages are stored together, level by level, so a byte
-takes one lookup per level tried, whatever the number of languages. A gram is a context and the byte
-after it, packed into a number with the oldest byte lowest.
+its escape cost. The context trees of several languages are stored together, level by level, so a
+byte takes one lookup per level tried for all of them. A gram is a context and the byte after it,
+packed into a number with the oldest byte lowest.
 """
 
 from __future__ import annotations
@@ -22,21 +22,30 @@ Level = tuple[Costs, Costs]
 
 
 def context_trees(
-    languages: np.ndarray, grams: np.ndarray, counts: np.ndarray, order: int
+    languages: np.ndarray,
+    grams: np.ndarray,
+    counts: np.ndarray,
+    order: int,
+    lengths: np.ndarray | None = None,
 ) -> list[Level]:
-    """The levels from order 0 up, given how often each language, from 0, had each longest gram."""
+    """The levels from order 0 up, given how often each language, from 0, had each longest gram.
+
+    With ``lengths``, each count is for one level alone, and only that much of its gram's context is
+    read. A language that has a gram must then have it in all shorter contexts too.
+    """
     width = languages.max() + 1
     # Below order 0 lies one context in which every byte has been seen once.
     lower_seen, lower_cost = np.ones((1, width)), np.full((1, width), 8.0)
     lower_grams, lower_total = np.zeros(1, np.int64), np.full((1, width), 256.0)
     levels = []
     for length in range(order + 1):
-        own_grams, gram_of = np.unique(grams >> 8 * (order - length), return_inverse=True)
+        rows = slice(None) if lengths is None else lengths == length
+        own_grams, gram_of = np.unique(grams[rows] >> 8 * (order - length), return_inverse=True)
         contexts, first_gram, context_of = np.unique(
             _context(own_grams, length), return_index=True, return_inverse=True
         )
         seen = np.zeros((len(own_grams), width))
-        np.add.at(seen, (gram_of, languages), counts)
+        np.add.at(seen, (gram_of, languages[rows]), counts[rows])
         lower = np.searchsorted(lower_grams, own_grams >> 8)
 
         escapes = _sum_by(context_of, seen > 0)
@@ -73,7 +82,7 @@ def _context(grams: np.ndarray, length: int) -> np.ndarray:
 
 def _bits(count: np.ndarray, total: np.ndarray) -> np.ndarray:
     """What an event costs, or 0 where it was never counted."""
-    return np.log2(np.divide(total, count, out=np.ones_like(total), where=count > 0))
+    return np.log2(np.divide(total, count, out=np.ones(total.shape), where=count > 0))
 
 
 def _sum_by(groups: np.ndarray, values: np.ndarray) -> np.ndarray:

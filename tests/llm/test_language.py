@@ -125,6 +125,30 @@ def test_the_model_stays_within_its_bound(spark):
     assert all(len(keys) * 3 <= 300 for level in small.levels for keys, _ in level)
 
 
+def test_many_languages_keep_all_their_grams(spark):
+    # Made-up languages of random letters, with about 60,000 grams in all.
+    dice = random.Random(6)
+    texts = ["".join(dice.choices("abcdefghijklmnop", k=1_000)) for _ in range(61)] + ["zyx"]
+    rows = [(text, f"l{n:02}") for n, text in enumerate(texts)]
+    many = train_language_model(small_frame(spark, rows, LABELLED))
+    found = sorted(with_language(texts_frame(spark, texts), many).collect())
+
+    assert [(row.text, row.lang_pred) for row in found] == rows
+    assert [row.bits_per_byte for row in found] == pytest.approx(
+        [plain_code_length(text, text, 4) / len(grams_as_bytes(text, 4)) for text in texts]
+    )
+
+
+@pytest.mark.parametrize("cells", [16, 40, 200])
+def test_a_bound_spares_small_languages_and_the_counts_of_short_grams(spark, cells):
+    rows = [(prose(random.Random(7), 5_000), "en"), ("zyx xyz zzyy", "zz")]
+    small = train_language_model(small_frame(spark, rows, LABELLED), max_model_cells=cells)
+    assert small.languages == ("en", "zz")
+    (known_bytes, bits), _ = small.levels[0]
+    assert bits[1, known_bytes.get_loc(ord("z"))] == pytest.approx(math.log2((13 + 4) / 4))
+    assert with_language(texts_frame(spark, ["xyz zyx"]), small).first().lang_pred == "zz"
+
+
 def test_without_labels_everything_is_undetermined(spark):
     nothing = train_language_model(small_frame(spark, [], LABELLED))
     docs = texts_frame(spark, ["words"])
