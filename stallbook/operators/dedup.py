@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from stallbook.functions.arithmetic import named
+from stallbook.operators import sieves
 
 
 def first_per_key(
@@ -34,3 +35,9 @@ def first_per_key(
     count = {count_as: "count(*)"} if count_as else {}
     columns = [f"winner.{column}" if column in values else column for column in rows.columns]
     return rows.groupBy(*key).agg(*named(**winner, **count)).selectExpr(*columns, *count)
+
+
+def without_repeats(rows: DataFrame, key: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
+    """``first_per_key`` for rows that are cheap to read again. Only repeated keys are shuffled."""
+    rivals, alone = sieves.split(rows, sieves.of_repeated_keys(rows, *key))
+    return alone.union(first_per_key(rivals, key, order_by))

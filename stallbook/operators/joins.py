@@ -7,6 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.arithmetic import named
+from stallbook.operators import sieves
+
 Narrowing = Callable[[DataFrame, str], DataFrame]
 
 PUSHED_VALUES = 1_000
@@ -43,17 +46,36 @@ def not_matching(rows: DataFrame, other: DataFrame, *key: str, unique: bool = Fa
     return _filter_by(rows, other, key, "left_anti", unique)
 
 
+def picking(rows: DataFrame, other: DataFrame, *key: str, unique: bool = False) -> DataFrame:
+    """``matching`` for a small part of a large table, the rest of which is never shuffled.
+
+    ``other`` is read twice, and its key must have the same types.
+    """
+    return matching(sieves.narrowed(rows, other, *key), other, *key, unique=unique)
+
+
+def unknown_ids(rows: DataFrame, known: DataFrame, column: str) -> DataFrame:
+    """The distinct values of a column that ``known`` lacks, from one shuffle of that column."""
+    ids = rows.selectExpr(column, "FALSE AS is_known").union(known.selectExpr(column, "TRUE"))
+    ids = ids.groupBy(column).agg(*named(is_known="bool_or(is_known)"))
+    return ids.where("NOT is_known").select(column)
+
+
 def narrowing_to(batch: DataFrame) -> Narrowing:
     """A function that keeps the rows of a large table whose value in a column occurs in ``batch``.
 
     The values of a small batch reach the table's scan as constants, so that Parquet skips the row
     groups without them. A large batch is joined instead. The rows are the same either way.
     """
-    is_small = batch.limit(PUSHED_VALUES + 1).count() <= PUSHED_VALUES
+    return narrowing_in_scan(batch) or (lambda rows, column: matching(rows, batch, column))
+
+
+def narrowing_in_scan(batch: DataFrame) -> Narrowing | None:
+    """``narrowing_to`` by constants, or None if the batch is too large for that."""
+    if batch.limit(PUSHED_VALUES + 1).count() > PUSHED_VALUES:
+        return None
 
     def narrow(rows: DataFrame, column: str) -> DataFrame:
-        if not is_small:
-            return matching(rows, batch, column)
         values = {value for (value,) in batch.select(column).collect()} - {None}
         return rows.where(F.col(column).isin(sorted(values)))
 

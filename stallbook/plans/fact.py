@@ -85,13 +85,13 @@ def build_fact(staged: Frames, dimensions: Frames) -> DataFrame:
             rows = rows.join(keys, table.natural_key, "left")
         return rows
 
+    # The customer's long id gives way to its key first, while the rows are at their narrowest.
     orders = (
-        staged["orders"]
-        .where("order_purchase_timestamp IS NOT NULL")
+        with_keys(staged["orders"].where("order_purchase_timestamp IS NOT NULL"), DIM_CUSTOMER)
         .join(last_payments(staged["order_payments"]), "order_id", "left")
         .join(latest_reviews(staged["order_reviews"]), "order_id", "left")
     )
-    orders = with_keys(orders, DIM_ORDER_STATUS, DIM_PAYMENT_TYPE, DIM_CUSTOMER)
+    orders = with_keys(orders, DIM_ORDER_STATUS, DIM_PAYMENT_TYPE)
     items = with_keys(staged["order_items"], DIM_SELLER, DIM_PRODUCT)
     return (
         lookup(items, orders, "order_id")

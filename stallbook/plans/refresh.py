@@ -6,14 +6,15 @@ import logging
 from collections.abc import Callable, Sequence
 from time import sleep
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.plans.dimensions import load_dimensions
 from stallbook.plans.fact import load_fact
-from stallbook.plans.staging import refresh_staging, stage, stage_all
+from stallbook.plans.staging import parent_keys, refresh_staging, stage
 from stallbook.reports.views import publish_views
 from stallbook.schema import FACT_SALES, ORDERS, STAGING, Frames, Table
 from stallbook.scratch import temporary_workspace
+from stallbook.session import concurrently
 from stallbook.sources.exports import export_stamp, read_exports
 from stallbook.sources.raw_layer import raw_loads, read_raw_loads
 from stallbook.sources.warehouse import Warehouse
@@ -82,7 +83,15 @@ def load_mart(warehouse: Warehouse, raw: Frames, inputs: Sequence[str] = ()) ->
     the ``raw_loads`` behind ``raw``, which a later merge needs to know.
     """
     with temporary_workspace(warehouse.spark) as workspace:
-        staged = stage_all(raw, orders=workspace.store(stage(ORDERS, raw), "orders"))
+        staged: dict[str, DataFrame] = {}
+
+        def sifted(table: Table) -> DataFrame:
+            parents = parent_keys(table, staged)
+            return stage(table, raw, parents=parents, store=workspace.store, sift=True)
+
+        staged[ORDERS.name] = workspace.store(sifted(ORDERS), "orders")
+        others = {table.name: table for table in STAGING if table is not ORDERS}
+        staged.update(zip(others, concurrently(warehouse.spark, sifted, others.values())))
         load_dimensions(warehouse, staged)
         load_fact(warehouse, staged, inputs)
 

@@ -6,7 +6,7 @@ joined. Spark couldn't drop the other joins itself, since it doesn't know which
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -19,6 +19,8 @@ from stallbook.plans.staging import has_key, stage
 from stallbook.schema import (
     CATEGORY_TRANSLATION,
     CUSTOMERS,
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
     FACT_SALES,
     ORDER_ITEMS,
     ORDER_PAYMENTS,
@@ -30,6 +32,7 @@ from stallbook.schema import (
     Frames,
     Table,
 )
+from stallbook.scratch import Store
 from stallbook.sources.exports import read_exports
 
 _STAGED_NAMES = {fact_name: staged_name for staged_name, fact_name in FACT_NAMES.items()}
@@ -61,23 +64,25 @@ class RawSales:
     """The items that a first refresh would load, computed without storing anything.
 
     Staged columns that the mart leaves out, such as zip prefixes and weights, are available too.
+    With a ``store`` for the unknown ids, staging sifts the rows: more scans, but fewer shuffles.
     """
 
     raw: Frames
+    store: Store | None = None
 
     def items(self, *columns: str) -> DataFrame:
         needed = {_STAGED_NAMES.get(name, name) for name in _stored_columns(columns)}
         parents = self._described(needed, SELLERS, PRODUCTS) | {ORDERS.name: self._orders(needed)}
         if needed & {"category_name", "category_english"}:
-            products = stage(PRODUCTS, self.raw, needed | {"product_category_name"})
+            products = self._stage(PRODUCTS, needed | {"product_category_name"})
             translations = stage(CATEGORY_TRANSLATION, self.raw)
             parents[PRODUCTS.name] = with_translation(products, translations)
-        rows = stage(ORDER_ITEMS, self.raw, needed, parents)
+        rows = self._stage(ORDER_ITEMS, needed, parents)
         return rows.withColumnsRenamed(FACT_NAMES).selectExpr(*_select_list(columns))
 
     def _orders(self, needed: set[str]) -> DataFrame:
         customers = self._described(needed, CUSTOMERS)
-        orders = stage(ORDERS, self.raw, needed | {"order_purchase_timestamp"}, customers)
+        orders = self._stage(ORDERS, needed | {"order_purchase_timestamp"}, customers)
         orders = orders.where("order_purchase_timestamp IS NOT NULL")
         if needed & {"payment_type", "payment_installments", "payment_value"}:
             # Choosing the last payment settles repeated keys, and the join drops the orphans.
@@ -87,10 +92,15 @@ class RawSales:
             orders = orders.join(latest_reviews(stage(ORDER_REVIEWS, self.raw)), "order_id", "left")
         return orders
 
+    def _stage(
+        self, table: Table, keep: Collection[str], parents: Frames | None = None
+    ) -> DataFrame:
+        return stage(table, self.raw, keep, parents, store=self.store, sift=bool(self.store))
+
     def _described(self, needed: set[str], *tables: Table) -> dict[str, DataFrame]:
         """The staged rows of those tables of which more than the key is needed."""
         return {
-            table.name: stage(table, self.raw, needed)
+            table.name: self._stage(table, needed)
             for table in tables
             if needed.intersection(table.columns).difference(table.key)
         }
@@ -119,5 +129,7 @@ def _stored_columns(columns: Iterable[str]) -> set[str]:
 
 
 def _dimensions_behind(columns: Iterable[str]) -> list[Table]:
+    """The largest come first, so that their shuffles don't carry the others' attributes."""
     attributes = _stored_columns(columns).difference(FACT_SALES.columns)
-    return [table for table in SURROGATE_DIMENSIONS if attributes.intersection(table.columns)]
+    tables = [table for table in SURROGATE_DIMENSIONS if attributes.intersection(table.columns)]
+    return sorted(tables, key=lambda table: table not in (DIM_CUSTOMER, DIM_PRODUCT))

@@ -7,16 +7,16 @@ displaces a valid one. Values pass unchanged, and text matches exactly.
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
-from stallbook.functions.arithmetic import named
+from stallbook.operators import sieves
 from stallbook.operators.dedup import first_per_key
-from stallbook.operators.joins import lookup, matching, not_matching
+from stallbook.operators.joins import lookup, matching, not_matching, unknown_ids
 from stallbook.plans.integrity import enforce
 from stallbook.schema import ORDERS, STAGING, STAGING_LEVELS, ForeignKey, Frames, Table
-from stallbook.scratch import temporary_workspace
+from stallbook.scratch import Store, temporary_workspace
 from stallbook.session import concurrently
 from stallbook.sources.exports import LazyFrames
 from stallbook.sources.warehouse import Version, Warehouse
@@ -39,7 +39,8 @@ def stage(
     keep: Collection[str] | None = None,
     parents: Frames | None = None,
     count_as: str | None = None,
-    store: Callable[[DataFrame, str], DataFrame] | None = None,
+    store: Store | None = None,
+    sift: bool = False,
 ) -> DataFrame:
     """The smallest row of each key, among the raw rows that have a key and staged parents.
 
@@ -50,23 +51,41 @@ def stage(
     With ``store``, a table that has several parents outside its key isn't joined to them. The few
     ids that they lack are found and stored first, and rows with those ids are left out, which needs
     no shuffle. Such parents then pass no columns down.
+
+    ``sift``, which needs ``store``, treats every parent that has no columns to pass down like that.
+    It also shuffles only the rows that may have a repeated key or one of those unknown ids.
     """
     parents = parents or {}
     kept = [name for name in table.columns if keep is None or name in keep or name in table.key]
     inherited = _inherited_columns(table, parents)
     compared = _deciding_columns(table, [*kept, *inherited.values()])
 
+    screened = [link for link in table.foreign_keys if link.column not in table.key]
+    if sift:
+        screened = [link for link in table.foreign_keys if link.column not in inherited.values()]
+    elif not store or len(screened) < 2:
+        screened = []
+    joined = [link for link in table.foreign_keys if link not in screened]
     # A parent named in the key is the same for all copies, so it can wait until they are reduced.
-    in_key = [link for link in table.foreign_keys if link.column in table.key]
-    outside_key = [link for link in table.foreign_keys if link not in in_key]
+    in_key = [link for link in joined if link.column in table.key]
+    outside_key = [link for link in joined if link not in in_key]
+    carried = [name for name, through in inherited.items() if through not in table.key]
+
+    def competing(rows: DataFrame) -> DataFrame:
+        return _with_parents(rows, outside_key, raw, parents).selectExpr(*compared, *carried)
 
     rows = raw[table.name].where(has_key(table))
-    if store and len(outside_key) > 1:
-        rows = _without_unknown_ids(rows, outside_key, raw, parents, store)
-    else:
-        rows = _with_parents(rows, outside_key, raw, parents)
-    carried = [name for name, through in inherited.items() if through not in table.key]
-    rows = first_per_key(rows.selectExpr(*compared, *carried), table.key, count_as=count_as)
+    for link in screened:
+        rows = rows.dropna(subset=link.column)
+    unknown = _unknown_parents(rows, screened, raw, parents, store) if screened else {}
+    if sift:
+        orphans = (sieves.of_keys(ids, column) for column, ids in unknown.items())
+        rows, clean = sieves.split(rows, sieves.of_repeated_keys(rows, *table.key), *orphans)
+    for column, ids in unknown.items():
+        rows = not_matching(rows, ids, column, unique=True)
+    rows = first_per_key(competing(rows), table.key, count_as=count_as)
+    if sift:
+        rows = rows.union(competing(clean).selectExpr("*", *(["1L"] if count_as else [])))
     rows = _with_parents(rows, in_key, raw, parents)
     return rows.selectExpr(*kept, *inherited, *([count_as] if count_as else []))
 
@@ -85,27 +104,22 @@ def _with_parents(
     return rows
 
 
-def _without_unknown_ids(
-    rows: DataFrame,
-    links: Sequence[ForeignKey],
-    raw: Frames,
-    given: Frames,
-    store: Callable[[DataFrame, str], DataFrame],
-) -> DataFrame:
-    """Stored, the unknown ids have a true size, by which Spark decides on broadcasting them."""
+def _unknown_parents(
+    rows: DataFrame, links: Sequence[ForeignKey], raw: Frames, given: Frames, store: Store
+) -> dict[str, DataFrame]:
+    """Per link's column, the ids that name no staged parent.
+
+    Stored, they have a true size, by which Spark decides on broadcasting them.
+    """
 
-    def unknown_ids(link: ForeignKey) -> DataFrame:
+    def find(link: ForeignKey) -> tuple[str, DataFrame]:
         column, parent = link
         known = given.get(parent.name)
         if known is None:
             known = _with_parents(raw[parent.name], parent.foreign_keys, raw, {})
-        ids = rows.selectExpr(column, "FALSE AS is_known").union(known.selectExpr(column, "TRUE"))
-        ids = ids.groupBy(column).agg(*named(is_known="bool_or(is_known)"))
-        return store(ids.where("NOT is_known").select(column), f"unknown-{parent.name}")
+        return column, store(unknown_ids(rows, known, column), f"unknown-{parent.name}")
 
-    for link, unknown in zip(links, concurrently(rows.sparkSession, unknown_ids, links)):
-        rows = not_matching(rows.dropna(subset=link.column), unknown, link.column, unique=True)
-    return rows
+    return dict(concurrently(rows.sparkSession, find, links))
 
 
 def _inherited_columns(table: Table, parents: Frames) -> dict[str, str]:
@@ -160,7 +174,9 @@ def refresh_staging(
 
     def load(table: Table) -> None:
         parents = parent_keys(table, staged)
-        rows = stage(table, raw, parents=parents, count_as="raw_copies", store=workspace.store)
+        rows = stage(
+            table, raw, parents=parents, count_as="raw_copies", store=workspace.store, sift=True
+        )
         versions[table] = Version(warehouse.write(table, rows).folders, inputs)
         staged[table.name] = warehouse.read(table, versions[table])
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import tempfile
 import warnings
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -19,6 +19,12 @@ from stallbook.sources.files import Files, escape_glob, new_id
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+COMPRESSION = "zstd"
+"""The codec of stored rows. Spark's default, Snappy, leaves text without repeats at full size."""
+
+Store = Callable[[DataFrame, str], DataFrame]
+"""Computes rows once, under a label, and reads them back."""
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -30,7 +36,7 @@ class Workspace:
     def store(self, rows: DataFrame, label: str) -> DataFrame:
         """Compute ``rows`` once and read them back."""
         path = f"{self.folder}/{label}-{new_id()}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=COMPRESSION)
         return self.spark.read.schema(rows.schema).parquet(escape_glob(path))
 
     def store_each(self, frames: Frames) -> dict[str, DataFrame]:

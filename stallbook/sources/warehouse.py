@@ -23,7 +23,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.schema import LAYERS, Frames, Table
-from stallbook.scratch import scratch_folder
+from stallbook.scratch import COMPRESSION, scratch_folder
 from stallbook.session import concurrently, prepare_session, small_frame
 from stallbook.sources.exports import LazyFrames
 from stallbook.sources.files import Files, escape_glob, new_id
@@ -138,7 +138,7 @@ class Warehouse:
         """Store rows for a table where its readers don't see them yet."""
         folder = f"load={new_id()}"
         writer = rows.write.options(**options).partitionBy(*partition_by)
-        writer.parquet(f"{self.folder(table)}/{folder}")
+        writer.parquet(f"{self.folder(table)}/{folder}", compression=COMPRESSION)
         return Version([folder])
 
     def publish(self, versions: Mapping[Table, Version]) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import duckdb
@@ -27,6 +27,8 @@ AS_IF_HUGE = {
 }
 """Settings under which small tables get the plans of large ones."""
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _ARROW_TYPES = {
     TEXT: pyarrow.string(),
     INT: pyarrow.int32(),
@@ -60,6 +62,19 @@ def write_exports(folder: Path, feeds: Feeds) -> str:
     return str(folder)
 
 
+def generated(spark: SparkSession, table: Table, size: int, **columns: str) -> DataFrame:
+    """Rows of a table from SQL expressions over a running ``id``. Other columns are null."""
+    values = {name: columns.get(name, "NULL") for name in table.columns}
+    return spark.range(size).selectExpr(
+        *(f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in table.types.items())
+    )
+
+
+def long_text() -> str:
+    """SQL for 1,024 made-up characters per ``id``, which a shuffle can't compress."""
+    return " || ".join(f"sha2(concat(id, '/{part}'), 512)" for part in range(8))
+
+
 def run_sql(raw_dir: str, query: str) -> duckdb.DuckDBPyRelation:
     """Run a query in DuckDB, with every table in the folder as a view."""
     connection = duckdb.connect()
@@ -93,9 +108,18 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def scanned_rows(spark: SparkSession) -> Iterator[list[int]]:
+def scanned_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """When the block ends, the list has the rows that each of its stages read from files."""
+    return _per_stage(spark, "inputRecords")
+
+
+def shuffled_bytes(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """When the block ends, the list has the bytes that each of its stages wrote to a shuffle."""
+    return _per_stage(spark, "shuffleWriteBytes")
+
+
+@contextmanager
+def _per_stage(spark: SparkSession, metric: str) -> Iterator[list[int]]:
     context, group, counts = spark.sparkContext, new_id(), []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -106,7 +130,7 @@ def scanned_rows(spark: SparkSession) -> Iterator[list[int]]:
     engine.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     for stage in {stage for job in jobs for stage in job.stageIds}:
-        counts.append(engine.statusStore().lastStageAttempt(stage).inputRecords())
+        counts.append(getattr(engine.statusStore().lastStageAttempt(stage), metric)())
 
 
 @contextmanager
