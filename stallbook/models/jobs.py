@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.analytics.customers import lifetime_value
 from stallbook.models import delivery, forecast, recommendations, reviews, segments
-from stallbook.plans.sales import exported_sales
+from stallbook.plans.sales import RawSales, exported_sales
 from stallbook.plans.staging import stage
 from stallbook.schema import ORDER_REVIEWS
+from stallbook.scratch import temporary_workspace
 from stallbook.sources.exports import read_exports
 
 TRAIN_BEFORE = date(2024, 7, 1)
@@ -62,4 +63,5 @@ def buyer_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def next_products(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Five products to suggest to each person, none of which they have bought."""
-    return recommendations.recommend(exported_sales(spark, raw_dir))
+    with temporary_workspace(spark) as workspace:
+        return recommendations.recommend(RawSales(read_exports(spark, raw_dir), workspace.store))

@@ -8,18 +8,23 @@ before. Where buyers show no taste of their own, the suggestions are thus the be
 No buyer is compared with the whole catalogue. Someone who owns n products of a list needs only its
 first n + k entries to be sure of its best k others. Shares of followers add up over several lists,
 so buyers whose k-th score an unread follower could still reach read on until none can.
+
+Persons and products go by numbers in between, and get their ids back only in the result.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.arithmetic import named
+from stallbook.operators import sieves
 from stallbook.operators.joins import lookup, matching, not_matching
-from stallbook.operators.ranking import with_rank_from_top
+from stallbook.operators.ranking import value_positions, with_rank_from_top
+from stallbook.operators.sets import union_all
 from stallbook.plans.sales import Sales
 from stallbook.scratch import Workspace, materialize, temporary_workspace
 
@@ -36,6 +41,7 @@ _WEIGHT_CHOICES = [
 ]
 _PERSON = "customer_unique_id"
 _MOMENT = ("order_purchase_ts", "order_id", "order_item_id")
+_PRODUCT = ("product_id", "category", "buyers")
 _OVERALL = "CAST(array() AS ARRAY<STRING>)"
 _IN_CATEGORY = "array(category)"
 _AFTER_LEADER = "array('after', STRING(leader))"
@@ -49,21 +55,27 @@ def recommend(sales: Sales, per_buyer: int = 5) -> DataFrame:
     history = sales.items(_PERSON, "purchase_date", *_MOMENT, "product_id", "category")
     with temporary_workspace(history.sparkSession) as workspace:
         history = workspace.store(history.where(f"{_PERSON} IS NOT NULL"), "history")
-        weights, tastes = learn_weights(workspace, history), _Tastes(workspace, history)
-        return materialize(tastes.suggestions(weights, per_buyer), "suggestions")
+        purchases = _Purchases(workspace, history)
+        weights = learn_weights(workspace, history, purchases)
+        suggestions = _Tastes(workspace, purchases, F.lit(True)).suggestions(weights, per_buyer)
+        return materialize(purchases.with_ids(suggestions), "suggestions")
 
 
-def learn_weights(workspace: Workspace, history: DataFrame) -> list[float]:
+def learn_weights(
+    workspace: Workspace, history: DataFrame, purchases: _Purchases | None = None
+) -> list[float]:
     """The weights, in tenths, under which returning buyers' latest new products are likeliest.
 
     Without any such purchase, and between equally good choices, popularity is preferred.
     """
     (cut,) = history.selectExpr("percentile(unix_date(purchase_date), 0.75)").first()
     is_earlier = F.unix_date("purchase_date") < (cut or 0)
-    tastes = _Tastes(workspace, history.where(is_earlier))
+    purchases = purchases or _Purchases(workspace, history)
+    tastes = _Tastes(workspace, purchases, is_earlier)
+    later = purchases.owned.where(~is_earlier).select(_PERSON, "product_id")
     chance = " + ".join(f"weights[{n}] * {reason}" for n, reason in enumerate(REASONS))
     best = (
-        tastes.with_chances(history.where(~is_earlier))
+        tastes.with_chances(lookup(later, tastes.products, "product_id"))
         .withColumn("weights", F.explode(F.lit(_WEIGHT_CHOICES)))
         .groupBy("weights")
         .agg(*named(fit=f"round(avg(ln({chance})), 9)"))
@@ -73,52 +85,103 @@ def learn_weights(workspace: Workspace, history: DataFrame) -> list[float]:
     return best.weights if best else max(_WEIGHT_CHOICES)
 
 
-class _Tastes:
-    """What a history says about products, and about each buyer's categories and next products."""
+class _Purchases:
+    """A history reduced to what each person ``owned`` and their ``steps`` between products.
+
+    Both have the ``purchase_date`` from which they hold. Products are numbered in the order of
+    their ids, so that ties fall as they would by id.
+    """
 
     def __init__(self, workspace: Workspace, history: DataFrame) -> None:
-        self.workspace = workspace
-        owned = history.select(_PERSON, "product_id", "category").distinct()
-        self.owned = owned = workspace.store(owned, "owned")
+        catalogue = value_positions(history, "product_id").selectExpr(
+            "rows_below AS product_id", "product_id AS given_id"
+        )
+        persons = history.selectExpr(f"{_PERSON} AS given_id").distinct()
+        stored = workspace.store_each({"catalogue": catalogue, "persons": persons})
+        self.catalogue, persons = stored.values()
+        seed = next(seed for seed in count() if _tells_apart(persons, _code("given_id", seed)))
+        self.persons = persons.withColumn(_PERSON, _code("given_id", seed))
+
+        history = history.withColumn(_PERSON, _code(_PERSON, seed))
+        history = history.withColumnRenamed("product_id", "given_id")
+        history = lookup(history, self.catalogue, "given_id").drop("given_id")
+        history = workspace.store(_in_visits(history), "visits")
+        owned = history.groupBy(_PERSON, "product_id", "category").agg(
+            *named(purchase_date="min(purchase_date)")
+        )
+        stored = workspace.store_each({"owned": owned, "steps": _steps(history)})
+        self.owned, self.steps = stored.values()
+
+    def with_ids(self, rows: DataFrame) -> DataFrame:
+        """The rows with their person's and product's ids in place of the numbers."""
+        for column, ids in (("product_id", self.catalogue), (_PERSON, self.persons)):
+            found = lookup(rows, ids, column)
+            rows = found.withColumn(column, F.col("given_id")).select(rows.columns)
+        return rows
+
+
+class _Tastes:
+    """What the purchases in a ``period`` say about products, and about each buyer's next ones."""
+
+    def __init__(self, workspace: Workspace, purchases: _Purchases, period: Column) -> None:
+        self.workspace, self.catalogue = workspace, purchases.catalogue
+        self.owned = owned = purchases.owned.where(period).drop("purchase_date")
         # Read back from storage, this side is shuffled anew, so a best seller's join can be split.
-        self.steps = workspace.store(_followers(history), "steps")
+        self.steps = workspace.store(_followers(purchases.steps.where(period)), "followers")
         lengths = self.steps.groupBy("leader").agg(*named(length="count(*)"))
         leaders = owned.selectExpr(_PERSON, "product_id AS leader")
         stored = workspace.store_each(
             {
                 "products": owned.groupBy("product_id", "category").agg(*named(buyers="count(*)")),
-                "interests": owned.groupBy(_PERSON, "category").agg(*named(owns_here="count(*)")),
                 "leaders": lookup(leaders, lengths, "leader"),
             }
         )
-        self.products, self.interests, self.leaders = stored.values()
-        self.persons = self.interests.groupBy(_PERSON).agg(*named(owns="sum(owns_here)"))
+        self.products, self.leaders = stored.values()
 
     def with_chances(self, pairs: DataFrame) -> DataFrame:
-        """The three chances for each distinct known person and known product that they lack."""
+        """The three chances for each distinct known person and product that they lack.
+
+        ``pairs`` has each product's category and buyers. The rows of a person are brought together
+        and counted there, since joins to those counts would each shuffle all pairs again.
+        """
         categories = self.products.groupBy("category").agg(
             *named(sold_here="sum(buyers)", sold="sum(sum(buyers)) OVER ()")
         )
+        categories = self.workspace.store(categories, "categories")
         key = [_PERSON, "product_id"]
-        pairs = pairs.select(key).distinct().join(self.owned, key, "left_anti")
-        pairs = self.workspace.store(pairs, "pairs")
-        pairs = lookup(pairs.join(self._follows(pairs), key, "left"), self.persons, _PERSON)
-        pairs = lookup(pairs, lookup(self.products, categories, "category"), "product_id")
-        return lookup(pairs, self.interests, _PERSON, "category", how="left").select(
+        follows = self._follows(pairs.select(key))
+        follows = lookup(follows, self.products.drop("buyers"), "product_id")
+        # These rows compress so well that Spark, left to itself, would put too many in a task.
+        tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        pairs = (
+            union_all([pairs, follows, self.owned.withColumn("own", F.lit(1))])
+            .repartition(tasks, _PERSON)
+            .groupBy(*key, "category")
+            .agg(*named(buyers="max(buyers)", follows="max(follows)", own="max(own)"))
+            .withColumn("owns_here", F.count("own").over(Window.partitionBy(_PERSON, "category")))
+            .withColumn("owns", F.count("own").over(Window.partitionBy(_PERSON)))
+            .where("buyers IS NOT NULL AND own IS NULL AND owns > 0")
+        )
+        return lookup(pairs, categories, "category").select(
             *key,
             *named(
                 best_seller="buyers / sold",
-                same_category="coalesce(owns_here, 0) / owns * buyers / sold_here",
+                same_category="owns_here / owns * buyers / sold_here",
                 bought_next="coalesce(follows, 0) / owns",
             ),
         )
 
     def suggestions(self, weights: list[float], per_buyer: int) -> DataFrame:
         """Each person's highest scores among all the products that they lack."""
-        lists = self.workspace.store(self._lists(), "lists")
-        readers, reach, settled = self.persons, per_buyer, []
+        interests = self.owned.groupBy(_PERSON, "category").agg(*named(owns_here="count(*)"))
+        persons = self.owned.groupBy(_PERSON).agg(*named(owns="count(*)"))
+        lists, interests, readers = self.workspace.store_each(
+            {"lists": self._lists(), "interests": interests, "readers": persons}
+        ).values()
+        reach, settled = per_buyer, []
         while True:
-            ranked = self._ranked(self._candidates(lists, readers, reach), weights, reach)
+            candidates = self._candidates(lists, interests, readers, reach)
+            ranked = self._ranked(candidates, weights, reach)
             best = self.workspace.store(ranked.where(F.col("suggestion_rank") <= per_buyer), "best")
             last = best.where(F.col("suggestion_rank") == per_buyer)
             gain = weights[-1] * F.col("unread") / F.col("owns")
@@ -131,6 +194,7 @@ class _Tastes:
             settled.append(not_matching(best, readers, _PERSON, unique=True))
             if readers.isEmpty():
                 return reduce(DataFrame.union, settled).drop("unread_base")
+            interests = matching(interests, readers, _PERSON, unique=True)
             reach *= _DEEPENING
 
     def _follows(self, pairs: DataFrame) -> DataFrame:
@@ -139,40 +203,57 @@ class _Tastes:
         A list of followers is read whole or searched for the person's pairs, whichever is less.
         """
         asked = pairs.groupBy(_PERSON).agg(*named(asked="count(*)"))
-        leaders = lookup(self.leaders, asked, _PERSON)
+        leaders = self.workspace.store(lookup(self.leaders, asked, _PERSON), "asked")
         read = leaders.where("length <= asked").join(self.steps, "leader")
-        sought = leaders.where("length > asked").join(pairs, _PERSON)
+        long_lists = leaders.where("length > asked")
+        sought = long_lists.join(sieves.narrowed(pairs, long_lists, _PERSON), _PERSON)
         return (
-            read.unionByName(sought.join(self.steps, ["leader", "product_id"]))
+            read.unionByName(sought.join(self.steps, ["leader", "product_id"]).distinct())
             .groupBy(_PERSON, "product_id")
             .agg(*named(follows="round(sum(share), 12)"))
         )
 
     def _lists(self) -> DataFrame:
         """Each product's ``position`` overall, in its category and after each of its leaders."""
-        entry = ("product_id", "buyers + pmod(xxhash64(product_id), 1000000000) / 1e9 AS strength")
-        entries = self.products.selectExpr(
-            f"explode(array({_IN_CATEGORY}, {_OVERALL})) AS topic", *entry, "0D AS share"
-        ).union(self.steps.selectExpr(_AFTER_LEADER, *entry, "share"))
+        luck = "pmod(xxhash64(given_id), 1000000000) / 1e9 AS luck"
+        draws = self.catalogue.selectExpr("product_id", luck)
+        products = lookup(self.products, draws, "product_id")
+        steps = lookup(self.steps.withColumnRenamed("buyers", "followed"), products, "product_id")
+        topics = f"explode(array({_IN_CATEGORY}, {_OVERALL})) AS topic"
+        entries = products.selectExpr(topics, *_PRODUCT, "buyers + luck AS strength", "0D AS share")
+        followers = steps.selectExpr(_AFTER_LEADER, *_PRODUCT, "followed + luck", "share")
+        entries = self.workspace.store(entries.union(followers), "entries")
         return with_rank_from_top(entries, "strength", "position", ["topic"]).drop("strength")
 
-    def _candidates(self, lists: DataFrame, readers: DataFrame, reach: int) -> DataFrame:
-        """The heads of the readers' lists, each long enough for ``reach`` products that they lack.
+    def _candidates(
+        self, lists: DataFrame, interests: DataFrame, readers: DataFrame, reach: int
+    ) -> DataFrame:
+        """The heads of the readers' lists, each long enough for ``reach`` products they lack."""
+        overall = readers.selectExpr(_PERSON, f"{_OVERALL} AS topic", f"owns + {reach} AS depth")
+        by_category = interests.selectExpr(_PERSON, _IN_CATEGORY, f"owns_here + {reach}")
+        by_leader = lookup(self.leaders, readers, _PERSON).selectExpr(
+            _PERSON, f"{_AFTER_LEADER} AS topic", f"least(owns + {reach}, length) AS depth"
+        )
+        best_sellers = self._heads(lists.where("share = 0"), overall.union(by_category))
+        return best_sellers.union(self._heads(lists.where("share > 0"), by_leader).distinct())
+
+    def _heads(self, lists: DataFrame, wanted: DataFrame) -> DataFrame:
+        """The entries of each ``topic`` that a person wants, down to its ``depth``.
 
-        A long run of positions is cut up and spread over tasks before it is listed.
+        The lists are first cut to what anyone reads, which is often little enough to broadcast. A
+        long run of positions is cut up and spread over tasks before it is listed.
         """
-        interests = matching(self.interests, readers, _PERSON, unique=True)
-        leaders = lookup(self.leaders, readers, _PERSON)
+        deepest = wanted.groupBy("topic").agg(*named(depth="max(depth)"))
+        heads = lookup(lists, deepest, "topic").where("position <= depth")
+        heads = self.workspace.store(heads.select("topic", "position", *_PRODUCT), "heads")
         run = f"sequence(run_start, least(run_start + {_POSITIONS_PER_RUN - 1}, depth))"
+        runs = F.expr(f"explode(sequence(1, depth, {_POSITIONS_PER_RUN}))")
         return (
-            readers.selectExpr(_PERSON, f"{_OVERALL} AS topic", f"owns + {reach} AS depth")
-            .union(interests.selectExpr(_PERSON, _IN_CATEGORY, f"owns_here + {reach}"))
-            .union(leaders.selectExpr(_PERSON, _AFTER_LEADER, f"least(owns + {reach}, length)"))
-            .withColumn("run_start", F.expr(f"explode(sequence(1, depth, {_POSITIONS_PER_RUN}))"))
+            wanted.withColumn("run_start", runs)
             .repartition(_PERSON, "topic", "run_start")
             .selectExpr(_PERSON, "topic", f"explode({run}) AS position")
-            .join(lists, ["topic", "position"])
-            .select(_PERSON, "product_id")
+            .join(heads, ["topic", "position"])
+            .select(_PERSON, *_PRODUCT)
         )
 
     def _ranked(self, candidates: DataFrame, weights: list[float], reach: int) -> DataFrame:
@@ -214,27 +295,49 @@ class _Tastes:
         )
 
 
-def _followers(history: DataFrame) -> DataFrame:
-    """The ``share`` of those who bought something right after ``leader`` that chose each product.
+def _code(column: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), column)
 
-    Right after means as the next item of an order, or as the first on the next day with an order.
+
+def _tells_apart(rows: DataFrame, code: Column) -> bool:
+    return rows.groupBy(code).count().where("count > 1").isEmpty()
+
+
+def _in_visits(history: DataFrame) -> DataFrame:
+    """Each item with the ``leader`` before it in its order, and its place in the person's day."""
+    visit = f"OVER (PARTITION BY {_PERSON}, purchase_date ORDER BY {', '.join(_MOMENT)})"
+    is_next = f"""
+        lag(order_id) {visit} = order_id AND BIGINT(lag(order_item_id) {visit}) + 1 = order_item_id
     """
-    purchase = f"struct({', '.join(_MOMENT)}, product_id)"
-    visits = history.groupBy(_PERSON, "purchase_date").agg(
-        *named(first=f"min({purchase}).product_id", last=f"max({purchase}).product_id")
+    return history.selectExpr(
+        _PERSON,
+        "purchase_date",
+        "product_id",
+        "category",
+        f"if({is_next}, lag(product_id) {visit}, NULL) AS leader",
+        f"lag(product_id) {visit} IS NULL AS is_first",
+        f"lead(product_id) {visit} IS NULL AS is_last",
     )
+
+
+def _steps(items: DataFrame) -> DataFrame:
+    """Each time that a person bought a product right after another one, its ``leader``.
+
+    Right after means as the next item of an order, or as the first on the next day with an order.
+    """
+    ends = {end: f"max(product_id) FILTER (WHERE is_{end})" for end in ("first", "last")}
+    visits = items.groupBy(_PERSON, "purchase_date").agg(*named(**ends))
     previous_visit = f"lag(last) OVER (PARTITION BY {_PERSON} ORDER BY purchase_date)"
-    previous_item = history.selectExpr(
-        "order_id", "BIGINT(order_item_id) + 1 AS order_item_id", "product_id AS leader"
-    )
-    steps = (
-        history.join(previous_item, ["order_id", "order_item_id"])
-        .select(_PERSON, "leader", "product_id")
-        .union(visits.selectExpr(_PERSON, previous_visit, "first"))
+    return (
+        items.select(_PERSON, "purchase_date", "leader", "product_id")
+        .union(visits.selectExpr(_PERSON, "purchase_date", previous_visit, "first"))
         .where("leader <> product_id")
-        .groupBy("leader", "product_id")
-        .agg(*named(buyers=f"count(DISTINCT {_PERSON})"))
     )
+
+
+def _followers(steps: DataFrame) -> DataFrame:
+    """Each product's ``share`` of the persons who bought something right after ``leader``."""
+    steps = steps.groupBy("leader", "product_id").agg(*named(buyers=f"count(DISTINCT {_PERSON})"))
     frequent = steps.where(F.col("buyers") >= MIN_FOLLOWERS)
     totals = steps.groupBy("leader").agg(*named(total="sum(buyers)"))
     return lookup(frequent, totals, "leader").selectExpr(
