@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from stallbook.functions.dates import date_id, day_of
-from stallbook.operators.joins import matching, not_matching
+from stallbook.operators.joins import matching, not_matching, picking
 from stallbook.operators.sets import changed_rows, union_all
 from stallbook.plans.dimensions import add_unseen, calendar, days_spanned, members
 from stallbook.plans.fact import ORDER_MONTH, build_fact, only_months, write_fact, write_months
@@ -90,7 +90,7 @@ def rebuild_orders(
     """
     current = warehouse.version(FACT_SALES)
     stored = warehouse.read_placed(FACT_SALES, within or current)
-    before = workspace.store(matching(stored, orders, "order_id", unique=True), "earlier-rows")
+    before = workspace.store(picking(stored, orders, "order_id", unique=True), "earlier-rows")
     rebuilt = build_fact(staged, _extend_dimensions(warehouse, staged))
     after = matching(rebuilt, orders, "order_id", unique=True)
     changes = workspace.store(changed_rows(before.drop("file"), after, FACT_SALES.key), "changes")
@@ -120,8 +120,8 @@ def _touched_orders(earlier: Frames, delivery: Frames) -> DataFrame:
     for parent, child in NAMED_BY.items():
         (key,) = parent.key
         delivered = delivery[parent.name].select(key)
-        resent = matching(earlier[parent.name], delivered, key)
-        rows.append(matching(earlier[child.name], not_matching(delivered, resent, key), key))
+        resent = picking(earlier[parent.name], delivered, key)
+        rows.append(picking(earlier[child.name], not_matching(delivered, resent, key), key))
     return _order_ids(*rows)
 
 
@@ -135,8 +135,8 @@ def _competing_reviews(workspace: Workspace, orders: DataFrame, raw: Frames) ->
     The ids are stored in between, so that Spark sees how few they are and needn't shuffle reviews.
     """
     reviews = raw[ORDER_REVIEWS.name]
-    ids = matching(reviews, orders, "order_id", unique=True).select("review_id").distinct()
-    return matching(reviews, workspace.store(ids, "review-ids"), "review_id", unique=True)
+    ids = picking(reviews, orders, "order_id", unique=True).select("review_id").distinct()
+    return picking(reviews, workspace.store(ids, "review-ids"), "review_id", unique=True)
 
 
 def _rows_deciding(workspace: Workspace, orders: DataFrame, raw: Frames) -> Frames:
@@ -144,7 +144,7 @@ def _rows_deciding(workspace: Workspace, orders: DataFrame, raw: Frames) -> Fram
     reviews = workspace.store(_competing_reviews(workspace, orders, raw), ORDER_REVIEWS.name)
     consulted = workspace.store(_order_ids(orders, reviews), "consulted")
     wanted = {ORDERS.name: consulted, ORDER_ITEMS.name: orders, ORDER_PAYMENTS.name: orders}
-    rows = {name: matching(raw[name], ids, "order_id", unique=True) for name, ids in wanted.items()}
+    rows = {name: picking(raw[name], ids, "order_id", unique=True) for name, ids in wanted.items()}
     return {**workspace.store_each(rows), ORDER_REVIEWS.name: reviews}
 
 
@@ -156,7 +156,7 @@ def _stage_orders(workspace: Workspace, of_orders: Frames, raw: Frames, delivery
     part = {**of_orders, CATEGORY_TRANSLATION.name: raw[CATEGORY_TRANSLATION.name]}
     for parent, child in NAMED_BY.items():
         ids = part[child.name].select(*parent.key).union(delivery[parent.name].select(*parent.key))
-        part[parent.name] = matching(raw[parent.name], ids, *parent.key)
+        part[parent.name] = picking(raw[parent.name], ids, *parent.key)
     finished = workspace.store_each({parent.name: stage(parent, part) for parent in NAMED_BY})
     finished[ORDERS.name] = workspace.store(stage_all(part, **finished)[ORDERS.name], "orders")
     return stage_all(part, **finished)
@@ -176,7 +176,7 @@ def _extend_dimensions(warehouse: Warehouse, staged: Frames) -> Frames:
     stored = {table.name: warehouse.read(table) for table in SURROGATE_DIMENSIONS}
     for table, source in _GROWING_DIMENSIONS.items():
         wanted_ids = staged[source.name]
-        stored[table.name] = matching(stored[table.name], wanted_ids, *source.key, unique=True)
+        stored[table.name] = picking(stored[table.name], wanted_ids, *source.key, unique=True)
     return stored
 
 
