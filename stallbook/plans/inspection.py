@@ -17,7 +17,8 @@ from stallbook.sources.warehouse import Warehouse
 def audit(warehouse: Warehouse) -> DataFrame:
     """Every rule of staging and the mart, with its ``violations`` in the published tables."""
     frames = {**warehouse.snapshot("stg"), **warehouse.snapshot("dm")}
-    return check(declared_rules([*STAGING, *MART]), frames).drop("bad_values", "conflicts")
+    counts = check(declared_rules([*STAGING, *MART]), frames, expect_clean=True)
+    return counts.drop("bad_values", "conflicts")
 
 
 def inventory(warehouse: Warehouse, *layers: str) -> DataFrame:

@@ -4,6 +4,9 @@ One check profiles the raw feeds and guards staging and the mart before publishi
 number of rules in one scan per table and one shuffle, without joins: a key's own rows and the rows
 that refer to it are counted together, per value. Tasks count before the shuffle, so a hot value
 sends one row per task.
+
+Tables that should be in order get a narrower pass first, which clears the rules that hold. Only the
+others are then counted in full.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from stallbook.functions.arithmetic import named
 from stallbook.operators.sets import row_counts, union_all
-from stallbook.schema import Frames, Table
+from stallbook.schema import BIGINT, INT, Frames, Table
 from stallbook.session import small_frame
 
 UNIQUE, NOT_NULL, FOREIGN_KEY = "unique", "not_null", "foreign_key"
@@ -51,14 +54,15 @@ def declared_rules(tables: Iterable[Table], kind: str | None = None) -> list[Rul
     return [rule for rule in rules if kind in (None, rule.kind)]
 
 
-def check(rules: Sequence[Rule], frames: Frames) -> DataFrame:
+def check(rules: Sequence[Rule], frames: Frames, expect_clean: bool = False) -> DataFrame:
     """One row per rule, with zeros where it holds.
 
     ``violations`` counts the offending rows, which for a key are those beyond its first.
     ``bad_values`` counts their distinct values, each null apart, and ``conflicts`` the repeated
-    keys whose rows differ. ``frames`` holds the rules' tables and their parents.
+    keys whose rows differ. ``frames`` holds the rules' tables and their parents. ``expect_clean``
+    changes no count. It is cheaper where the rules hold, and dearer where they don't.
     """
-    broken = _broken_rules(rules, frames)
+    broken = (_screened_rules if expect_clean else _broken_rules)(rules, frames)
     described = small_frame(
         broken.sparkSession,
         [_description(rule) for rule in rules],
@@ -70,7 +74,7 @@ def check(rules: Sequence[Rule], frames: Frames) -> DataFrame:
 def enforce(tables: Iterable[Table], frames: Frames) -> None:
     """Raise unless the tables obey all their rules. ``frames`` holds them and their parents."""
     rules = declared_rules(tables)
-    violations = dict(_broken_rules(rules, frames).select("rule", "violations").collect())
+    violations = dict(_screened_rules(rules, frames).select("rule", "violations").collect())
     if broken := [rule for rule in rules if rule.name in violations]:
         raise IntegrityError("; ".join(_complaint(rule, violations[rule.name]) for rule in broken))
 
@@ -102,6 +106,38 @@ def foreign_key_report(tables: Iterable[Table], frames: Frames) -> DataFrame:
     )
 
 
+def _screened_rules(rules: Sequence[Rule], frames: Frames) -> DataFrame:
+    """``_broken_rules``, counted only for the families in which some value looks out of order."""
+    families = _families(rules)
+    by_table: dict[Table, list[str]] = {}
+    for number, family in enumerate(families):
+        for position, rule in enumerate(family):
+            if rule.columns:
+                value = _narrow_value(rule, is_matched=len(family) > 1)
+                use = f"struct({number} AS family, {value}, {position == 0} AS is_own)"
+                by_table.setdefault(rule.table, []).append(f"if({_applies(rule)}, {use}, NULL)")
+    uses = union_all(
+        frames[table.name].selectExpr(f"inline({_array(own)})") for table, own in by_table.items()
+    )
+    values = uses.where("family IS NOT NULL").groupBy("family", "number", "text")
+    odd = values.agg(*named(own_rows="count_if(is_own)")).where("own_rows <> 1")
+    numbers = [number for (number,) in odd.select("family").distinct().collect()]
+    if doubtful := [rule for rule in rules if any(rule in families[number] for number in numbers)]:
+        return _broken_rules(doubtful, frames)
+    counts = "rule string, violations bigint, bad_values bigint, conflicts bigint"
+    return small_frame(uses.sparkSession, [], counts)
+
+
+def _narrow_value(rule: Rule, is_matched: bool) -> str:
+    """References are matched by value. For other keys, distinct hashes prove distinct values."""
+    columns = ", ".join(rule.columns)
+    if [rule.table.types[name] for name in rule.columns] in ([INT], [BIGINT]):
+        return f"BIGINT({columns}) AS number, STRING(NULL) AS text"
+    if is_matched:
+        return f"0L AS number, STRING({columns}) AS text"
+    return f"xxhash64({columns}) AS number, STRING(NULL) AS text"
+
+
 def _broken_rules(rules: Sequence[Rule], frames: Frames) -> DataFrame:
     """The counts that ``check`` describes, for the name of each ``rule`` that is broken.
 
