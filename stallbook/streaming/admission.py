@@ -7,9 +7,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from stallbook.operators.joins import lookup, narrowing_to
+from stallbook.operators import sieves
+from stallbook.operators.joins import lookup, narrowing_in_scan, unknown_ids
 from stallbook.schema import Frames, Table
-from stallbook.scratch import cached, temporary_workspace
+from stallbook.scratch import Workspace, cached, temporary_workspace
 from stallbook.session import small_frame
 from stallbook.sources.warehouse import Warehouse
 from stallbook.streaming.batches import StreamRun
@@ -34,19 +35,34 @@ def admitted(
     if waiting:
         offered = offered.unionByName(warehouse.read(waiting))
     with temporary_workspace(warehouse.spark) as workspace:
-        with cached(offered) as judged:
-            narrow = narrowing_to(offered)
-            for column, parent in table.foreign_keys:
-                known = narrow(parents[parent.name], column).distinct()
-                known = known.selectExpr("*", f"TRUE AS has_{column}")
-                judged = lookup(judged, known, column, how="left")
-            judged = workspace.store(judged, table.name)
+        with cached(offered):
+            judged = workspace.store(_judged(workspace, table, offered, parents), table.name)
         flags = [f"has_{column}" for column, _ in table.foreign_keys]
         is_ready = " AND ".join(["TRUE", *flags])
         yield judged.where(is_ready).drop(*flags)
         if waiting:
-            orphans = judged.where(f"({is_ready}) IS NULL").select(table.columns).distinct()
-            warehouse.publish({waiting: warehouse.write(waiting, orphans)})
+            orphans = judged.where(f"NOT ({is_ready})").select(table.columns)
+            copies, alone = sieves.split(orphans, sieves.of_repeated_keys(orphans, *table.key))
+            warehouse.publish({waiting: warehouse.write(waiting, alone.union(copies.distinct()))})
+
+
+def _judged(workspace: Workspace, table: Table, offered: DataFrame, parents: Frames) -> DataFrame:
+    """The rows with their parents' columns, and for each parent whether it ``has_`` arrived.
+
+    A large batch isn't joined to a parent that has no columns to add, but to the ids that the
+    parent lacks. While those are few, that needs no shuffle of the batch.
+    """
+    judged, narrow = offered, narrowing_in_scan(offered)
+    for column, parent in table.foreign_keys:
+        known, flag = parents[parent.name], f"has_{column}"
+        known = narrow(known, column) if narrow else sieves.narrowed(known, offered, column)
+        if narrow or known.columns != [column]:
+            flags, otherwise = known.distinct().selectExpr("*", f"TRUE AS {flag}"), False
+        else:
+            unknown = workspace.store(unknown_ids(offered, known, column), f"unknown-{parent.name}")
+            flags, otherwise = unknown.selectExpr(column, f"FALSE AS {flag}"), True
+        judged = lookup(judged, flags, column, how="left").fillna({flag: otherwise})
+    return judged
 
 
 def apply_admitted(

@@ -10,9 +10,11 @@ result doesn't depend on batch boundaries, and replaying a batch changes nothing
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
-from stallbook.operators.dedup import first_per_key
+from stallbook.operators.dedup import first_per_key, without_repeats
 from stallbook.operators.joins import Narrowing, narrowing_to
 from stallbook.schema import Table
 from stallbook.sources.warehouse import Version, Warehouse
@@ -22,10 +24,18 @@ SMALL_LOADS = 32
 SMALL_LOAD_BYTES = 8 << 20
 
 
-def upserted(
+class Rewrite(NamedTuple):
+    """A table's next version, the rows of the files that it replaces, and those in their place."""
+
+    version: Version
+    before: DataFrame
+    after: DataFrame
+
+
+def rewritten(
     warehouse: Warehouse, table: Table, rows: DataFrame, narrow: Narrowing | None = None
-) -> Version:
-    """The table's next version, with new keys inserted and outranked rows replaced.
+) -> Rewrite:
+    """Merge ``rows`` with every file that shares a value of the first key column with them.
 
     ``rows`` is read more than once. ``narrow`` is ``narrowing_to(rows)``, if the caller has it.
     """
@@ -35,10 +45,20 @@ def upserted(
         files = [file for (file,) in rivals.select("file").distinct().collect()]
         outdated = [*files, *_small_loads(warehouse, table, current, files)]
     stored = warehouse.read(table, Version(outdated))
-    merged = first_per_key(stored.union(rows.select(table.columns)), table.key, table.precedence)
-    in_ranges = merged.repartitionByRange(*table.key).sortWithinPartitions(*table.key)
-    written = warehouse.write(table, in_ranges)
-    return Version([*warehouse.without(table, current, outdated), *written.folders])
+    offered = without_repeats(rows.select(table.columns), table.key, table.precedence)
+    # A key now has two rows at most, so the shuffle into ranges can serve to choose between them.
+    in_ranges = stored.union(offered).repartitionByRange(*table.key)
+    merged = first_per_key(in_ranges, table.key, table.precedence)
+    written = warehouse.write(table, merged.sortWithinPartitions(*table.key))
+    version = Version([*warehouse.without(table, current, outdated), *written.folders])
+    return Rewrite(version, stored, warehouse.read(table, written))
+
+
+def upserted(
+    warehouse: Warehouse, table: Table, rows: DataFrame, narrow: Narrowing | None = None
+) -> Version:
+    """The table's next version, with new keys inserted and outranked rows replaced."""
+    return rewritten(warehouse, table, rows, narrow).version
 
 
 def upsert(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
