@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import date_id, day_of
-from stallbook.operators.joins import Narrowing, lookup
+from stallbook.operators import sieves
+from stallbook.operators.joins import Narrowing, lookup, unknown_ids
 from stallbook.operators.ranking import with_surrogate_keys
 from stallbook.plans.integrity import enforce
 from stallbook.schema import (
@@ -26,6 +27,7 @@ from stallbook.schema import (
     Frames,
     Table,
 )
+from stallbook.scratch import temporary_workspace
 from stallbook.session import concurrently
 from stallbook.sources.files import new_id
 from stallbook.sources.warehouse import Version, Warehouse
@@ -135,8 +137,21 @@ def load_dimension(warehouse: Warehouse, dimension: Table, staged: Frames) -> Da
 
 
 def load_dimensions(warehouse: Warehouse, staged: Frames) -> None:
-    """Add the unseen members of the staged tables to all six dimensions."""
-    add_unseen(warehouse, {dimension: members(dimension, staged) for dimension in DIMENSIONS})
+    """Add the unseen members of the staged tables to all six dimensions.
+
+    A large dimension that is loaded already has most of them, and those are told by ids alone.
+    """
+    with temporary_workspace(warehouse.spark) as workspace:
+
+        def candidates(dimension: Table) -> DataFrame:
+            rows, key = members(dimension, staged), dimension.natural_key
+            if dimension not in (DIM_CUSTOMER, DIM_PRODUCT) or not warehouse.load_ids(dimension):
+                return rows
+            unseen = unknown_ids(rows, warehouse.read(dimension), key)
+            return workspace.store(sieves.narrowed(rows, unseen, key), dimension.name)
+
+        offered = concurrently(warehouse.spark, candidates, DIMENSIONS)
+        add_unseen(warehouse, dict(zip(DIMENSIONS, offered)))
 
 
 def drift(dimension: Table, stored: DataFrame, latest: DataFrame) -> DataFrame:
