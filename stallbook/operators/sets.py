@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stallbook.functions.arithmetic import named
 
+CHECKSUM_LOTS = 256
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of at least one frame. Columns are matched by name, and missing ones are null."""
@@ -48,15 +51,30 @@ def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Dat
 
 
 def compare_counts(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row: ``rows_before``, ``rows_after``, and the earlier ``rows_gone`` or since changed."""
-    return (
+    """One row: ``rows_before``, ``rows_after``, and the earlier ``rows_gone`` or since changed.
+
+    Every row is hashed into a lot. A lot is unchanged if both sides have the same number of rows in
+    it and the same two sums of 64-bit row hashes. Only the other lots are compared row by row.
+    """
+    whole_row = ", ".join(f"{column} IS NULL, {column}" for column in before.columns)
+    rows = (
         before.selectExpr("*", "TRUE AS is_earlier")
         .unionByName(after.selectExpr("*", "FALSE AS is_earlier"))
+        .selectExpr("*", f"pmod(xxhash64({whole_row}), {CHECKSUM_LOTS}) AS row_lot")
+    )
+    counts = named(earlier="count_if(is_earlier)", later="count_if(NOT is_earlier)")
+    balance = "sum(if(is_earlier, 1, -1) * CAST(xxhash64({}, {}) AS DECIMAL(19,0)))"
+    balances = named(first=balance.format(1, whole_row), second=balance.format(2, whole_row))
+    lots = rows.groupBy("row_lot").agg(*counts, *balances)
+    changed = lots.where("earlier > 0 AND (earlier <> later OR first <> 0 OR second <> 0)")
+    gone = (
+        rows.join(F.broadcast(changed), "row_lot", "left_semi")
         .groupBy(*before.columns)
-        .agg(*named(earlier="count_if(is_earlier)", later="count_if(NOT is_earlier)"))
-        .selectExpr(
-            "coalesce(sum(earlier), 0) AS rows_before",
-            "coalesce(sum(later), 0) AS rows_after",
-            "coalesce(sum(greatest(earlier - later, 0)), 0) AS rows_gone",
-        )
+        .agg(*counts)
+        .selectExpr("greatest(earlier - later, 0) AS gone")
+    )
+    return union_all([lots.select("earlier", "later"), gone]).selectExpr(
+        "coalesce(sum(earlier), 0) AS rows_before",
+        "coalesce(sum(later), 0) AS rows_after",
+        "coalesce(sum(gone), 0) AS rows_gone",
     )

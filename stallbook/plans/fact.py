@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.dates import date_id
 from stallbook.operators.dedup import first_per_key
 from stallbook.operators.joins import lookup
-from stallbook.plans.integrity import enforce
+from stallbook.plans.integrity import IntegrityError, enforce
 from stallbook.schema import (
     DIM_CUSTOMER,
     DIM_ORDER_STATUS,
@@ -25,10 +25,12 @@ from stallbook.schema import (
     DIM_SELLER,
     DIMENSIONS,
     FACT_SALES,
+    STAGING,
     SURROGATE_DIMENSIONS,
     Frames,
     Table,
 )
+from stallbook.scratch import temporary_workspace
 from stallbook.sources.warehouse import Version, Warehouse
 
 FACT_NAMES = {
@@ -50,6 +52,9 @@ LATEST_ANSWER_FIRST = "TIMESTAMP_NTZ '1970-01-01' - review_answer_timestamp"
 ORDER_MONTH = "INT(order_date_id DIV 100)"
 """The partition of a fact row, as yyyymm."""
 
+SAVED_ROWS = Table("unfinished", "fact_rows", FACT_SALES.types)
+"""Fact rows that were built but couldn't be stored, kept for the next attempt."""
+
 _ROW_ORDER = ("order_date_id", "seller_sk", "product_sk")
 _LOOKUP_FILTERS = {
     "parquet.bloom.filter.adaptive.enabled": "true",
@@ -101,12 +106,13 @@ def build_fact(staged: Frames, dimensions: Frames) -> DataFrame:
     )
 
 
-def write_fact(warehouse: Warehouse, rows: DataFrame) -> Version:
+def write_fact(warehouse: Warehouse, rows: DataFrame, is_arranged: bool = False) -> Version:
     """Store fact rows in the monthly layout and check them, without publishing them.
 
     Each file gets one range of dates and sellers, so even a busy day is spread over many tasks.
+    ``is_arranged`` says that the rows are read from files that hold such ranges already.
     """
-    written = write_months(warehouse, rows.repartitionByRange(*_ROW_ORDER, "order_id"))
+    written = write_months(warehouse, rows if is_arranged else _in_ranges(rows))
     frames = {dimension.name: warehouse.read(dimension) for dimension in DIMENSIONS}
     enforce([FACT_SALES], {**frames, FACT_SALES.name: warehouse.read(FACT_SALES, written)})
     return written
@@ -125,6 +131,45 @@ def load_fact(warehouse: Warehouse, staged: Frames, inputs: Sequence[str] = ())
     warehouse.publish({FACT_SALES: Version(written.folders, inputs)})
 
 
+def load_staged_fact(warehouse: Warehouse, inputs: Sequence[str] = ()) -> None:
+    """``load_fact`` from the stored staging tables, for callers that try again after a failure.
+
+    If the write fails, the built rows are saved. A later call starts from them, as long as staging
+    and the dimensions are unchanged. Rows that fail their checks are never used again.
+    """
+    sources = [f"{table}/{part}" for table in STAGING for part in warehouse.version(table).folders]
+    sources += [f"{table}/{load}" for table in DIMENSIONS for load in warehouse.load_ids(table)]
+    is_saved = list(warehouse.version(SAVED_ROWS).inputs) == sources
+    with temporary_workspace(warehouse.spark) as workspace:
+        if is_saved:
+            rows = warehouse.read(SAVED_ROWS)
+        else:
+            rows = build_fact(warehouse.snapshot("stg"), warehouse.snapshot("dm"))
+            rows = workspace.store(_in_ranges(rows).sortWithinPartitions(*_ROW_ORDER), "fact-rows")
+        try:
+            written = write_fact(warehouse, rows, is_arranged=True)
+        except IntegrityError:
+            _release_saved_rows(warehouse)
+            raise
+        except Exception:
+            if not is_saved:
+                saved = warehouse.write(SAVED_ROWS, rows)
+                warehouse.publish({SAVED_ROWS: Version(saved.folders, sources)})
+            raise
+    warehouse.publish({FACT_SALES: Version(written.folders, inputs)})
+    _release_saved_rows(warehouse)
+
+
+def _in_ranges(rows: DataFrame) -> DataFrame:
+    return rows.repartitionByRange(*_ROW_ORDER, "order_id")
+
+
+def _release_saved_rows(warehouse: Warehouse) -> None:
+    """Leave the saved rows, if there are any, to be listed among the unused folders."""
+    if warehouse.version(SAVED_ROWS).inputs:
+        warehouse.publish({SAVED_ROWS: Version([])})
+
+
 def only_months(warehouse: Warehouse, version: Version, months: Container[int]) -> Version:
     """The folders and files of a version of the fact that hold some yyyymm months."""
     parts = [part for part in version.folders if "order_month=" in part]

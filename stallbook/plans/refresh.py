@@ -9,7 +9,7 @@ from time import sleep
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.plans.dimensions import load_dimensions
-from stallbook.plans.fact import load_fact
+from stallbook.plans.fact import load_fact, load_staged_fact
 from stallbook.plans.staging import parent_keys, refresh_staging, stage
 from stallbook.reports.views import publish_views
 from stallbook.schema import FACT_SALES, ORDERS, STAGING, Frames, Table
@@ -54,7 +54,7 @@ def refresh(
 
     Every step publishes only checked rows and can be repeated, so the way to recover from a failed
     refresh is to run it again. On the same input that changes no row, surrogate keys included, and
-    staging isn't rebuilt if the failed run had finished it.
+    neither staging nor the fact's rows are built again if the failed run had finished them.
     """
     if raw_dir:
         inputs = [export_stamp(warehouse.spark, raw_dir, STAGING)]
@@ -66,7 +66,7 @@ def refresh(
         "layers": warehouse.create_layers,
         "staging": lambda: refresh_staging(warehouse, raw, inputs=inputs),
         "dimensions": lambda: load_dimensions(warehouse, warehouse.snapshot("stg")),
-        "fact": lambda: load_fact(warehouse, warehouse.snapshot("stg"), inputs),
+        "fact": lambda: load_staged_fact(warehouse, inputs),
         "views": lambda: publish_views(warehouse),
     }
     if _stopped_after_staging(warehouse, inputs):
