@@ -7,7 +7,6 @@ adds the difference to the daily table.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -15,8 +14,6 @@ from pyspark.sql import DataFrame
 from stallbook.functions.arithmetic import money_total, named
 from stallbook.functions.dates import day_of
 from stallbook.functions.measures import item_value
-from stallbook.operators.dedup import first_per_key
-from stallbook.operators.joins import narrowing_to
 from stallbook.schema import (
     BIGINT,
     MONEY,
@@ -28,11 +25,10 @@ from stallbook.schema import (
     Frames,
     Table,
 )
-from stallbook.session import concurrently
 from stallbook.sources.warehouse import Warehouse
 from stallbook.streaming.admission import apply_admitted
 from stallbook.streaming.batches import StreamRun
-from stallbook.streaming.upserts import upserted
+from stallbook.streaming.upserts import rewritten
 
 COUNTED_ITEMS = Table(
     "live_sales", "counted_items", {**ORDER_ITEMS.types, "label": TEXT}, key=ORDER_ITEMS.key
@@ -63,21 +59,18 @@ def stream_daily_sales(
         return {ORDERS.name: days, **keys}
 
     def count(sold: DataFrame) -> None:
-        narrow = narrowing_to(sold)
-        before = narrow(warehouse.read(COUNTED_ITEMS), "order_id")
-        writes = [
-            lambda: upserted(warehouse, COUNTED_ITEMS, sold, narrow),
-            lambda: warehouse.write(DAILY_SALES, _daily_sales_with(warehouse, before, sold)),
-        ]
-        counted, daily = concurrently(warehouse.spark, operator.call, writes)
+        counted, before, after = rewritten(warehouse, COUNTED_ITEMS, sold)
+        daily = warehouse.write(DAILY_SALES, _daily_sales_with(warehouse, before, after))
         warehouse.publish({COUNTED_ITEMS: counted, DAILY_SALES: daily})
 
     apply_admitted(warehouse, ORDER_ITEMS, items, parents, waiting, run, count)
 
 
-def _daily_sales_with(warehouse: Warehouse, before: DataFrame, sold: DataFrame) -> DataFrame:
-    """The stored daily table, corrected for what ``sold`` changes in the items counted before."""
-    after = first_per_key(before.unionByName(sold), COUNTED_ITEMS.key)
+def _daily_sales_with(warehouse: Warehouse, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The stored daily table, once the counted items ``before`` give way to those ``after``.
+
+    An order that was counted earlier and is in ``after`` must also be in ``before``.
+    """
     value = item_value("price", "freight_value")
     per_order = (
         after.selectExpr("label", "order_id", "TRUE AS is_new", f"{value} AS value")
