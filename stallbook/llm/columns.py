@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.operators import sieves
+
 
 def text_of(name: str) -> Column:
     """A column as text, even if it has no type because it holds only nulls."""
@@ -40,3 +42,13 @@ def document_key(id_col: str, text_col: str) -> Column:
         F.col(id_col).alias("id"),
         F.xxhash64(text_of(text_col)).alias("digest"),
     )
+
+
+def set_apart(docs: DataFrame, key: Column, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in the one column of ``listed``, and those whose key isn't.
+
+    No text is shuffled for this. The first part has some rows too many, so an exact join follows.
+    """
+    packed = docs.select(F.struct("*").alias("document"), key.alias("member"))
+    caught, passed = sieves.split(packed, sieves.of_keys(listed.toDF("member"), "member"))
+    return caught.select("document.*"), passed.select("document.*")

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.arithmetic import named
 from stallbook.llm.batches import batch_function, utf8_rows
-from stallbook.llm.columns import document_key, spare_name, text_of
+from stallbook.llm.columns import document_key, set_apart, spare_name, text_of
+from stallbook.operators import sieves
 from stallbook.operators.joins import lookup
 from stallbook.scratch import Workspace, materialize, temporary_workspace
 
@@ -106,8 +107,8 @@ def drop_recurring_lines(
     and repeated rows count once. Rows that share an id are each judged by their own text.
     """
     key, numbers = spare_name(docs, "doc"), spare_name(docs, "numbers")
-    keyed = docs.withColumn(key, document_key(id_col, text_col))
-    texts = keyed.select(F.col(key).alias("doc"), text_of(text_col).alias("text"))
+    doc = document_key(id_col, text_col)
+    texts = docs.select(doc.alias("doc"), text_of(text_col).alias("text"))
     needed = F.when(F.col("is_passage"), 2).otherwise(min_documents)
     with temporary_workspace(docs.sparkSession) as workspace:
         lines = _lines_with_templates(workspace, texts, tree, needed)
@@ -124,12 +125,15 @@ def drop_recurring_lines(
             dropped = dropped.where("original <> first")
         dropped = dropped.groupBy("doc").agg(F.collect_set("number")).toDF(key, numbers)
         dropped = materialize(dropped, "recurring-lines")
-    marked = lookup(keyed, dropped, key, how="left")
+    # Only texts that may lose a line are shuffled, and a hash join spares sorting them.
+    touched, untouched = set_apart(docs, doc, dropped.select(key))
+    marked = lookup(touched.withColumn(key, doc), dropped.hint("shuffle_hash"), key, how="left")
+    marked = marked.drop(key).union(untouched.withColumn(numbers, F.lit(None)))
     edits = {
         text_col: _without_lines(text_of(text_col), F.col(numbers)),
         count_as: F.coalesce(F.array_size(numbers), F.lit(0)).cast("long"),
     }
-    return marked.withColumns(edits).drop(key, numbers)
+    return marked.withColumns(edits).drop(numbers)
 
 
 def _with_originals(
@@ -176,7 +180,8 @@ def _lines_with_templates(
     lines = workspace.store(lines, "lines")
     distinct = lines.select("leaf", "line", "masked").distinct()
     distinct = workspace.store(lookup(distinct, leaves, "leaf", how="left_semi"), "distinct-lines")
-    templates = lookup(lines.drop("masked"), _generalise(distinct, tree), "line", how="left")
+    generalised = _generalise(workspace, distinct, tree)
+    templates = lookup(lines.drop("masked"), generalised, "line", how="left")
     both = "stack(2, coalesce(template, line), FALSE, passage, TRUE) AS (template, is_passage)"
     return workspace.store(
         templates.selectExpr("doc", "number", both).where("template IS NOT NULL"), "templates"
@@ -220,7 +225,7 @@ def _sifted_lines(texts: DataFrame, tree: TemplateTree, sieve: bytes) -> DataFra
     return texts.select("doc", F.inline(sift("text")))
 
 
-def _generalise(distinct: DataFrame, tree: TemplateTree) -> DataFrame:
+def _generalise(workspace: Workspace, distinct: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template`` of each ``line`` that is similar enough to others in its leaf.
 
     A token's votes are the leaf's lines that have it in the same place. A line's quorum is the
@@ -235,9 +240,10 @@ def _generalise(distinct: DataFrame, tree: TemplateTree) -> DataFrame:
         .selectExpr("line", "required", "xxhash64(leaf, pos, col) AS cell")
     )
     votes = cells.groupBy("cell").agg(*named(votes="count(*)")).where("votes > 1")
+    votes = workspace.store(votes, "votes")
     constants = "transform(filter(cells, c -> 2 * c.votes > quorum), c -> c.cell)"
     return (
-        lookup(cells, votes, "cell")
+        lookup(sieves.narrowed(cells, votes, "cell"), votes, "cell")
         .groupBy("line", "required")
         .agg(*named(cells="sort_array(collect_list(struct(votes, cell)), FALSE)"))
         .where("size(cells) >= required")

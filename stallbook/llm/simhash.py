@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.arithmetic import named
 from stallbook.llm.batches import batch_function, utf8_rows
-from stallbook.llm.columns import document_key, spare_name, text_of
+from stallbook.llm.columns import document_key, set_apart, spare_name, text_of
 from stallbook.llm.covering import HammingCode, close_pairs
 from stallbook.llm.groups import with_group_leader
 from stallbook.operators.joins import lookup
@@ -81,23 +81,32 @@ def drop_near_duplicates(
     """Keep exactly one whole row of each group that ``near_duplicate_groups`` finds.
 
     It is the one with the smallest id, null last. Ties, as between repeated rows, are settled by
-    a hash of the rows' content. The texts are shuffled once, by id.
+    a hash of the rows' content. Texts that are known to stay are not shuffled.
     """
     key, turn = spare_name(docs, "member"), spare_name(docs, "turn")
     member = document_key(id_col, text_col)
     members = docs.select(member.alias("member"), simhash(text_col, shingle_words).alias("node"))
-    followers = _with_leaders(members, max_distance, code).where("member <> leader")
+    contested = (
+        _with_leaders(members, max_distance, code)
+        .groupBy("member")
+        .agg(*named(follows="bool_or(member <> leader)", copies="count(*)"))
+        .where("follows OR copies > 1")
+    )
+    contested = materialize(contested, "contested-documents")
+    followers = contested.where("follows").select(F.col("member").alias(key))
+    doubtful, kept = set_apart(docs, member, contested.select("member"))
 
     # With the very type of the stored keys, the join needs no cast and reuses the window's shuffle.
-    member = member.cast(followers.schema["member"].dataType)
+    member = member.cast(contested.schema["member"].dataType)
     others = F.struct("*").dropFields(f"`{text_col}`")
     repeats = Window.partitionBy(key).orderBy(turn)
     return (
-        docs.select("*", member.alias(key), F.xxhash64(F.to_json(others)).alias(turn))
+        doubtful.select("*", member.alias(key), F.xxhash64(F.to_json(others)).alias(turn))
         .withColumn(turn, F.row_number().over(repeats))
         .where(F.col(turn) == 1)
-        .join(followers.select(F.col("member").alias(key)).distinct(), key, "left_anti")
+        .join(followers, key, "left_anti")
         .drop(key, turn)
+        .union(kept)
     )
 
 
