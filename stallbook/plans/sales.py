@@ -6,7 +6,8 @@ joined. Spark couldn't drop the other joins itself, since it doesn't know which
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -32,7 +33,7 @@ from stallbook.schema import (
     Frames,
     Table,
 )
-from stallbook.scratch import Store
+from stallbook.scratch import Store, cached
 from stallbook.sources.exports import read_exports
 
 _STAGED_NAMES = {fact_name: staged_name for staged_name, fact_name in FACT_NAMES.items()}
@@ -106,6 +107,28 @@ class RawSales:
         }
 
 
+@dataclass(frozen=True)
+class JoinedSales:
+    """Sold items that already have every column that will be asked for."""
+
+    rows: DataFrame
+
+    def items(self, *columns: str) -> DataFrame:
+        return self.rows.select(*columns)
+
+
+@contextmanager
+def held_by_order(sales: Sales, *columns: str) -> Iterator[Sales]:
+    """The items with ``order_id`` and ``columns``, joined once for all reports in the block.
+
+    An order's items lie together, so that no report needs a shuffle to count orders.
+    """
+    with cached(sales.items("order_id", *columns).repartition("order_id")) as rows:
+        # The planner only knows how cached rows are partitioned once they have been computed.
+        rows.count()
+        yield JoinedSales(rows)
+
+
 def exported_sales(spark: SparkSession, raw_dir: str) -> RawSales:
     """The sold items in a folder of raw exports."""
     return RawSales(read_exports(spark, raw_dir))

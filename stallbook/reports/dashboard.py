@@ -152,14 +152,22 @@ def _table_with_total(items: DataFrame, label: str, flag: str = "FALSE", **extra
     The expressions in ``extra`` may use ``items_cnt`` and ``flagged_orders``, the number of orders
     that meet the condition ``flag``.
     """
-    per_order = items.groupingSets([["order_id", label], ["order_id"]], "order_id", label).agg(
-        *named(
-            is_total=f"grouping({label}) = 1",
-            value=GMV,
-            units=ITEM_COUNT,
-            flagged=f"bool_or({flag})",
+    parts = (
+        items.groupBy("order_id", label)
+        .agg(*named(value=GMV, units=ITEM_COUNT, flagged=f"bool_or({flag})"))
+        .selectExpr(
+            "*",
+            f"row_number() OVER (PARTITION BY order_id ORDER BY flagged DESC, {label}) AS turn",
         )
     )
+    # Each part of an order adds its value to the total, but only the first counts as an order.
+    per_order = parts.selectExpr(
+        "value",
+        "units",
+        f"stack(2, FALSE, {label}, order_id, flagged, "
+        "TRUE, NULL, if(turn = 1, order_id, NULL), flagged AND turn = 1) "
+        f"AS (is_total, {label}, order_id, flagged)",
+    )
     # A row without an order counts for nothing, but makes the total appear when nothing was sold.
     blank_total = items.sparkSession.sql("SELECT TRUE AS is_total")
     return (

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.plans.sales import Sales
+from stallbook.plans.sales import Sales, held_by_order
 from stallbook.reports import dashboard
 from stallbook.scratch import temporary_workspace
 from stallbook.session import concurrently
@@ -21,6 +21,14 @@ CHART_CATEGORIES = 8
 NO_STATUS_NOTE = "cancel_rate is null: this export doesn't join the order status to the fact"
 STATUS_NOTE = "cancel_rate is the share of orders whose status is canceled"
 
+_ORDER_COLUMNS = (
+    "purchase_date",
+    "purchase_hour",
+    "customer_unique_id",
+    "customer_state",
+    "review_score",
+)
+
 
 def export_dashboard(
     spark: SparkSession,
@@ -37,9 +45,22 @@ def export_dashboard(
     if files.find(f"{escape_glob(folder)}/*.json"):
         raise FileExistsError(f"{folder} already holds an export")
 
-    with files.temporary_folder(folder) as parts, temporary_workspace(spark) as workspace:
-        hours = workspace.store(dashboard.hourly_sales(sales), "hours")
-        documents = {**_documents_by_time(hours), **_other_documents(sales, limit, with_status)}
+    status = ["order_status"] if with_status else []
+    with (
+        files.temporary_folder(folder) as parts,
+        temporary_workspace(spark) as workspace,
+        held_by_order(sales, "item_value", *_ORDER_COLUMNS) as with_customers,
+        held_by_order(sales, "item_value", "category", *status) as with_categories,
+    ):
+        hours = workspace.store(dashboard.hourly_sales(with_customers), "hours")
+        payments = dashboard.items_by_payment_type(sales).withColumnRenamed("rows_cnt", "counts")
+        documents = {
+            **_documents_by_time(hours),
+            **_documents_by_category(with_categories, limit, with_status),
+            "kpi_overview": dashboard.overview(with_customers),
+            "state_key_metrics": _table(dashboard.state_table(with_customers), "state"),
+            "payment_mix": _chart(payments, "payment_type", "-counts", "counts"),
+        }
 
         def write(name: str) -> str:
             documents[name].write.json(f"{parts}/{name}", ignoreNullFields=False)
@@ -67,16 +88,12 @@ def _documents_by_time(hours: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _other_documents(sales: Sales, limit: object, with_status: bool) -> dict[str, DataFrame]:
+def _documents_by_category(sales: Sales, limit: object, with_status: bool) -> dict[str, DataFrame]:
     best = _chart(dashboard.best_categories(sales, limit), "category", "-orders", "orders")
-    payment_types = dashboard.items_by_payment_type(sales).withColumnRenamed("rows_cnt", "counts")
     categories = dashboard.category_table(dashboard.category_items(sales, with_status))
     note = STATUS_NOTE if with_status else NO_STATUS_NOTE
     return {
-        "kpi_overview": dashboard.overview(sales),
         "best_category_by_orders": best.withColumn("limit", F.lit(dashboard.parse_limit(limit))),
-        "payment_mix": _chart(payment_types, "payment_type", "-counts", "counts"),
-        "state_key_metrics": _table(dashboard.state_table(sales), "state"),
         "category_key_metrics": _table(categories, "category").withColumn("note", F.lit(note)),
     }
 
