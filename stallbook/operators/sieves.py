@@ -38,6 +38,17 @@ def of_repeated_keys(rows: DataFrame, *key: str) -> Sieve:
     return Sieve(key, _words(_hashes(rows, key).groupBy("key_hash").count().where("count > 1")))
 
 
+def of_missing_keys(rows: DataFrame, known: DataFrame, *key: str) -> Sieve:
+    """A sieve for the keys of ``rows`` whose hash ``known`` lacks. Only hashes are shuffled.
+
+    A missing key that has the same 64-bit hash as a known one isn't among them.
+    """
+    uses = _hashes(rows, key).withColumn("is_known", F.lit(False))
+    uses = uses.union(_hashes(known, key).withColumn("is_known", F.lit(True)))
+    hashes = uses.groupBy("key_hash").agg(*named(is_known="bool_or(is_known)"))
+    return Sieve(key, _words(hashes.where("NOT is_known")))
+
+
 def split(rows: DataFrame, *sieves: Sieve) -> tuple[DataFrame, DataFrame]:
     """The rows that any of the sieves catches, and those that pass them all."""
     marked = rows.withColumn("is_caught", F.lit(False))

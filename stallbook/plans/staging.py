@@ -7,14 +7,14 @@ displaces a valid one. Values pass unchanged, and text matches exactly.
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 
 from stallbook.operators import sieves
 from stallbook.operators.dedup import first_per_key
 from stallbook.operators.joins import lookup, matching, not_matching, unknown_ids
-from stallbook.plans.integrity import enforce
+from stallbook.plans.integrity import IntegrityError, enforce
 from stallbook.schema import ORDERS, STAGING, STAGING_LEVELS, ForeignKey, Frames, Table
 from stallbook.scratch import Store, temporary_workspace
 from stallbook.session import concurrently
@@ -41,6 +41,7 @@ def stage(
     count_as: str | None = None,
     store: Store | None = None,
     sift: bool = False,
+    by_hash: bool = False,
 ) -> DataFrame:
     """The smallest row of each key, among the raw rows that have a key and staged parents.
 
@@ -54,6 +55,10 @@ def stage(
 
     ``sift``, which needs ``store``, treats every parent that has no columns to pass down like that.
     It also shuffles only the rows that may have a repeated key or one of those unknown ids.
+
+    ``by_hash``, which needs ``sift``, compares a row's ids with its parents' only if its key
+    repeats or a parent lacks the id's hash. An orphan whose id has a known id's hash then stays,
+    under a key of its own, so the caller must check the references.
     """
     parents = parents or {}
     kept = [name for name in table.columns if keep is None or name in keep or name in table.key]
@@ -77,10 +82,21 @@ def stage(
     rows = raw[table.name].where(has_key(table))
     for link in screened:
         rows = rows.dropna(subset=link.column)
-    unknown = _unknown_parents(rows, screened, raw, parents, store) if screened else {}
+    repeated = sieves.of_repeated_keys(rows, *table.key) if sift else None
+    if screened and by_hash:
+        repeated = sieves.Sieve(table.key, store(repeated.words, f"repeated-{table.name}"))
+
+    def lacking(link: ForeignKey, known: DataFrame) -> DataFrame:
+        column = link.column
+        if not by_hash:
+            return unknown_ids(rows, known, column)
+        doubtful, _ = sieves.split(rows, repeated, sieves.of_missing_keys(rows, known, column))
+        return unknown_ids(doubtful, sieves.narrowed(known, doubtful, column), column)
+
+    unknown = _unknown_parents(rows, screened, raw, parents, store, lacking) if screened else {}
     if sift:
         orphans = (sieves.of_keys(ids, column) for column, ids in unknown.items())
-        rows, clean = sieves.split(rows, sieves.of_repeated_keys(rows, *table.key), *orphans)
+        rows, clean = sieves.split(rows, repeated, *orphans)
     for column, ids in unknown.items():
         rows = not_matching(rows, ids, column, unique=True)
     rows = first_per_key(competing(rows), table.key, count_as=count_as)
@@ -105,9 +121,14 @@ def _with_parents(
 
 
 def _unknown_parents(
-    rows: DataFrame, links: Sequence[ForeignKey], raw: Frames, given: Frames, store: Store
+    rows: DataFrame,
+    links: Sequence[ForeignKey],
+    raw: Frames,
+    given: Frames,
+    store: Store,
+    lacking: Callable[[ForeignKey, DataFrame], DataFrame],
 ) -> dict[str, DataFrame]:
-    """Per link's column, the ids that name no staged parent.
+    """Per link's column, the ids that ``lacking`` doesn't find among the staged parents.
 
     Stored, they have a true size, by which Spark decides on broadcasting them.
     """
@@ -117,7 +138,7 @@ def _unknown_parents(
         known = given.get(parent.name)
         if known is None:
             known = _with_parents(raw[parent.name], parent.foreign_keys, raw, {})
-        return column, store(unknown_ids(rows, known, column), f"unknown-{parent.name}")
+        return column, store(lacking(link, known), f"unknown-{parent.name}")
 
     return dict(concurrently(rows.sparkSession, find, links))
 
@@ -168,14 +189,36 @@ def refresh_staging(
 
     Stored tables that aren't reloaded must still find their parents afterwards. ``inputs`` names
     what ``raw`` was read from, and is noted with the new contents.
+
+    Orphans are first sought by the hashes of ids. The checks compare whole ids, and if they find a
+    fault, the tables are loaded once more by whole ids too.
     """
+    try:
+        versions = _write_checked(warehouse, raw, tables, inputs, by_hash=True)
+    except IntegrityError:
+        versions = _write_checked(warehouse, raw, tables, inputs, by_hash=False)
+    warehouse.publish(versions)
+
+
+def _write_checked(
+    warehouse: Warehouse,
+    raw: Frames,
+    tables: Collection[Table],
+    inputs: Sequence[str],
+    by_hash: bool,
+) -> dict[Table, Version]:
     staged = ChainMap({}, warehouse.snapshot("stg"))
     versions: dict[Table, Version] = {}
 
     def load(table: Table) -> None:
-        parents = parent_keys(table, staged)
         rows = stage(
-            table, raw, parents=parents, count_as="raw_copies", store=workspace.store, sift=True
+            table,
+            raw,
+            parents=parent_keys(table, staged),
+            count_as="raw_copies",
+            store=workspace.store,
+            sift=True,
+            by_hash=by_hash,
         )
         versions[table] = Version(warehouse.write(table, rows).folders, inputs)
         staged[table.name] = warehouse.read(table, versions[table])
@@ -189,7 +232,7 @@ def refresh_staging(
         if table in versions or any(link.parent in versions for link in table.foreign_keys)
     ]
     enforce(affected, staged)
-    warehouse.publish(versions)
+    return versions
 
 
 def delete_orders(warehouse: Warehouse, order_ids: DataFrame) -> None:

@@ -1,5 +1,6 @@
 """Staging leaves clean rows where they are. All ids and texts are made up for the tests."""
 
+from stallbook.operators import sieves
 from stallbook.plans.staging import refresh_staging, stage
 from stallbook.schema import CUSTOMERS, ORDERS
 from tests.support import NO_BROADCASTS, bag, generated, long_text, settings, shuffled_bytes
@@ -16,3 +17,29 @@ def test_only_repeats_and_orphans_are_shuffled(spark, warehouse):
 
     assert sum(sizes) < 2_000 * 1_024 / 4
     assert bag(warehouse.read(ORDERS)) == bag(stage(ORDERS, raw))
+
+
+def test_only_the_check_shuffles_the_ids_of_known_parents(spark, warehouse):
+    raw = {
+        "customers": generated(spark, CUSTOMERS, 1_990, customer_id=long_text()),
+        "orders": generated(spark, ORDERS, 2_000, order_id="id % 1995", customer_id=long_text()),
+    }
+    with settings(spark, NO_BROADCASTS), shuffled_bytes(spark) as sizes:
+        refresh_staging(warehouse, raw, [CUSTOMERS, ORDERS])
+
+    assert sum(sizes) < 3 * 2_000 * 1_024
+    assert bag(warehouse.read(ORDERS)) == bag(stage(ORDERS, raw))
+
+
+def test_orphans_go_even_if_their_ids_have_known_hashes(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(
+        sieves, "of_missing_keys", lambda rows, _, column: sieves.of_keys(rows.limit(0), column)
+    )
+    raw = {
+        "customers": generated(spark, CUSTOMERS, 10, customer_id="id"),
+        "orders": generated(spark, ORDERS, 20, order_id="id % 15", customer_id="id"),
+    }
+    refresh_staging(warehouse, raw, [CUSTOMERS, ORDERS])
+
+    assert warehouse.read(ORDERS).count() == 10
+    assert bag(warehouse.read(ORDERS)) == bag(stage(ORDERS, raw))
