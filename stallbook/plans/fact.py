@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import date_id
+from stallbook.operators import sieves
 from stallbook.operators.dedup import first_per_key
 from stallbook.operators.joins import lookup
 from stallbook.plans.integrity import IntegrityError, enforce
@@ -76,6 +77,13 @@ def latest_reviews(reviews: DataFrame) -> DataFrame:
     return latest.drop("review_answer_timestamp")
 
 
+def latest_scores(reviews: DataFrame) -> DataFrame:
+    """The score of each order's latest review. Ids and times are shuffled only to break ties."""
+    rivals, alone = sieves.split(reviews, sieves.of_repeated_keys(reviews, "order_id"))
+    columns = ["order_id", "review_score"]
+    return alone.select(columns).union(latest_reviews(rivals).select(columns))
+
+
 def build_fact(staged: Frames, dimensions: Frames) -> DataFrame:
     """Fact rows from staged tables and the dimensions that hold their members.
 
@@ -94,7 +102,7 @@ def build_fact(staged: Frames, dimensions: Frames) -> DataFrame:
     orders = (
         with_keys(staged["orders"].where("order_purchase_timestamp IS NOT NULL"), DIM_CUSTOMER)
         .join(last_payments(staged["order_payments"]), "order_id", "left")
-        .join(latest_reviews(staged["order_reviews"]), "order_id", "left")
+        .join(latest_scores(staged["order_reviews"]), "order_id", "left")
     )
     orders = with_keys(orders, DIM_ORDER_STATUS, DIM_PAYMENT_TYPE)
     items = with_keys(staged["order_items"], DIM_SELLER, DIM_PRODUCT)
