@@ -12,7 +12,7 @@ from stallbook.plans.dimensions import load_dimensions
 from stallbook.plans.fact import load_fact, load_staged_fact
 from stallbook.plans.staging import parent_keys, refresh_staging, stage
 from stallbook.reports.views import publish_views
-from stallbook.schema import FACT_SALES, ORDERS, STAGING, Frames, Table
+from stallbook.schema import FACT_SALES, ORDER_ITEMS, ORDERS, STAGING, Frames, Table
 from stallbook.scratch import temporary_workspace
 from stallbook.session import concurrently
 from stallbook.sources.exports import export_stamp, read_exports
@@ -86,8 +86,15 @@ def load_mart(warehouse: Warehouse, raw: Frames, inputs: Sequence[str] = ()) ->
         staged: dict[str, DataFrame] = {}
 
         def sifted(table: Table) -> DataFrame:
-            parents = parent_keys(table, staged)
-            return stage(table, raw, parents=parents, store=workspace.store, sift=True)
+            # Rows that feed no dimension lose their orphans in the fact's join to the orders.
+            return stage(
+                table,
+                raw,
+                parents=parent_keys(table, staged),
+                store=workspace.store,
+                sift=True,
+                joined_later=ORDERS if table is ORDER_ITEMS else None,
+            )
 
         staged[ORDERS.name] = workspace.store(sifted(ORDERS), "orders")
         others = {table.name: table for table in STAGING if table is not ORDERS}

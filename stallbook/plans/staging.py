@@ -42,6 +42,7 @@ def stage(
     store: Store | None = None,
     sift: bool = False,
     by_hash: bool = False,
+    joined_later: Table | None = None,
 ) -> DataFrame:
     """The smallest row of each key, among the raw rows that have a key and staged parents.
 
@@ -59,6 +60,9 @@ def stage(
     ``by_hash``, which needs ``sift``, compares a row's ids with its parents' only if its key
     repeats or a parent lacks the id's hash. An orphan whose id has a known id's hash then stays,
     under a key of its own, so the caller must check the references.
+
+    ``joined_later``, which needs ``sift``, is a parent to which the caller joins the rows anyway.
+    Its orphans may be left for that join to drop, but never displace another row.
     """
     parents = parents or {}
     kept = [name for name in table.columns if keep is None or name in keep or name in table.key]
@@ -71,6 +75,9 @@ def stage(
     elif not store or len(screened) < 2:
         screened = []
     joined = [link for link in table.foreign_keys if link not in screened]
+    screened = [
+        link for link in screened if link.parent is not joined_later or link.column not in table.key
+    ]
     # A parent named in the key is the same for all copies, so it can wait until they are reduced.
     in_key = [link for link in joined if link.column in table.key]
     outside_key = [link for link in joined if link not in in_key]

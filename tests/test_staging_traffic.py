@@ -2,7 +2,8 @@
 
 from stallbook.operators import sieves
 from stallbook.plans.staging import refresh_staging, stage
-from stallbook.schema import CUSTOMERS, ORDERS
+from stallbook.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS
+from stallbook.scratch import materialize
 from tests.support import NO_BROADCASTS, bag, generated, long_text, settings, shuffled_bytes
 
 
@@ -43,3 +44,20 @@ def test_orphans_go_even_if_their_ids_have_known_hashes(spark, warehouse, monkey
 
     assert warehouse.read(ORDERS).count() == 10
     assert bag(warehouse.read(ORDERS)) == bag(stage(ORDERS, raw))
+
+
+def test_items_leave_their_order_ids_to_a_later_join(spark):
+    items = {"order_id": long_text(), "order_item_id": "1", "product_id": "id % 4"}
+    raw = {
+        "order_items": generated(spark, ORDER_ITEMS, 2_000, seller_id="0", **items),
+        "products": generated(spark, PRODUCTS, 3, product_id="id"),
+        "sellers": generated(spark, SELLERS, 1, seller_id="id"),
+    }
+    orders = generated(spark, ORDERS, 1_990, order_id=long_text()).select("order_id")
+    options = {"parents": {"orders": orders}, "store": materialize}
+    with settings(spark, NO_BROADCASTS), shuffled_bytes(spark) as sizes:
+        rows = stage(ORDER_ITEMS, raw, **options, sift=True, joined_later=ORDERS)
+        rows = materialize(rows, "items")
+
+    assert sum(sizes) < 2_000 * 1_024 / 4
+    assert bag(rows.join(orders, "order_id")) == bag(stage(ORDER_ITEMS, raw, **options))
