@@ -14,6 +14,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.functions.measures import DERIVED
+from stallbook.operators import sieves
 from stallbook.plans.dimensions import with_translation
 from stallbook.plans.fact import FACT_NAMES, last_payments, latest_reviews
 from stallbook.plans.staging import has_key, stage
@@ -53,6 +54,18 @@ class MartSales:
     mart: Frames
     fact: DataFrame | None = None
 
+    @classmethod
+    def of_part(cls, mart: Frames, fact: DataFrame) -> MartSales:
+        """For a small part of the stored fact, which is read again to find the members it names.
+
+        Most other customers and products then stay out of the joins and their shuffles.
+        """
+        members = {
+            table.name: sieves.narrowed(mart[table.name], fact, *table.key)
+            for table in (DIM_CUSTOMER, DIM_PRODUCT)
+        }
+        return cls({**mart, **members}, fact)
+
     def items(self, *columns: str) -> DataFrame:
         rows = self.mart[FACT_SALES.name] if self.fact is None else self.fact
         for dimension in _dimensions_behind(columns):

@@ -173,8 +173,10 @@ def extreme_members_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     warehouse = scratch_mart(spark, raw_dir)
 
     def look_up(dimension: str) -> DataFrame:
-        key = requests.MEMBER_DIMENSIONS[dimension].natural_key
-        sold = MartSales(warehouse.snapshot("dm")).items(key).groupBy(key).count()
+        table, mart = requests.MEMBER_DIMENSIONS[dimension], warehouse.snapshot("dm")
+        (surrogate,), key = table.key, table.natural_key
+        sold = MartSales(mart).items(surrogate).groupBy(surrogate).count()
+        sold = sold.join(mart[table.name], surrogate)
         extremes = sold.selectExpr(*(f"min(struct({sign}count, {key})).{key}" for sign in "-+"))
         return union_all(
             requests.member_sales(spark, warehouse.root, dimension, member_id)

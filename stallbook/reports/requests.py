@@ -138,7 +138,7 @@ def member_sales(
     """All fact rows of one customer, seller or product, with ids in place of surrogate keys."""
     warehouse = Warehouse(spark, warehouse_dir)
     rows = read_for_member(warehouse, MEMBER_DIMENSIONS[dimension], member_id)
-    return MartSales(warehouse.snapshot("dm"), rows).items(*NATURAL_COLUMNS)
+    return MartSales.of_part(warehouse.snapshot("dm"), rows).items(*NATURAL_COLUMNS)
 
 
 def run_sql(spark: SparkSession, warehouse_dir: str, query: str, prefix: str = "") -> DataFrame:
