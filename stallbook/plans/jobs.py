@@ -220,8 +220,8 @@ def sales_in_date_range(
 ) -> DataFrame:
     """Store the star schema, and fetch the items sold between two days from their months alone."""
     warehouse = scratch_mart(spark, raw_dir)
-    sales = MartSales(warehouse.snapshot("dm"), fact.read_date_range(warehouse, from_id, to_id))
-    return sales.items(
+    rows = fact.read_date_range(warehouse, from_id, to_id)
+    return MartSales.of_part(warehouse.snapshot("dm"), rows).items(
         *FACT_SALES.key,
         "order_date_id",
         "customer_id",

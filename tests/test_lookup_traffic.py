@@ -2,6 +2,7 @@
 
 import pytest
 
+from stallbook.plans import jobs
 from stallbook.plans.fact import write_months
 from stallbook.reports.requests import member_sales
 from stallbook.schema import DIM_CUSTOMER, DIM_SELLER, FACT_SALES
@@ -27,3 +28,12 @@ def test_a_lookup_shuffles_only_the_customers_that_it_finds(spark, warehouse, cu
 
     assert found == bag(customers.where("customer_sk < 20").select("customer_id"))
     assert sum(sizes) < 2_000 * 1_024 / 4
+
+
+def test_a_date_range_shuffles_only_its_own_customers(spark, warehouse, customers, monkeypatch):
+    monkeypatch.setattr(jobs, "scratch_mart", lambda *_: warehouse)
+    with settings(spark, NO_BROADCASTS), shuffled_bytes(spark) as sizes:
+        found = bag(jobs.sales_in_date_range(spark, "", 20240101, 20240131).select("customer_id"))
+
+    assert found == bag(customers.where("customer_sk < 20").select("customer_id"))
+    assert sum(sizes) < 2_000 * 1_024 / 4
