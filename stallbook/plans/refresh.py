@@ -12,7 +12,7 @@ from stallbook.plans.dimensions import load_dimensions
 from stallbook.plans.fact import load_fact, load_staged_fact
 from stallbook.plans.staging import parent_keys, refresh_staging, stage
 from stallbook.reports.views import publish_views
-from stallbook.schema import FACT_SALES, ORDER_ITEMS, ORDERS, STAGING, Frames, Table
+from stallbook.schema import FACT_SALES, ORDER_ITEMS, ORDER_REVIEWS, ORDERS, STAGING, Frames, Table
 from stallbook.scratch import temporary_workspace
 from stallbook.session import concurrently
 from stallbook.sources.exports import export_stamp, read_exports
@@ -93,7 +93,7 @@ def load_mart(warehouse: Warehouse, raw: Frames, inputs: Sequence[str] = ()) ->
                 parents=parent_keys(table, staged),
                 store=workspace.store,
                 sift=True,
-                joined_later=ORDERS if table is ORDER_ITEMS else None,
+                joined_later=ORDERS if table in (ORDER_ITEMS, ORDER_REVIEWS) else None,
             )
 
         staged[ORDERS.name] = workspace.store(sifted(ORDERS), "orders")

@@ -90,14 +90,17 @@ def stage(
     for link in screened:
         rows = rows.dropna(subset=link.column)
     repeated = sieves.of_repeated_keys(rows, *table.key) if sift else None
-    if screened and by_hash:
+    if any(by_hash or link.parent is joined_later for link in screened):
         repeated = sieves.Sieve(table.key, store(repeated.words, f"repeated-{table.name}"))
 
     def lacking(link: ForeignKey, known: DataFrame) -> DataFrame:
         column = link.column
-        if not by_hash:
+        if link.parent is joined_later:
+            doubtful, _ = sieves.split(rows, repeated)
+        elif by_hash:
+            doubtful, _ = sieves.split(rows, repeated, sieves.of_missing_keys(rows, known, column))
+        else:
             return unknown_ids(rows, known, column)
-        doubtful, _ = sieves.split(rows, repeated, sieves.of_missing_keys(rows, known, column))
         return unknown_ids(doubtful, sieves.narrowed(known, doubtful, column), column)
 
     unknown = _unknown_parents(rows, screened, raw, parents, store, lacking) if screened else {}

@@ -2,7 +2,7 @@
 
 from stallbook.operators import sieves
 from stallbook.plans.staging import refresh_staging, stage
-from stallbook.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS
+from stallbook.schema import CUSTOMERS, ORDER_ITEMS, ORDER_REVIEWS, ORDERS, PRODUCTS, SELLERS
 from stallbook.scratch import materialize
 from tests.support import NO_BROADCASTS, bag, generated, long_text, settings, shuffled_bytes
 
@@ -61,3 +61,16 @@ def test_items_leave_their_order_ids_to_a_later_join(spark):
 
     assert sum(sizes) < 2_000 * 1_024 / 4
     assert bag(rows.join(orders, "order_id")) == bag(stage(ORDER_ITEMS, raw, **options))
+
+
+def test_only_rival_reviews_are_checked_before_a_later_join(spark):
+    reviews = generated(spark, ORDER_REVIEWS, 2_000, review_id="id % 1980", order_id=long_text())
+    orders = generated(spark, ORDERS, 1_970, order_id=long_text()).select("order_id")
+    raw, options = {"order_reviews": reviews}, {"parents": {"orders": orders}, "store": materialize}
+    with settings(spark, NO_BROADCASTS), shuffled_bytes(spark) as sizes:
+        rows = stage(ORDER_REVIEWS, raw, **options, sift=True, joined_later=ORDERS)
+        rows = materialize(rows, "reviews")
+
+    assert sum(sizes) < 2_000 * 1_024 / 4
+    joined = rows.join(orders, "order_id").select(rows.columns)
+    assert bag(joined) == bag(stage(ORDER_REVIEWS, raw, **options))
