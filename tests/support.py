@@ -29,6 +29,9 @@ AS_IF_HUGE = {
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+REMEMBERED_STAGES = 500
+"""Spark keeps the figures of at least this many stages that ran. Skipped ones may go at once."""
+
 _ARROW_TYPES = {
     TEXT: pyarrow.string(),
     INT: pyarrow.int32(),
@@ -129,7 +132,10 @@ def _per_stage(spark: SparkSession, metric: str) -> Iterator[list[int]]:
     tracker, engine = context.statusTracker(), context._jsc.sc()
     engine.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for stage in {stage for job in jobs for stage in job.stageIds}:
+    stages = {stage for job in jobs for stage in job.stageIds}
+    if len(stages) < REMEMBERED_STAGES:
+        stages = filter(tracker.getStageInfo, stages)
+    for stage in stages:
         counts.append(getattr(engine.statusStore().lastStageAttempt(stage), metric)())
 
 

@@ -47,10 +47,10 @@ def test_orphans_go_even_if_their_ids_have_known_hashes(spark, warehouse, monkey
 
 
 def test_items_leave_their_order_ids_to_a_later_join(spark):
-    items = {"order_id": long_text(), "order_item_id": "1", "product_id": "id % 4"}
+    items = {"order_id": long_text(), "order_item_id": "1", "product_id": "id % 100"}
     raw = {
         "order_items": generated(spark, ORDER_ITEMS, 2_000, seller_id="0", **items),
-        "products": generated(spark, PRODUCTS, 3, product_id="id"),
+        "products": generated(spark, PRODUCTS, 99, product_id="id"),
         "sellers": generated(spark, SELLERS, 1, seller_id="id"),
     }
     orders = generated(spark, ORDERS, 1_990, order_id=long_text()).select("order_id")
