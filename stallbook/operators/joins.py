@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,13 +62,15 @@ def unknown_ids(rows: DataFrame, known: DataFrame, column: str) -> DataFrame:
     return ids.where("NOT is_known").select(column)
 
 
-def narrowing_to(batch: DataFrame) -> Narrowing:
+def narrowing_to(batch: DataFrame, unique: bool = False) -> Narrowing:
     """A function that keeps the rows of a large table whose value in a column occurs in ``batch``.
 
     The values of a small batch reach the table's scan as constants, so that Parquet skips the row
     groups without them. A large batch is joined instead. The rows are the same either way.
+    ``unique`` is as in ``matching``.
     """
-    return narrowing_in_scan(batch) or (lambda rows, column: matching(rows, batch, column))
+    in_scan = narrowing_in_scan(batch)
+    return in_scan or (lambda rows, column: matching(rows, batch, column, unique=unique))
 
 
 def narrowing_in_scan(batch: DataFrame) -> Narrowing | None:
@@ -75,9 +78,12 @@ def narrowing_in_scan(batch: DataFrame) -> Narrowing | None:
     if batch.limit(PUSHED_VALUES + 1).count() > PUSHED_VALUES:
         return None
 
+    @cache
+    def values(column: str) -> list:
+        return sorted({value for (value,) in batch.select(column).collect()} - {None})
+
     def narrow(rows: DataFrame, column: str) -> DataFrame:
-        values = {value for (value,) in batch.select(column).collect()} - {None}
-        return rows.where(F.col(column).isin(sorted(values)))
+        return rows.where(F.col(column).isin(values(column)))
 
     return narrow
 

@@ -39,6 +39,12 @@ class Workspace:
         rows.write.parquet(path, compression=COMPRESSION)
         return self.spark.read.schema(rows.schema).parquet(escape_glob(path))
 
+    def store_by(self, rows: DataFrame, column: str, label: str) -> DataFrame:
+        """``store`` in one folder per value of a column, so that a filter on it skips the rest."""
+        path = f"{self.folder}/{label}-{new_id()}"
+        rows.write.parquet(path, partitionBy=column, compression=COMPRESSION)
+        return self.spark.read.schema(rows.schema).parquet(escape_glob(path))
+
     def store_each(self, frames: Frames) -> dict[str, DataFrame]:
         """Store several frames at the same time."""
         stored = concurrently(self.spark, lambda name: self.store(frames[name], name), frames)

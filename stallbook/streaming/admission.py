@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame
 
@@ -30,29 +30,31 @@ def admitted(
     Any columns that the frames in ``parents`` have besides their key are added to the rows. Orphans
     are dropped if there is no ``waiting`` table. Otherwise they replace its rows once the block has
     succeeded, so after a failure the same rows are offered again.
+
+    Admitted rows and orphans are each read several times, so they are stored in separate files.
     """
     offered = batch.dropna(subset=table.required)
     if waiting:
         offered = offered.unionByName(warehouse.read(waiting))
     with temporary_workspace(warehouse.spark) as workspace:
-        with cached(offered):
-            judged = workspace.store(_judged(workspace, table, offered, parents), table.name)
-        flags = [f"has_{column}" for column, _ in table.foreign_keys]
-        is_ready = " AND ".join(["TRUE", *flags])
-        yield judged.where(is_ready).drop(*flags)
+        with cached(offered) if table.foreign_keys else nullcontext():
+            judged = _judged(workspace, table, offered, parents)
+            judged = workspace.store_by(judged, "is_ready", table.name)
+        yield judged.where("is_ready").drop("is_ready")
         if waiting:
-            orphans = judged.where(f"NOT ({is_ready})").select(table.columns)
+            orphans = judged.where("NOT is_ready").select(table.columns)
             copies, alone = sieves.split(orphans, sieves.of_repeated_keys(orphans, *table.key))
             warehouse.publish({waiting: warehouse.write(waiting, alone.union(copies.distinct()))})
 
 
 def _judged(workspace: Workspace, table: Table, offered: DataFrame, parents: Frames) -> DataFrame:
-    """The rows with their parents' columns, and for each parent whether it ``has_`` arrived.
+    """The rows with their parents' columns, and ``is_ready``: whether all parents have arrived.
 
     A large batch isn't joined to a parent that has no columns to add, but to the ids that the
     parent lacks. While those are few, that needs no shuffle of the batch.
     """
-    judged, narrow = offered, narrowing_in_scan(offered)
+    narrow = narrowing_in_scan(offered) if table.foreign_keys else None
+    judged = offered
     for column, parent in table.foreign_keys:
         known, flag = parents[parent.name], f"has_{column}"
         known = narrow(known, column) if narrow else sieves.narrowed(known, offered, column)
@@ -62,7 +64,9 @@ def _judged(workspace: Workspace, table: Table, offered: DataFrame, parents: Fra
             unknown = workspace.store(unknown_ids(offered, known, column), f"unknown-{parent.name}")
             flags, otherwise = unknown.selectExpr(column, f"FALSE AS {flag}"), True
         judged = lookup(judged, flags, column, how="left").fillna({flag: otherwise})
-    return judged
+    arrived = [f"has_{column}" for column, _ in table.foreign_keys]
+    is_ready = " AND ".join(["TRUE", *arrived])
+    return judged.selectExpr("*", f"{is_ready} AS is_ready").drop(*arrived)
 
 
 def apply_admitted(

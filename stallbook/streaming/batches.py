@@ -13,6 +13,9 @@ from stallbook.sources.files import Files, escape_glob, new_id
 ANY_FILE_AGE = "36500d"
 """By default a file stream skips files a week older than its newest. Nothing here is too late."""
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+"""With two files open, a task can write accepted and other rows apart without sorting them."""
+
 
 def read_feed(
     spark: SparkSession, table: Table, folder: str, files_per_batch: int | None = None
@@ -49,9 +52,15 @@ class StreamRun:
             files.write_text(name_file, new_id())
         name = files.read_text(name_file)
 
+        def apply_batch(rows: DataFrame, number: int) -> None:
+            # A batch belongs to the stream's own copy of the session, so the caller's is untouched.
+            if rows.sparkSession.conf.get(OPEN_FILES, None) is None:
+                rows.sparkSession.conf.set(OPEN_FILES, "2")
+            action(rows, f"{name}-{number}")
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = (
-            stream.writeStream.foreachBatch(lambda rows, number: action(rows, f"{name}-{number}"))
+            stream.writeStream.foreachBatch(apply_batch)
             .option("checkpointLocation", f"{self.checkpoint}/progress")
             .trigger(**trigger)
             .start()

@@ -15,7 +15,7 @@ from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
-from stallbook.operators.joins import narrowing_to
+from stallbook.operators.joins import Narrowing, narrowing_to
 from stallbook.operators.sets import union_all
 from stallbook.plans.fact import only_months
 from stallbook.plans.incremental import NAMED_BY, purchase_months, rebuild_orders
@@ -38,6 +38,16 @@ from stallbook.streaming.upserts import upserted
 
 WAITING = {table: waiting_room("live_feeds", table) for table in STAGING if table.foreign_keys}
 
+# Staged columns that neither the dimensions nor the fact are built from.
+_STAGING_ONLY = (
+    "order_approved_at",
+    "order_delivered_carrier_date",
+    "shipping_limit_date",
+    "review_comment_title",
+    "review_comment_message",
+    "review_creation_date",
+)
+
 
 def stream_warehouse(warehouse: Warehouse, feeds: Frames, run: StreamRun) -> None:
     """Apply the streams in ``feeds``, one per staging table, as one query with one checkpoint."""
@@ -52,40 +62,46 @@ def _apply(warehouse: Warehouse, events: DataFrame) -> None:
     before = warehouse.snapshot("stg")
     staged = ChainMap({}, before)
     arrived: dict[str, DataFrame] = {}
+    to_arrived: dict[Table, Narrowing] = {}
     versions: dict[Table, Version] = {}
     with cached(events), ExitStack() as admissions, temporary_workspace(warehouse.spark) as scratch:
 
         def take_in(table: Table) -> None:
-            batch = events.select(f"{table.name}.*")
+            # With this filter, the cache's statistics skip the rows of the other feeds.
+            batch = events.where(f"{table.name} IS NOT NULL").select(f"{table.name}.*")
             keys = parent_keys(table, staged)
             admission = admitted(warehouse, table, batch, keys, WAITING.get(table))
             arrived[table.name] = admissions.enter_context(admission)
-            versions[table] = upserted(warehouse, table, arrived[table.name])
+            to_arrived[table] = narrowing_to(arrived[table.name])
+            versions[table] = upserted(warehouse, table, arrived[table.name], to_arrived[table])
             staged[table.name] = warehouse.read(table, versions[table])
 
+        # Loads that start together on an empty cache would each read the feeds.
+        events.count()
         for level in STAGING_LEVELS:
             concurrently(warehouse.spark, take_in, level)
-        affected = scratch.store(_affected_orders(before, arrived), "affected")
-        extract = _extract(scratch, staged, affected, arrived)
-        within = _fact_holding(warehouse, affected)
+        affected = _affected_orders(before, arrived, to_arrived[ORDER_REVIEWS])
+        affected = scratch.store(affected, "affected")
+        to_affected = narrowing_to(affected, unique=True)
+        within = _fact_holding(warehouse, to_affected)
+        extract = _extract(scratch, staged, to_affected, arrived)
         rebuild_orders(warehouse, affected, extract, scratch, within, _as_input(versions[ORDERS]))
         warehouse.publish(versions)
 
 
-def _affected_orders(before: Frames, arrived: Frames) -> DataFrame:
+def _affected_orders(before: Frames, arrived: Frames, to_new_reviews: Narrowing) -> DataFrame:
     """Orders with a new row, and those that a new row may have taken a review id from."""
-    reviews = ORDER_REVIEWS.name
-    displaced = narrowing_to(arrived[reviews])(before[reviews], "review_id")
+    displaced = to_new_reviews(before[ORDER_REVIEWS.name], "review_id")
     rows = [displaced, *(arrived[table.name] for table in ORDER_TABLES)]
     return union_all(part.select("order_id") for part in rows).distinct()
 
 
-def _fact_holding(warehouse: Warehouse, orders: DataFrame) -> Version:
+def _fact_holding(warehouse: Warehouse, to_orders: Narrowing) -> Version:
     """The part of the stored fact that may have rows of these orders."""
     fact, staged = warehouse.version(FACT_SALES), warehouse.version(ORDERS)
     if list(fact.inputs) != _as_input(staged):
         return fact
-    earlier = narrowing_to(orders)(warehouse.read(ORDERS, staged), "order_id")
+    earlier = to_orders(warehouse.read(ORDERS, staged), "order_id")
     return only_months(warehouse, fact, purchase_months(earlier))
 
 
@@ -94,12 +110,10 @@ def _as_input(orders: Version) -> list[str]:
     return [f"{ORDERS.layer}/{ORDERS.name}/{orders.folders[-1]}"]
 
 
-def _extract(scratch: Workspace, staged: Frames, orders: DataFrame, arrived: Frames) -> Frames:
+def _extract(scratch: Workspace, staged: Frames, to_orders: Narrowing, arrived: Frames) -> Frames:
     """The staged rows of some orders, of the parents that they name, and of new parents."""
-    narrow = narrowing_to(orders)
-    part = scratch.store_each(
-        {table.name: narrow(staged[table.name], "order_id") for table in ORDER_TABLES}
-    )
+    needed = {table.name: staged[table.name].drop(*_STAGING_ONLY) for table in ORDER_TABLES}
+    part = scratch.store_each({name: to_orders(rows, "order_id") for name, rows in needed.items()})
     parents = {}
     for parent, child in NAMED_BY.items():
         ids = part[child.name].select(*parent.key).union(arrived[parent.name].select(*parent.key))

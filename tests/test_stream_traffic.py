@@ -1,9 +1,24 @@
-"""How often the rows of a large batch are shuffled. All ids and texts are made up for the tests."""
+"""How often a batch's rows are read and shuffled. All ids and texts are made up for the tests."""
 
-from stallbook.schema import ORDERS
+from contextlib import ExitStack
+
+import pytest
+
+from stallbook.operators.joins import narrowing_to
+from stallbook.schema import CUSTOMERS, ORDERS
+from stallbook.scratch import materialize
 from stallbook.streaming.admission import admitted, waiting_room
+from stallbook.streaming.batches import OPEN_FILES, StreamRun, read_feed
 from stallbook.streaming.upserts import upsert
-from tests.support import generated, long_text, settings, shuffled_bytes
+from tests.support import (
+    generated,
+    long_text,
+    rows_of,
+    scanned_rows,
+    settings,
+    shuffled_bytes,
+    write_parquet,
+)
 
 ROWS = 3_000
 BYTES = ROWS * 1_024
@@ -35,3 +50,64 @@ def test_a_large_batch_with_few_orphans_is_admitted_where_it_lies(spark, warehou
 
     assert sum(sizes) < BYTES / 4
     assert sorted(row.order_id for row in warehouse.read(waiting).collect()) == list("01234")
+
+
+def test_admitted_rows_and_orphans_are_read_without_each_other(spark, warehouse):
+    waiting = waiting_room("live", ORDERS)
+    parents = {"customers": spark.range(100, ROWS).selectExpr("STRING(id) AS customer_id")}
+    with ExitStack() as admission:
+        batch = wide_orders(spark)
+        rows = admission.enter_context(admitted(warehouse, ORDERS, batch, parents, waiting))
+        with scanned_rows(spark) as for_admitted:
+            assert rows.count() == ROWS - 100
+        with scanned_rows(spark) as for_orphans:
+            admission.close()
+
+    assert sum(for_admitted) == ROWS - 100
+    assert sum(for_orphans) <= 3 * 100 and warehouse.read(waiting).count() == 100
+
+
+def test_a_batch_without_parents_is_admitted_in_one_stage(spark, warehouse):
+    batch = generated(spark, CUSTOMERS, ROWS, customer_id="nullif(id, 7)")
+    with ExitStack() as admission:
+        with scanned_rows(spark) as scanned:
+            rows = admission.enter_context(admitted(warehouse, CUSTOMERS, batch, {}, None))
+        assert scanned == [ROWS]
+        assert (rows.columns, rows.count()) == (CUSTOMERS.columns, ROWS - 1)
+
+
+def test_the_keys_of_a_small_batch_are_fetched_once(spark):
+    narrow = narrowing_to(materialize(spark.range(9).selectExpr("nullif(id % 3, 0) AS id"), "ids"))
+    with scanned_rows(spark) as scanned:
+        parts = [narrow(spark.range(size), "id") for size in (2, 5)]
+
+    assert sum(scanned) == 9
+    assert [rows_of(part) for part in parts] == [[(1,)], [(1,), (2,)]]
+
+
+@pytest.mark.parametrize(
+    ("sent", "let_in", "kept_waiting"),
+    [
+        ([], [], []),
+        ([("a", "x"), ("a", "x"), ("a", "")], [], [("a", ""), ("a", "x")]),
+        ([("a", "c"), ("a", "c"), (None, "c"), ("b", None)], [("a", "c")] * 2, []),
+        ([("", "c"), ("a", "x"), ("a", "c")], [("", "c"), ("a", "c")], [("a", "x")]),
+    ],
+)
+def test_null_repeated_and_absent_rows_in_a_batch(
+    spark, warehouse, tmp_path, sent, let_in, kept_waiting
+):
+    waiting, seen = waiting_room("live", ORDERS), []
+    parents = {"customers": spark.sql("SELECT explode(array('c', 'c', NULL)) AS customer_id")}
+
+    def admit(batch, _):
+        assert batch.sparkSession.conf.get(OPEN_FILES) == "2"
+        with admitted(warehouse, ORDERS, batch, parents, waiting) as rows:
+            seen.append(sorted(rows_of(rows.select("order_id", "customer_id"))))
+
+    write_parquet(tmp_path / "feed" / "0.parquet", ORDERS, sent)
+    StreamRun(str(tmp_path / "run")).apply(read_feed(spark, ORDERS, str(tmp_path / "feed")), admit)
+
+    assert seen == [let_in]
+    assert sorted(row[:2] for row in rows_of(warehouse.read(waiting))) == kept_waiting
+    assert spark.conf.get(OPEN_FILES, None) is None
