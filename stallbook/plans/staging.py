@@ -58,8 +58,9 @@ def stage(
     It also shuffles only the rows that may have a repeated key or one of those unknown ids.
 
     ``by_hash``, which needs ``sift``, compares a row's ids with its parents' only if its key
-    repeats or a parent lacks the id's hash. An orphan whose id has a known id's hash then stays,
-    under a key of its own, so the caller must check the references.
+    repeats or a parent lacks an id's hash. Those rows are stored in one scan, for all parents. An
+    orphan whose id has a known id's hash may stay, under a key of its own, so the caller must check
+    the references.
 
     ``joined_later``, which needs ``sift``, is a parent to which the caller joins the rows anyway.
     Its orphans may be left for that join to drop, but never displace another row.
@@ -92,19 +93,24 @@ def stage(
     repeated = sieves.of_repeated_keys(rows, *table.key) if sift else None
     if any(by_hash or link.parent is joined_later for link in screened):
         repeated = sieves.Sieve(table.key, store(repeated.words, f"repeated-{table.name}"))
+    clean = None
+    if by_hash and screened:
+        missing = _missing_parents(rows, screened, raw, parents, store)
+        rows, clean = sieves.split(rows, repeated, *missing)
+        rows = store(rows, f"doubtful-{table.name}")
 
     def lacking(link: ForeignKey, known: DataFrame) -> DataFrame:
         column = link.column
         if link.parent is joined_later:
             doubtful, _ = sieves.split(rows, repeated)
         elif by_hash:
-            doubtful, _ = sieves.split(rows, repeated, sieves.of_missing_keys(rows, known, column))
+            doubtful = rows
         else:
             return unknown_ids(rows, known, column)
         return unknown_ids(doubtful, sieves.narrowed(known, doubtful, column), column)
 
     unknown = _unknown_parents(rows, screened, raw, parents, store, lacking) if screened else {}
-    if sift:
+    if sift and clean is None:
         orphans = (sieves.of_keys(ids, column) for column, ids in unknown.items())
         rows, clean = sieves.split(rows, repeated, *orphans)
     for column, ids in unknown.items():
@@ -130,6 +136,26 @@ def _with_parents(
     return rows
 
 
+def _known_ids(parent: Table, raw: Frames, given: Frames) -> DataFrame:
+    """Rows that have the ids of a staged parent, and no others."""
+    if parent.name in given:
+        return given[parent.name]
+    return _with_parents(raw[parent.name], parent.foreign_keys, raw, {})
+
+
+def _missing_parents(
+    rows: DataFrame, links: Sequence[ForeignKey], raw: Frames, given: Frames, store: Store
+) -> list[sieves.Sieve]:
+    """Per link, a stored sieve for the ids whose hash the staged parent lacks."""
+
+    def find(link: ForeignKey) -> sieves.Sieve:
+        column, parent = link
+        key, words = sieves.of_missing_keys(rows, _known_ids(parent, raw, given), column)
+        return sieves.Sieve(key, store(words, f"missing-{parent.name}"))
+
+    return concurrently(rows.sparkSession, find, links)
+
+
 def _unknown_parents(
     rows: DataFrame,
     links: Sequence[ForeignKey],
@@ -145,9 +171,7 @@ def _unknown_parents(
 
     def find(link: ForeignKey) -> tuple[str, DataFrame]:
         column, parent = link
-        known = given.get(parent.name)
-        if known is None:
-            known = _with_parents(raw[parent.name], parent.foreign_keys, raw, {})
+        known = _known_ids(parent, raw, given)
         return column, store(lacking(link, known), f"unknown-{parent.name}")
 
     return dict(concurrently(rows.sparkSession, find, links))

@@ -1,10 +1,23 @@
 """Staging leaves clean rows where they are. All ids and texts are made up for the tests."""
 
+import pytest
+
 from stallbook.operators import sieves
 from stallbook.plans.staging import refresh_staging, stage
 from stallbook.schema import CUSTOMERS, ORDER_ITEMS, ORDER_REVIEWS, ORDERS, PRODUCTS, SELLERS
 from stallbook.scratch import materialize
-from tests.support import NO_BROADCASTS, bag, generated, long_text, settings, shuffled_bytes
+from stallbook.sources.exports import read_exports
+from tests.support import (
+    NO_BROADCASTS,
+    bag,
+    generated,
+    long_text,
+    scanned_rows,
+    settings,
+    shuffled_bytes,
+)
+
+BY_HASH = {"store": materialize, "sift": True, "by_hash": True}
 
 
 def test_only_repeats_and_orphans_are_shuffled(spark, warehouse):
@@ -74,3 +87,27 @@ def test_only_rival_reviews_are_checked_before_a_later_join(spark):
     assert sum(sizes) < 2_000 * 1_024 / 4
     joined = rows.join(orders, "order_id").select(rows.columns)
     assert bag(joined) == bag(stage(ORDER_REVIEWS, raw, **options))
+
+
+def test_each_parent_costs_one_scan_of_its_children(spark):
+    size = 20_000
+    items = {"order_id": "id % 500", "order_item_id": "id % 19990 DIV 500", "product_id": "id % 9"}
+    raw = {
+        "order_items": generated(spark, ORDER_ITEMS, size, seller_id="if(id = 3, 1, 0)", **items),
+        "products": generated(spark, PRODUCTS, 9, product_id="id"),
+        "sellers": generated(spark, SELLERS, 1, seller_id="id"),
+    }
+    parents = {"orders": generated(spark, ORDERS, 499, order_id="id").select("order_id")}
+    with scanned_rows(spark) as scanned:
+        rows = bag(stage(ORDER_ITEMS, raw, parents=parents, **BY_HASH))
+
+    # The other three find the repeated keys, the doubtful rows and the clean ones.
+    assert sum(scanned) // size == len(ORDER_ITEMS.foreign_keys) + 3
+    assert rows == bag(stage(ORDER_ITEMS, raw, parents=parents))
+
+
+@pytest.mark.parametrize("exports", ["messy_dir", "empty_dir"])
+def test_hashes_change_nothing_for_nulls_repeats_and_orphans(spark, request, exports):
+    raw = read_exports(spark, request.getfixturevalue(exports))
+    by_hash = stage(ORDER_ITEMS, raw, count_as="copies", **BY_HASH)
+    assert bag(by_hash) == bag(stage(ORDER_ITEMS, raw, count_as="copies"))
