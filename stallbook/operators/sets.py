warehouse_refresh_restart: stop rereading tables that are unchanged

Symptom: A restart loaded all six dimensions again to add nothing, and comparing the tables afterwards read each one four times.
Evidence: The saved fact rows already name the staging and dimensions they came from, and the comparison summed both sides twice even when they were the same files. A failed run and its restart at sf0.01 read 486,245 rows in 210 scans and 270 stages.
Fix: Keep the dimensions when the saved fact rows were built from the present staging and dimensions. compare_counts sums each side once, and only counts a table whose two states are the same files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1488 -> 1326 s, shuffle 5.58 -> 5.28 GB, spill 0.00 -> 0.00 GB, read 16.12 -> 9.54 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 226 -> 226 MB; at 6 GB of input CPU 6298 -> 4999 s, shuffle 35.99 -> 34.12 GB, spill 2.45 -> 2.04 GB, read 96.65 -> 55.96 GB, longest task 38 -> 36 s, peak JVM execution memory of a task 806 -> 873 MB; with hot keys, at 1 GB of input CPU 1274 -> 1119 s, shuffle 5.40 -> 5.09 GB, spill 0.00 -> 0.00 GB, read 15.30 -> 8.91 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 226 -> 226 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.arithmetic import named
 
 CHECKSUM_LOTS = 256
+"""A power of two, so that the low bits of a hash name its lot."""
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -55,26 +56,40 @@ def compare_counts(before: DataFrame, after: DataFrame) -> DataFrame:
 
     Every row is hashed into a lot. A lot is unchanged if both sides have the same number of rows in
     it and the same two sums of 64-bit row hashes. Only the other lots are compared row by row.
+    Two reads of the very same files can't differ, so their rows are just counted, once.
     """
+    if _read_same_files(before, after):
+        return before.agg(*named(rows_before="count(*)", rows_after="count(*)", rows_gone="0L"))
+
     whole_row = ", ".join(f"{column} IS NULL, {column}" for column in before.columns)
     rows = (
         before.selectExpr("*", "TRUE AS is_earlier")
         .unionByName(after.selectExpr("*", "FALSE AS is_earlier"))
-        .selectExpr("*", f"pmod(xxhash64({whole_row}), {CHECKSUM_LOTS}) AS row_lot")
+        .selectExpr("*", f"xxhash64({whole_row}) & {CHECKSUM_LOTS - 1} AS row_lot")
     )
     counts = named(earlier="count_if(is_earlier)", later="count_if(NOT is_earlier)")
     balance = "sum(if(is_earlier, 1, -1) * CAST(xxhash64({}, {}) AS DECIMAL(19,0)))"
     balances = named(first=balance.format(1, whole_row), second=balance.format(2, whole_row))
     lots = rows.groupBy("row_lot").agg(*counts, *balances)
-    changed = lots.where("earlier > 0 AND (earlier <> later OR first <> 0 OR second <> 0)")
-    gone = (
-        rows.join(F.broadcast(changed), "row_lot", "left_semi")
+    is_changed = "earlier > 0 AND (earlier <> later OR first <> 0 OR second <> 0)"
+    # Both uses of the lots need all their sums, which lets Spark compute them once.
+    by_lot = lots.selectExpr("earlier", "later", f"if({is_changed}, 0, earlier) AS kept")
+    by_row = (
+        rows.join(F.broadcast(lots.where(is_changed)), "row_lot", "left_semi")
         .groupBy(*before.columns)
         .agg(*counts)
-        .selectExpr("greatest(earlier - later, 0) AS gone")
+        .selectExpr("least(earlier, later) AS kept")
     )
-    return union_all([lots.select("earlier", "later"), gone]).selectExpr(
+    return union_all([by_lot, by_row]).selectExpr(
         "coalesce(sum(earlier), 0) AS rows_before",
         "coalesce(sum(later), 0) AS rows_after",
-        "coalesce(sum(gone), 0) AS rows_gone",
+        "coalesce(sum(earlier) - sum(kept), 0) AS rows_gone",
     )
+
+
+def _read_same_files(first: DataFrame, second: DataFrame) -> bool:
+    """Whether both are plain reads of the same files. Equal plans only name the same folders."""
+    is_plain_read = first._jdf.queryExecution().analyzed().children().isEmpty()
+    if not is_plain_read or not first.sameSemantics(second):
+        return False
+    return set(first.inputFiles()) == set(second.inputFiles())

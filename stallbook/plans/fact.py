@@ -145,9 +145,7 @@ def load_staged_fact(warehouse: Warehouse, inputs: Sequence[str] = ()) -> None:
     If the write fails, the built rows are saved. A later call starts from them, as long as staging
     and the dimensions are unchanged. Rows that fail their checks are never used again.
     """
-    sources = [f"{table}/{part}" for table in STAGING for part in warehouse.version(table).folders]
-    sources += [f"{table}/{load}" for table in DIMENSIONS for load in warehouse.load_ids(table)]
-    is_saved = list(warehouse.version(SAVED_ROWS).inputs) == sources
+    sources, is_saved = _sources(warehouse), has_saved_rows(warehouse)
     with temporary_workspace(warehouse.spark) as workspace:
         if is_saved:
             rows = warehouse.read(SAVED_ROWS)
@@ -168,6 +166,17 @@ def load_staged_fact(warehouse: Warehouse, inputs: Sequence[str] = ()) -> None:
     _release_saved_rows(warehouse)
 
 
+def has_saved_rows(warehouse: Warehouse) -> bool:
+    """Whether a failed load left rows that it built from the present staging and dimensions."""
+    return list(warehouse.version(SAVED_ROWS).inputs) == _sources(warehouse)
+
+
+def _sources(warehouse: Warehouse) -> list[str]:
+    staged = [f"{table}/{part}" for table in STAGING for part in warehouse.version(table).folders]
+    loads = [f"{table}/{load}" for table in DIMENSIONS for load in warehouse.load_ids(table)]
+    return staged + loads
+
+
 def _in_ranges(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange(*_ROW_ORDER, "order_id")
 

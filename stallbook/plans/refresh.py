@@ -9,7 +9,7 @@ from time import sleep
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.plans.dimensions import load_dimensions
-from stallbook.plans.fact import load_fact, load_staged_fact
+from stallbook.plans.fact import has_saved_rows, load_fact, load_staged_fact
 from stallbook.plans.staging import parent_keys, refresh_staging, stage
 from stallbook.reports.views import publish_views
 from stallbook.schema import FACT_SALES, ORDER_ITEMS, ORDER_REVIEWS, ORDERS, STAGING, Frames, Table
@@ -54,7 +54,8 @@ def refresh(
 
     Every step publishes only checked rows and can be repeated, so the way to recover from a failed
     refresh is to run it again. On the same input that changes no row, surrogate keys included, and
-    neither staging nor the fact's rows are built again if the failed run had finished them.
+    staging isn't built again if the failed run had finished it. Nor are the dimensions and the
+    fact's rows, if all that failed was storing those rows.
     """
     if raw_dir:
         inputs = [export_stamp(warehouse.spark, raw_dir, STAGING)]
@@ -72,6 +73,9 @@ def refresh(
     if _stopped_after_staging(warehouse, inputs):
         logger.info("keeping the staging tables that an unfinished refresh built from this input")
         del steps["staging"]
+        if has_saved_rows(warehouse):
+            logger.info("keeping the dimensions from which it built the fact's rows")
+            del steps["dimensions"]
     for name, step in steps.items():
         _run_step(name, step, retries, retry_wait)
 

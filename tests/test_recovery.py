@@ -6,10 +6,13 @@ import pytest
 
 from stallbook.operators.sets import compare_counts
 from stallbook.plans import fact
+from stallbook.plans.dimensions import load_dimensions
 from stallbook.plans.refresh import RefreshError, refresh
 from stallbook.plans.staging import delete_orders
-from stallbook.schema import FACT_SALES
-from tests.support import long_text, rows_of, shuffled_bytes
+from stallbook.schema import FACT_SALES, RAW
+from stallbook.scratch import materialize
+from stallbook.session import small_frame
+from tests.support import generated, long_text, rows_of, scanned_rows, shuffled_bytes
 
 
 def test_built_rows_are_reused_until_staging_changes(spark, warehouse, shop_dir, monkeypatch):
@@ -31,6 +34,24 @@ def test_built_rows_are_reused_until_staging_changes(spark, warehouse, shop_dir,
     assert len(warehouse.unused_folders(fact.SAVED_ROWS)) == 2
 
 
+def test_a_restart_loads_the_dimensions_only_if_they_are_unfinished(
+    warehouse, shop_dir, monkeypatch
+):
+    outage = Mock(side_effect=OSError("made-up outage"))
+    monkeypatch.setattr("stallbook.plans.refresh.load_dimensions", outage)
+    with pytest.raises(RefreshError, match="dimensions"):
+        refresh(warehouse, shop_dir, retries=0)
+
+    load = Mock(wraps=load_dimensions)
+    monkeypatch.setattr("stallbook.plans.refresh.load_dimensions", load)
+    with monkeypatch.context() as patch, pytest.raises(RefreshError, match="fact"):
+        patch.setattr(fact, "write_months", outage)
+        refresh(warehouse, shop_dir, retries=0)
+    refresh(warehouse, shop_dir, retries=0)
+
+    assert load.call_count == 1 and warehouse.read(FACT_SALES).count() == 5
+
+
 def test_a_comparison_shuffles_little_besides_the_changed_rows(spark):
     # The long texts are made up for the test.
     before = spark.range(3_000).selectExpr("id", f"{long_text()} AS note")
@@ -40,3 +61,32 @@ def test_a_comparison_shuffles_little_besides_the_changed_rows(spark):
 
     assert counts == [(3_001, 2_999, 3)]
     assert sum(sizes) < 3_000 * 1_024 / 4
+
+
+def test_a_comparison_reads_equal_tables_once_each(spark):
+    before, after = (materialize(spark.range(1_000), "ids") for _ in range(2))
+    with scanned_rows(spark) as scanned:
+        assert rows_of(compare_counts(before, after)) == [(1_000, 1_000, 0)]
+    assert sum(scanned) == 2_000
+
+
+def test_a_table_is_only_counted_while_its_files_are_the_same(spark, warehouse):
+    table = RAW["sellers"]
+    warehouse.append_once(table, generated(spark, table, 100, seller_id="nullif(id % 9, 0)"), "a")
+    before = warehouse.read(table)
+    with scanned_rows(spark) as scanned:
+        assert rows_of(compare_counts(before, warehouse.read(table))) == [(100, 100, 0)]
+    assert sum(scanned) == 100
+
+    warehouse.append_once(table, generated(spark, table, 5), "b")
+    assert rows_of(compare_counts(before, warehouse.read(table))) == [(100, 105, 0)]
+    assert rows_of(compare_counts(warehouse.read(table), before)) == [(105, 100, 5)]
+
+
+@pytest.mark.parametrize(
+    ("before", "after", "gone"),
+    [([], [], 0), ([], [None], 0), ([None, "a"], [], 2), ([None, None, "a"], [None, "", "a"], 1)],
+)
+def test_a_comparison_counts_null_repeated_and_absent_rows(spark, before, after, gone):
+    states = (small_frame(spark, list(zip(names)), "name string") for names in (before, after))
+    assert rows_of(compare_counts(*states)) == [(len(before), len(after), gone)]
